@@ -17,6 +17,7 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # Possessive quantifiers keep matching linear, however long a field is.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf',("{_QUOTED_TEXT}"?[^,]*|[^,]*)'
+_QUOTED_FIELD = rf'(?s)"({_QUOTED_TEXT})"?(.*)'
 _FIRST_LINE = rf"\A{BYTE_ORDER_MARK}?(?:[ \t\r]*+\n)*+([^\n]*)"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DATE = r"\A(?!0000)[0-9]{4}(?:-[0-9]{2}-[0-9]{2}|/[0-9]{1,2}/[0-9]{1,2})\z"
@@ -52,8 +53,9 @@ def raw_fields(line: Column) -> Column:
 
 def unquoted(field: Column) -> Column:
     """A raw field's text: without enclosing quotes, and with doubled quotes made single."""
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
+    text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), text).otherwise(field)
 
 
 def column_names(line: Column) -> Column:

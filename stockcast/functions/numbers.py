@@ -36,3 +36,8 @@ def nine_decimals(value: str | Column) -> Column:
     value = F.col(value) if isinstance(value, str) else value
     # Adding zero turns a negative zero into a plain one.
     return F.rint(value * 1e9) / 1e9 + 0.0
+
+
+def nine_decimals_sql(value: str) -> str:
+    """`nine_decimals` as SQL, for expressions with too many terms to build call by call."""
+    return f"rint(({value}) * 1e9) / 1e9 + 0"

@@ -122,13 +122,14 @@ def fit_curve(
         trend_terms, np.hstack(list(blocks.values())), demand / scale, spec
     )
     slopes *= scale
+    trend = trend_terms @ slopes
     borders = np.cumsum([block.shape[1] for block in blocks.values()])
     weights_of = dict(zip(blocks, np.split(weights, borders)))
     terms = {
         "first_date": int(days[0]),
         "last_date": int(days[-1]),
-        "level": slopes[0],
-        "slope": slopes[1] / span,
+        "last_level": trend[-1],
+        "last_slope": slopes[1:].sum() / span,
         "bend_days": bends,
         "slope_changes": slopes[2:] / span,
         "yearly": weights_of["yearly"],
@@ -139,4 +140,4 @@ def fit_curve(
         "converged": converged,
     }
     effects = {name: block @ weights_of[name] for name, block in blocks.items()}
-    return Curve(terms, trend_terms @ slopes, effects)
+    return Curve(terms, trend, effects)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcast.functions.dates import each_date
-from stockcast.functions.numbers import nine_decimals
+from stockcast.functions.numbers import nine_decimals, nine_decimals_sql
 from stockcast.keys import ITEM, ITEM_DAY
 from stockcast.settings import Calendar
 
@@ -19,13 +20,19 @@ CYCLES = {"yearly": (365.25, 10), "weekly": (7.0, 3)}
 BENDS, BEND_RANGE = 25, 0.8
 BEND_TIMES = [BEND_RANGE * bend / BENDS for bend in range(1, BENDS + 1)]
 
+# Level, slope, bends, waves and the two weather measures.
+N_TERMS = 2 + BENDS + sum(2 * harmonics for _, harmonics in CYCLES.values()) + 2
 
-def waves(day: str, cycle: str) -> Column:
-    """An array with the sine and then the cosine of each of a cycle's harmonics on a date."""
+
+def wave_terms(day: str, cycle: str) -> list[str]:
+    """SQL for the sine and then the cosine of each of a cycle's harmonics on a date."""
     period, harmonics = CYCLES[cycle]
-    angle = f"{2 * math.pi}D * k * unix_date({day}) / {period}D"
-    pairs = f"transform(sequence(1, {harmonics}), k -> array(sin({angle}), cos({angle})))"
-    return F.expr(f"flatten({pairs})")
+    speeds = (2 * math.pi * harmonic / period for harmonic in range(1, harmonics + 1))
+    return [f"{wave}({speed}D * unix_date({day}))" for speed in speeds for wave in ("sin", "cos")]
+
+
+def _rounded_array(values: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(map(nine_decimals_sql, values))})")
 
 
 def feature_table(series: DataFrame, calendar: Calendar) -> DataFrame:
@@ -45,15 +52,11 @@ def feature_table(series: DataFrame, calendar: Calendar) -> DataFrame:
 
     # The waves depend on the date alone. One row per calendar day is safe to broadcast.
     dates = each_date(calendar.history_start, calendar.history_end).alias("sale_date")
-    terms = {
-        f"{cycle}_terms": F.transform(waves("sale_date", cycle), nine_decimals) for cycle in CYCLES
-    }
+    terms = {f"{cycle}_terms": _rounded_array(wave_terms("sale_date", cycle)) for cycle in CYCLES}
     daily_terms = series.sparkSession.range(1, numPartitions=1).select(dates).withColumns(terms)
 
     time = F.col("time")
-    hinges = F.transform(
-        F.lit(BEND_TIMES), lambda bend: nine_decimals(F.greatest(time - bend, F.lit(0.0)))
-    )
+    hinges = _rounded_array(f"greatest(time - {bend}D, 0)" for bend in BEND_TIMES)
     return (
         series.select(
             *ITEM_DAY,

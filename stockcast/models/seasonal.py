@@ -19,7 +19,7 @@ from stockcast.functions.dates import each_date
 from stockcast.functions.numbers import forecast_units, non_negative
 from stockcast.keys import ITEM, VARIANTS
 from stockcast.models.curve import CurveSpec, fit_curve
-from stockcast.models.features import waves
+from stockcast.models.features import CYCLES, N_TERMS, wave_terms
 from stockcast.operators.modeling import REGRESSORS, attach_weather
 from stockcast.operators.weather import expected
 from stockcast.session import compute_partitions
@@ -34,9 +34,10 @@ TREND_SPEC = CurveSpec(bend_on_sales_days=True, tolerance=1e-6)
 # Count data scatters with the root of its level; below this level it is taken to scatter no less.
 MIN_SCATTER_LEVEL = 1.0
 
-# The trend is in units, from `level` on `first_date`; effects are shares of the trend.
+# The trend is in units, and bends `bend_days` after `first_date`. Effects are shares of the
+# trend; an effect that a curve does not have is an empty array.
 CURVE_TYPE = """struct<
-    first_date date, last_date date, level double, slope double,
+    first_date date, last_date date, last_level double, last_slope double,
     bend_days array<double>, slope_changes array<double>,
     yearly array<double>, weekly array<double>,
     weather_means array<double>, weather_effects array<double>,
@@ -74,51 +75,55 @@ def _for_each_group(
     return spread.groupBy(*keys).applyInArrow(apply, schema)
 
 
+def _fit_variants(days: np.ndarray, demand: np.ndarray, weather: np.ndarray, spec: CurveSpec) -> dict:
+    """One item's model as a row. A single day gives only the counts."""
+    known = ~np.isnan(weather).any(axis=1)
+    model = {
+        "n_days": len(days),
+        "n_weather_days": int(known.sum()),
+        "history_demand": int(demand.sum()),
+        "trained_through": int(days[-1]),
+    }
+    if len(days) < MIN_DAYS:
+        return model
+    baseline = fit_curve(days, demand, spec)
+    model["baseline"] = baseline.terms
+    fitted = {variant: baseline.fitted for variant in VARIANTS}
+    if known.sum() >= MIN_DAYS:
+        curve = fit_curve(days[known], demand[known], spec, weather[known])
+        model["weather"], fitted["weather"][known] = curve.terms, curve.fitted
+    for variant in VARIANTS:
+        model[f"mae_{variant}"] = np.abs(demand - fitted[variant]).mean()
+        model[f"rmse_{variant}"] = np.sqrt(np.square(demand - fitted[variant]).mean())
+    level = np.maximum(fitted["weather"], MIN_SCATTER_LEVEL)
+    # A fit errs less on its own days than on new ones, by Akaike's final prediction error.
+    optimism = (len(days) + N_TERMS) / max(len(days) - N_TERMS, len(days) / 2)
+    scatter = (demand - fitted["weather"]) * np.sqrt(optimism / level)
+    model["scatter_10"], model["scatter_90"] = np.quantile(scatter, [0.1, 0.9])
+    return model
+
+
 def fit_models(
     series: DataFrame,
     keys: Sequence[str] = tuple(ITEM),
     spec: CurveSpec = DEFAULT_SPEC,
     min_days: int = MIN_DAYS,
 ) -> DataFrame:
-    """One row per item with a curve for each variant and their errors over all of its days.
+    """One row per item with `min_days`: a curve per variant, and their errors over all its days.
 
     The weather curve is trained on the days that have both measures. On other days the variant
-    predicts the baseline, and with fewer than two such days its curve is null. `scatter_10` and
-    `scatter_90` are the first and last decile of its residuals, relative to the root of the fit.
+    predicts the baseline. A curve with fewer than two days to learn from is null. `scatter_10`
+    and `scatter_90` are the outer deciles of its errors, relative to the root of the fit.
     """
+    names = StructType.fromDDL(MODEL_COLUMNS).names
 
-    def both_variants(days: np.ndarray, demand: np.ndarray, rows: pa.Table) -> dict:
+    def model_row(days: np.ndarray, demand: np.ndarray, rows: pa.Table) -> dict:
         weather = np.column_stack([rows[measure].to_numpy() for measure in REGRESSORS])
-        known = ~np.isnan(weather).any(axis=1)
-        baseline = fit_curve(days, demand, spec)
-        model = {
-            "n_days": len(days),
-            "n_weather_days": int(known.sum()),
-            "history_demand": int(demand.sum()),
-            "trained_through": int(days[-1]),
-            "baseline": baseline.terms,
-            "weather": None,
-        }
-        fitted = {variant: baseline.fitted for variant in VARIANTS}
-        if known.sum() >= MIN_DAYS:
-            curve = fit_curve(days[known], demand[known], spec, weather[known])
-            model["weather"], fitted["weather"][known] = curve.terms, curve.fitted
-        for variant in VARIANTS:
-            model[f"mae_{variant}"] = np.abs(demand - fitted[variant]).mean()
-            model[f"rmse_{variant}"] = np.sqrt(np.square(demand - fitted[variant]).mean())
-        level = np.maximum(fitted["weather"], MIN_SCATTER_LEVEL)
-        scatter = (demand - fitted["weather"]) / np.sqrt(level)
-        model["scatter_10"], model["scatter_90"] = np.quantile(scatter, [0.1, 0.9])
-        return {name: [value] for name, value in model.items()}
+        model = _fit_variants(days, demand, weather, spec)
+        return {name: [model.get(name)] for name in names}
 
     needed = series.select(*keys, "sale_date", "daily_demand", *REGRESSORS)
-    return _for_each_group(needed, keys, min_days, both_variants, MODEL_COLUMNS)
-
-
-def too_short_to_fit(series: DataFrame) -> DataFrame:
-    """The items that get no model, with their number of days."""
-    lengths = series.groupBy(ITEM).agg(F.count("*").alias("n_days"))
-    return lengths.where(F.col("n_days") < MIN_DAYS)
+    return _for_each_group(needed, keys, min_days, model_row, MODEL_COLUMNS)
 
 
 def compare_variants(models: DataFrame) -> DataFrame:
@@ -133,40 +138,35 @@ def compare_variants(models: DataFrame) -> DataFrame:
     return models.selectExpr(*ITEM, "n_days", "n_weather_days", *rounded)
 
 
-def _weighted_sum(weights: Column, terms: Column) -> Column:
-    """The dot product of two arrays; terms without a weight add nothing."""
-    products = F.zip_with(weights, terms, lambda weight, term: F.zeroifnull(weight * term))
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-
-def _curve_value(variant: str, day: str) -> Column:
-    """A stored curve's value on a date.
+def _curve_ahead(curve: str, day: str) -> Column:
+    """The value of the stored curve in column `curve` on a date after its history.
 
     The trend is carried on for no longer than the history that it was learned from, and then
     held level, so that a few days of rising sales do not grow without end.
     """
-    curve = F.col(variant)
-    span = F.datediff(curve["last_date"], curve["first_date"])
-    elapsed = F.least(F.datediff(day, curve["first_date"]), 2 * span)
-    hinges = F.transform(curve["bend_days"], lambda bend: F.greatest(elapsed - bend, F.lit(0.0)))
-    straight = curve["level"] + curve["slope"] * elapsed
-    anomalies = F.zip_with(F.array(*REGRESSORS), curve["weather_means"], lambda x, mean: x - mean)
-    return (straight + _weighted_sum(curve["slope_changes"], hinges)) * (
-        1
-        + _weighted_sum(curve["yearly"], waves(day, "yearly"))
-        + _weighted_sum(curve["weekly"], waves(day, "weekly"))
-        + _weighted_sum(curve["weather_effects"], anomalies)
-    )
+    span = f"datediff({curve}.last_date, {curve}.first_date)"
+    days_ahead = f"least(datediff({day}, {curve}.last_date), {span})"
+    terms = {cycle: wave_terms(day, cycle) for cycle in CYCLES}
+    terms["weather_effects"] = [
+        f"({measure} - get({curve}.weather_means, {i}))" for i, measure in enumerate(REGRESSORS)
+    ]
+
+    def effect(weights: str) -> str:
+        products = (f"get({curve}.{weights}, {i}) * {x}" for i, x in enumerate(terms[weights]))
+        return f"coalesce({' + '.join(products)}, 0)"
+
+    trend = f"{curve}.last_level + {curve}.last_slope * {days_ahead}"
+    return non_negative(F.expr(f"({trend}) * (1 + {' + '.join(map(effect, terms))})"))
 
 
 def predict(rows: DataFrame, day: str) -> DataFrame:
     """Add `forecast_baseline` and `forecast_weather`, unrounded and never negative.
 
-    Each row holds a model, a date in the column `day` and that date's weather.
+    Each row holds a model, a date after its training in the column `day`, and that date's weather.
     """
     uses_weather = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ("weather", *REGRESSORS)))
-    with_weather = F.when(uses_weather, non_negative(_curve_value("weather", day)))
-    baseline = rows.withColumn("forecast_baseline", non_negative(_curve_value("baseline", day)))
+    with_weather = F.when(uses_weather, _curve_ahead("weather", day))
+    baseline = rows.withColumn("forecast_baseline", _curve_ahead("baseline", day))
     return baseline.withColumn("forecast_weather", F.coalesce(with_weather, "forecast_baseline"))
 
 
@@ -220,7 +220,7 @@ def changepoints(history: DataFrame, min_change: float = 0.01) -> DataFrame:
     def bends(days: np.ndarray, demand: np.ndarray, rows: pa.Table) -> dict:
         curve = fit_curve(days, demand, TREND_SPEC)
         changes = curve.terms["slope_changes"]
-        slopes_after = curve.terms["slope"] + np.cumsum(changes)
+        slopes_after = curve.terms["last_slope"] - changes.sum() + np.cumsum(changes)
         listed = np.abs(changes) * (days[-1] - days[0]) > min_change * np.abs(demand).max()
         on_row = np.searchsorted(days, days[0] + curve.terms["bend_days"][listed])
         return {

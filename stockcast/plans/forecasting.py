@@ -29,21 +29,26 @@ def model_store(outputs: Outputs) -> KeyedTable:
 
 
 def update_models(series: DataFrame, outputs: Outputs, retrain: bool = False) -> DataFrame:
-    """Fit the items that have no stored model, or with `retrain` all; return the whole store."""
+    """Fit the items that have no stored model, or with `retrain` all; return the series' models.
+
+    Items with a single day get none and are listed in `items_too_short`.
+    """
     store = model_store(outputs)
-    if retrain or not store.exists():
-        return store.replace(seasonal.fit_models(series))
-    store.merge(seasonal.fit_models(series.join(store.read().select(ITEM), ITEM, "left_anti")))
-    return store.read()
+    reuse = store.exists() and not retrain
+    unmodeled = series.join(store.read(), ITEM, "left_anti") if reuse else series
+    fits = materialize(seasonal.fit_models(unmodeled, min_days=1))
+    too_short = fits.where("baseline IS NULL").select(*ITEM, "n_days")
+    fitted, _ = run_together(
+        outputs.spark,
+        lambda: (store.merge if reuse else store.replace)(fits.where("baseline IS NOT NULL")),
+        lambda: outputs.save("items_too_short", too_short),
+    )
+    return store.read().join(series.select(ITEM).distinct(), ITEM) if reuse else fitted
 
 
 def store_models(series: DataFrame, outputs: Outputs, retrain: bool) -> DataFrame:
-    """Update the models, list `items_too_short` to fit, and return the `model_comparison`."""
-    models, _ = run_together(
-        outputs.spark,
-        lambda: update_models(series, outputs, retrain),
-        lambda: outputs.save("items_too_short", seasonal.too_short_to_fit(series)),
-    )
+    """Update the models, and replace and return the `model_comparison` of the series' items."""
+    models = update_models(series, outputs, retrain)
     return outputs.save("model_comparison", seasonal.compare_variants(models))
 
 
@@ -76,16 +81,10 @@ def demand_models_reuse(
         previous_run = calendar.days_ago(calendar.days_since_count)
         update_models(series.where(F.col("sale_date") < previous_run), outputs)
     before = model_store(outputs).read().select(*ITEM, F.lit(not retrain).alias("is_reused"))
-    return (
-        update_models(series, outputs, retrain)
-        .join(before, ITEM, "left")
-        .select(
-            *ITEM,
-            F.when(F.col("is_reused"), "reused").otherwise("fitted").alias("action"),
-            "n_days",
-            "trained_through",
-        )
-    )
+    update_models(series, outputs, retrain)
+    action = F.when(F.col("is_reused"), "reused").otherwise("fitted")
+    after = model_store(outputs).read().join(before, ITEM, "left")
+    return after.select(*ITEM, action.alias("action"), "n_days", "trained_through")
 
 
 def demand_forecast_14d(

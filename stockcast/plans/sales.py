@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.functions.dates import month_name
@@ -23,17 +23,24 @@ def store_daily_demand(sales: DataFrame, outputs: Outputs) -> DataFrame:
     return outputs.save("daily_demand", demand.daily_rows(sales), rows_per_file=per_file)
 
 
-def merge_sales(table: KeyedTable, new_sales: DataFrame, batch: str) -> None:
-    """Add a batch of till rows to a stored daily demand table, once, however often it is called.
+def _received_before(moment: str) -> Column:
+    return F.col("received_at") < F.lit(moment).cast("timestamp_ntz")
 
-    Only the touched rows are written, with their `previous_demand` and the batch's name. Only
-    stored rows within the batch's dates are read.
+
+def merge_new_sales(table: KeyedTable, sales: DataFrame) -> None:
+    """Add the till rows that arrived since a daily demand table's last batch.
+
+    A batch is named after the moment before which all rows are in the table, and that name is
+    stored together with its rows. So a repeated or interrupted merge never adds a row twice.
+    Only touched daily rows are written, and only stored rows within their dates are read.
     """
-    if table.has_batch(batch):
-        return
-    first, last = new_sales.agg(F.min("sale_date"), F.max("sale_date")).first()
-    stored = table.read().where(F.col("sale_date").between(first, last))
-    table.merge(demand.demand_changes(stored, new_sales).withColumn("batch", F.lit(batch)), batch)
+    arrived = sales.where(~_received_before(table.last_batch()))
+    end = F.expr("string(max(received_at) + INTERVAL 1 MICROSECOND)")
+    first, last, batch = arrived.agg(F.min("sale_date"), F.max("sale_date"), end).first()
+    if batch is not None:
+        stored = table.read().where(F.col("sale_date").between(first, last))
+        changes = demand.demand_changes(stored, arrived.where(_received_before(batch)))
+        table.merge(changes.withColumn("batch", F.lit(batch)), batch)
 
 
 def daily_demand_build(
@@ -53,21 +60,22 @@ def daily_demand_incremental_merge(
     output_dir: str | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
-    """Merge this month's arrivals into the stored daily demand instead of rebuilding it.
+    """Merge newly arrived and late till rows into the stored daily demand, without a rebuild.
 
     If there is no table yet, it is first built from the rows received before this month. Every
-    row of the merged table is returned, marked as inserted, updated or unchanged.
+    row of the table is returned, marked as inserted, updated or unchanged by the last batch.
     """
     sales = read_table(spark, data_dir, "till_rows")
-    month_start = calendar.today.replace(day=1)
-    is_new = F.expr(f"received_at >= TIMESTAMP_NTZ '{month_start}'")
-    batch = f"received from {month_start}"
     table = Outputs(spark, output_dir).keyed_table("merged_daily_demand", DAILY_ROW)
     if not table.exists():
-        table.replace(demand.daily_rows(sales.where(~is_new)))
-    merge_sales(table, sales.where(is_new), batch)
-
-    is_untouched, previous = ~F.col("batch").eqNullSafe(batch), F.col("previous_demand")
+        month_start = calendar.today.replace(day=1).isoformat()
+        first_build = demand.daily_rows(sales.where(_received_before(month_start)))
+        unmerged = first_build.selectExpr("*", "bigint(NULL) previous_demand", "string(NULL) batch")
+        table.replace(unmerged, batch=month_start)
+    merge_new_sales(table, sales)
+
+    is_untouched = ~F.col("batch").eqNullSafe(table.last_batch())
+    previous = F.col("previous_demand")
     action = F.when(is_untouched, "unchanged").when(previous.isNull(), "inserted")
     return table.read().select(
         *DAILY_ROW,

@@ -7,6 +7,7 @@ Both are turned into one row per record line, and typed from there.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +24,8 @@ MONTHLY_FILE_NAME = r"(?s)\Asales_.*_[0-9]{4}\.csv\z"
 
 _STANDARD_CSV = {"header": "true", "escape": '"', "lineSep": "\n", "dateFormat": "yyyy-MM-dd"}
 
-MONTHLY_EXPORT = Layout(
+CSV = Layout(
     format="csv",
-    partition_by=("sale_year", "sale_month"),
     write_options={
         **_STANDARD_CSV,
         "ignoreLeadingWhiteSpace": "false",
@@ -37,6 +37,7 @@ MONTHLY_EXPORT = Layout(
     # only if its own null marker is some text that never occurs.
     read_options={**_STANDARD_CSV, "multiLine": "true", "nullValue": "\0", "mode": "FAILFAST"},
 )
+MONTHLY_EXPORT = replace(CSV, partition_by=("sale_year", "sale_month"))
 
 
 def is_monthly_file(name: str) -> Column:

@@ -26,8 +26,8 @@ class Folder:
         return self._fs.exists(self._entry(name))
 
     def has_folder(self, name: str) -> bool:
-        """Whether the entry of this name is itself a folder."""
-        return self._fs.getFileStatus(self._entry(name)).isDirectory()
+        """Whether there is an entry of this name that is itself a folder."""
+        return self.has(name) and self._fs.getFileStatus(self._entry(name)).isDirectory()
 
     def names(self, pattern: str = "*") -> list[str]:
         """The names of the entries that match a glob pattern, sorted."""

@@ -70,9 +70,9 @@ class Table:
         """Whether any write has finished."""
         return self._manifest().version > 0
 
-    def has_batch(self, batch: str) -> bool:
-        """Whether a write under this batch name has finished."""
-        return batch in self._manifest().batches
+    def last_batch(self) -> str | None:
+        """The name given to the latest finished write that had one."""
+        return next(reversed(self._manifest().batches), None)
 
     def folders(self) -> list[str]:
         """The folders that hold the table's files, oldest first."""
@@ -94,11 +94,11 @@ class Table:
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Make `rows` the table's whole content, and return them as stored."""
-        return self._write(rows, batch, keep_earlier=False)
+        return self._read_part(self.write(rows, batch), rows.schema)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add `rows` to the table, and return them as stored."""
-        return self._write(rows, batch, keep_earlier=True)
+        return self._read_part(self.write(rows, batch, keep_earlier=True), rows.schema)
 
     def register(self, name: str) -> None:
         """Point the external catalog table `name` at what was last written with `replace`."""
@@ -109,7 +109,8 @@ class Table:
         else:
             self.spark.catalog.createTable(name, location, self.layout.format, self.read().schema)
 
-    def _write(self, rows: DataFrame, batch: str | None, keep_earlier: bool) -> DataFrame:
+    def write(self, rows: DataFrame, batch: str | None = None, keep_earlier: bool = False) -> str:
+        """Store `rows` as a new part without opening them again, and return the part's name."""
         earlier = self._manifest()
         version = earlier.version + 1
         part = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
@@ -127,7 +128,7 @@ class Table:
         )
         self._manifests.create_text(f"{version:06d}.json", json.dumps(asdict(manifest)))
         log.info("wrote %s/%s", self.path, part)
-        return self._read_part(part, rows.schema)
+        return part
 
     def _read_parts(self) -> list[DataFrame]:
         manifest = self._manifest()

@@ -31,7 +31,7 @@ def _pieces_of_file(inputs: Inputs, name: str, outputs: Outputs, n_pieces: int)
         rows_per_piece = math.ceil(inputs[name].count() / n_pieces)
         layout = Layout(write_options={"maxRecordsPerFile": str(rows_per_piece)})
         outputs.table(f"_backlog/{name}", layout).replace(inputs[name], batch=fingerprint)
-    elif not pieces.has_batch(fingerprint):
+    elif pieces.last_batch() != fingerprint:
         raise ValueError(f"{inputs.path(name)} was rewritten; a stream needs new rows in new files")
     return pieces.folders()[0]
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
+from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
@@ -12,8 +15,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from stockcast.sources.inputs import SCHEMAS
 
@@ -23,9 +24,36 @@ def sample_dir(size: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
+def till_row(**changes) -> dict:
+    """An ordinary till row, with any columns changed."""
+    return {
+        "transaction_id": "R1",
+        "shop_id": 1,
+        "sale_date": date(2026, 3, 2),
+        "item_id": "A",
+        "item_name": "Tea",
+        "quantity": 1,
+        "source_file": "sales_mar_2026.csv",
+        "received_at": datetime(2026, 3, 2, 21),
+    } | changes
+
+
+def upload(file_id: int, **changes) -> dict:
+    """An uploaded sales file without text, with any columns changed."""
+    return {
+        "file_id": file_id,
+        "upload_id": file_id,
+        "shop_id": 1,
+        "uploaded_at": datetime(2026, 3, 28, 8),
+        "file_role": "sales",
+        "file_name": "sales_mar_2026.csv",
+    } | changes
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of an input table; columns that a row leaves out are null."""
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
+    schema = pq.read_schema(f"{sample_dir('sf0.001')}/{name}.parquet")
+    return pa.Table.from_pylist(list(rows), pa.schema((one.name, one.type) for one in schema))
 
 
 def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
@@ -54,6 +82,18 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is None, v) for v in row])
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text that `explain` prints."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def file_times(folder: str, pattern: str = "**/*") -> dict[Path, int]:
+    """When each file in a folder was last changed."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).glob(pattern)}
+
+
 def _is_inexact(data_type: pa.DataType) -> bool:
     return pa.types.is_floating(data_type) or pa.types.is_list(data_type)
 
