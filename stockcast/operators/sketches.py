@@ -30,11 +30,13 @@ def monthly_sales_profile(sales: DataFrame) -> DataFrame:
         "approx_item_days": _distinct_sketch("item_id", "shop_id", "sale_date"),
     }
     labels = F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))
+    without_sales = sales.sparkSession.sql("SELECT 'all' AS month_label, 0L AS n_rows")
     return (
         sales.where("sale_date IS NOT NULL")
         .groupBy(F.trunc("sale_date", "month").alias("month"))
         .agg(F.count("*").alias("n_rows"), *[one.alias(name) for name, one in sketches.items()])
         .withColumn("month_label", F.explode(labels))
+        .unionByName(without_sales, allowMissingColumns=True)
         .groupBy("month_label")
         .agg(
             F.sum("n_rows").alias("n_rows"),

@@ -18,8 +18,8 @@ from stockcast.session import materialize, stage
 
 SALTS = 1024
 
-# Rows of a few numbers each; this many make a broadcast of some tens of megabytes.
-MAX_BROADCAST_ROWS = 1_000_000
+# Rows of a few short keys each; this many make a broadcast of some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from stockcast.functions.numbers import rounded_ratio
 from stockcast.keys import ITEM, RUN_ITEM, SHOP
-from stockcast.operators.demand import is_complete, item_days_between
+from stockcast.operators.demand import is_complete
 from stockcast.operators.similarity import nearest
 from stockcast.operators.skew import first_rows
+from stockcast.session import materialize
 from stockcast.settings import Calendar
 
 # Days of supply rest on the demand of this many days before today.
@@ -84,6 +85,23 @@ def supply_days(daily: DataFrame, counts: DataFrame, since: date) -> DataFrame:
     )
 
 
+def _recent_rates(sales: DataFrame, calendar: Calendar) -> DataFrame:
+    """Every item that ever sold, with its `recent_days` with sales and their mean, its `rate`.
+
+    The days are noted as bits, so that only one row per item is shuffled.
+    """
+    age = F.datediff(F.lit(calendar.today), "sale_date")
+    is_recent = age.between(1, RECENT_DAYS)
+    day_bits = F.when(is_recent, F.call_function("shiftleft", F.lit(1), age)).otherwise(0)
+    recent_days = F.bit_count(F.bit_or(day_bits))
+    units = F.sum(F.when(is_recent, F.zeroifnull("quantity")))
+    return (
+        sales.where(is_complete())
+        .groupBy(ITEM)
+        .agg(recent_days.alias("recent_days"), F.try_divide(units, recent_days).alias("rate"))
+    )
+
+
 def estimate_new_items(
     sales: DataFrame,
     stock: DataFrame,
@@ -93,20 +111,19 @@ def estimate_new_items(
 ) -> DataFrame:
     """Demand of stocked items that never sold: the mean rate of the shop's most similar items."""
     described = profiles.select(*ITEM, "profile_id", F.col("embedding").alias("vector"))
-    ever_sold = sales.where(is_complete()).select(ITEM).distinct()
-    new_items = (
-        stock.join(ever_sold, ITEM, "left_anti")
-        .join(described, ITEM)
-        .select(*ITEM, "current_stock", "vector")
+    items = materialize(
+        described.join(_recent_rates(sales, calendar), ITEM, "left")
+        .join(stock.select(*ITEM, "current_stock"), ITEM, "left")
+        .withColumn("is_new", F.expr("recent_days IS NULL AND current_stock IS NOT NULL"))
+        .where("is_new OR recent_days > 0")
     )
-    sellers = (
-        item_days_between(sales, calendar.days_ago(RECENT_DAYS), calendar.history_end)
-        .groupBy(ITEM)
-        .agg(F.avg("daily_demand").alias("rate"))
-        .join(described, ITEM)
-        .withColumnRenamed("item_id", "neighbour")
+    new_items = items.where("is_new").select(*ITEM, "current_stock", "vector")
+    sellers = items.where("NOT is_new").selectExpr(
+        *SHOP, "profile_id", "item_id AS neighbour", "rate", "vector"
     )
     rate = F.avg("rate")
+    # Rates that cancel out leave floating-point noise, which must not count as demand.
+    positive_rate = F.when(rate > 1e-12, rate)
     return (
         nearest(new_items, sellers, SHOP, "profile_id", n_neighbours, keep_unmatched=True)
         .groupBy(*ITEM, "current_stock")
@@ -114,6 +131,6 @@ def estimate_new_items(
             F.count("neighbour").cast("int").alias("n_neighbours"),
             F.min_by("neighbour", "match_rank").alias("nearest_item_id"),
             rate.alias("est_daily_demand"),
-            F.try_divide("current_stock", F.when(rate > 1e-12, rate)).alias("est_days_supply"),
+            F.try_divide("current_stock", positive_rate).alias("est_days_supply"),
         )
     )

@@ -185,10 +185,12 @@ def upload_to_forecast_run(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     shops = land_uploads(inputs, outputs).select(SHOP).distinct()
-    snapshots, weather = stock_snapshots(outputs), inputs["weather_days"]
+    sales, snapshots = landed_sales(outputs), stock_snapshots(outputs)
+    weather = inputs["weather_days"]
 
-    sales = landed_sales(outputs).rows().where(csv_files.is_monthly_file("source_file"))
-    series = modeling.training_series(sales.join(shops, SHOP, "left_semi"), weather, calendar)
+    monthly = sales.files().where(csv_files.is_monthly_file("source_file"))
+    history = sales.rows(monthly.join(shops, SHOP, "left_semi"))
+    series = modeling.training_series(history, weather, calendar)
     models = model_store(outputs).merge(seasonal.fit_models(series))
     forecasts = outputs.save("forecasts", seasonal.forecast(models, weather, calendar))
 

@@ -25,6 +25,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Till rows compress to a few bytes each, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # A run compiles several hundred classes, and many of them come up again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -38,6 +38,10 @@ class Folder:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def fingerprint(self, name: str) -> str:
         """A short text that changes when a file or folder is rewritten or grows."""
         entry = self._entry(name)

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.operators.skew import first_rows
+from stockcast.operators.skew import broadcast_if_small, first_rows
 from stockcast.session import compute_partitions, materialize
 from stockcast.sources.store import MAX_PARTS, Outputs
 
@@ -47,9 +47,9 @@ class LandedFiles:
         """One row per current file. Its `ORIGIN` columns are null if it was not uploaded."""
         return self._catalog.read()
 
-    def rows(self) -> DataFrame:
-        """The rows of the current files."""
-        return self._current_rows().drop("landing_id")
+    def rows(self, files: DataFrame | None = None) -> DataFrame:
+        """The rows of all current files, or of those picked out of `files()`."""
+        return self._rows_of(self.files() if files is None else files).drop("landing_id")
 
     def totals(self, **aggregates: Column) -> DataFrame:
         """The current files with aggregates over their rows, which are 0 for an empty file."""
@@ -84,11 +84,12 @@ class LandedFiles:
         if has_files and winners.isEmpty():
             return
         if has_files and len(self._rows.folders()) >= MAX_PARTS:
-            self._rows.replace(self._current_rows())
+            self._rows.replace(self._rows_of(self.files()))
         landing_id = F.lit(uuid.uuid4().hex)
         rows = read_rows(texts_of(uploads, winners))
         self._rows.append(rows.withColumn("landing_id", landing_id))
         self._catalog.merge(winners.withColumn("landing_id", landing_id))
 
-    def _current_rows(self) -> DataFrame:
-        return self._rows.read().join(self.files(), [*self.keys, "landing_id"], "left_semi")
+    def _rows_of(self, files: DataFrame) -> DataFrame:
+        file = [*self.keys, "landing_id"]
+        return self._rows.read().join(broadcast_if_small(files.select(file)), file, "left_semi")

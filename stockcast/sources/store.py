@@ -32,8 +32,9 @@ log = logging.getLogger(__name__)
 
 MANIFESTS = "_manifests"
 
-# A table that has been added to this many times is rewritten as one part.
+# A table that has this many parts has some of them rewritten as one before it grows further.
 MAX_PARTS = 16
+ALL_PARTS = None
 
 
 @dataclass(frozen=True)
@@ -98,7 +99,7 @@ class Table:
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add `rows` to the table, and return them as stored."""
-        return self._read_part(self.write(rows, batch, keep_earlier=True), rows.schema)
+        return self._read_part(self.write(rows, batch, keep=ALL_PARTS), rows.schema)
 
     def register(self, name: str) -> None:
         """Point the external catalog table `name` at what was last written with `replace`."""
@@ -109,8 +110,8 @@ class Table:
         else:
             self.spark.catalog.createTable(name, location, self.layout.format, self.read().schema)
 
-    def write(self, rows: DataFrame, batch: str | None = None, keep_earlier: bool = False) -> str:
-        """Store `rows` as a new part without opening them again, and return the part's name."""
+    def write(self, rows: DataFrame, batch: str | None = None, keep: int | None = 0) -> str:
+        """Store `rows` as a new part after the `keep` oldest ones, and return the part's name."""
         earlier = self._manifest()
         version = earlier.version + 1
         part = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
@@ -122,7 +123,7 @@ class Table:
         )
         manifest = _Manifest(
             version=version,
-            parts=[*earlier.parts, part] if keep_earlier else [part],
+            parts=[*earlier.parts[:keep], part],
             batches={**earlier.batches, batch: part} if batch else earlier.batches,
             schema=rows.schema.jsonValue(),
         )
@@ -171,12 +172,22 @@ class KeyedTable(Table):
         if batch in manifest.batches:
             return self._read_part(manifest.batches[batch], rows.schema)
         if len(manifest.parts) >= MAX_PARTS:
-            self.replace(self.read())
+            self._compact()
         return self.append(rows, batch)
 
     def read(self) -> DataFrame:
         """One row per key. Filters on key columns reach the files."""
-        parts = self._read_parts()
+        return self._combined(self._read_parts())
+
+    def _compact(self) -> None:
+        """Combine the newest parts, leaving alone an older one that outweighs them all."""
+        sizes = [Folder(self.spark, folder).size() for folder in self.folders()]
+        keep = len(sizes) - 2
+        while keep > 0 and sizes[keep - 1] <= sum(sizes[keep:]):
+            keep -= 1
+        self.write(self._combined(self._read_parts()[keep:]), keep=keep)
+
+    def _combined(self, parts: Sequence[DataFrame]) -> DataFrame:
         if len(parts) == 1:
             return parts[0]
         columns = parts[0].columns

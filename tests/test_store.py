@@ -62,6 +62,19 @@ def test_sums_count_each_batch_once_across_compaction(outputs, rows, monkeypatch
     assert len(table.folders()) == 2
 
 
+def test_compaction_leaves_a_large_old_part_alone(spark, outputs, rows, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PARTS", 3)
+    table = outputs.keyed_table("t", ["key"])
+    table.merge(spark.range(20_000).selectExpr("string(id) AS key", "id AS n"))
+    (large,) = table.folders()
+    for n in (-1, -2, -3, -4):
+        table.merge(rows(("7", n), (str(n), n)))
+    assert table.folders()[0] == large
+    assert len(table.folders()) == 3
+    changed = dict(table.read().where("n < 0").collect())
+    assert changed == {"7": -4, "-1": -1, "-2": -2, "-3": -3, "-4": -4}
+
+
 def test_registered_name_follows_the_table(spark, outputs, rows):
     table = outputs.table("t")
     for n in (1, 2):
