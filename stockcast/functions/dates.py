@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -22,6 +23,12 @@ def day_number(day: str | Column, first_day: str | Column) -> Column:
     return F.datediff(day, first_day) + 1
 
 
+def is_among(day: str, dates: Iterable[date]) -> Column:
+    """Like `isin`, but built in one step, which matters with hundreds of dates."""
+    literals = ", ".join(f"DATE '{one}'" for one in sorted(set(dates)))
+    return F.expr(f"{day} IN ({literals})") if literals else F.lit(False)
+
+
 def is_weekend(day: str | Column) -> Column:
     """True on Saturday and Sunday."""
     return F.weekday(day) >= SATURDAY

@@ -8,122 +8,141 @@ which lets large and small sellers share coefficients.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.functions.numbers import non_negative
 from stockcast.keys import ITEM
+from stockcast.operators.modeling import REGRESSORS
 
 # An item's own estimate gets half the weight once it rests on this many days.
-HALF_TRUST_DAYS = {"level": 5, "weekday": 10, "weather": 60}
+LEVEL_DAYS, WEEKDAY_DAYS, WEATHER_DAYS = 5, 10, 60
 
-RIDGE = 1e-4
+# The periods that an item's current level and usual weather are taken from.
+RECENT_PERIODS = 3
+
+RIDGE = 1.0
 
 FEATURES = {
+    "intercept": "1D",
     "level": "level",
     "last_period": "last_period_level",
     "all_time": "all_time_mean",
-    "own_weekday": "level * weekday_lift",
-    "own_temperature": "temp_slope * warmth",
-    "own_precipitation": "precip_slope * wetness",
-    "weekend": "level * (int(weekday(sale_date) >= 5) - 2 / 7) * (1 - weekday_trust)",
+    "own_weekday": "level * weekday_trust * (naive - all_time_mean) / greatest(all_time_mean, 1)",
+    "own_temperature": "temp_avg_slope * warmth",
+    "own_precipitation": "precipitation_slope * wetness",
+    "weekend": "level * (1 - weekday_trust) * (int(weekday(sale_date) >= 5) - 2 / 7)",
     "temperature": "level * warmth",
     "precipitation": "level * wetness",
 }
 
 
-def _earlier(periods: int | None = None, *also_by: Column) -> WindowSpec:
-    days = Window.partitionBy(*ITEM, *also_by).orderBy("period")
-    return days.rangeBetween(-periods if periods else Window.unboundedPreceding, -1)
+def _earlier(aggregate: str, periods: int | str = "UNBOUNDED") -> str:
+    """SQL for a period's sum or count, added up over the item's earlier periods."""
+    frame = f"ORDER BY period RANGE BETWEEN {periods} PRECEDING AND 1 PRECEDING"
+    return f"coalesce(sum({aggregate}) OVER (PARTITION BY {', '.join(ITEM)} {frame}), 0)"
 
 
-def _trust(days: WindowSpec, kind: str) -> Column:
-    n_days = F.count("*").over(days)
-    return n_days / (n_days + HALF_TRUST_DAYS[kind])
+def _earlier_mean(value: str, periods: int | str = "UNBOUNDED") -> str:
+    total, count = (_earlier(f"{function}({value})", periods) for function in ("sum", "count"))
+    return f"try_divide({total}, {count})"
 
 
-def _level(days: WindowSpec, prior: Column) -> Column:
-    """The mean demand over `days`, drawn towards `prior` if they are few."""
-    own = F.coalesce(F.avg("daily_demand").over(days), prior)
-    return prior + _trust(days, "level") * (own - prior)
+def _level(periods: int, prior: str) -> str:
+    """SQL for the mean demand of the last periods, drawn towards `prior` if they hold few days."""
+    total, count = _earlier("sum(daily_demand)", periods), _earlier("count(*)", periods)
+    return f"({total} + {LEVEL_DAYS} * ({prior})) / ({count} + {LEVEL_DAYS})"
 
 
-def feature_rows(series: DataFrame, cutoff: date, period_days: int) -> DataFrame:
-    """`FEATURES` and the `naive` forecast for every day whose item sold in an earlier period."""
-    ever, lately, same_weekday = _earlier(), _earlier(3), _earlier(None, F.weekday("sale_date"))
-    period = F.ceil(F.datediff("sale_date", F.lit(cutoff)) / period_days)
-    all_time = F.avg("daily_demand").over(ever)
-    level = _level(lately, prior=all_time)
-    weekday_mean = F.coalesce(F.avg("daily_demand").over(same_weekday), all_time)
-    weekday_trust = _trust(same_weekday, "weekday")
+def _weather_slope(measure: str) -> str:
+    """SQL for the slope of demand on a measure, drawn towards 0 if it has hardly been seen."""
+    mean, n_days = _earlier_mean(measure), _earlier(f"count({measure})")
+    demand = _earlier_mean(f"if({measure} IS NULL, NULL, daily_demand)")
+    covariance = f"{_earlier_mean(f'daily_demand * {measure}')} - {demand} * {mean}"
+    variance = f"{_earlier_mean(f'{measure} * {measure}')} - pow({mean}, 2)"
+    return f"nvl(({covariance}) / ({variance} + 1) * {n_days} / ({n_days} + {WEATHER_DAYS}), 0)"
 
-    def anomaly(measure: str) -> Column:
-        return F.zeroifnull(F.col(measure) - F.avg(measure).over(lately))
 
-    def slope(measure: str) -> Column:
-        # One more unit of variance keeps nearly constant weather from giving a wild slope.
-        covariance = F.covar_pop("daily_demand", measure).over(ever)
-        own = covariance / (F.var_pop(measure).over(ever) + 1)
-        return F.zeroifnull(own * _trust(ever, "weather"))
+def period_table(series: DataFrame, cutoff: date, period_days: int) -> DataFrame:
+    """Per item and period after its first: its `days`, and what was known of the item before.
 
-    estimates = {
+    Periods up to the cutoff are numbered up to 0. Period 1 holds all later days.
+    """
+    all_time = _earlier_mean("daily_demand")
+    level = _level(RECENT_PERIODS, prior=all_time)
+    on_weekday = [f"if(weekday(sale_date) = {day}, daily_demand, NULL)" for day in range(7)]
+    known = {
+        "days": f"collect_list(struct(sale_date, daily_demand AS actual, {', '.join(REGRESSORS)}))",
         "all_time_mean": all_time,
         "level": level,
-        "last_period_level": _level(_earlier(1), prior=level),
-        "naive": weekday_mean,
-        "weekday_trust": weekday_trust,
-        "weekday_lift": weekday_trust * (weekday_mean - all_time) / F.greatest(all_time, F.lit(1)),
-        "warmth": anomaly("temp_avg"),
-        "wetness": anomaly("precipitation"),
-        "temp_slope": slope("temp_avg"),
-        "precip_slope": slope("precipitation"),
+        "last_period_level": _level(1, prior=level),
+        "weekday_means": f"array({', '.join(map(_earlier_mean, on_weekday))})",
+        "weekday_days": f"array({', '.join(_earlier(f'count({day})') for day in on_weekday)})",
+        **{f"{measure}_usual": _earlier_mean(measure, RECENT_PERIODS) for measure in REGRESSORS},
+        **{f"{measure}_slope": _weather_slope(measure) for measure in REGRESSORS},
     }
+    period = F.least(F.ceil(F.datediff("sale_date", F.lit(cutoff)) / period_days), F.lit(1))
     return (
-        series.withColumn("period", F.least(period, F.lit(1)))
+        series.withColumn("period", period)
         .repartition(*ITEM)
-        .withColumns(estimates)
+        .groupBy(*ITEM, "period")
+        .agg(*[F.expr(f"{value} AS {name}") for name, value in known.items()])
         .where("all_time_mean IS NOT NULL")
+    )
+
+
+def _feature_rows(periods: DataFrame) -> DataFrame:
+    same_weekday = "weekday_days[weekday(sale_date)]"
+    return (
+        periods.selectExpr("*", "inline(days)")
         .selectExpr(
-            *ITEM,
-            "sale_date",
-            "daily_demand AS actual",
-            "naive",
-            "period <= 0 AS is_training",
-            *[f"{formula} AS {name}" for name, formula in FEATURES.items()],
+            "*",
+            "nvl(weekday_means[weekday(sale_date)], all_time_mean) AS naive",
+            f"{same_weekday} / ({same_weekday} + {WEEKDAY_DAYS}) AS weekday_trust",
+            "nvl(temp_avg - temp_avg_usual, 0) AS warmth",
+            "nvl(precipitation - precipitation_usual, 0) AS wetness",
         )
+        .withColumns({name: F.expr(formula) for name, formula in FEATURES.items()})
     )
 
 
-def train(rows: DataFrame) -> DataFrame:
-    """Fit the model on the training rows; the result has a `term` and `coefficient` per row.
+def _cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's weighted sums of products of all columns but the last, which is the weight."""
+    sums = np.zeros((len(FEATURES) + 1, len(FEATURES) + 1))
+    for batch in batches:
+        *values, weight = (column.to_numpy() for column in batch.columns)
+        sums += (np.array(values) * weight) @ np.array(values).T
+    yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.ravel()})
+
+
+def train(periods: DataFrame) -> DataFrame:
+    """Fit the days up to the cutoff; the model has one row per `term`, with its `coefficient`.
 
-    Without any training row the model simply repeats each item's level.
+    It takes one pass, in which only the normal equations leave the tasks. Demand scatters more
+    at higher levels, so days are weighted down by theirs. The ridge penalty draws the model
+    towards simply repeating the level, which is all that it does without any training day.
     """
-    # Demand scatters more at higher levels, so large sellers must not dominate the fit.
-    training = rows.where("is_training").withColumn("weight", F.expr("1 / greatest(level, 1)"))
-    coefficients = {"level": 1.0}
-    if not training.isEmpty():
-        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        regression = LinearRegression(
-            labelCol="actual", weightCol="weight", regParam=RIDGE, solver="normal"
-        )
-        model = regression.fit(vectors.transform(training))
-        coefficients = dict(zip(FEATURES, model.coefficients.tolist()), intercept=model.intercept)
-    terms = F.map_from_arrays(F.lit(list(coefficients)), F.lit(list(coefficients.values())))
-    one_row = rows.sparkSession.range(1, numPartitions=1)
-    return one_row.select(F.explode(terms).alias("term", "coefficient"))
+    rows = _feature_rows(periods.where("period <= 0")).selectExpr(
+        *FEATURES, "actual - level AS surprise", "1 / greatest(level, 1) AS weight"
+    )
+    cells = rows.mapInArrow(_cross_products, "cell bigint, total double").groupBy("cell")
+    sums = np.zeros((len(FEATURES) + 1, len(FEATURES) + 1))
+    for cell, total in cells.sum("total").collect():
+        sums.flat[cell] = total
+    solution = np.linalg.solve(sums[:-1, :-1] + RIDGE * np.eye(len(FEATURES)), sums[:-1, -1])
+    solution[list(FEATURES).index("level")] += 1
+    model = pa.table({"term": list(FEATURES), "coefficient": solution})
+    return periods.sparkSession.createDataFrame(model).coalesce(1)
 
 
-def predict(rows: DataFrame, model: DataFrame) -> DataFrame:
+def predict(periods: DataFrame, model: DataFrame) -> DataFrame:
     """The days after the cutoff with their `actual` demand, `naive` and the model's `forecast`."""
-    coefficients = dict(model.collect())
-    forecast = F.lit(coefficients.pop("intercept", 0.0))
-    for name, coefficient in coefficients.items():
-        forecast += coefficient * F.col(name)
-    return rows.where("NOT is_training").select(
+    forecast = sum(coefficient * F.col(term) for term, coefficient in model.collect())
+    return _feature_rows(periods.where("period > 0")).select(
         *ITEM, "sale_date", "actual", "naive", non_negative(forecast).alias("forecast")
     )

@@ -40,7 +40,9 @@ def _run_down(forecasts: DataFrame, stock: DataFrame) -> DataFrame:
         left = F.col("current_stock") - F.sum(f"forecast_{variant}").over(so_far)
         return F.greatest(left, F.lit(0)).cast(UNITS)
 
-    rows = forecasts.join(stock, RUN_ITEM)
+    # Both sides are shuffled by item anyway. Left to itself Spark may broadcast the forecasts,
+    # whose files are small, and then run the window in as few tasks as the stock has.
+    rows = forecasts.join(stock.hint("merge"), RUN_ITEM)
     return rows.withColumns({f"remaining_{variant}": remaining(variant) for variant in VARIANTS})
 
 

@@ -76,8 +76,9 @@ def pooled_demand_model(
     An item needs just one earlier day. Predictions use the copy stored as `pooled_model`.
     """
     series = read_series(Inputs(spark, data_dir), calendar)
-    rows = stage(pooled.feature_rows(series, _cutoff(calendar), calendar.horizon_days))
-    return pooled.predict(rows, Outputs(spark, output_dir).save("pooled_model", pooled.train(rows)))
+    periods = stage(pooled.period_table(series, _cutoff(calendar), calendar.horizon_days))
+    model = Outputs(spark, output_dir).save("pooled_model", pooled.train(periods))
+    return pooled.predict(periods, model)
 
 
 def stockout_probability(

@@ -17,20 +17,20 @@ from stockcast.sources.store import Layout, Outputs
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
-# A table that is a single file is cut into this many pieces per batch.
-PIECES_PER_BATCH = 2
+# A table that is a single file is cut into pieces of at most this many rows.
+MAX_ROWS_PER_PIECE = 100_000
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _pieces_of_file(inputs: Inputs, name: str, outputs: Outputs, n_pieces: int) -> str:
+def _pieces_of_file(inputs: Inputs, name: str, outputs: Outputs, min_pieces: int) -> str:
     """A folder with a single file's rows, unchanged and in order; a stream takes files whole."""
     pieces, fingerprint = outputs.table(f"_backlog/{name}"), inputs.fingerprint(name)
     if not pieces.exists():
-        rows_per_piece = math.ceil(inputs[name].count() / n_pieces)
+        rows_per_piece = min(math.ceil(inputs[name].count() / min_pieces), MAX_ROWS_PER_PIECE)
         layout = Layout(write_options={"maxRecordsPerFile": str(rows_per_piece)})
-        outputs.table(f"_backlog/{name}", layout).replace(inputs[name], batch=fingerprint)
+        outputs.table(f"_backlog/{name}", layout).write(inputs[name], batch=fingerprint)
     elif pieces.last_batch() != fingerprint:
         raise ValueError(f"{inputs.path(name)} was rewritten; a stream needs new rows in new files")
     return pieces.folders()[0]
@@ -47,7 +47,7 @@ def open_stream(
     if Folder(inputs.spark, inputs.folder).has_folder(f"{name}.parquet"):
         folder = inputs.path(name)
     else:
-        folder = _pieces_of_file(inputs, name, outputs, batches * PIECES_PER_BATCH)
+        folder = _pieces_of_file(inputs, name, outputs, batches)
     n_files = len(inputs.spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
     per_batch = min(max(math.ceil(n_files / batches), 1), MAX_FILES_PER_BATCH)
     reader = inputs.spark.readStream.schema(SCHEMAS[name])

@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.keys import DAILY_ROW, WEATHER_DAY
-from stockcast.operators.demand import is_complete, total_units
+from stockcast.functions.dates import is_among
+from stockcast.keys import DAILY_ROW, SHOP, WEATHER_DAY
+from stockcast.operators.demand import is_complete
 from stockcast.operators.modeling import REGRESSORS, attach_weather
 from stockcast.operators.weather import observed
 from stockcast.session import run_together
@@ -39,43 +40,33 @@ def track_readings(replies: DataFrame, outputs: Outputs) -> KeyedTable:
 def track_modeling_table(sales: DataFrame, weather: DataFrame, outputs: Outputs) -> KeyedTable:
     """Keep `live_modeling_table` current from both streams, whichever brings a day first.
 
-    One aggregate runs over both, so they share a checkpoint; a day's weather is its entry without
-    an item. A batch rewrites the rows whose demand changed, and the stored rows of days whose
-    weather is new. A join of the two streams would instead keep every till row as state.
+    Both run in one query, so they share a checkpoint. New sales are added with the weather known
+    so far. New weather reaches the stored rows of its days as a change of zero units. A join of
+    the two streams would instead keep every till row as state, for ever.
     """
-    table = outputs.keyed_table("live_modeling_table", DAILY_ROW)
+    name, attached = "live_modeling_table", ["has_weather", *REGRESSORS]
+    total = F.sum("daily_demand").alias("daily_demand")
+    table = outputs.keyed_table(name, DAILY_ROW, [total, *[F.max(c).alias(c) for c in attached]])
     known_weather = outputs.keyed_table("live_modeling_weather", WEATHER_DAY)
-    days = weather.selectExpr("shop_id", "weather_date AS sale_date", *REGRESSORS)
-    entries = (
-        sales.where(is_complete())
-        .unionByName(days, allowMissingColumns=True)
-        .groupBy(DAILY_ROW)
-        .agg(total_units().alias("daily_demand"), *[F.max(name).alias(name) for name in REGRESSORS])
-    )
+    days = weather.withColumn("has_weather", F.lit(True)).select(*WEATHER_DAY, *attached)
+    sold = sales.where(is_complete()).selectExpr(*DAILY_ROW, "nvl(quantity, 0) AS daily_demand")
 
-    def merge(rows: DataFrame, _: str) -> None:
-        with cached(rows) as changed:
-            first, last = changed.agg(F.min("sale_date"), F.max("sale_date")).first()
-            new_weather = changed.where("item_id IS NULL")
-            known_weather.merge(
-                new_weather.selectExpr(
-                    "shop_id", "sale_date AS weather_date", "true AS has_weather", *REGRESSORS
-                )
-            )
-            affected = changed.where("item_id IS NOT NULL").select(*DAILY_ROW, "daily_demand")
-            if table.exists():
-                waiting = (
-                    table.read()
-                    .where(F.col("sale_date").between(first, last))
-                    .join(new_weather, ["shop_id", "sale_date"], "left_semi")
-                    .join(affected, DAILY_ROW, "left_anti")
-                )
-                affected = affected.union(waiting.select(affected.columns))
-            lookup = known_weather.read().where(F.col("weather_date").between(first, last))
-            joined = attach_weather(affected, lookup, columns=["has_weather", *REGRESSORS])
-            table.merge(joined.fillna(False, ["has_weather"]))
-
-    catch_up(entries, outputs, "live_modeling_table", merge)
+    def merge(rows: DataFrame, batch: str) -> None:
+        # The calendar bounds these lists. They keep stored rows of other dates from being read.
+        dates = rows.agg(F.collect_set("sale_date"), F.collect_set("weather_date"))
+        sale_dates, weather_dates = dates.first()
+        new_weather = known_weather.merge(rows.where("has_weather").select(days.columns), batch)
+        changes = rows.where("has_weather IS NULL").select(sold.columns)
+        if weather_dates and table.exists():
+            new_days = new_weather.withColumnRenamed("weather_date", "sale_date")
+            stored = outputs[name].where(is_among("sale_date", weather_dates))
+            waiting = stored.join(new_days, [*SHOP, "sale_date"], "left_semi")
+            changes = changes.union(waiting.select(*DAILY_ROW, F.lit(0)))
+        lookup = known_weather.read().where(is_among("weather_date", sale_dates + weather_dates))
+        joined = attach_weather(changes.groupBy(DAILY_ROW).agg(total), lookup, columns=attached)
+        table.merge(joined.fillna(False, ["has_weather"]), batch)
+
+    catch_up(sold.unionByName(days, allowMissingColumns=True), outputs, name, merge)
     return table
 
 
