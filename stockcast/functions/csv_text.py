@@ -78,6 +78,12 @@ def as_integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("int"))
 
 
+def as_number(text: Column) -> Column:
+    """A finite number, otherwise null."""
+    number = text.try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def as_date(text: Column) -> Column:
     """A real day written like `2026-03-08` or `2026/3/8`, otherwise null."""
     return F.when(text.rlike(_DATE), F.replace(text, F.lit("/"), F.lit("-")).try_cast("date"))

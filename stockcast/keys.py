@@ -3,6 +3,7 @@
 SHOP = ["shop_id"]
 ITEM = ["shop_id", "item_id"]
 ITEM_NAME = ["shop_id", "item_name"]
+SPELLING = ["shop_id", "item_id", "item_name"]
 ITEM_DAY = ["shop_id", "item_id", "sale_date"]
 DAILY_ROW = ["shop_id", "sale_date", "item_id", "item_name"]
 WEATHER_DAY = ["shop_id", "weather_date"]

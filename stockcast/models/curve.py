@@ -54,10 +54,19 @@ class Curve:
         return self.trend * (1 + sum(self.effects.values()))
 
 
+def _wave_table(period: float, harmonics: int) -> np.ndarray:
+    """A cycle's waves on each day until they repeat, which for the year is after four years."""
+    n_days, _ = period.as_integer_ratio()
+    angles = np.outer(np.arange(n_days), np.arange(1, harmonics + 1)) * (2 * np.pi / period)
+    return np.stack([np.sin(angles), np.cos(angles)], axis=2).reshape(n_days, -1)
+
+
+_WAVE_TABLES = {cycle: _wave_table(*shape) for cycle, shape in CYCLES.items()}
+
+
 def _waves(days: np.ndarray, cycle: str) -> np.ndarray:
-    period, harmonics = CYCLES[cycle]
-    angles = np.outer(days, np.arange(1, harmonics + 1)) * (2 * np.pi / period)
-    return np.stack([np.sin(angles), np.cos(angles)], axis=2).reshape(len(days), -1)
+    table = _WAVE_TABLES[cycle]
+    return table.take(days % len(table), axis=0)
 
 
 def _bend_days(elapsed: np.ndarray, on_sales_days: bool) -> np.ndarray:
@@ -69,10 +78,13 @@ def _bend_days(elapsed: np.ndarray, on_sales_days: bool) -> np.ndarray:
     return elapsed[rows[rows > 0]].astype(float)
 
 
-def _ridge(design: np.ndarray, target: np.ndarray, penalties: np.ndarray | float) -> np.ndarray:
-    gram = design.T @ design
+def _ridge(
+    terms: np.ndarray, held: np.ndarray, target: np.ndarray, penalties: np.ndarray | float
+) -> np.ndarray:
+    """The penalised weights with which `held * (terms @ weights)` comes closest to `target`."""
+    gram = (terms.T * (held * held)) @ terms
     gram.flat[:: len(gram) + 1] += penalties
-    return np.linalg.solve(gram, design.T @ target)
+    return np.linalg.solve(gram, (held * target) @ terms)
 
 
 def _solve_in_turn(
@@ -84,10 +96,10 @@ def _solve_in_turn(
     precision[:2] = TREND_PRIOR_SCALE**-2
     factor, noise, error = np.ones(len(target)), plain_variance, np.inf
     for iteration in range(1, MAX_ITERATIONS + 1):
-        slopes = _ridge(trend_terms * factor[:, None], target, noise * precision)
+        slopes = _ridge(trend_terms, factor, target, noise * precision)
         trend = trend_terms @ slopes
         penalty = noise / spec.seasonality_prior_scale**2
-        weights = _ridge(effect_terms * trend[:, None], target - trend, penalty)
+        weights = _ridge(effect_terms, trend, target - trend, penalty)
         factor = 1 + effect_terms @ weights
         previous, error = error, np.square(target - trend * factor).sum()
         if abs(previous - error) < spec.tolerance * error or error < 1e-18:
@@ -107,14 +119,16 @@ def fit_curve(
     trend_terms = np.column_stack([np.ones(len(days)), elapsed / span, hinges / span])
 
     no_terms = np.empty((len(days), 0))
-    weather = no_terms if weather is None else weather
-    centre = weather.mean(axis=0)
-    spread = np.where(np.ptp(weather, axis=0) > 0, weather.std(axis=0, ddof=1), np.inf)
+    standardised, centre, spread = no_terms, np.empty(0), np.empty(0)
+    if weather is not None:
+        centre = weather.mean(axis=0)
+        spread = np.where(np.ptp(weather, axis=0) > 0, weather.std(axis=0, ddof=1), np.inf)
+        standardised = (weather - centre) / spread
     has_year = spec.yearly_from_days is not None and span + 1 >= spec.yearly_from_days
     blocks = {
         "yearly": _waves(days, "yearly") if has_year else no_terms,
         "weekly": _waves(days, "weekly"),
-        "weather": (weather - centre) / spread,
+        "weather": standardised,
     }
 
     scale = np.abs(demand).max() or 1.0

@@ -6,16 +6,20 @@ predict the days with sales that follow it. The yardstick is `naive`, the weekda
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.functions.stats import mean_absolute
-from stockcast.keys import ITEM
-from stockcast.models import seasonal, weekday
+from stockcast.keys import ITEM, ITEM_DAY
 from stockcast.models.curve import CurveSpec
+from stockcast.models.per_item import ItemSeries, epoch_day, map_items, one_row_per_day
+from stockcast.models.seasonal import DEFAULT_SPEC, MODEL_COLUMNS, fit_item, interval_80, predict
+from stockcast.operators.modeling import REGRESSORS
 
 TRIAL = [*ITEM, "cutoff_date"]
 
@@ -26,25 +30,49 @@ ESTABLISHED_DAYS = 365
 SHORT_HISTORY_DAYS, MIN_SHORT_DAYS = 86, 28
 
 
-def split(
-    series: DataFrame, cutoffs: Sequence[date], test_days: int
-) -> tuple[DataFrame, DataFrame]:
-    """The training rows and the test rows of every trial. Test demand is called `actual`."""
-    trials = series.withColumn("cutoff_date", F.explode(F.lit(list(cutoffs))))
-    days_after = F.datediff("sale_date", "cutoff_date")
-    later = trials.where(F.col("sale_date") > min(cutoffs))
-    test = later.where(days_after.between(1, test_days)).withColumnRenamed("daily_demand", "actual")
-    return trials.where(days_after <= 0), test
+@dataclass(frozen=True)
+class Training:
+    """The days that a model learns from, and on how many of them an item must have sold."""
 
+    cutoff: date
+    start: date = date.min
+    min_days: int = ESTABLISHED_DAYS
+    spec: CurveSpec = DEFAULT_SPEC
 
-def _with_naive(test: DataFrame, train: DataFrame) -> DataFrame:
-    rows = test.join(weekday.fit_means(train, TRIAL), TRIAL)
-    return rows.select(*test.columns, weekday.baseline("sale_date").alias("naive"))
 
+def _naive(past: ItemSeries, test: ItemSeries) -> np.ndarray:
+    """For each test day the past mean of its weekday, or the overall mean if there is none."""
+    totals, counts = (np.bincount(past.weekdays, weights, 7) for weights in (past.demand, None))
+    return np.where(counts > 0, totals / np.maximum(counts, 1), past.demand.mean())[test.weekdays]
 
-def _with_established_models(test: DataFrame, train: DataFrame) -> DataFrame:
-    models = seasonal.fit_models(train, TRIAL, min_days=ESTABLISHED_DAYS)
-    return seasonal.predict(test.join(models, TRIAL), "sale_date")
+
+def _predictions(series: DataFrame, trainings: Mapping[str, Training], test_days: int) -> DataFrame:
+    """Per item, named training and test day: the model, `actual`, `naive` and both forecasts.
+
+    The series is shuffled once, however many trainings there are.
+    """
+
+    def trials(item: ItemSeries) -> Iterator[dict]:
+        for name, training in trainings.items():
+            days_after = item.days - epoch_day(training.cutoff)
+            past = item[(days_after <= 0) & (item.days >= epoch_day(training.start))]
+            test = item[(days_after > 0) & (days_after <= test_days)]
+            if len(past) >= training.min_days and len(test) > 0:
+                yield fit_item(past, training.spec) | {
+                    "training": name,
+                    "cutoff_date": training.cutoff,
+                    "days": test.days,
+                    "actual": test.demand.astype(np.int64),
+                    "naive": _naive(past, test),
+                    **dict(zip(REGRESSORS, test.weather.T)),
+                }
+
+    by_day = {"actual": "bigint", "naive": "double"} | dict.fromkeys(REGRESSORS, "double")
+    arrays = ", ".join(f"{name} array<{data_type}>" for name, data_type in by_day.items())
+    columns = f"training string, cutoff_date date, days array<int>, {arrays}, {MODEL_COLUMNS}"
+    days = one_row_per_day(map_items(series, trials, columns, REGRESSORS), list(by_day))
+    weather = {name: F.nanvl(name, F.lit(None)) for name in REGRESSORS}
+    return predict(days.withColumns(weather), "sale_date")
 
 
 def _errors(predictions: DataFrame, keys: Sequence[str], **forecasts: str) -> DataFrame:
@@ -57,8 +85,8 @@ def _errors(predictions: DataFrame, keys: Sequence[str], **forecasts: str) -> Da
 
 def backtest_predictions(series: DataFrame, cutoffs: Sequence[date], test_days: int) -> DataFrame:
     """Every test day of the established items, with the naive and both seasonal forecasts."""
-    train, test = split(series, cutoffs, test_days)
-    return _with_established_models(_with_naive(test, train), train).select(
+    trainings = {str(cutoff): Training(cutoff) for cutoff in cutoffs}
+    return _predictions(series, trainings, test_days).select(
         *TRIAL,
         F.col("n_days").alias("n_train"),
         "sale_date",
@@ -77,21 +105,24 @@ def backtest_errors(predictions: DataFrame) -> DataFrame:
 
 def history_length_predictions(series: DataFrame, cutoff: date, test_days: int) -> DataFrame:
     """Every test day with the weather forecasts from the full and from the short history."""
-    train, test = split(series, [cutoff], test_days)
-    long = _with_established_models(_with_naive(test, train), train).selectExpr(
-        *test.columns, "naive", "n_days AS n_long", "forecast_weather AS forecast_long"
-    )
-    recent = train.where(F.col("sale_date") > cutoff - timedelta(days=SHORT_HISTORY_DAYS))
-    short = seasonal.fit_models(recent, TRIAL, CurveSpec(yearly_from_days=None), MIN_SHORT_DAYS)
-    return seasonal.predict(long.join(short, TRIAL), "sale_date").selectExpr(
-        *ITEM,
-        "n_long",
-        "n_days AS n_short",
-        "sale_date",
-        "actual",
-        "naive",
-        "forecast_long",
-        "forecast_weather AS forecast_short",
+    recent = cutoff - timedelta(days=SHORT_HISTORY_DAYS - 1)
+    trainings = {
+        "long": Training(cutoff),
+        "short": Training(cutoff, recent, MIN_SHORT_DAYS, CurveSpec(yearly_from_days=None)),
+    }
+
+    def of(training: str, column: str) -> Column:
+        return F.max(F.when(F.col("training") == training, F.col(column)))
+
+    return (
+        _predictions(series, trainings, test_days)
+        .groupBy(*ITEM_DAY, "actual")
+        .agg(
+            *[of(name, "n_days").alias(f"n_{name}") for name in trainings],
+            of("long", "naive").alias("naive"),
+            *[of(name, "forecast_weather").alias(f"forecast_{name}") for name in trainings],
+        )
+        .where("n_long IS NOT NULL AND n_short IS NOT NULL")
     )
 
 
@@ -104,8 +135,6 @@ def history_length_errors(predictions: DataFrame) -> DataFrame:
 
 def interval_predictions(series: DataFrame, cutoff: date, test_days: int) -> DataFrame:
     """Every test day of the established items, with its forecast and central 80% interval."""
-    train, test = split(series, [cutoff], test_days)
     forecast = F.col("forecast_weather")
-    return _with_established_models(test, train).select(
-        *ITEM, "sale_date", "actual", forecast.alias("forecast"), *seasonal.interval_80(forecast)
-    )
+    days = _predictions(series, {"long": Training(cutoff)}, test_days)
+    return days.select(*ITEM_DAY, "actual", forecast.alias("forecast"), *interval_80(forecast))

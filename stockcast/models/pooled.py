@@ -16,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockcast.functions.dates import SATURDAY
 from stockcast.functions.numbers import non_negative
-from stockcast.keys import ITEM
+from stockcast.keys import ITEM_DAY
+from stockcast.models.per_item import ItemSeries, epoch_day, map_items, one_row_per_day
 from stockcast.operators.modeling import REGRESSORS
 
 # An item's own estimate gets half the weight once it rests on this many days.
@@ -28,121 +30,102 @@ RECENT_PERIODS = 3
 
 RIDGE = 1.0
 
-FEATURES = {
-    "intercept": "1D",
-    "level": "level",
-    "last_period": "last_period_level",
-    "all_time": "all_time_mean",
-    "own_weekday": "level * weekday_trust * (naive - all_time_mean) / greatest(all_time_mean, 1)",
-    "own_temperature": "temp_avg_slope * warmth",
-    "own_precipitation": "precipitation_slope * wetness",
-    "weekend": "level * (1 - weekday_trust) * (int(weekday(sale_date) >= 5) - 2 / 7)",
-    "temperature": "level * warmth",
-    "precipitation": "level * wetness",
-}
+# An `own_` term is the effect seen in the item's history. Its plain twin is shared by all items.
+FEATURES = [
+    *("intercept", "level", "last_period", "all_time", "own_weekday", "weekend"),
+    *(f"{prefix}{measure}" for measure in REGRESSORS for prefix in ("own_", "")),
+]
 
 
-def _earlier(aggregate: str, periods: int | str = "UNBOUNDED") -> str:
-    """SQL for a period's sum or count, added up over the item's earlier periods."""
-    frame = f"ORDER BY period RANGE BETWEEN {periods} PRECEDING AND 1 PRECEDING"
-    return f"coalesce(sum({aggregate}) OVER (PARTITION BY {', '.join(ITEM)} {frame}), 0)"
+def _ratio(totals: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return totals / np.where(counts > 0, counts, np.nan)
 
 
-def _earlier_mean(value: str, periods: int | str = "UNBOUNDED") -> str:
-    total, count = (_earlier(f"{function}({value})", periods) for function in ("sum", "count"))
-    return f"try_divide({total}, {count})"
+def _describe_days(item: ItemSeries, period: np.ndarray) -> dict[str, np.ndarray]:
+    """`FEATURES` and `naive` for each of an item's days. Those of its first period are no use."""
+    start = {back: np.searchsorted(period, period - back) for back in (0, 1, RECENT_PERIODS)}
 
+    def earlier(values: np.ndarray, periods: int | None = None) -> np.ndarray:
+        totals = np.concatenate([np.zeros_like(values[:1]), values]).cumsum(axis=0)
+        return totals[start[0]] - (totals[start[periods]] if periods else 0)
 
-def _level(periods: int, prior: str) -> str:
-    """SQL for the mean demand of the last periods, drawn towards `prior` if they hold few days."""
-    total, count = _earlier("sum(daily_demand)", periods), _earlier("count(*)", periods)
-    return f"({total} + {LEVEL_DAYS} * ({prior})) / ({count} + {LEVEL_DAYS})"
+    def recent_level(periods: int, prior: np.ndarray) -> np.ndarray:
+        n_days = start[0] - start[periods]
+        return (earlier(item.demand, periods) + LEVEL_DAYS * prior) / (n_days + LEVEL_DAYS)
 
-
-def _weather_slope(measure: str) -> str:
-    """SQL for the slope of demand on a measure, drawn towards 0 if it has hardly been seen."""
-    mean, n_days = _earlier_mean(measure), _earlier(f"count({measure})")
-    demand = _earlier_mean(f"if({measure} IS NULL, NULL, daily_demand)")
-    covariance = f"{_earlier_mean(f'daily_demand * {measure}')} - {demand} * {mean}"
-    variance = f"{_earlier_mean(f'{measure} * {measure}')} - pow({mean}, 2)"
-    return f"nvl(({covariance}) / ({variance} + 1) * {n_days} / ({n_days} + {WEATHER_DAYS}), 0)"
-
-
-def period_table(series: DataFrame, cutoff: date, period_days: int) -> DataFrame:
-    """Per item and period after its first: its `days`, and what was known of the item before.
-
-    Periods up to the cutoff are numbered up to 0. Period 1 holds all later days.
-    """
-    all_time = _earlier_mean("daily_demand")
-    level = _level(RECENT_PERIODS, prior=all_time)
-    on_weekday = [f"if(weekday(sale_date) = {day}, daily_demand, NULL)" for day in range(7)]
-    known = {
-        "days": f"collect_list(struct(sale_date, daily_demand AS actual, {', '.join(REGRESSORS)}))",
-        "all_time_mean": all_time,
+    all_time = _ratio(earlier(item.demand), start[0])
+    level = recent_level(RECENT_PERIODS, prior=all_time)
+    on_weekday = item.weekdays[:, None] == np.arange(7)
+    n_alike = earlier(on_weekday)[on_weekday]
+    weekday_mean = _ratio(earlier(on_weekday * item.demand[:, None])[on_weekday], n_alike)
+    naive = np.where(n_alike > 0, weekday_mean, all_time)
+    trust = n_alike / (n_alike + WEEKDAY_DAYS)
+    described = {
+        "naive": naive,
+        "intercept": np.ones(len(item)),
         "level": level,
-        "last_period_level": _level(1, prior=level),
-        "weekday_means": f"array({', '.join(map(_earlier_mean, on_weekday))})",
-        "weekday_days": f"array({', '.join(_earlier(f'count({day})') for day in on_weekday)})",
-        **{f"{measure}_usual": _earlier_mean(measure, RECENT_PERIODS) for measure in REGRESSORS},
-        **{f"{measure}_slope": _weather_slope(measure) for measure in REGRESSORS},
+        "last_period": recent_level(1, prior=level),
+        "all_time": all_time,
+        "own_weekday": level * trust * (naive - all_time) / np.maximum(all_time, 1),
+        "weekend": level * (1 - trust) * ((item.weekdays >= SATURDAY) - 2 / 7),
     }
-    period = F.least(F.ceil(F.datediff("sale_date", F.lit(cutoff)) / period_days), F.lit(1))
-    return (
-        series.withColumn("period", period)
-        .repartition(*ITEM)
-        .groupBy(*ITEM, "period")
-        .agg(*[F.expr(f"{value} AS {name}") for name, value in known.items()])
-        .where("all_time_mean IS NOT NULL")
-    )
-
-
-def _feature_rows(periods: DataFrame) -> DataFrame:
-    same_weekday = "weekday_days[weekday(sale_date)]"
-    return (
-        periods.selectExpr("*", "inline(days)")
-        .selectExpr(
-            "*",
-            "nvl(weekday_means[weekday(sale_date)], all_time_mean) AS naive",
-            f"{same_weekday} / ({same_weekday} + {WEEKDAY_DAYS}) AS weekday_trust",
-            "nvl(temp_avg - temp_avg_usual, 0) AS warmth",
-            "nvl(precipitation - precipitation_usual, 0) AS wetness",
-        )
-        .withColumns({name: F.expr(formula) for name, formula in FEATURES.items()})
-    )
-
-
-def _cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's weighted sums of products of all columns but the last, which is the weight."""
-    sums = np.zeros((len(FEATURES) + 1, len(FEATURES) + 1))
-    for batch in batches:
-        *values, weight = (column.to_numpy() for column in batch.columns)
-        sums += (np.array(values) * weight) @ np.array(values).T
-    yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.ravel()})
-
-
-def train(periods: DataFrame) -> DataFrame:
-    """Fit the days up to the cutoff; the model has one row per `term`, with its `coefficient`.
+    for measure, values in zip(REGRESSORS, item.weather.T):
+        known = ~np.isnan(values)
+        x, y, n_known = np.where(known, values, 0), known * item.demand, earlier(known)
+        mean_x, mean_y, mean_xy, mean_xx = _ratio(earlier(np.c_[x, y, x * y, x * x]).T, n_known)
+        slope = (mean_xy - mean_x * mean_y) / (mean_xx - mean_x**2 + 1)
+        unusual = values - _ratio(earlier(x, RECENT_PERIODS), earlier(known, RECENT_PERIODS))
+        own = slope * n_known / (n_known + WEATHER_DAYS)
+        for name, effect in ((f"own_{measure}", own), (measure, level)):
+            described[name] = np.where(np.isnan(unusual), 0, effect * unusual)
+    return described
+
+
+def summarise_items(series: DataFrame, cutoff: date, period_days: int) -> DataFrame:
+    """Per item: its share of the normal equations, and the features of its days after the cutoff.
+
+    Training days are added up where they are made, so only one row per item leaves the tasks.
+    Demand scatters more at higher levels, so days are weighted down by theirs.
+    """
 
-    It takes one pass, in which only the normal equations leave the tasks. Demand scatters more
-    at higher levels, so days are weighted down by theirs. The ridge penalty draws the model
-    towards simply repeating the level, which is all that it does without any training day.
+    def summary(item: ItemSeries) -> Iterator[dict]:
+        # Periods up to the cutoff are numbered up to 0. Period 1 holds all later days.
+        period = np.minimum(np.ceil((item.days - epoch_day(cutoff)) / period_days), 1)
+        if period[0] > 0:
+            return
+        described = _describe_days(item, period)
+        level, is_training, is_later = described["level"], period > period[0], period > 0
+        rows = np.column_stack([*map(described.get, FEATURES), item.demand - level])
+        rows = (rows / np.sqrt(np.maximum(level, 1))[:, None])[is_training & ~is_later]
+        yield {name: values[is_later] for name, values in described.items()} | {
+            "cross_products": (rows.T @ rows).ravel(),
+            "days": item.days[is_later],
+            "actual": item.demand[is_later].astype(np.int64),
+        }
+
+    numbers = ", ".join(f"{name} array<double>" for name in ("cross_products", "naive", *FEATURES))
+    columns = f"days array<int>, actual array<bigint>, {numbers}"
+    return map_items(series, summary, columns, REGRESSORS)
+
+
+def train(items: DataFrame) -> DataFrame:
+    """Solve the normal equations of all items; the model has a `coefficient` per `term`.
+
+    The ridge penalty draws the model towards simply repeating the level, which is all that it
+    does without any training day.
     """
-    rows = _feature_rows(periods.where("period <= 0")).selectExpr(
-        *FEATURES, "actual - level AS surprise", "1 / greatest(level, 1) AS weight"
-    )
-    cells = rows.mapInArrow(_cross_products, "cell bigint, total double").groupBy("cell")
+    cells = items.select(F.posexplode("cross_products").alias("cell", "product"))
     sums = np.zeros((len(FEATURES) + 1, len(FEATURES) + 1))
-    for cell, total in cells.sum("total").collect():
+    for cell, total in cells.groupBy("cell").sum("product").collect():
         sums.flat[cell] = total
     solution = np.linalg.solve(sums[:-1, :-1] + RIDGE * np.eye(len(FEATURES)), sums[:-1, -1])
-    solution[list(FEATURES).index("level")] += 1
-    model = pa.table({"term": list(FEATURES), "coefficient": solution})
-    return periods.sparkSession.createDataFrame(model).coalesce(1)
+    solution[FEATURES.index("level")] += 1
+    model = pa.table({"term": FEATURES, "coefficient": solution})
+    return items.sparkSession.createDataFrame(model).coalesce(1)
 
 
-def predict(periods: DataFrame, model: DataFrame) -> DataFrame:
+def predict(items: DataFrame, model: DataFrame) -> DataFrame:
     """The days after the cutoff with their `actual` demand, `naive` and the model's `forecast`."""
     forecast = sum(coefficient * F.col(term) for term, coefficient in model.collect())
-    return _feature_rows(periods.where("period > 0")).select(
-        *ITEM, "sale_date", "actual", "naive", non_negative(forecast).alias("forecast")
-    )
+    days = one_row_per_day(items, ["actual", "naive", *FEATURES])
+    return days.select(*ITEM_DAY, "actual", "naive", non_negative(forecast).alias("forecast"))

@@ -6,23 +6,20 @@ numbers, so it is stored as a table and predictions are column expressions.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from stockcast.functions.dates import each_date
 from stockcast.functions.numbers import forecast_units, non_negative
 from stockcast.keys import ITEM, VARIANTS
 from stockcast.models.curve import CurveSpec, fit_curve
 from stockcast.models.features import CYCLES, N_TERMS, wave_terms
+from stockcast.models.per_item import ItemSeries, map_items, one_row_per_day
 from stockcast.operators.modeling import REGRESSORS, attach_weather
 from stockcast.operators.weather import expected
-from stockcast.session import compute_partitions
 from stockcast.settings import Calendar
 
 MIN_DAYS = 2
@@ -50,33 +47,9 @@ MODEL_COLUMNS = f"""
     scatter_10 double, scatter_90 double"""
 
 
-def _for_each_group(
-    series: DataFrame,
-    keys: Sequence[str],
-    min_days: int,
-    compute: Callable[[np.ndarray, np.ndarray, pa.Table], dict],
-    columns: str,
-) -> DataFrame:
-    """Apply `compute(days, demand, rows)` to each group that is long enough, in date order."""
-    schema = StructType([*series.select(*keys).schema, *StructType.fromDDL(columns)]).toNullable()
-    arrow_schema = to_arrow_schema(schema)
-
-    def apply(rows: pa.Table) -> pa.Table:
-        if len(rows) < min_days:
-            return arrow_schema.empty_table()
-        rows = rows.sort_by("sale_date")
-        days = rows["sale_date"].cast(pa.int32()).to_numpy()
-        result = compute(days, rows["daily_demand"].to_numpy().astype(float), rows)
-        n_rows = len(next(iter(result.values())))
-        return pa.table({key: rows[key][:n_rows] for key in keys} | result, arrow_schema)
-
-    # Fitting is heavy on few bytes, so the shuffle must not be coalesced by size.
-    spread = series.repartition(compute_partitions(series.sparkSession), *keys)
-    return spread.groupBy(*keys).applyInArrow(apply, schema)
-
-
-def _fit_variants(days: np.ndarray, demand: np.ndarray, weather: np.ndarray, spec: CurveSpec) -> dict:
-    """One item's model as a row. A single day gives only the counts."""
+def fit_item(item: ItemSeries, spec: CurveSpec = DEFAULT_SPEC) -> dict:
+    """One item's `MODEL_COLUMNS`. A single day gives only the counts."""
+    days, demand, weather = item.days, item.demand, item.weather
     known = ~np.isnan(weather).any(axis=1)
     model = {
         "n_days": len(days),
@@ -103,27 +76,14 @@ def _fit_variants(days: np.ndarray, demand: np.ndarray, weather: np.ndarray, spe
     return model
 
 
-def fit_models(
-    series: DataFrame,
-    keys: Sequence[str] = tuple(ITEM),
-    spec: CurveSpec = DEFAULT_SPEC,
-    min_days: int = MIN_DAYS,
-) -> DataFrame:
-    """One row per item with `min_days`: a curve per variant, and their errors over all its days.
+def fit_models(series: DataFrame, spec: CurveSpec = DEFAULT_SPEC) -> DataFrame:
+    """One row per item: a curve per variant, and their errors over all its days.
 
     The weather curve is trained on the days that have both measures. On other days the variant
     predicts the baseline. A curve with fewer than two days to learn from is null. `scatter_10`
     and `scatter_90` are the outer deciles of its errors, relative to the root of the fit.
     """
-    names = StructType.fromDDL(MODEL_COLUMNS).names
-
-    def model_row(days: np.ndarray, demand: np.ndarray, rows: pa.Table) -> dict:
-        weather = np.column_stack([rows[measure].to_numpy() for measure in REGRESSORS])
-        model = _fit_variants(days, demand, weather, spec)
-        return {name: [model.get(name)] for name in names}
-
-    needed = series.select(*keys, "sale_date", "daily_demand", *REGRESSORS)
-    return _for_each_group(needed, keys, min_days, model_row, MODEL_COLUMNS)
+    return map_items(series, lambda item: [fit_item(item, spec)], MODEL_COLUMNS, REGRESSORS)
 
 
 def compare_variants(models: DataFrame) -> DataFrame:
@@ -190,24 +150,32 @@ def interval_80(prediction: Column) -> list[Column]:
 
 
 def decompose(history: DataFrame, min_days: int) -> DataFrame:
-    """Each day's trend, weekly and yearly component, and how the item's fit ended."""
-
-    def components(days: np.ndarray, demand: np.ndarray, rows: pa.Table) -> dict:
-        curve = fit_curve(days, demand, TREND_SPEC)
-        return {
-            "sale_date": rows["sale_date"],
-            "daily_demand": rows["daily_demand"],
+    """Per item with `min_days`: how its fit ended, and its components as arrays by day."""
+
+    def components(item: ItemSeries) -> Iterator[dict]:
+        if len(item) < min_days:
+            return
+        curve = fit_curve(item.days, item.demand, TREND_SPEC)
+        yield {
+            "iterations": curve.terms["iterations"],
+            "converged": curve.terms["converged"],
+            "days": item.days,
+            "daily_demand": item.demand.astype(np.int64),
             "trend": curve.trend,
             "weekly": curve.effects["weekly"],
             "yearly": curve.effects["yearly"],
-            "fitted": curve.fitted,
-            "iterations": np.full(len(days), curve.terms["iterations"], np.int32),
-            "converged": np.full(len(days), curve.terms["converged"]),
         }
 
-    columns = """sale_date date, daily_demand bigint, trend double, weekly double, yearly double,
-        fitted double, iterations int, converged boolean"""
-    return _for_each_group(history, ITEM, min_days, components, columns)
+    columns = """iterations int, converged boolean, days array<int>, daily_demand array<bigint>,
+        trend array<double>, weekly array<double>, yearly array<double>"""
+    return map_items(history, components, columns)
+
+
+def daily_components(decomposed: DataFrame) -> DataFrame:
+    """The result of `decompose` with a row per item and day, and the `fitted` demand."""
+    by_day = ["daily_demand", "trend", "weekly", "yearly"]
+    days = one_row_per_day(decomposed.select(*ITEM, "days", *by_day), by_day)
+    return days.withColumn("fitted", F.expr("trend * (1 + weekly + yearly)"))
 
 
 def changepoints(history: DataFrame, min_change: float = 0.01) -> DataFrame:
@@ -217,20 +185,24 @@ def changepoints(history: DataFrame, min_change: float = 0.01) -> DataFrame:
     than `min_change` of the item's highest demand. The fit leaves the others next to zero.
     """
 
-    def bends(days: np.ndarray, demand: np.ndarray, rows: pa.Table) -> dict:
-        curve = fit_curve(days, demand, TREND_SPEC)
-        changes = curve.terms["slope_changes"]
+    def bends(item: ItemSeries) -> Iterator[dict]:
+        if len(item) < MIN_DAYS:
+            return
+        curve = fit_curve(item.days, item.demand, TREND_SPEC)
+        changes, elapsed = curve.terms["slope_changes"], item.days - item.days[0]
         slopes_after = curve.terms["last_slope"] - changes.sum() + np.cumsum(changes)
-        listed = np.abs(changes) * (days[-1] - days[0]) > min_change * np.abs(demand).max()
-        on_row = np.searchsorted(days, days[0] + curve.terms["bend_days"][listed])
-        return {
-            "change_date": rows["sale_date"].take(on_row),
-            "trend": curve.trend[on_row],
-            "slope_before": (slopes_after - changes)[listed],
-            "slope_after": slopes_after[listed],
-            "slope_change": changes[listed],
-        }
+        smallest = min_change * np.abs(item.demand).max() / elapsed[-1]
+        rows = np.searchsorted(elapsed, curve.terms["bend_days"])
+        for row, change, slope_after in zip(rows, changes, slopes_after):
+            if abs(change) > smallest:
+                yield {
+                    "change_date": int(item.days[row]),
+                    "trend": curve.trend[row],
+                    "slope_before": slope_after - change,
+                    "slope_after": slope_after,
+                    "slope_change": change,
+                }
 
     columns = """change_date date, trend double,
         slope_before double, slope_after double, slope_change double"""
-    return _for_each_group(history, ITEM, MIN_DAYS, bends, columns)
+    return map_items(history, bends, columns)

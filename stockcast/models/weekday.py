@@ -6,8 +6,6 @@ fitted with aggregates alone.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from stockcast.functions.labels import risk_status
 from stockcast.functions.numbers import UNITS, forecast_units, nine_decimals
 from stockcast.functions.stats import mean_absolute, root_mean_square
 from stockcast.keys import ITEM, SHOP
-from stockcast.operators.demand_summaries import per_weekday
+from stockcast.operators.demand import weekday_means, weekday_sums
 from stockcast.operators.modeling import attach_weather
 from stockcast.operators.risk import rank_by_urgency
 from stockcast.operators.weather import expected
@@ -30,17 +28,13 @@ MAX_SQUARED_CORRELATION = 0.999999
 
 
 def _mean_aggregates() -> list[Column]:
-    return [
-        F.count("*").alias("n_days"),
-        F.avg("daily_demand").alias("item_mean"),
-        per_weekday("count(*)").alias("weekday_days"),
-        per_weekday("avg(daily_demand)").alias("weekday_means"),
-    ]
+    n_days = F.sum("n_days")
+    return [n_days.alias("n_days"), (F.sum("units") / n_days).alias("item_mean"), *weekday_means()]
 
 
-def fit_means(history: DataFrame, keys: Sequence[str] = tuple(ITEM)) -> DataFrame:
-    """One row per item: its days and mean demand, overall and in arrays by weekday."""
-    return history.groupBy(*keys).agg(*_mean_aggregates())
+def fit_means(sales: DataFrame) -> DataFrame:
+    """From till rows: each item's days and mean demand, overall and in arrays by weekday."""
+    return weekday_sums(sales, ITEM).groupBy(ITEM).agg(*_mean_aggregates())
 
 
 def baseline(day: str | Column) -> Column:
@@ -111,7 +105,10 @@ def _effects() -> dict[str, Column]:
 def fit(series: DataFrame, *more_aggregates: Column) -> DataFrame:
     """`fit_means` plus `n_usable` and `EFFECT_COLUMNS`: the lift per degree and per millimetre."""
     moments = [moment.alias(name) for name, moment in _moments().items()]
-    items = _with_lift(series).groupBy(ITEM).agg(*_mean_aggregates(), *moments, *more_aggregates)
+    days = _with_lift(series).selectExpr(
+        "*", "weekday(sale_date) AS weekday", "1 AS n_days", "daily_demand AS units"
+    )
+    items = days.groupBy(ITEM).agg(*_mean_aggregates(), *moments, *more_aggregates)
     return items.withColumns(_effects())
 
 

@@ -34,10 +34,9 @@ CELLS_SEARCHED = 8
 SEED = 7
 
 
-def _cell_centres(corpus: DataFrame, corpus_id: str, n_rows: int, n_cells: int) -> np.ndarray:
-    """Learn the centres on a repeatable sample; all rows are then assigned to them."""
-    one_in = max(1, n_rows // (n_cells * TRAINING_ROWS_PER_CELL))
-    sample = corpus.where(F.pmod(F.xxhash64(corpus_id), F.lit(one_in)) == 0)
+def _cell_centres(corpus: DataFrame, n_rows: int, n_cells: int) -> np.ndarray:
+    """Place the centres by a seeded sample. They only steer the search, which covers all rows."""
+    sample = corpus.sample(min(n_cells * TRAINING_ROWS_PER_CELL / n_rows, 1.0), SEED)
     k_means = KMeans(
         k=n_cells,
         distanceMeasure="cosine",
@@ -56,7 +55,13 @@ def _nearest_cells(centres: Broadcast, n_cells: int) -> Column:
         best = best_columns(unit_vectors(vectors) @ centres.value.T, n_cells)
         return pa.array(list(best), pa.list_(pa.int64()))
 
-    return F.explode(cells("vector"))
+    return cells("vector")
+
+
+def _in_cells(rows: DataFrame, cells: Column) -> DataFrame:
+    """A row per cell. The cells are worked out once, and vectors are copied only on reading."""
+    assigned = stage(rows.withColumn("cell", cells))
+    return assigned.withColumn("cell", F.explode("cell"))
 
 
 def _vector_id() -> Column:
@@ -79,22 +84,22 @@ def approximate_nearest(
     n_rows = corpus.count()
     n_cells = min(math.isqrt(n_rows), MAX_CELLS)
     if n_cells <= cells_searched:
-        home_cell = searched_cells = F.lit(0)
+        home_cell = searched_cells = F.lit([0])
     else:
-        centres = _cell_centres(corpus, corpus_id, n_rows, n_cells)
-        shared = corpus.sparkSession.sparkContext.broadcast(centres)
-        home_cell, searched_cells = _nearest_cells(shared, 1), _nearest_cells(shared, cells_searched)
+        context = corpus.sparkSession.sparkContext
+        centres = context.broadcast(_cell_centres(corpus, n_rows, n_cells))
+        home_cell, searched_cells = (_nearest_cells(centres, n) for n in (1, cells_searched))
 
     probes = probes.withColumn("vector_id", _vector_id())
     distinct_probes = probes.select("vector_id", "vector").dropDuplicates(["vector_id"])
     indexed = first_rows(corpus.select(corpus_id, "vector"), [_vector_id()], [corpus_id], k)
     pairs = candidate_matches(
-        stage(distinct_probes.withColumn("cell", searched_cells)),
-        stage(indexed.withColumn("cell", home_cell)),
+        _in_cells(distinct_probes, searched_cells),
+        _in_cells(indexed, home_cell),
         ["cell"],
         corpus_id,
         k,
     )
-    matches = rank_matches(pairs, ["vector_id"], corpus_id, k)
+    matches = probes.join(rank_matches(pairs, ["vector_id"], corpus_id, k), "vector_id")
     identity = probes.drop("vector", "vector_id").columns
-    return probes.join(matches, "vector_id").select(*identity, "match_rank", corpus_id, "similarity")
+    return matches.select(*identity, "match_rank", corpus_id, "similarity")

@@ -6,12 +6,14 @@ name need. *Item-days* pool them, as the models need. Days without sales have no
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcast.functions.dates import day_name, each_date, is_weekend
+from stockcast.functions.day_sets import block_of, day_bit
 from stockcast.functions.stats import centred_mean
 from stockcast.keys import DAILY_ROW, ITEM, ITEM_DAY
 from stockcast.settings import Calendar
@@ -22,9 +24,9 @@ def is_complete() -> Column:
     return F.expr("sale_date IS NOT NULL AND item_id IS NOT NULL AND item_name IS NOT NULL")
 
 
-def total_units(units: str = "quantity") -> Column:
+def total_units() -> Column:
     """Aggregate: units sold, where nulls add nothing and returns subtract."""
-    return F.expr(f"sum(coalesce({units}, 0))")
+    return F.expr("sum(coalesce(quantity, 0))")
 
 
 def daily_rows(sales: DataFrame) -> DataFrame:
@@ -32,22 +34,58 @@ def daily_rows(sales: DataFrame) -> DataFrame:
     return sales.where(is_complete()).groupBy(DAILY_ROW).agg(total_units().alias("daily_demand"))
 
 
-def item_days(sales: DataFrame, units: str = "quantity") -> DataFrame:
-    """Sum till rows, or daily rows with `units="daily_demand"`, per item and date."""
-    complete = sales.where(is_complete())
-    return complete.groupBy(ITEM_DAY).agg(total_units(units).alias("daily_demand"))
+def item_days(sales: DataFrame) -> DataFrame:
+    """Sum till rows to `daily_demand` per item and date, whatever the spelling of its name."""
+    return sales.where(is_complete()).groupBy(ITEM_DAY).agg(total_units().alias("daily_demand"))
 
 
-def item_days_between(
-    sales: DataFrame, first: date | None, last: date | None, units: str = "quantity"
-) -> DataFrame:
+def item_days_between(sales: DataFrame, first: date | None, last: date | None) -> DataFrame:
     """The item-days from `first` to `last`; the filter reaches the files."""
-    return item_days(sales.where(F.col("sale_date").between(first, last)), units)
+    return item_days(sales.where(F.col("sale_date").between(first, last)))
 
 
-def history_days(sales: DataFrame, calendar: Calendar, units: str = "quantity") -> DataFrame:
-    """The item-days within the calendar's history, which the models learn from."""
-    return item_days_between(sales, calendar.history_start, calendar.history_end, units)
+def in_history(rows: DataFrame, calendar: Calendar) -> DataFrame:
+    """The rows dated within the calendar's history, which the models learn from."""
+    return rows.where(F.col("sale_date").between(calendar.history_start, calendar.history_end))
+
+
+def history_days(sales: DataFrame, calendar: Calendar) -> DataFrame:
+    """The item-days within the calendar's history."""
+    return item_days(in_history(sales, calendar))
+
+
+def history_totals(days: DataFrame) -> DataFrame:
+    """Each item's `n_days` with sales, and their `history_demand`."""
+    totals = F.count("*").alias("n_days"), F.sum("daily_demand").alias("history_demand")
+    return days.groupBy(ITEM).agg(*totals)
+
+
+def weekday_sums(sales: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Per `series` and `weekday`: the `n_days` with sales and their `units`, in a few rows to sum.
+
+    This is all that a mean per day needs, and is much smaller than the days themselves.
+    """
+    n_days = F.bit_count(F.bit_or(day_bit("sale_date")))
+    return (
+        sales.where(is_complete())
+        .groupBy(*series, *block_of("sale_date"))
+        .agg(n_days.alias("n_days"), total_units().alias("units"))
+    )
+
+
+def weekday_means() -> list[Column]:
+    """Aggregates over `weekday_sums`: the arrays `weekday_days` and `weekday_means`, Monday first.
+
+    A weekday without sales has 0 days and a null mean.
+    """
+    days, units = (
+        [f"sum({name}) FILTER (WHERE weekday = {day})" for day in range(7)]
+        for name in ("n_days", "units")
+    )
+    return [
+        F.expr(f"array({', '.join(f'nvl({n}, 0)' for n in days)}) AS weekday_days"),
+        F.expr(f"array({', '.join(map(' / '.join, zip(units, days)))}) AS weekday_means"),
+    ]
 
 
 def with_rolling_mean(days: DataFrame) -> DataFrame:
@@ -78,13 +116,3 @@ def fill_calendar(days: DataFrame, last: date) -> DataFrame:
             is_weekend("day").alias("is_weekend"),
         )
     )
-
-
-def demand_changes(stored: DataFrame, new_sales: DataFrame) -> DataFrame:
-    """The daily rows that `new_sales` touch, with their demand after and before them."""
-    before = stored.select(*DAILY_ROW, F.col("daily_demand").alias("previous_demand"))
-    return (
-        daily_rows(new_sales)
-        .join(before, DAILY_ROW, "left")
-        .withColumn("daily_demand", F.expr("daily_demand + coalesce(previous_demand, 0)"))
-    )

@@ -9,17 +9,12 @@ from pyspark.sql import functions as F
 
 from stockcast.functions.dates import DAY_NAMES, day_name, week_label
 from stockcast.functions.numbers import rounded_ratio
-from stockcast.keys import ITEM_NAME, SHOP
+from stockcast.keys import ITEM_NAME, SHOP, SPELLING
+from stockcast.operators.demand import weekday_means, weekday_sums
 from stockcast.operators.distribution import box_statistics, describe
 from stockcast.operators.skew import number_rows
 
 
-def per_weekday(aggregate: str) -> Column:
-    """Aggregate: an array with a SQL aggregate's value on each day of the week, Monday first."""
-    days = (f"{aggregate} FILTER (WHERE weekday(sale_date) = {day})" for day in range(7))
-    return F.expr(f"array({', '.join(days)})")
-
-
 def _rounded_mean() -> Column:
     return rounded_ratio(F.sum("daily_demand"), F.count("*"), 1)
 
@@ -45,26 +40,24 @@ def weekly_trend(daily: DataFrame, since: date) -> DataFrame:
     )
 
 
-def weekday_profile(daily: DataFrame) -> DataFrame:
-    """Seven rows per shop: its mean daily row on each weekday, with the peak days marked."""
-    weeks = daily.groupBy(SHOP).agg(
-        per_weekday("count(*)").alias("counts"), per_weekday("avg(daily_demand)").alias("means")
-    )
-    weekday_no, mean = F.col("weekday") + 1, F.get("means", "weekday")
-    return weeks.select(*SHOP, "means", F.posexplode("counts").alias("weekday", "n_rows")).select(
+def weekday_profile(sales: DataFrame) -> DataFrame:
+    """From till rows: each shop's mean daily row on all seven weekdays, with its peak days."""
+    weeks = weekday_sums(sales, SPELLING).groupBy(SHOP).agg(*weekday_means())
+    weekday_no, mean = F.col("weekday") + 1, F.get("weekday_means", "weekday")
+    return weeks.select("*", F.posexplode("weekday_days").alias("weekday", "n_rows")).select(
         *SHOP,
         weekday_no.alias("weekday_no"),
         day_name(weekday_no).alias("day_name"),
         "n_rows",
         mean.alias("avg_demand"),
-        mean.eqNullSafe(F.array_max("means")).alias("is_peak"),
+        mean.eqNullSafe(F.array_max("weekday_means")).alias("is_peak"),
     )
 
 
-def weekday_pivot(daily: DataFrame) -> DataFrame:
-    """Mean demand per item name with one column per weekday; null where it never sold."""
-    means = daily.groupBy(ITEM_NAME).agg(per_weekday("avg(daily_demand)").alias("means"))
-    columns = [f"means[{day}] AS {name.lower()}" for day, name in enumerate(DAY_NAMES)]
+def weekday_pivot(sales: DataFrame) -> DataFrame:
+    """From till rows: each item name's mean daily row by weekday; null where it never sold."""
+    means = weekday_sums(sales, SPELLING).groupBy(ITEM_NAME).agg(*weekday_means())
+    columns = [f"weekday_means[{day}] AS {name.lower()}" for day, name in enumerate(DAY_NAMES)]
     return means.selectExpr(*ITEM_NAME, *columns)
 
 

@@ -3,6 +3,9 @@
 `forecasts` has one row per run, item and forecast_date, with non-negative decimal columns
 forecast_baseline and forecast_weather. `stock` has one row per run and item. Sums stay decimal,
 so stock that is used up exactly counts as out. Every window spans one item's forecast days.
+
+A run's window is worked out from all of its forecasts, which may start late or skip days. Pass
+`window` where every item is known to cover a calendar's forecast window, to save that step.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from stockcast.functions.labels import days_label
 from stockcast.functions.numbers import UNITS
 from stockcast.keys import ITEM_DAY, RUN, RUN_ITEM, VARIANTS
 from stockcast.operators.skew import number_rows, with_group_values
+from stockcast.settings import Calendar
 
 
 def as_run(rows: DataFrame, run_date: date) -> DataFrame:
@@ -71,8 +75,15 @@ def run_windows(forecasts: DataFrame) -> DataFrame:
     return _item_spans(forecasts).groupBy(RUN).agg(*_window_of_spans())
 
 
-def _with_run_window(rows: DataFrame, forecasts: DataFrame) -> DataFrame:
-    return with_group_values(rows, _item_spans(forecasts), RUN, "item_id", _window_of_spans())
+def _with_run_window(rows: DataFrame, forecasts: DataFrame, window: Calendar | None) -> DataFrame:
+    if window is None:
+        return with_group_values(rows, _item_spans(forecasts), RUN, "item_id", _window_of_spans())
+    return rows.select(
+        "*",
+        F.lit(window.today).alias("window_start"),
+        F.lit(window.forecast_end).alias("window_end"),
+        F.lit(window.horizon_days).alias("horizon"),
+    )
 
 
 def _item_stockouts(forecasts: DataFrame, stock: DataFrame) -> DataFrame:
@@ -88,10 +99,12 @@ def _item_stockouts(forecasts: DataFrame, stock: DataFrame) -> DataFrame:
     )
 
 
-def daily_depletion(forecasts: DataFrame, stock: DataFrame) -> DataFrame:
+def daily_depletion(
+    forecasts: DataFrame, stock: DataFrame, window: Calendar | None = None
+) -> DataFrame:
     """Each stocked item's forecast rows with the units remaining under both forecasts."""
     rows = _run_down(forecasts, stock.drop("item_name"))
-    return _with_run_window(rows, forecasts).select(
+    return _with_run_window(rows, forecasts, window).select(
         *RUN_ITEM,
         "item_name",
         "forecast_date",
@@ -100,7 +113,9 @@ def daily_depletion(forecasts: DataFrame, stock: DataFrame) -> DataFrame:
     )
 
 
-def item_outlook(forecasts: DataFrame, stock: DataFrame) -> DataFrame:
+def item_outlook(
+    forecasts: DataFrame, stock: DataFrame, window: Calendar | None = None
+) -> DataFrame:
     """One row per run and stocked item, from which the summaries and reports are drawn.
 
     It holds the stock, the item's n_days, last_date and total per variant, the run's window,
@@ -108,7 +123,7 @@ def item_outlook(forecasts: DataFrame, stock: DataFrame) -> DataFrame:
     """
     days = {f"days_{name}": day_number(f"date_{name}", "window_start") for name in VARIANTS}
     return (
-        _with_run_window(_item_stockouts(forecasts, stock), forecasts)
+        _with_run_window(_item_stockouts(forecasts, stock), forecasts, window)
         .withColumns(days)
         .withColumn("day_shift", F.expr("days_weather - days_baseline"))
     )

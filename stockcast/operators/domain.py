@@ -34,21 +34,27 @@ class Thresholds:
 
 DEFAULT_THRESHOLDS = Thresholds()
 
+# For the lexical encoder. A profile names one of a sentence's five items, so they share less.
+LEXICAL_THRESHOLDS = Thresholds(warn=0.20, accept=0.25)
+
 
 def _sales_files(files: DataFrame) -> DataFrame:
     return files.where("file_role = 'sales'").select("file_id", *SHOP)
 
 
-def _profile_corpus(profiles: DataFrame) -> DataFrame:
-    excerpt = f"left(doc_text, {EXCERPT_LENGTH}) excerpt"
-    return profiles.selectExpr(*SHOP, "profile_id", excerpt, "embedding vector")
+def _corpus(descriptions: DataFrame, *keys: str) -> DataFrame:
+    excerpt = f"left(doc_text, {EXCERPT_LENGTH}) AS excerpt"
+    return descriptions.selectExpr(*keys, excerpt, "embedding AS vector")
+
+
+def _best_profiles(probes: DataFrame, profiles: DataFrame) -> DataFrame:
+    return nearest(probes, _corpus(profiles, *SHOP, "profile_id"), SHOP, "profile_id", TOP_MATCHES)
 
 
 def top_matches(files: DataFrame, vectors: DataFrame, profiles: DataFrame) -> DataFrame:
     """The item profiles of its own shop that each sales file's items resemble most."""
     item_vectors = vectors.selectExpr("file_id", "item_vector vector").dropna()
-    probes = _sales_files(files).join(item_vectors, "file_id")
-    matches = nearest(probes, _profile_corpus(profiles), SHOP, "profile_id", TOP_MATCHES)
+    matches = _best_profiles(_sales_files(files).join(item_vectors, "file_id"), profiles)
     return matches.select("file_id", "match_rank", "profile_id", "similarity", "excerpt")
 
 
@@ -57,21 +63,21 @@ def score_files(
 ) -> DataFrame:
     """One row per sales file with all that a decision needs, whatever the thresholds.
 
-    is_checked   false if a vector is missing or there is nothing to compare with
-    item_sim     the items' best similarity to a profile
-    schema_sim   the columns' best similarity to a profile or schema note
-    foreign_sim  the items' similarity to a boundary note that beats all else, otherwise null
-    top_matches  the profiles that the items resemble most
+    is_checked    false if a vector is missing or there is nothing to compare with
+    item_sim      the items' best similarity to a profile
+    schema_sim    the columns' best similarity to a profile or schema note
+    foreign_sim   the items' similarity to a boundary note that beats all else, otherwise null
+    foreign_note  the start of the boundary note that the items resemble most
+    top_matches   the profiles that the items resemble most
     """
     sales_files = _sales_files(files)
-    probes = sales_files.join(vectors.dropna(), "file_id").selectExpr(
-        "file_id", *SHOP, "stack(2, 'items', item_vector, 'columns', column_vector) (part, vector)"
-    )
-    profile_pairs = nearest(probes, _profile_corpus(profiles), SHOP, "profile_id", TOP_MATCHES)
-    note_corpus = notes.selectExpr("note_id", "category", "embedding vector")
+    encoded = sales_files.join(vectors.dropna(), "file_id")
+    probes = encoded.unpivot(sales_files.columns, None, "part", "vector")
+    note_pairs = best_in_each_category(probes, _corpus(notes, "note_id", "category"), "note_id")
     pairs = (
-        profile_pairs.withColumn("category", F.lit("profile"))
-        .unionByName(best_in_each_category(probes, note_corpus, "note_id"), True)
+        _best_profiles(probes, profiles)
+        .withColumn("category", F.lit("profile"))
+        .unionByName(note_pairs, allowMissingColumns=True)
         .unionByName(sales_files, allowMissingColumns=True)
     )
 
@@ -81,16 +87,21 @@ def score_files(
 
     is_checked = F.count("similarity") > 0
     no_match = F.when(is_checked, 0.0).otherwise(UNCHECKED)
-    foreign, familiar = best("items", "boundary"), best("items", "profile", "schema")
+    foreign, familiar = best("item_vector", "boundary"), best("item_vector", "profile", "schema")
     matches = F.expr(
         "collect_list(struct(match_rank, profile_id, similarity, excerpt))"
-        " FILTER (WHERE part = 'items' AND category = 'profile')"
+        " FILTER (WHERE part = 'item_vector' AND category = 'profile')"
+    )
+    foreign_note = F.expr(
+        "max_by(excerpt, struct(similarity, -note_id))"
+        " FILTER (WHERE part = 'item_vector' AND category = 'boundary')"
     )
     return pairs.groupBy("file_id").agg(
         is_checked.alias("is_checked"),
-        F.coalesce(best("items", "profile"), no_match).alias("item_sim"),
-        F.coalesce(best("columns", "profile", "schema"), no_match).alias("schema_sim"),
+        F.coalesce(best("item_vector", "profile"), no_match).alias("item_sim"),
+        F.coalesce(best("column_vector", "profile", "schema"), no_match).alias("schema_sim"),
         F.when(familiar.isNull() | (foreign > familiar), foreign).alias("foreign_sim"),
+        foreign_note.alias("foreign_note"),
         F.sort_array(matches).alias("top_matches"),
     )
 

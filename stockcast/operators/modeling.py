@@ -11,7 +11,7 @@ from stockcast.functions.dates import is_weekend
 from stockcast.functions.numbers import nine_decimals
 from stockcast.functions.stats import pearson, varies
 from stockcast.keys import ITEM, ITEM_DAY, ITEM_NAME, SHOP
-from stockcast.operators.demand import history_days
+from stockcast.operators.demand import history_days, in_history
 from stockcast.operators.weather import MEASURES, WEATHER_COLUMNS, observed
 from stockcast.settings import Calendar
 
@@ -52,7 +52,7 @@ def training_series(sales: DataFrame, weather: DataFrame, calendar: Calendar) ->
 def series_from_modeling_table(modeling: DataFrame, calendar: Calendar) -> DataFrame:
     """The same as `training_series`, taken from a stored modeling table."""
     return (
-        modeling.where(F.col("sale_date").between(calendar.history_start, calendar.history_end))
+        in_history(modeling, calendar)
         .groupBy(ITEM_DAY)
         .agg(
             F.sum("daily_demand").alias("daily_demand"),
@@ -132,11 +132,7 @@ def planned_against_actual(
 ) -> DataFrame:
     """Per item: the transactions that its planning figures predict, against those rung up."""
     plans = profiles.select(*ITEM, "base_txn", "weather_sensitivity").dropna()
-    days = (
-        sales.where(F.col("sale_date").between(calendar.history_start, calendar.history_end))
-        .groupBy(ITEM_DAY)
-        .agg(F.count("*").alias("actual"))
-    )
+    days = in_history(sales, calendar).groupBy(ITEM_DAY).agg(F.count("*").alias("actual"))
     weekday_factor = F.when(is_weekend("sale_date"), WEEKEND_FACTOR).otherwise(1.0)
     warmth = F.col("temp_avg") - NEUTRAL_TEMPERATURE
     weather_factor = 1 - F.col("weather_sensitivity") * warmth / TEMPERATURE_STEP

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.functions.dates import is_weekend, month_name
-from stockcast.keys import DAILY_ROW, ITEM, ITEM_NAME, SALES_FILE, SHOP
+from stockcast.functions.day_sets import BLOCK, block_of, day_bit
+from stockcast.keys import ITEM, ITEM_NAME, SALES_FILE, SHOP, SPELLING
 from stockcast.operators.demand import is_complete
 from stockcast.operators.skew import first_rows, number_rows
 
@@ -37,16 +38,32 @@ def audit_files(sales: DataFrame) -> DataFrame:
 
 def profile_shops(sales: DataFrame) -> DataFrame:
     """Per shop: rows, date range and items, and its daily rows against a full item-by-day grid."""
-    complete = F.col("is_complete")
-    cells = sales.groupBy(DAILY_ROW).count().withColumn("is_complete", is_complete())
-    n_days = F.count_distinct(F.when(complete, F.col("sale_date")))
-    return cells.groupBy(SHOP).agg(
-        F.sum("count").alias("n_rows"),
+    span = [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
+    cells = sales.groupBy(*SPELLING, *block_of("sale_date")).agg(
+        F.count("*").alias("n_rows"),
         *_date_span(),
-        F.count_distinct("item_id").alias("n_items"),
-        F.count_if(complete).alias("n_daily_rows"),
-        n_days.alias("n_days"),
-        (n_days * F.count_distinct(F.when(complete, F.col("item_id")))).alias("grid_size"),
+        F.bit_or(F.when(is_complete(), day_bit("sale_date")).otherwise(0)).alias("days"),
+    )
+    # The grid's two margins: a row for each item, and one for each block of dates.
+    margins = cells.groupingSets([ITEM, [*SHOP, *BLOCK]], *ITEM, *BLOCK).agg(
+        (F.grouping("item_id") == 1).alias("is_block"),
+        F.sum("n_rows").alias("n_rows"),
+        *span,
+        F.sum(F.bit_count("days")).alias("n_daily_rows"),
+        F.bit_count(F.bit_or("days")).alias("n_days"),
+    )
+
+    def over_blocks(name: str) -> Column:
+        return F.expr(f"sum({name}) FILTER (WHERE is_block)")
+
+    n_sold_items = F.expr("count_if(NOT is_block AND n_days > 0)")
+    return margins.groupBy(SHOP).agg(
+        over_blocks("n_rows").alias("n_rows"),
+        *span,
+        F.count("item_id").alias("n_items"),
+        over_blocks("n_daily_rows").alias("n_daily_rows"),
+        over_blocks("n_days").alias("n_days"),
+        (over_blocks("n_days") * n_sold_items).alias("grid_size"),
     )
 
 
@@ -59,7 +76,7 @@ def preview(sales: DataFrame, n_rows: int = 8) -> DataFrame:
 
 def first_names(sales: DataFrame) -> DataFrame:
     """Per item: the name it was first sold under, its date range and its number of spellings."""
-    spellings = sales.where(is_complete()).groupBy(*ITEM, "item_name").agg(*_date_span())
+    spellings = sales.where(is_complete()).groupBy(SPELLING).agg(*_date_span())
     return spellings.groupBy(ITEM).agg(
         F.min(F.struct("first_date", "item_name")).getField("item_name").alias("item_name"),
         F.min("first_date").alias("first_date"),

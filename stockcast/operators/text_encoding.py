@@ -1,20 +1,33 @@
 """A lexical text encoder, for running the domain check without an outside encoder.
 
 A text is split into words and their three-letter pieces, so that plurals and misspellings still
-overlap. Each piece adds plus or minus one to a dimension chosen by its hash (Weinberger et al.,
-"Feature Hashing for Large Scale Multitask Learning", 2009). Nothing is trained, so a text gets
-the same vector in every run. These vectors can be compared with each other only.
+overlap. A piece weighs more the fewer of the known descriptions hold it, so names count for more
+than stock phrases. Its weight is added to or taken from a dimension chosen by its hash
+(Weinberger et al., "Feature Hashing for Large Scale Multitask Learning", 2009). Vectors can be
+compared only with others from the same encoder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Turns the name of a text column into its vectors. Any model wrapped in a UDF is one too.
+Encoder = Callable[[str], Column]
+
 DIMENSIONS = 384
 
+# Pieces are known by a hash below this. It bounds the broadcast of their weights to 1 MB.
+VOCABULARY = 2**18
+
+# Pieces rarer than this share of the descriptions weigh about alike, so that one unknown word
+# does not drown out the rest of a sentence.
+RARE_SHARE = 0.01
+
 # Words that say nothing about a trade or a layout, including those that open every sentence.
 FILLER_WORDS = (
     "a an and are as at by code columns csv dataset file for in is it items its no of on or "
@@ -22,34 +35,48 @@ FILLER_WORDS = (
 ).split()
 
 
-def _piece_hashes(text: Column) -> Column:
+def _pieces(text: str) -> Column:
     words = F.array_except(F.split(F.lower(text), r"[^\p{L}\p{M}]+"), F.lit(["", *FILLER_WORDS]))
+    spaced = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    trigrams = F.regexp_extract_all(spaced, F.lit("(?=(.[^ ].))."), 1)
+    return F.transform(F.concat(trigrams, words), lambda one: F.pmod(F.hash(one), VOCABULARY))
 
-    def pieces(word: Column) -> Column:
-        padded = F.concat(F.lit("<"), word, F.lit(">"))
-        trigrams = F.regexp_extract_all(padded, F.lit("(?=(...))."), 1)
-        return F.transform(F.array_append(trigrams, word), lambda piece: F.xxhash64(piece))
-
-    return F.flatten(F.transform(words, pieces))
 
-
-def _unit_histograms(hashes: pa.Array) -> pa.Array:
-    values = hashes.flatten().to_numpy()
-    text_of_value = np.repeat(np.arange(len(hashes)), hashes.value_lengths().fill_null(0))
-    vectors = np.zeros((len(hashes), DIMENSIONS), np.float32)
-    np.add.at(vectors, (text_of_value, values % DIMENSIONS), np.sign(values))
+def _unit_vectors(pieces: pa.Array, weights: np.ndarray) -> pa.Array:
+    ids = pieces.flatten().to_numpy()
+    text_of_piece = np.repeat(np.arange(len(pieces)), pieces.value_lengths().fill_null(0))
+    sign_bit, dimension = np.divmod(ids % (2 * DIMENSIONS), DIMENSIONS)
+    vectors = np.zeros((len(pieces), DIMENSIONS), np.float32)
+    np.add.at(vectors, (text_of_piece, dimension), np.where(sign_bit, -weights[ids], weights[ids]))
     lengths = np.linalg.norm(vectors, axis=1)
     rows = [vector / length if length else None for vector, length in zip(vectors, lengths)]
     return pa.array(rows, pa.list_(pa.float32()))
 
 
-def encode(text: str | Column) -> Column:
-    """A text's vector of length 1; null if the text has no meaningful word."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.arrow_udf(_unit_histograms, "array<float>")(_piece_hashes(text))
+def fit_encoder(descriptions: DataFrame) -> Encoder:
+    """Weigh the pieces by the `doc_text` of `descriptions`.
+
+    The encoder gives vectors of length 1, and null for a text without a meaningful word.
+    """
+    held = descriptions.select(F.explode(F.array_distinct(_pieces("doc_text"))).alias("piece"))
+    counts = held.groupBy("piece").count().toArrow()
+    # A piece that no description holds counts as held by one.
+    holders = np.ones(VOCABULARY, np.float32)
+    holders[counts["piece"].to_numpy()] = counts["count"].to_numpy()
+    shares = holders / max(descriptions.count(), 1)
+    rarity = np.log((1 + 2 * RARE_SHARE) / (shares + RARE_SHARE))
+    weights = descriptions.sparkSession.sparkContext.broadcast(rarity)
+
+    @F.arrow_udf("array<float>")
+    def vectors(pieces: pa.Array) -> pa.Array:
+        return _unit_vectors(pieces, weights.value)
+
+    return lambda text: vectors(_pieces(text))
 
 
-def encode_domain_texts(sentences: DataFrame, profiles: DataFrame, notes: DataFrame) -> DataFrame:
+def encode_domain_texts(
+    sentences: DataFrame, profiles: DataFrame, notes: DataFrame, encode: Encoder
+) -> DataFrame:
     """One row per text of the domain check: its `text_kind`, `source_id`, text and vector."""
     uploads = sentences.unpivot("file_id", ["column_sentence", "item_sentence"], "kind", "text")
     texts = (

@@ -62,6 +62,11 @@ def query_sentences(files: DataFrame) -> DataFrame:
     )
 
 
+def named_items() -> Column:
+    """A file's `item_sentence`, or null if it names no item."""
+    return F.nullif("item_sentence", F.lit(ITEM_SENTENCE + NO_ITEMS))
+
+
 def file_results(gate: DataFrame, decisions: DataFrame) -> DataFrame:
     """Each file's `status` and `message` from the gate, the domain check and its name.
 
@@ -72,7 +77,7 @@ def file_results(gate: DataFrame, decisions: DataFrame) -> DataFrame:
     figures = F.format_string(" (items %.2f, columns %.2f)", "item_sim", "schema_sim")
     domain_message = (
         F.when(~F.col("is_checked"), "the domain check could not be made")
-        .when(F.col("boundary_hit"), "the items look like those of another trade")
+        .when(F.col("boundary_hit"), F.concat(F.lit("like another trade: "), "foreign_note"))
         .when(domain == REJECTED, F.concat(F.lit("unlike this shop's sales"), figures))
         .when(domain == WARNING, F.concat(F.lit("only loosely like this shop's sales"), figures))
         .when(domain == ACCEPTED, F.concat(F.lit("like this shop's sales"), figures))
@@ -122,6 +127,7 @@ def upload_verdicts(results: DataFrame) -> DataFrame:
         F.sum("n_rows").alias("n_rows"),
     )
     is_rejected, has_warnings = F.isnotnull("failure"), F.col("n_warnings") > 0
+    status = F.when(is_rejected, REJECTED).when(has_warnings, WARNING).otherwise(ACCEPTED)
     message = (
         F.when(is_rejected, F.concat_ws(": ", "failure.file_name", "failure.message"))
         .when(has_warnings, F.format_string("Usable, with %d warning(s) to review.", "n_warnings"))
@@ -130,15 +136,10 @@ def upload_verdicts(results: DataFrame) -> DataFrame:
     return uploads.select(
         "upload_id",
         "shop_id",
-        overall_status(is_rejected, has_warnings).alias("status"),
+        status.alias("status"),
         "failure.stage",
         F.col("failure.file_id").alias("rejected_file_id"),
         F.expr("if(failure.stage = 'schema', 0, n_warnings) n_warnings"),
         F.expr("if(failure.stage = 'schema', 0, n_rows) n_rows"),
         message.alias("message"),
     )
-
-
-def overall_status(any_rejected: Column, any_warning: Column) -> Column:
-    """An upload is as bad as its worst file."""
-    return F.when(any_rejected, REJECTED).when(any_warning, WARNING).otherwise(ACCEPTED)

@@ -33,7 +33,7 @@ def forecast_backtest(
 
     Covers items with a year of sales before the cutoff. Stores `backtest_predictions`.
     """
-    series = stage(read_series(Inputs(spark, data_dir), calendar))
+    series = read_series(Inputs(spark, data_dir), calendar)
     cutoffs = [_cutoff(calendar, back) for back in range(BACKTEST_WINDOWS, 0, -1)]
     predictions = holdout.backtest_predictions(series, cutoffs, calendar.horizon_days)
     stored = Outputs(spark, output_dir).save("backtest_predictions", predictions)
@@ -50,7 +50,7 @@ def history_length_comparison(
 
     Stores `history_length_predictions`.
     """
-    series = stage(read_series(Inputs(spark, data_dir), calendar))
+    series = read_series(Inputs(spark, data_dir), calendar)
     cutoff = _cutoff(calendar)
     predictions = holdout.history_length_predictions(series, cutoff, calendar.horizon_days)
     stored = Outputs(spark, output_dir).save("history_length_predictions", predictions)
@@ -76,9 +76,9 @@ def pooled_demand_model(
     An item needs just one earlier day. Predictions use the copy stored as `pooled_model`.
     """
     series = read_series(Inputs(spark, data_dir), calendar)
-    periods = stage(pooled.period_table(series, _cutoff(calendar), calendar.horizon_days))
-    model = Outputs(spark, output_dir).save("pooled_model", pooled.train(periods))
-    return pooled.predict(periods, model)
+    items = stage(pooled.summarise_items(series, _cutoff(calendar), calendar.horizon_days))
+    model = Outputs(spark, output_dir).save("pooled_model", pooled.train(items))
+    return pooled.predict(items, model)
 
 
 def stockout_probability(

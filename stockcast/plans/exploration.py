@@ -76,12 +76,12 @@ def weekly_demand_trend(
 
 def weekday_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each shop's mean daily item demand per day of the week, and mark its peak."""
-    return demand_summaries.weekday_profile(_read_daily_rows(spark, data_dir))
+    return demand_summaries.weekday_profile(read_table(spark, data_dir, "till_rows"))
 
 
 def item_weekday_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each item name's mean demand with one column per weekday, for a heat map."""
-    return demand_summaries.weekday_pivot(_read_daily_rows(spark, data_dir))
+    return demand_summaries.weekday_pivot(read_table(spark, data_dir, "till_rows"))
 
 
 def demand_box_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +166,8 @@ def _figure_datasets(
         partial(stage, _read_modeling_table(spark, data_dir, calendar)),
         partial(stage, risk.latest_runs(inputs["issued_forecasts"])),
     )
-    days = demand.item_days(table, units="daily_demand")
+    sold = table.withColumnRenamed("daily_demand", "quantity")
+    days = demand.item_days(sold)
     past_weather = weather.observed(inputs["weather_days"], calendar)
     on_hand = stock.standing_stock(inputs["stock_counts"], first_count_wins=True)
     return {
@@ -178,8 +179,8 @@ def _figure_datasets(
         "Spread and weekday pattern of demand": {
             "demand_statistics": demand_summaries.describe_demand(table),
             "demand_boxes": demand_summaries.demand_boxes(table),
-            "weekday_profile": demand_summaries.weekday_profile(table),
-            "weekday_pivot": demand_summaries.weekday_pivot(table),
+            "weekday_profile": demand_summaries.weekday_profile(sold),
+            "weekday_pivot": demand_summaries.weekday_pivot(sold),
         },
         "Temperature and precipitation": {
             "weather_series": weather.calendar_series(inputs["weather_days"], calendar)

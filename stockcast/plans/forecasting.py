@@ -23,24 +23,32 @@ def _read_history(spark: SparkSession, data_dir: str, calendar: Calendar) -> Dat
     return demand.history_days(read_table(spark, data_dir, "till_rows"), calendar)
 
 
+def _fit_weekday_means(spark: SparkSession, data_dir: str, calendar: Calendar) -> DataFrame:
+    return weekday.fit_means(demand.in_history(read_table(spark, data_dir, "till_rows"), calendar))
+
+
 def model_store(outputs: Outputs) -> KeyedTable:
     """The seasonal models: one row per item, with one curve per variant."""
     return outputs.keyed_table("models", ITEM)
 
 
-def update_models(series: DataFrame, outputs: Outputs, retrain: bool = False) -> DataFrame:
+def update_models(
+    series: DataFrame, outputs: Outputs, retrain: bool = False, keep_others: bool = False
+) -> DataFrame:
     """Fit the items that have no stored model, or with `retrain` all; return the series' models.
 
-    Items with a single day get none and are listed in `items_too_short`.
+    Retraining drops the models of items outside the series, unless told to `keep_others`. Items
+    with a single day get no model and are listed in `items_too_short`.
     """
     store = model_store(outputs)
     reuse = store.exists() and not retrain
     unmodeled = series.join(store.read(), ITEM, "left_anti") if reuse else series
-    fits = materialize(seasonal.fit_models(unmodeled, min_days=1))
+    fits = materialize(seasonal.fit_models(unmodeled))
     too_short = fits.where("baseline IS NULL").select(*ITEM, "n_days")
+    write = store.merge if reuse or keep_others else store.replace
     fitted, _ = run_together(
         outputs.spark,
-        lambda: (store.merge if reuse else store.replace)(fits.where("baseline IS NOT NULL")),
+        lambda: write(fits.where("baseline IS NOT NULL")),
         lambda: outputs.save("items_too_short", too_short),
     )
     return store.read().join(series.select(ITEM).distinct(), ITEM) if reuse else fitted
@@ -120,11 +128,11 @@ def demand_decomposition(
     The components are refined in turn until the squared error changes by less than a millionth,
     100 times at most. `decomposition_fits` tells each item's passes and whether it settled.
     """
-    outputs = Outputs(spark, output_dir)
     history = _read_history(spark, data_dir, calendar)
-    days = outputs.save("decomposition", seasonal.decompose(history, holdout.ESTABLISHED_DAYS))
-    outputs.save("decomposition_fits", days.select(*ITEM, "iterations", "converged").distinct())
-    return days.drop("iterations", "converged")
+    items = materialize(seasonal.decompose(history, holdout.ESTABLISHED_DAYS))
+    fits = items.select(*ITEM, "iterations", "converged")
+    Outputs(spark, output_dir).save("decomposition_fits", fits)
+    return seasonal.daily_components(items)
 
 
 def trend_changepoints(
@@ -141,7 +149,7 @@ def weekday_baseline_fit(
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """Store each item's mean demand and its index for every day of the week."""
-    means = weekday.fit_means(_read_history(spark, data_dir, calendar))
+    means = _fit_weekday_means(spark, data_dir, calendar)
     coefficients = weekday.baseline_coefficients(means)
     return Outputs(spark, output_dir).save("weekday_coefficients", coefficients)
 
@@ -187,7 +195,7 @@ def weekday_stockout_ranking(
 
     Sold items that were not counted are listed in `sold_without_stock`.
     """
-    means = materialize(weekday.fit_means(_read_history(spark, data_dir, calendar)))
+    means = materialize(_fit_weekday_means(spark, data_dir, calendar))
     on_hand = stock.stock_on(read_table(spark, data_dir, "stock_counts"), calendar.today)
     uncounted = means.select(ITEM).join(on_hand, ITEM, "left_anti")
     ranking, _ = run_together(

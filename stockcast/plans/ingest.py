@@ -2,34 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.keys import DAILY_ROW, SHOP
 from stockcast.operators.demand import is_complete, total_units
 from stockcast.session import materialize, run_together, stage
 from stockcast.sources import csv_files
+from stockcast.sources.csv_folder import CsvFolder
 from stockcast.sources.inputs import NoSalesError, read_table
 from stockcast.sources.landing import LandedFiles, newest_files, texts_of
 from stockcast.sources.store import Outputs
 
-_NAME_REASON = "the name is not like sales_mar_2026.csv"
-
-
-def _lacks_columns(required: tuple[str, ...]) -> Column:
-    """The reason to refuse a file whose header is incomplete; null for a complete one."""
-    missing = F.nullif(csv_files.missing_columns(required), F.lit(""))
-    return F.concat(F.lit("missing columns: "), missing)
-
 
 def _require_monthly_file(files: DataFrame) -> None:
     if files.where(csv_files.is_monthly_file("file_name")).isEmpty():
         raise NoSalesError("no file has a name like sales_mar_2026.csv")
 
 
-def _store_sales(lines: DataFrame, skipped: DataFrame, outputs: Outputs) -> DataFrame:
-    """Type the record lines once, and store the rows, the rejects and the daily demand."""
-    typed = stage(csv_files.typed_sales(lines))
+def _store_sales(typed: DataFrame, skipped: DataFrame, outputs: Outputs) -> DataFrame:
+    """Store the readable rows, the rejects and the daily demand."""
     rows = csv_files.readable_rows(typed)
     daily = (
         rows.where(is_complete())
@@ -59,15 +51,15 @@ def sales_csv_ingest(
     candidates = files.drop("csv_text").where(is_monthly)
     newest = materialize(newest_files(candidates, [*SHOP, "file_name"]))
     chosen = csv_files.with_header(texts_of(files, newest)).withColumn(
-        "reason", _lacks_columns(csv_files.SALES_COLUMNS)
-    )
-    passed_over = files.join(newest, "file_id", "left_anti").withColumn(
-        "reason", F.when(is_monthly, "a later file has the same name").otherwise(_NAME_REASON)
+        "reason", csv_files.lacks_columns(csv_files.SALES_COLUMNS)
     )
+    why = F.when(is_monthly, "a later file has the same name").otherwise(csv_files.NAME_REASON)
+    passed_over = files.join(newest, "file_id", "left_anti").withColumn("reason", why)
     identity = ["shop_id", "file_id", "file_name"]
     skipped = passed_over.select(*identity, "reason").union(chosen.select(*identity, "reason"))
     usable = chosen.where("reason IS NULL").select(*identity, "header", "csv_text")
-    return _store_sales(csv_files.records(usable), skipped.dropna(), Outputs(spark, output_dir))
+    typed = stage(csv_files.typed_sales(csv_files.records(usable)))
+    return _store_sales(typed, skipped.dropna(), Outputs(spark, output_dir))
 
 
 def sales_folder_ingest(
@@ -77,21 +69,9 @@ def sales_folder_ingest(
 
     `data_dir` has a subfolder like `shop_id=7` per shop, or holds the files of shop `shop_id`.
     """
-    files, lines = csv_files.read_folder(spark, data_dir, shop_id)
-    reason = (
-        F.when(~csv_files.is_monthly_file("file_name"), _NAME_REASON)
-        .when(F.isnull("shop_id"), "the file lies in no shop's folder")
-        .otherwise(_lacks_columns(csv_files.SALES_COLUMNS))
-    )
-    files = stage(files.withColumn("reason", reason))
-    _require_monthly_file(files)
-    records = (
-        lines.join(files.where("reason IS NULL"), "path")
-        .where("line != header_line")
-        .select("shop_id", "file_name", "header", "line")
-    )
-    skipped = files.where("reason IS NOT NULL").select("shop_id", "path", "file_name", "reason")
-    return _store_sales(records, skipped, Outputs(spark, output_dir))
+    folder = CsvFolder(spark, data_dir, shop_id)
+    _require_monthly_file(folder.files)
+    return _store_sales(folder.typed_sales, folder.skipped_files(), Outputs(spark, output_dir))
 
 
 def stock_snapshots(outputs: Outputs) -> LandedFiles:
@@ -111,7 +91,7 @@ def stock_csv_ingest(
     files = read_table(spark, data_dir, "upload_files").where("file_role = 'stock'")
     checked = materialize(
         csv_files.with_header(files)
-        .withColumn("reason", _lacks_columns(csv_files.STOCK_COLUMNS))
+        .withColumn("reason", csv_files.lacks_columns(csv_files.STOCK_COLUMNS))
         .drop("csv_text", "header")
     )
     snapshots = stock_snapshots(outputs)

@@ -23,24 +23,41 @@ def store_daily_demand(sales: DataFrame, outputs: Outputs) -> DataFrame:
     return outputs.save("daily_demand", demand.daily_rows(sales), rows_per_file=per_file)
 
 
-def _received_before(moment: str) -> Column:
-    return F.col("received_at") < F.lit(moment).cast("timestamp_ntz")
+def _moment(text: str | None) -> Column:
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def merged_demand(outputs: Outputs) -> KeyedTable:
+    """Daily demand that batches of till rows add up to.
+
+    Beside its demand a row has `n_batches` that touched it, and of the last merge among them the
+    time `merged_at` and the units that it brought, `last_change`.
+    """
+    combine = {
+        "daily_demand": "sum(daily_demand)",
+        "n_batches": "sum(n_batches)",
+        "merged_at": "max(merged_at)",
+    }
+    return outputs.keyed_table("merged_daily_demand", DAILY_ROW, combine)
+
+
+def _batch_rows(sales: DataFrame, before: str, merged_at: str | None) -> DataFrame:
+    daily = demand.daily_rows(sales.where(F.col("received_at") < _moment(before)))
+    counted = daily.selectExpr("*", "1L AS n_batches", "daily_demand AS last_change")
+    return counted.withColumn("merged_at", _moment(merged_at))
 
 
 def merge_new_sales(table: KeyedTable, sales: DataFrame) -> None:
-    """Add the till rows that arrived since a daily demand table's last batch.
+    """Add the till rows that arrived since the last batch of a `merged_demand` table.
 
     A batch is named after the moment before which all rows are in the table, and that name is
     stored together with its rows. So a repeated or interrupted merge never adds a row twice.
-    Only touched daily rows are written, and only stored rows within their dates are read.
+    The work follows the size of the batch: stored rows are neither read nor rewritten.
     """
-    arrived = sales.where(~_received_before(table.last_batch()))
-    end = F.expr("string(max(received_at) + INTERVAL 1 MICROSECOND)")
-    first, last, batch = arrived.agg(F.min("sale_date"), F.max("sale_date"), end).first()
+    arrived = sales.where(F.col("received_at") >= _moment(table.last_batch()))
+    (batch,) = arrived.selectExpr("string(max(received_at) + INTERVAL 1 MICROSECOND)").first()
     if batch is not None:
-        stored = table.read().where(F.col("sale_date").between(first, last))
-        changes = demand.demand_changes(stored, arrived.where(_received_before(batch)))
-        table.merge(changes.withColumn("batch", F.lit(batch)), batch)
+        table.merge(_batch_rows(arrived, before=batch, merged_at=batch), batch)
 
 
 def daily_demand_build(
@@ -66,22 +83,18 @@ def daily_demand_incremental_merge(
     row of the table is returned, marked as inserted, updated or unchanged by the last batch.
     """
     sales = read_table(spark, data_dir, "till_rows")
-    table = Outputs(spark, output_dir).keyed_table("merged_daily_demand", DAILY_ROW)
+    table = merged_demand(Outputs(spark, output_dir))
     if not table.exists():
         month_start = calendar.today.replace(day=1).isoformat()
-        first_build = demand.daily_rows(sales.where(_received_before(month_start)))
-        unmerged = first_build.selectExpr("*", "bigint(NULL) previous_demand", "string(NULL) batch")
-        table.replace(unmerged, batch=month_start)
+        table.replace(_batch_rows(sales, before=month_start, merged_at=None), month_start)
     merge_new_sales(table, sales)
 
-    is_untouched = ~F.col("batch").eqNullSafe(table.last_batch())
-    previous = F.col("previous_demand")
-    action = F.when(is_untouched, "unchanged").when(previous.isNull(), "inserted")
+    is_untouched = ~F.col("merged_at").eqNullSafe(_moment(table.last_batch()))
+    was_there, units = F.col("n_batches") > 1, F.col("daily_demand")
+    previous = F.when(is_untouched, units).when(was_there, units - F.col("last_change"))
+    action = F.when(is_untouched, "unchanged").when(was_there, "updated").otherwise("inserted")
     return table.read().select(
-        *DAILY_ROW,
-        "daily_demand",
-        F.when(is_untouched, F.col("daily_demand")).otherwise(previous).alias("previous_demand"),
-        action.otherwise("updated").alias("merge_action"),
+        *DAILY_ROW, units, previous.alias("previous_demand"), action.alias("merge_action")
     )
 
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.keys import SHOP
 from stockcast.operators import demand, depletion, evaluation, report_text, risk, stock
 from stockcast.session import materialize
 from stockcast.settings import DEFAULT_CALENDAR, Calendar
@@ -45,8 +44,7 @@ def publish_risk(forecasts: DataFrame, outlook: DataFrame, outputs: Outputs) ->
     """Store the ranking of one run per shop, publish its reports, and return their index."""
     ranked = outputs.save("risk_ranking", risk.ranking(outlook))
     index = materialize(risk.report_index(depletion.run_windows(forecasts), ranked))
-    reports.publish_reports(outputs, report_text.at_risk_lines(index, ranked))
-    return outputs.keyed_table("report_index", SHOP).merge(index)
+    return reports.publish_reports(outputs, report_text.at_risk_lines(index, ranked), index)
 
 
 def store_evaluation(items: DataFrame, outputs: Outputs) -> DataFrame:
@@ -168,6 +166,12 @@ def model_evaluation_report(
     return store_evaluation(_read_evaluation(spark, data_dir), outputs).drop("item_name")
 
 
+def model_gain_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the bars of the chart that shows how much weather improves each item's forecast."""
+    forecasts = read_table(spark, data_dir, "issued_forecasts")
+    return evaluation.gain_bars(evaluation.item_errors(forecasts, _read_actuals(spark, data_dir)))
+
+
 def evaluation_key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each run's evaluation: who gains from weather, and whose stock-out day it moves."""
     return evaluation.key_findings(materialize(_read_evaluation(spark, data_dir)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,12 @@ from stockcast.operators import (
     text_encoding,
     validation,
 )
-from stockcast.operators.domain import DEFAULT_THRESHOLDS, Thresholds
-from stockcast.plans.forecasting import model_store
+from stockcast.operators.domain import DEFAULT_THRESHOLDS, LEXICAL_THRESHOLDS, Thresholds
+from stockcast.operators.text_encoding import Encoder
+from stockcast.plans.forecasting import update_models
 from stockcast.plans.ingest import stock_snapshots
 from stockcast.plans.stockout import publish_risk
-from stockcast.session import run_together
+from stockcast.session import run_together, stage
 from stockcast.settings import DEFAULT_CALENDAR, Calendar
 from stockcast.sources import csv_files
 from stockcast.sources.inputs import Inputs, read_table
@@ -42,6 +44,14 @@ def _domain_scores(files: DataFrame, inputs: Inputs) -> DataFrame:
     return domain.score_files(files, inputs["upload_vectors"], *corpus)
 
 
+def _read_descriptions(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    return inputs.spread("item_profiles", "profile_id"), inputs["domain_notes"]
+
+
+def _lexical_encoder(profiles: DataFrame, notes: DataFrame) -> Encoder:
+    return text_encoding.fit_encoder(profiles.select("doc_text").union(notes.select("doc_text")))
+
+
 def judge_files(
     files: DataFrame, inputs: Inputs, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
@@ -50,9 +60,9 @@ def judge_files(
     return validation.file_results(validation.schema_gate(files), decisions)
 
 
-def validate_uploads(inputs: Inputs, outputs: Outputs) -> DataFrame:
+def validate_uploads(inputs: Inputs, outputs: Outputs, thresholds: Thresholds) -> DataFrame:
     """Replace `file_results`, `upload_warnings` and `upload_verdicts`; return the verdicts."""
-    results = outputs.save("file_results", judge_files(inputs["upload_files"], inputs))
+    results = outputs.save("file_results", judge_files(inputs["upload_files"], inputs, thresholds))
     verdicts, warnings = validation.upload_verdicts(results), validation.warning_list(results)
     return outputs.save("upload_verdicts", verdicts, upload_warnings=warnings)
 
@@ -62,7 +72,7 @@ def landed_sales(outputs: Outputs) -> LandedFiles:
     return LandedFiles(outputs, "landed_sales", SALES_FILE)
 
 
-def land_uploads(inputs: Inputs, outputs: Outputs) -> DataFrame:
+def land_uploads(inputs: Inputs, outputs: Outputs, thresholds: Thresholds) -> DataFrame:
     """Validate all uploads, then land those that are not rejected and return their verdicts.
 
     A new store of sales starts from the till rows. Rejections go to `rejected_uploads`.
@@ -70,7 +80,7 @@ def land_uploads(inputs: Inputs, outputs: Outputs) -> DataFrame:
     spark, uploads, sales = inputs.spark, inputs["upload_files"], landed_sales(outputs)
     verdicts, _ = run_together(
         spark,
-        lambda: validate_uploads(inputs, outputs),
+        lambda: validate_uploads(inputs, outputs, thresholds),
         lambda: sales.seed_if_new(inputs["till_rows"]),
     )
     is_rejected = F.col("status") == REJECTED
@@ -98,12 +108,40 @@ def upload_query_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.query_sentences(read_table(spark, data_dir, "upload_files"))
 
 
-def domain_text_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode the item profiles, the domain notes and the uploads' sentences as vectors."""
+def domain_text_embedding(
+    spark: SparkSession, data_dir: str, encode: Encoder | None = None
+) -> DataFrame:
+    """Encode the item profiles, the domain notes and the uploads' sentences as vectors.
+
+    Without an encoder of the caller's, the lexical one is fitted to the profiles and notes.
+    """
     inputs = Inputs(spark, data_dir)
+    profiles, notes = _read_descriptions(inputs)
     sentences = validation.query_sentences(inputs["upload_files"])
-    corpus = inputs["item_profiles"], inputs["domain_notes"]
-    return text_encoding.encode_domain_texts(sentences, *corpus)
+    encode = encode or _lexical_encoder(profiles, notes)
+    return text_encoding.encode_domain_texts(sentences, profiles, notes, encode)
+
+
+def domain_decision_from_text(
+    spark: SparkSession,
+    data_dir: str,
+    thresholds: Thresholds = LEXICAL_THRESHOLDS,
+    encode: Encoder | None = None,
+) -> DataFrame:
+    """Make the domain check from the files' own text, where no outside encoder has seen them.
+
+    Only the items decide: column names share no words with notes in prose, and the schema gate
+    checks them anyway. A file that names no item cannot be checked and gets a warning.
+    """
+    inputs = Inputs(spark, data_dir)
+    files, descriptions = inputs["upload_files"], _read_descriptions(inputs)
+    encode = encode or _lexical_encoder(*descriptions)
+    sentences = validation.query_sentences(files).withColumn("items", validation.named_items())
+    vectors = sentences.select("file_id", encode("items").alias("item_vector"))
+    corpus = [rows.withColumn("embedding", encode("doc_text")) for rows in descriptions]
+    encoded = run_together(spark, *[partial(stage, rows) for rows in (vectors, *corpus)])
+    scores = domain.score_files(files, *encoded).withColumn("schema_sim", F.lit(None))
+    return domain.decide(scores, thresholds).select(_DECISION_COLUMNS).drop("schema_sim")
 
 
 def domain_top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,17 +187,23 @@ def upload_file_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_validation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Give every upload one verdict from the schema gate, the domain check and its file names.
 
     Also stores each file's result with its three best matches, and the list of warnings.
     """
-    return validate_uploads(Inputs(spark, data_dir), Outputs(spark, output_dir))
+    return validate_uploads(Inputs(spark, data_dir), Outputs(spark, output_dir), thresholds)
 
 
 def upload_landing_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Land the uploads that pass validation, and list the sales files in the store afterwards.
 
@@ -167,7 +211,7 @@ def upload_landing_merge(
     snapshot. Landing the same uploads again changes nothing.
     """
     outputs = Outputs(spark, output_dir)
-    land_uploads(Inputs(spark, data_dir), outputs)
+    land_uploads(Inputs(spark, data_dir), outputs, thresholds)
     files = landed_sales(outputs).totals(n_rows=F.count("*"), total_quantity=demand.total_units())
     is_ingested = csv_files.is_monthly_file("source_file").alias("is_ingested")
     return files.select(*SALES_FILE, "file_id", "n_rows", "total_quantity", is_ingested)
@@ -178,20 +222,26 @@ def upload_to_forecast_run(
     data_dir: str,
     output_dir: str | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    retrain: bool = True,
 ) -> DataFrame:
     """Land the uploads, then retrain, forecast and publish the risk report of their shops.
 
-    Shops that uploaded nothing, or nothing that passed, keep their models and reports.
+    Shops that uploaded nothing, or nothing that passed, keep their models and reports. With
+    `retrain` off, the uploading shops keep their models too and only new items are fitted.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    shops = land_uploads(inputs, outputs).select(SHOP).distinct()
+    shops = land_uploads(inputs, outputs, thresholds).select(SHOP).distinct()
     sales, snapshots = landed_sales(outputs), stock_snapshots(outputs)
     weather = inputs["weather_days"]
 
     monthly = sales.files().where(csv_files.is_monthly_file("source_file"))
     history = sales.rows(monthly.join(shops, SHOP, "left_semi"))
     series = modeling.training_series(history, weather, calendar)
-    models = model_store(outputs).merge(seasonal.fit_models(series))
+    if not retrain:
+        series = stage(series)
+    models = update_models(series, outputs, retrain, keep_others=True)
+    histories = models if retrain else demand.history_totals(series)
     forecasts = outputs.save("forecasts", seasonal.forecast(models, weather, calendar))
 
     run = depletion.as_run(forecasts, calendar.today)
@@ -199,12 +249,12 @@ def upload_to_forecast_run(
     on_hand = stock.standing_stock(depletion.as_run(counts, calendar.today))
     run_together(
         spark,
-        lambda: publish_risk(run, depletion.item_outlook(run, on_hand), outputs),
+        lambda: publish_risk(run, depletion.item_outlook(run, on_hand, calendar), outputs),
         lambda: outputs.save("items_without_stock", stock.items_without_stock(run, on_hand)),
     )
     return (
         outputs["risk_ranking"]
-        .join(models, ITEM)
+        .join(histories, ITEM)
         .join(snapshots.files(), SHOP)
         .selectExpr(
             *ITEM,

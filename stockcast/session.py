@@ -51,17 +51,6 @@ def compute_partitions(spark: SparkSession) -> int:
     return int(chosen) if chosen else spark.sparkContext.defaultParallelism
 
 
-def spread(rows: DataFrame, by: str) -> DataFrame:
-    """Share out rows that are costly to parse, if they lie in fewer files than there are cores.
-
-    A table of many files is read by enough tasks as it is, and is not shuffled.
-    """
-    spark = rows.sparkSession
-    if len(rows.inputFiles()) >= spark.sparkContext.defaultParallelism:
-        return rows
-    return rows.repartition(compute_partitions(spark), by)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.functions import csv_text
@@ -21,6 +21,7 @@ STOCK_COLUMNS = ("item_id", "item_name", "current_stock")
 
 # Only files named like this are ingested, for example `sales_mar_2026.csv`.
 MONTHLY_FILE_NAME = r"(?s)\Asales_.*_[0-9]{4}\.csv\z"
+NAME_REASON = "the name is not like sales_mar_2026.csv"
 
 _STANDARD_CSV = {"header": "true", "escape": '"', "lineSep": "\n", "dateFormat": "yyyy-MM-dd"}
 
@@ -40,6 +41,12 @@ CSV = Layout(
 MONTHLY_EXPORT = replace(CSV, partition_by=("sale_year", "sale_month"))
 
 
+def nested_as_json(rows: DataFrame) -> DataFrame:
+    """Turn arrays and structs, which CSV cannot hold, into JSON text."""
+    nested = [name for name, kind in rows.dtypes if kind.startswith(("array", "struct"))]
+    return rows.withColumns({name: F.to_json(name) for name in nested})
+
+
 def is_monthly_file(name: str) -> Column:
     """Whether a sales file's name makes it part of the ingested history."""
     return F.col(name).rlike(MONTHLY_FILE_NAME)
@@ -50,6 +57,11 @@ def missing_columns(required: Sequence[str]) -> Column:
     return F.array_join(F.array_except(F.lit(sorted(required)), "header"), ", ")
 
 
+def lacks_columns(required: Sequence[str]) -> Column:
+    """The reason to refuse a file whose header is incomplete; null for a complete one."""
+    return F.concat(F.lit("missing columns: "), F.nullif(missing_columns(required), F.lit("")))
+
+
 def with_header(files: DataFrame) -> DataFrame:
     """Add `header`, the column names in each file's `csv_text`."""
     lines = files.withColumn("header", csv_text.header_line(F.col("csv_text")))
@@ -63,37 +75,7 @@ def records(files: DataFrame) -> DataFrame:
     return numbered.withColumn("record_no", F.col("record_no") + 1)
 
 
-def read_folder(
-    spark: SparkSession, folder: str, shop_id: int | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The CSV files in a folder, with their headers, and their non-blank lines; keyed by `path`.
-
-    The folder has a subfolder like `shop_id=7` per shop, or holds the files of the one shop
-    given. Files are read line by line, so a large one is split over many tasks.
-    """
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    line = csv_text.without_line_end(F.ltrim("value", F.lit(csv_text.BYTE_ORDER_MARK)))
-    lines = text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        line.alias("line"),
-    ).where(csv_text.has_content(F.col("line")))
-    shop_in_path = F.regexp_extract("path", r"/shop_id=(-?[0-9]+)/", 1)
-    encoded_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
-    files = (
-        lines.groupBy("path")
-        .agg(F.min_by("line", "place").alias("header_line"))
-        .select(
-            "*",
-            (shop_in_path if shop_id is None else F.lit(shop_id)).try_cast("long").alias("shop_id"),
-            F.url_decode(encoded_name).alias("file_name"),
-            csv_text.column_names(F.col("header_line")).alias("header"),
-        )
-    )
-    return files, lines.drop("place")
-
-
-def _with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+def with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add each named field as text, null where it is missing, and `has_surplus` fields."""
     fields, header = F.col("fields"), F.col("header")
     # One step at a time, so that no step is repeated inside the expressions of the next.
@@ -109,7 +91,7 @@ def _with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def typed_sales(lines: DataFrame) -> DataFrame:
     """Type the records of sales files. Only an unreadable row has a `reason` and its `line`."""
-    rows = _with_fields(lines, SALES_COLUMNS).withColumnsRenamed(
+    rows = with_fields(lines, SALES_COLUMNS).withColumnsRenamed(
         {"date": "date_text", "quantity": "quantity_text", "file_name": "source_file"}
     )
     typed = {
@@ -154,7 +136,7 @@ def sales_rows(files: DataFrame) -> DataFrame:
 
 def stock_rows(files: DataFrame) -> DataFrame:
     """The typed records of uploaded stock files. A value that cannot be read becomes null."""
-    return _with_fields(records(with_header(files)), [*STOCK_COLUMNS, "snapshot_date"]).select(
+    return with_fields(records(with_header(files)), [*STOCK_COLUMNS, "snapshot_date"]).select(
         "shop_id",
         "record_no",
         "file_id",

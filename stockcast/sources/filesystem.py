@@ -42,6 +42,11 @@ class Folder:
         """The bytes of all files in the folder."""
         return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
 
+    def count_files(self) -> int:
+        """How many data files lie at this path, which may itself be one. No names are fetched."""
+        n_files = self._fs.getContentSummary(self._hadoop_path(self.path)).getFileCount()
+        return n_files - self.has("_SUCCESS")
+
     def fingerprint(self, name: str) -> str:
         """A short text that changes when a file or folder is rewritten or grows."""
         entry = self._entry(name)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockcast.session import compute_partitions
 from stockcast.sources.filesystem import Folder
 
 SCHEMAS = {
@@ -55,6 +56,17 @@ class Inputs:
         """A short text that changes when a table's files do."""
         return Folder(self.spark, self.folder).fingerprint(f"{name}.parquet")
 
+    def spread(self, name: str, by: str) -> DataFrame:
+        """A table that is costly to parse, shared out if it has fewer files than there are cores.
+
+        A table of many files is read by enough tasks as it is, and is not shuffled.
+        """
+        rows = self[name]
+        n_files = Folder(self.spark, self.path(name)).count_files()
+        if n_files >= self.spark.sparkContext.defaultParallelism:
+            return rows
+        return rows.repartition(compute_partitions(self.spark), by)
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 

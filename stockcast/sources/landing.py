@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,10 +22,14 @@ def newest_files(files: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def texts_of(uploads: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of `uploads` for the `chosen` files, spread evenly for parsing."""
-    files = uploads.join(chosen, "file_id", "left_semi")
+    files = uploads.join(broadcast_if_small(chosen.select("file_id")), "file_id", "left_semi")
     return files.repartition(compute_partitions(uploads.sparkSession), "file_id")
 
 
+def _new_landing_id() -> Column:
+    return F.lit(secrets.randbits(63)).cast("bigint")
+
+
 class LandedFiles:
     """The rows of one file per key, such as per shop and file name.
 
@@ -62,7 +66,7 @@ class LandedFiles:
         """Start a new store with rows that were landed by other means than an upload."""
         if self.exists():
             return
-        stored = self._rows.replace(rows.withColumn("landing_id", F.lit(uuid.uuid4().hex)))
+        stored = self._rows.replace(rows.withColumn("landing_id", _new_landing_id()))
         no_origin = {name: F.lit(None).cast(data_type) for name, data_type in ORIGIN.items()}
         files = stored.select(*self.keys, "landing_id").distinct()
         self._catalog.replace(files.withColumns(no_origin))
@@ -85,7 +89,7 @@ class LandedFiles:
             return
         if has_files and len(self._rows.folders()) >= MAX_PARTS:
             self._rows.replace(self._rows_of(self.files()))
-        landing_id = F.lit(uuid.uuid4().hex)
+        landing_id = _new_landing_id()
         rows = read_rows(texts_of(uploads, winners))
         self._rows.append(rows.withColumn("landing_id", landing_id))
         self._catalog.merge(winners.withColumn("landing_id", landing_id))

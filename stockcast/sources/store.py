@@ -1,8 +1,8 @@
 """Output tables that can be replaced or merged into without ever being seen half-written.
 
 Spark's overwrite mode deletes the old files before the new ones exist, and cannot write to a
-table that it is reading. So every write here goes to a new folder, and only then a small
-numbered manifest names the folders that make up the table:
+table that it is reading. So every write here is an ordinary Spark write to a new folder, and
+only then a small numbered manifest names the folders that make up the table:
 
     daily_demand/_manifests/000002.json    {"parts": ["v000002-9f1c03aa"], ...}
     daily_demand/v000001-52b7e0d4/         replaced; listed by `obsolete_folders`
@@ -21,7 +21,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,17 +34,21 @@ MANIFESTS = "_manifests"
 
 # A table that has this many parts has some of them rewritten as one before it grows further.
 MAX_PARTS = 16
-ALL_PARTS = None
+
+# A restarted stream repeats only its last batch, so older names need not be kept for ever.
+REMEMBERED_BATCHES = 100
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The file format and folder structure of a table."""
+    """How a table is stored. It is noted in the manifest, so only writers need to know it."""
 
     format: str = "parquet"
     partition_by: Sequence[str] = ()
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
+    keys: Sequence[str] = ()
+    combine: Mapping[str, str] = field(default_factory=dict)
 
 
 PARQUET = Layout()
@@ -56,6 +60,12 @@ class _Manifest:
     parts: Sequence[str] = ()
     batches: Mapping[str, str] = field(default_factory=dict)
     schema: Mapping | None = None
+    layout: Layout = PARQUET
+
+
+def combine_rows(rows: DataFrame, keys: Sequence[str], combine: Mapping[str, str]) -> DataFrame:
+    """One row per key, with a column for each of the SQL aggregates in `combine`."""
+    return rows.groupBy(*keys).agg(*[F.expr(sql).alias(name) for name, sql in combine.items()])
 
 
 class Table:
@@ -75,9 +85,13 @@ class Table:
         """The name given to the latest finished write that had one."""
         return next(reversed(self._manifest().batches), None)
 
+    def parts(self) -> list[str]:
+        """The names of the folders that hold the table's files, oldest first."""
+        return list(self._manifest().parts)
+
     def folders(self) -> list[str]:
-        """The folders that hold the table's files, oldest first."""
-        return [f"{self.path}/{part}" for part in self._manifest().parts]
+        """The full paths of `parts`."""
+        return [f"{self.path}/{part}" for part in self.parts()]
 
     def obsolete_folders(self) -> list[str]:
         """The folders of replaced and abandoned writes, for the owner's retention policy."""
@@ -91,15 +105,18 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows as of now; later writes do not affect the result."""
-        return reduce(DataFrame.unionByName, self._read_parts())
+        manifest = self._manifest()
+        if not manifest.parts:
+            raise FileNotFoundError(f"nothing has been written to {self.path} yet")
+        return self._read(manifest, manifest.parts)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Make `rows` the table's whole content, and return them as stored."""
-        return self._read_part(self.write(rows, batch), rows.schema)
+        return self._load(self.write(rows, batch), self.layout, rows.schema)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add `rows` to the table, and return them as stored."""
-        return self._read_part(self.write(rows, batch, keep=ALL_PARTS), rows.schema)
+        return self._load(self.write(rows, batch, keep=self.parts()), self.layout, rows.schema)
 
     def register(self, name: str) -> None:
         """Point the external catalog table `name` at what was last written with `replace`."""
@@ -110,8 +127,8 @@ class Table:
         else:
             self.spark.catalog.createTable(name, location, self.layout.format, self.read().schema)
 
-    def write(self, rows: DataFrame, batch: str | None = None, keep: int | None = 0) -> str:
-        """Store `rows` as a new part after the `keep` oldest ones, and return the part's name."""
+    def write(self, rows: DataFrame, batch: str | None = None, keep: Sequence[str] = ()) -> str:
+        """Store `rows` as a new part after the parts to `keep`, and return its name."""
         earlier = self._manifest()
         version = earlier.version + 1
         part = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
@@ -121,48 +138,54 @@ class Table:
             partitionBy=list(self.layout.partition_by) or None,
             **self.layout.write_options,
         )
-        manifest = _Manifest(
-            version=version,
-            parts=[*earlier.parts[:keep], part],
-            batches={**earlier.batches, batch: part} if batch else earlier.batches,
-            schema=rows.schema.jsonValue(),
-        )
+        batches = dict(list(earlier.batches.items())[-REMEMBERED_BATCHES:])
+        if batch:
+            batches[batch] = part
+        manifest = _Manifest(version, [*keep, part], batches, rows.schema.jsonValue(), self.layout)
         self._manifests.create_text(f"{version:06d}.json", json.dumps(asdict(manifest)))
         log.info("wrote %s/%s", self.path, part)
         return part
 
-    def _read_parts(self) -> list[DataFrame]:
-        manifest = self._manifest()
-        if not manifest.parts:
-            raise FileNotFoundError(f"nothing has been written to {self.path} yet")
+    def _read(self, manifest: _Manifest, parts: Sequence[str]) -> DataFrame:
+        if len(parts) == 1:
+            return self._load(parts[0], manifest.layout, StructType.fromJson(manifest.schema))
+        rows, keys = self._stacked(manifest, parts), manifest.layout.keys
+        columns = rows.drop("_part").columns
+        if keys:
+            newest = {name: f"max_by({name}, _part)" for name in columns if name not in keys}
+            # A part holds each key once, so there is nothing to combine before the shuffle.
+            rows = combine_rows(rows.repartition(*keys), keys, newest | manifest.layout.combine)
+        return rows.select(columns)
+
+    def _stacked(self, manifest: _Manifest, parts: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
-        return [self._read_part(part, schema) for part in manifest.parts]
-
-    def _read_part(self, part: str, schema: StructType) -> DataFrame:
-        return self.spark.read.load(
-            f"{self.path}/{part}", self.layout.format, schema, **self.layout.read_options
+        numbered = (
+            self._load(part, manifest.layout, schema).withColumn("_part", F.lit(number))
+            for number, part in enumerate(parts)
         )
+        return reduce(DataFrame.unionByName, numbered)
+
+    def _load(self, part: str, layout: Layout, schema: StructType) -> DataFrame:
+        folder = f"{self.path}/{part}"
+        return self.spark.read.load(folder, layout.format, schema, **layout.read_options)
 
     def _manifest(self) -> _Manifest:
         name = self._manifests.last_name("[0-9]*.json")
-        return _Manifest(**json.loads(self._manifests.read_text(name))) if name else _Manifest()
+        if name is None:
+            return _Manifest()
+        stored = json.loads(self._manifests.read_text(name))
+        return _Manifest(**stored | {"layout": Layout(**stored["layout"])})
 
 
 class KeyedTable(Table):
     """A table with one row per key, which batches are merged into.
 
     A merge writes only the batch, so it costs the same however large the table is. Reading
-    combines the rows of a key with the aggregates in `combine`, which must be associative
-    (sums, maxima). Without `combine` the row merged last wins, which makes a merge an upsert.
+    combines the rows of a key, and filters on key columns reach the files. A column named in
+    `combine` takes that SQL aggregate, which must be associative, like a sum or a maximum. In
+    the other columns the row merged last wins, which makes a merge an upsert.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], combine: Sequence[Column] = ()
-    ) -> None:
-        super().__init__(spark, path)
-        self.keys = list(keys)
-        self._combine = list(combine)
-
     def merge(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Merge in `rows`, which hold each key at most once, and return them as stored.
 
@@ -170,33 +193,23 @@ class KeyedTable(Table):
         """
         manifest = self._manifest()
         if batch in manifest.batches:
-            return self._read_part(manifest.batches[batch], rows.schema)
+            return self._load(manifest.batches[batch], self.layout, rows.schema)
         if len(manifest.parts) >= MAX_PARTS:
-            self._compact()
+            self._compact(manifest)
         return self.append(rows, batch)
 
-    def read(self) -> DataFrame:
-        """One row per key. Filters on key columns reach the files."""
-        return self._combined(self._read_parts())
+    def read_unmerged(self) -> DataFrame:
+        """The stored rows without a shuffle; a key may come once for each part."""
+        manifest = self._manifest()
+        return self._stacked(manifest, manifest.parts).drop("_part")
 
-    def _compact(self) -> None:
+    def _compact(self, manifest: _Manifest) -> None:
         """Combine the newest parts, leaving alone an older one that outweighs them all."""
         sizes = [Folder(self.spark, folder).size() for folder in self.folders()]
-        keep = len(sizes) - 2
-        while keep > 0 and sizes[keep - 1] <= sum(sizes[keep:]):
-            keep -= 1
-        self.write(self._combined(self._read_parts()[keep:]), keep=keep)
-
-    def _combined(self, parts: Sequence[DataFrame]) -> DataFrame:
-        if len(parts) == 1:
-            return parts[0]
-        columns = parts[0].columns
-        combine = self._combine or [
-            F.max_by(name, "_part").alias(name) for name in columns if name not in self.keys
-        ]
-        numbered = (part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
-        merged = reduce(DataFrame.unionByName, numbered).groupBy(self.keys).agg(*combine)
-        return merged.select(columns)
+        kept = len(sizes) - 2
+        while kept > 0 and sizes[kept - 1] <= sum(sizes[kept:]):
+            kept -= 1
+        self.write(self._read(manifest, manifest.parts[kept:]), keep=manifest.parts[:kept])
 
 
 class Outputs:
@@ -215,10 +228,10 @@ class Outputs:
         return Table(self.spark, self.path(name), layout)
 
     def keyed_table(
-        self, name: str, keys: Sequence[str], combine: Sequence[Column] = ()
+        self, name: str, keys: Sequence[str], combine: Mapping[str, str] | None = None
     ) -> KeyedTable:
         """The table of this name, opened for merging."""
-        return KeyedTable(self.spark, self.path(name), keys, combine)
+        return KeyedTable(self.spark, self.path(name), Layout(keys=keys, combine=combine or {}))
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.session import compute_partitions
 from stockcast.sources.filesystem import Folder
-from stockcast.sources.inputs import SCHEMAS, Inputs
+from stockcast.sources.inputs import Inputs
 from stockcast.sources.store import Layout, Outputs
 
 # A backlog is worked off in about this many batches, of at most this many files.
@@ -24,34 +24,43 @@ _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _pieces_of_file(inputs: Inputs, name: str, outputs: Outputs, min_pieces: int) -> str:
+def _pieces_of_file(
+    inputs: Inputs, name: str, columns: Sequence[str], outputs: Outputs, min_pieces: int
+) -> str:
     """A folder with a single file's rows, unchanged and in order; a stream takes files whole."""
-    pieces, fingerprint = outputs.table(f"_backlog/{name}"), inputs.fingerprint(name)
+    backlog, fingerprint = f"_backlog/{name}/{'-'.join(columns)}", inputs.fingerprint(name)
+    pieces = outputs.table(backlog)
     if not pieces.exists():
-        rows_per_piece = min(math.ceil(inputs[name].count() / min_pieces), MAX_ROWS_PER_PIECE)
+        rows = inputs[name].select(*columns)
+        rows_per_piece = min(math.ceil(rows.count() / min_pieces), MAX_ROWS_PER_PIECE)
         layout = Layout(write_options={"maxRecordsPerFile": str(rows_per_piece)})
-        outputs.table(f"_backlog/{name}", layout).write(inputs[name], batch=fingerprint)
+        outputs.table(backlog, layout).write(rows, batch=fingerprint)
     elif pieces.last_batch() != fingerprint:
         raise ValueError(f"{inputs.path(name)} was rewritten; a stream needs new rows in new files")
     return pieces.folders()[0]
 
 
 def open_stream(
-    inputs: Inputs, name: str, outputs: Outputs, batches: int = BACKLOG_BATCHES
+    inputs: Inputs,
+    name: str,
+    outputs: Outputs,
+    columns: Sequence[str] = ("*",),
+    batches: int = BACKLOG_BATCHES,
 ) -> DataFrame:
-    """An input table as a stream with its declared schema.
+    """Some or all `columns` of an input table as a stream, with their declared types.
 
     A table that is a folder is followed where it lies, so files added later are picked up by the
     next start. What is there already arrives in about `batches` batches.
     """
-    if Folder(inputs.spark, inputs.folder).has_folder(f"{name}.parquet"):
+    spark, schema = inputs.spark, inputs[name].select(*columns).schema
+    if Folder(spark, inputs.folder).has_folder(f"{name}.parquet"):
         folder = inputs.path(name)
     else:
-        folder = _pieces_of_file(inputs, name, outputs, batches)
-    n_files = len(inputs.spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
-    per_batch = min(max(math.ceil(n_files / batches), 1), MAX_FILES_PER_BATCH)
-    reader = inputs.spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", per_batch).parquet(folder)
+        folder = _pieces_of_file(inputs, name, schema.names, outputs, batches)
+    per_batch = min(max(Folder(spark, folder).count_files() / batches, 1), MAX_FILES_PER_BATCH)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", math.ceil(per_batch))
+    # By default Spark passes over a file that is a week older than the newest that it has seen.
+    return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
 @contextmanager

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockcast.keys import DAILY_ROW, ITEM, ITEM_DAY, SHOP
@@ -16,13 +16,23 @@ from stockcast.operators import stock
 from stockcast.operators.demand import is_complete, total_units
 from stockcast.settings import DEFAULT_CALENDAR, Calendar
 from stockcast.sources.inputs import Inputs
-from stockcast.sources.store import KeyedTable, Outputs
+from stockcast.sources.store import KeyedTable, Outputs, combine_rows
 from stockcast.streaming.runner import catch_up, open_stream
 
 SALE = [*SHOP, "transaction_id", "loose_item_id", "loose_date"]
 
 # Of a sale's versions, the one that is greatest in these columns counts.
 VERSION_ORDER = ["received_at", "quantity", "sale_date", "item_id"]
+CURRENT_VERSION = {
+    **{name: f"max(struct({', '.join(VERSION_ORDER)})).{name}" for name in VERSION_ORDER},
+    "n_rows": "sum(n_rows)",
+    "all_units": "sum(all_units)",
+}
+
+
+def open_sales(inputs: Inputs, outputs: Outputs, *more_columns: str) -> DataFrame:
+    """The till rows as a stream: what was sold, when and how often, and any further columns."""
+    return open_stream(inputs, "till_rows", outputs, [*DAILY_ROW, "quantity", *more_columns])
 
 
 def _upsert_changes(changes: DataFrame, outputs: Outputs, name: str, keys: list[str]) -> KeyedTable:
@@ -63,15 +73,6 @@ def track_recent_demand(sales: DataFrame, outputs: Outputs) -> KeyedTable:
     return _upsert_changes(windows, outputs, "recent_demand", [*ITEM, "as_of_date"])
 
 
-def _current_version() -> list[Column]:
-    current = F.max(F.struct(*VERSION_ORDER))
-    return [
-        *[current.getField(name).alias(name) for name in VERSION_ORDER],
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("all_units").alias("all_units"),
-    ]
-
-
 def track_sale_versions(sales: DataFrame, outputs: Outputs) -> KeyedTable:
     """Keep `sale_versions`: each sale's current version, and the rows and units of all versions.
 
@@ -79,7 +80,7 @@ def track_sale_versions(sales: DataFrame, outputs: Outputs) -> KeyedTable:
     hold a second copy. Rows without a transaction id cannot be re-sent and share one entry per
     item and day, under the `loose_` keys.
     """
-    table = outputs.keyed_table("sale_versions", SALE, _current_version())
+    table = outputs.keyed_table("sale_versions", SALE, CURRENT_VERSION)
     versions = sales.where(is_complete()).selectExpr(
         "*",
         "if(transaction_id IS NULL, item_id, NULL) AS loose_item_id",
@@ -89,7 +90,7 @@ def track_sale_versions(sales: DataFrame, outputs: Outputs) -> KeyedTable:
     )
 
     def merge(rows: DataFrame, batch: str) -> None:
-        table.merge(rows.groupBy(SALE).agg(*_current_version()), batch)
+        table.merge(combine_rows(rows, SALE, CURRENT_VERSION), batch)
 
     catch_up(versions, outputs, "sale_versions", merge)
     return table
@@ -152,7 +153,7 @@ def stream_daily_demand(
 ) -> DataFrame:
     """Keep daily demand per item current while till rows stream in, late ones included."""
     outputs = Outputs(spark, output_dir)
-    sales = open_stream(Inputs(spark, data_dir), "till_rows", outputs)
+    sales = open_sales(Inputs(spark, data_dir), outputs, "received_at")
     return track_daily_demand(sales, outputs).read()
 
 
@@ -161,7 +162,7 @@ def stream_recent_demand(
 ) -> DataFrame:
     """Keep each item's sliding 14-day demand averages current while till rows stream in."""
     outputs = Outputs(spark, output_dir)
-    sales = open_stream(Inputs(spark, data_dir), "till_rows", outputs)
+    sales = open_sales(Inputs(spark, data_dir), outputs)
     return track_recent_demand(sales, outputs).read()
 
 
@@ -170,7 +171,7 @@ def stream_resent_rows(
 ) -> DataFrame:
     """Count re-sent till rows only once as they stream in, and show how many were dropped."""
     outputs = Outputs(spark, output_dir)
-    sales = open_stream(Inputs(spark, data_dir), "till_rows", outputs)
+    sales = open_sales(Inputs(spark, data_dir), outputs, "transaction_id", "received_at")
     return demand_without_resends(track_sale_versions(sales, outputs).read())
 
 
@@ -184,6 +185,6 @@ def stream_stockout_alerts(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     counted_on = calendar.days_ago(calendar.days_since_count)
     on_hand = stock.stock_on(inputs["stock_counts"], counted_on)
-    sales = open_stream(inputs, "till_rows", outputs)
+    sales = open_sales(inputs, outputs)
     alerts = track_stockouts(sales, on_hand, outputs, counted_on, calendar.history_end)
     return alerts.read().where("stockout_date IS NOT NULL")

@@ -6,35 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.functions.labels import ACCEPTED, REJECTED, WARNING
-from stockcast.operators.validation import overall_status
+from stockcast.operators.domain import DEFAULT_THRESHOLDS, Thresholds
 from stockcast.plans.uploads import judge_files
 from stockcast.session import run_together
 from stockcast.sources.inputs import Inputs
-from stockcast.sources.store import KeyedTable, Outputs
+from stockcast.sources.store import KeyedTable, Outputs, combine_rows
 from stockcast.streaming.runner import catch_up, open_stream
 
 FILE_COUNTS = {"n_accepted": ACCEPTED, "n_warning": WARNING, "n_rejected": REJECTED}
 
+# An upload is as bad as its worst file.
+TALLY = {name: f"sum({name})" for name in FILE_COUNTS} | {
+    "status": f"""CASE WHEN sum(n_rejected) > 0 THEN '{REJECTED}'
+                       WHEN sum(n_warning) > 0 THEN '{WARNING}' ELSE '{ACCEPTED}' END"""
+}
 
-def track_verdicts(files: DataFrame, inputs: Inputs, outputs: Outputs) -> KeyedTable:
+
+def track_verdicts(
+    files: DataFrame, inputs: Inputs, outputs: Outputs, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> KeyedTable:
     """Judge each new file once, and keep a running verdict per upload in `live_upload_verdicts`.
 
     Every file's result goes to `file_verdicts`, and a rejected file with its text and the reason
     to `quarantined_files`. An upload's files may arrive in different batches.
     """
-    tally = [
-        *[F.sum(name).alias(name) for name in FILE_COUNTS],
-        overall_status(F.sum("n_rejected") > 0, F.sum("n_warning") > 0).alias("status"),
-    ]
     verdicts = outputs.keyed_table("file_verdicts", ["file_id"])
     quarantine = outputs.keyed_table("quarantined_files", ["file_id"])
-    uploads = outputs.keyed_table("live_upload_verdicts", ["upload_id"], tally)
+    uploads = outputs.keyed_table("live_upload_verdicts", ["upload_id"], TALLY)
     ones = {name: (F.col("status") == status).cast("int") for name, status in FILE_COUNTS.items()}
 
     def judge(arrived: DataFrame, batch: str) -> None:
-        results = verdicts.merge(judge_files(arrived, inputs), batch)
+        results = verdicts.merge(judge_files(arrived, inputs, thresholds), batch)
         reasons = results.where(F.col("status") == REJECTED).selectExpr("file_id", "message reason")
-        counts = results.withColumns(ones).groupBy("upload_id").agg(*tally)
+        counts = combine_rows(results.withColumns(ones), ["upload_id"], TALLY)
         run_together(
             outputs.spark,
             lambda: quarantine.merge(arrived.join(reasons, "file_id"), batch),
@@ -46,8 +50,12 @@ def track_verdicts(files: DataFrame, inputs: Inputs, outputs: Outputs) -> KeyedT
 
 
 def stream_upload_validation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Validate files as they arrive, and keep a running verdict for each upload."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    return track_verdicts(open_stream(inputs, "upload_files", outputs), inputs, outputs).read()
+    files = open_stream(inputs, "upload_files", outputs)
+    return track_verdicts(files, inputs, outputs, thresholds).read()

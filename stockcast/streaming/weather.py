@@ -16,8 +16,9 @@ from stockcast.session import run_together
 from stockcast.settings import DEFAULT_CALENDAR, Calendar
 from stockcast.sources import weather_replies
 from stockcast.sources.inputs import Inputs
-from stockcast.sources.store import KeyedTable, Outputs
+from stockcast.sources.store import KeyedTable, Outputs, combine_rows
 from stockcast.streaming.runner import cached, catch_up, open_stream
+from stockcast.streaming.sales import open_sales
 
 
 def track_readings(replies: DataFrame, outputs: Outputs) -> KeyedTable:
@@ -25,7 +26,7 @@ def track_readings(replies: DataFrame, outputs: Outputs) -> KeyedTable:
 
     Newest means fetched last, not arrived last. Other replies go to `rejected_replies`.
     """
-    readings = outputs.keyed_table("live_weather", WEATHER_DAY, weather_replies.newest_reading())
+    readings = outputs.keyed_table("live_weather", WEATHER_DAY, weather_replies.NEWEST_READING)
     rejected = outputs.keyed_table("rejected_replies", ["reply_id"])
 
     def merge(rows: DataFrame, batch: str) -> None:
@@ -45,8 +46,8 @@ def track_modeling_table(sales: DataFrame, weather: DataFrame, outputs: Outputs)
     the two streams would instead keep every till row as state, for ever.
     """
     name, attached = "live_modeling_table", ["has_weather", *REGRESSORS]
-    total = F.sum("daily_demand").alias("daily_demand")
-    table = outputs.keyed_table(name, DAILY_ROW, [total, *[F.max(c).alias(c) for c in attached]])
+    total = {"daily_demand": "sum(daily_demand)"}
+    table = outputs.keyed_table(name, DAILY_ROW, total | {one: f"max({one})" for one in attached})
     known_weather = outputs.keyed_table("live_modeling_weather", WEATHER_DAY)
     days = weather.withColumn("has_weather", F.lit(True)).select(*WEATHER_DAY, *attached)
     sold = sales.where(is_complete()).selectExpr(*DAILY_ROW, "nvl(quantity, 0) AS daily_demand")
@@ -59,11 +60,11 @@ def track_modeling_table(sales: DataFrame, weather: DataFrame, outputs: Outputs)
         changes = rows.where("has_weather IS NULL").select(sold.columns)
         if weather_dates and table.exists():
             new_days = new_weather.withColumnRenamed("weather_date", "sale_date")
-            stored = outputs[name].where(is_among("sale_date", weather_dates))
+            stored = table.read_unmerged().where(is_among("sale_date", weather_dates))
             waiting = stored.join(new_days, [*SHOP, "sale_date"], "left_semi")
             changes = changes.union(waiting.select(*DAILY_ROW, F.lit(0)))
         lookup = known_weather.read().where(is_among("weather_date", sale_dates + weather_dates))
-        joined = attach_weather(changes.groupBy(DAILY_ROW).agg(total), lookup, columns=attached)
+        joined = attach_weather(combine_rows(changes, DAILY_ROW, total), lookup, columns=attached)
         table.merge(joined.fillna(False, ["has_weather"]), batch)
 
     catch_up(sold.unionByName(days, allowMissingColumns=True), outputs, name, merge)
@@ -89,7 +90,7 @@ def stream_modeling_table(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     sales, weather = run_together(
         spark,
-        partial(open_stream, inputs, "till_rows", outputs),
+        partial(open_sales, inputs, outputs),
         partial(open_stream, inputs, "weather_days", outputs),
     )
     return track_modeling_table(sales, observed(weather, calendar), outputs).read()

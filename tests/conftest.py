@@ -7,7 +7,7 @@ import pytest
 from stockcast.session import build_session
 from stockcast.sources.store import Outputs
 from tests import odd_tables
-from tests.support import sample_dir, write_inputs
+from tests.support import sample_dir, session_settings, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -51,8 +51,5 @@ def as_if_large(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with session_settings(spark, settings):
+        yield

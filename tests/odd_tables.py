@@ -18,7 +18,8 @@ NAMES = ["Tea", "tea ", "Café", "Cafe\N{COMBINING ACUTE ACCENT}", 'Pie, 9" \\',
 SALES_HEADER = "transaction_id,date,item_id,item_name,quantity"
 SALES_TEXTS = [
     f"{SALES_HEADER}\n1,2026-03-02,A,Tea,2\n2,2026/3/3,A,Tea,3\n\n3,2026-03-03,B, Bun ,-1\n",
-    f'\N{BYTE ORDER MARK}{SALES_HEADER}\r\n\r\n1,2026-03-02,A,"Pie, 9"" wide",1\r\n2,2026-03-04,A,Tea',
+    f'\N{BYTE ORDER MARK}{SALES_HEADER}\r\n\r\n1,2026-03-02,A,"Pie, 9"" wide",1\r\n'
+    "2,2026-03-04,A,Tea",
     '\n"quantity","item_name","item_id","date","transaction_id",x\n"4","Tea","A","2026-02-01","",',
     f"{SALES_HEADER}\n1,2026-02-30,A,Tea,1\n2,2026-03-02,A,Tea,two\n3,2026-03-02,A,Tea,1,extra\n"
     "4,2026-3-2,A,Tea,1\n5,2026-03-02,A,Tea,2147483648\n6,2026-03-02,A,Tea, 1\n7,NA,A,N/A,nan\n"
@@ -28,10 +29,12 @@ SALES_TEXTS = [
 ]
 STOCK_TEXTS = [
     "item_id,item_name,current_stock\nA,Tea,5\nA,Tea,\nB,Bun,-2\n,Loose,3\n",
-    "current_stock,snapshot_date,item_id,item_name\r\n9,2026/3/28,A,Tea,x\r\n\r\n1.5,28.3.,a\r\n7,,A",
+    "current_stock,snapshot_date,item_id,item_name\r\n9,2026/3/28,A,Tea,x\r\n\r\n"
+    "1.5,28.3.,a\r\n7,,A",
     "item_id,item_name,current_stock\n",
 ]
-BROKEN_TEXTS = [None, "", "\n", SALES_HEADER.replace(",", ";") + "\n1;2", "Item_ID, item_name\nA,B"]
+SEMICOLON_TEXT = SALES_HEADER.replace(",", ";") + "\n1;2"
+BROKEN_TEXTS = [None, "", "\n", SEMICOLON_TEXT, "Item_ID, item_name\nA,B"]
 
 PAYLOADS = [
     '{"data":[{"temp":4.25,"rain":{"1h":0.00625},"weather":[{"description":" mist"}]},{"temp":1}]}',
@@ -115,11 +118,14 @@ def _issued_forecasts(rng: random.Random) -> list[dict]:
 
 
 def _weather_days(rng: random.Random) -> list[dict]:
+    def temperature() -> float | None:
+        return rng.choice([None, 30.1, *[rng.randrange(60) / 10] * 8])
+
     return [
         {
             "shop_id": shop,
             "weather_date": TODAY + timedelta(day),
-            "temp_avg": 7.7 if shop == 2 else rng.choice([None, 30.1, *[rng.randrange(60) / 10] * 8]),
+            "temp_avg": 7.7 if shop == 2 else temperature(),
             "temp_max": rng.randrange(200) / 10,
             "precipitation": rng.choice([None, 0.0, -0.0, 0.1, 1.5, 1.6, 8.0, 8.1]),
             "condition_text": rng.choice([None, "", "Rain", "rain", "Rain ", "Clear", "Clear"]),
@@ -164,7 +170,8 @@ def _upload_files(rng: random.Random) -> list[dict]:
         for role in rng.sample(["stock", "sales", "sales"], 3):
             good = SALES_TEXTS if role == "sales" else STOCK_TEXTS
             text = rng.choice(good if rng.random() > 0.1 else BROKEN_TEXTS)
-            files.append({**sent, "file_role": role, "file_name": rng.choice(names), "csv_text": text})
+            name = rng.choice(names)
+            files.append({**sent, "file_role": role, "file_name": name, "csv_text": text})
     return [{"file_id": number, **file} for number, file in enumerate(files)]
 
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from stockcast.functions import csv_text, dates, labels, numbers, stats
+from stockcast.functions import csv_text, dates, day_sets, labels, numbers, stats
 
 
 @pytest.fixture
@@ -26,8 +26,17 @@ def test_week_labels_match_strftime(spark):
         assert label == day.strftime("%Y-W%W")
 
 
+def test_every_date_has_its_own_bit(spark):
+    days = spark.range(1).select(dates.each_date(date(1960, 1, 1), date(2040, 1, 1)).alias("day"))
+    n_bits = F.bit_count(F.bit_or(day_sets.day_bit("day")))
+    blocks = days.groupBy(day_sets.block_of("day")).agg(F.count("*"), n_bits).collect()
+    assert all(n_days == n_bits for *_, n_days, n_bits in blocks)
+    assert sum(n_days != 64 for *_, n_days, _ in blocks) <= 2 * 7
+
+
 def test_ratios_round_halves_away_from_zero(evaluate):
-    ratios = evaluate(lambda n: numbers.rounded_ratio(F.lit(23), n, 1), "int", [20, -20, 3, 0, None])
+    divisors = [20, -20, 3, 0, None]
+    ratios = evaluate(lambda n: numbers.rounded_ratio(F.lit(23), n, 1), "int", divisors)
     assert ratios == [Decimal("1.2"), Decimal("-1.2"), Decimal("7.7"), None, None]
 
 
@@ -40,8 +49,10 @@ def test_published_forecasts_are_never_negative_or_undefined(evaluate):
 @pytest.mark.parametrize(
     "classify, expected",
     [
-        (labels.risk_status, {5.0: "ALERT", 6.0: "Caution", 10.0: "Caution", 11.0: "OK", None: "OK"}),
-        (labels.colour_band, {7.0: "red", 8.0: "orange", 11.0: "orange", 12.0: "green", None: "green"}),
+        (labels.risk_status, {5.0: "ALERT", 6.0: "Caution", 10.0: "Caution"}),
+        (labels.risk_status, {11.0: "OK", None: "OK"}),
+        (labels.colour_band, {7.0: "red", 8.0: "orange", 11.0: "orange"}),
+        (labels.colour_band, {12.0: "green", None: "green"}),
         (labels.weather_benefit, {0.51: "Yes", 0.5: "Marginal", 0.01: "Marginal", -0.0: "No"}),
         (labels.precipitation_class, {1.5: "Dry", 8.0: "Light Rain/Snow", None: None}),
     ],
@@ -51,7 +62,8 @@ def test_classes_at_their_thresholds(evaluate, classify, expected):
 
 
 def test_outlasting_the_horizon_is_not_its_last_day(evaluate):
-    assert evaluate(lambda day: labels.days_label(day, F.lit(14)), "int", [14, None]) == ["14", ">14"]
+    texts = evaluate(lambda day: labels.days_label(day, F.lit(14)), "int", [14, None])
+    assert texts == ["14", ">14"]
     assert evaluate(labels.days_from_label, "string", ["14", ">14"]) == [14, None]
 
 

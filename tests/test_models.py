@@ -58,7 +58,20 @@ def naive_forecasts(history, cutoff, min_days):
     by_weekday = train.groupby([*ITEM, "weekday"]).daily_demand.mean().rename("naive")
     test = test.join(overall, on=ITEM).join(by_weekday, on=[*ITEM, "weekday"])
     test = test[test.n_train >= min_days].fillna({"naive": test.overall})
-    return test.assign(miss=(test.naive - test.daily_demand).abs()).sort_values([*ITEM, "sale_date"])
+    miss = (test.naive - test.daily_demand).abs()
+    return test.assign(miss=miss).sort_values([*ITEM, "sale_date"])
+
+
+def with_a_boom(folder, first_day):
+    """The smallest sample, with fifty times the sales from a day on."""
+    original = sample_dir("sf0.001")
+    boom = f"if(sale_date >= DATE '{first_day}', 50, 1) * quantity AS quantity"
+    return write_inputs(
+        folder,
+        till_rows=sql_result(original, f"SELECT * REPLACE ({boom}) FROM till_rows").to_pylist(),
+        weather_days=sql_result(original, "FROM weather_days").to_pylist(),
+        stock_counts=sql_result(original, "FROM stock_counts").to_pylist(),
+    )
 
 
 def weighted(errors, column):
@@ -68,7 +81,8 @@ def weighted(errors, column):
 def test_stored_model_continues_a_known_pattern(known_series):
     is_past = F.col("sale_date") < date(2026, 3, 28)
     models = seasonal.fit_models(known_series.where(is_past))
-    ahead = seasonal.predict(known_series.where(~is_past).join(models, ITEM), "sale_date").toPandas()
+    later = known_series.where(~is_past).join(models, ITEM)
+    ahead = seasonal.predict(later, "sale_date").toPandas()
     np.testing.assert_allclose(ahead.forecast_weather, ahead.daily_demand, rtol=0.01)
     elapsed = np.array([(day - date(2024, 1, 1)).days for day in ahead.sale_date])
     np.testing.assert_allclose(ahead.forecast_baseline, known_demand(elapsed, 0), rtol=0.04)
@@ -161,6 +175,7 @@ def test_stored_models_are_reused_until_retraining(spark, tmp_path, outputs):
 
 def test_decomposition_has_the_promised_shape(spark, sample, history, outputs):
     parts = forecasting.demand_decomposition(spark, sample, outputs.folder).toPandas()
+    assert list(parts) == [*ITEM, *"sale_date daily_demand trend weekly yearly fitted".split()]
     lengths = history.groupby(ITEM).size()
     assert parts.groupby(ITEM).size().equals(lengths[lengths >= 365])
     np.testing.assert_allclose(parts.fitted, parts.trend * (1 + parts.weekly + parts.yearly))
@@ -174,7 +189,8 @@ def test_decomposition_has_the_promised_shape(spark, sample, history, outputs):
             angles = 2 * np.pi * np.outer(days - days[0], range(1, harmonics + 1)) / period
             _, unexplained, *_ = np.linalg.lstsq(np.c_[np.sin(angles), np.cos(angles)], item[cycle])
             assert unexplained[0] < 1e-12
-    rmse = parts.assign(loss=(parts.fitted - parts.daily_demand) ** 2).groupby(ITEM).loss.mean() ** 0.5
+    losses = parts.assign(loss=(parts.fitted - parts.daily_demand) ** 2)
+    rmse = losses.groupby(ITEM).loss.mean() ** 0.5
     plain = weekday_mean_rmse(history)[rmse.index]
     assert (rmse <= 1.01 * plain).all()
     assert rmse.sum() <= 0.95 * plain.sum()
@@ -202,9 +218,11 @@ def test_both_history_lengths_beat_the_weekday_mean(spark, sample, history, outp
     naive = naive_forecasts(history, date(2026, 3, 13), 365)
     naive = naive.join(short.groupby(ITEM).size().rename("n_short"), on=ITEM).query("n_short >= 28")
     expected = naive.groupby(ITEM)[["n_train", "n_short", "miss"]].mean()
-    np.testing.assert_allclose(errors.sort_values(ITEM)[["n_long", "n_short", "mae_naive"]], expected)
+    found = errors.sort_values(ITEM)[["n_long", "n_short", "mae_naive"]]
+    np.testing.assert_allclose(found, expected)
     assert ((errors.better == "long") == (errors.mae_long < errors.mae_short)).all()
-    assert max(weighted(errors, "mae_long"), weighted(errors, "mae_short")) < weighted(errors, "mae_naive")
+    assert weighted(errors, "mae_long") < weighted(errors, "mae_naive")
+    assert weighted(errors, "mae_short") < weighted(errors, "mae_naive")
     assert outputs["history_length_predictions"].count() == len(naive)
 
 
@@ -269,14 +287,17 @@ def test_stockout_chances_are_sharp_and_grow_with_time(spark, sample):
     ],
 )
 def test_later_sales_do_not_reach_predictions(spark, tmp_path, job, first_unseen, predictions):
-    original = sample_dir("sf0.001")
-    boom = f"if(sale_date >= DATE '{first_unseen}', 50, 1) * quantity AS quantity"
-    changed = write_inputs(
-        tmp_path,
-        till_rows=sql_result(original, f"SELECT * REPLACE ({boom}) FROM till_rows").to_pylist(),
-        weather_days=sql_result(original, "FROM weather_days").to_pylist(),
-        stock_counts=sql_result(original, "FROM stock_counts").to_pylist(),
-    )
-    before, after = (job(spark, folder).sort(1, 2, 3).toPandas() for folder in (original, changed))
+    folders = sample_dir("sf0.001"), with_a_boom(tmp_path, first_unseen)
+    before, after = (job(spark, folder).sort(1, 2, 3).toPandas() for folder in folders)
     assert not before.equals(after)
     np.testing.assert_allclose(before[predictions], after[predictions], atol=1e-9)
+
+
+def test_a_backtest_sees_nothing_after_its_own_cutoff(spark, tmp_path, outputs):
+    def predictions(data_dir):
+        backtests.forecast_backtest(spark, data_dir, outputs.folder)
+        return outputs["backtest_predictions"].sort(*ITEM, "sale_date").toPandas()
+
+    before, after = map(predictions, [sample_dir("sf0.001"), with_a_boom(tmp_path, "2026-02-28")])
+    moved = (before.forecast_weather - after.forecast_weather).abs() > 1e-9
+    assert set(before.cutoff_date[moved]) == {date(2026, 3, 13)}

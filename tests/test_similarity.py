@@ -2,11 +2,10 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from stockcast.operators import approximate_search, similarity, text_encoding
 from stockcast.plans import uploads
-from tests.support import sample_dir, sql_result, tuples
+from tests.support import sample_dir, sql_result, tuples, upload, write_inputs
 
 
 def cosines(probes, corpus):
@@ -97,14 +96,46 @@ def test_approximate_search_copes_with_a_flood_of_copies(spark):
 
 def test_encoder_puts_like_texts_close(spark):
     texts = ["Plum Tart", "items sold in this dataset: PLUM tarts", "Bilge Pump", "of the 12", None]
-    rows = spark.createDataFrame([(text,) for text in texts], "text string")
-    tart, tarts, pump, filler, missing = (
-        row[0] for row in rows.select(text_encoding.encode(F.col("text"))).collect()
-    )
+    rows = spark.createDataFrame([(text,) for text in texts], "doc_text string")
+    encode = text_encoding.fit_encoder(rows.limit(0))
+    tart, tarts, pump, filler, missing = (v for (v,) in rows.select(encode("doc_text")).collect())
     assert filler is missing is None
     assert np.dot(tart, tarts) > 0.6 > 0.3 > np.dot(tart, pump)
 
 
+def test_a_phrase_that_all_descriptions_share_counts_for_little(spark):
+    texts = [(f"{name}, delivered twice a week",) for name in ("Plum Tart", "Fig Roll", "Tea")]
+    rows = spark.createDataFrame(texts, "doc_text string")
+    encode = text_encoding.fit_encoder(rows)
+    tart, roll, _ = (v for (v,) in rows.select(encode("doc_text")).collect())
+    assert abs(np.dot(tart, roll)) < 0.2
+
+
+def test_the_check_from_text_agrees_with_the_outside_encoder(spark, sample):
+    own = uploads.domain_decision_from_text(spark, sample).toPandas()
+    outside = uploads.domain_decision(spark, sample).toPandas()
+    both = own.merge(outside, on="file_id", suffixes=("", "_outside"))
+    assert len(both) == len(own) == len(outside)
+    assert (both.status[both.status_outside == "accepted"] == "accepted").mean() >= 0.95
+    assert set(both.status[both.boundary_hit_outside]) == {"rejected"}
+
+
+def test_the_check_from_text_on_own_foreign_and_nameless_items(spark, tmp_path):
+    texts = ["item_name\nPlum Tarts", "item_name\nBilge Pump", "item_name\nNA", "a;b\n1;2", None]
+    data_dir = write_inputs(
+        tmp_path,
+        upload_files=[upload(number, csv_text=text) for number, text in enumerate(texts)],
+        item_profiles=[{"profile_id": 1, "shop_id": 1, "doc_text": "Plum Tart, a baked snack"}],
+        domain_notes=[{"note_id": 1, "category": "boundary", "doc_text": "Cleats and bilge pumps"}],
+    )
+    decisions = uploads.domain_decision_from_text(spark, data_dir)
+    assert tuples(decisions, "file_id", "boundary_hit", "status") == [
+        (0, False, "accepted"),
+        (1, True, "rejected"),
+        *[(number, False, "warning") for number in (2, 3, 4)],
+    ]
+
+
 def test_every_domain_text_gets_a_vector_that_finds_its_trade(spark, sample):
     texts = uploads.domain_text_embedding(spark, sample).toPandas()
     n_files = uploads.upload_query_sentences(spark, sample).count()

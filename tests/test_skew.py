@@ -36,14 +36,16 @@ def test_copies_of_one_row_are_numbered_by_many_tasks(spark):
     copies = spark.range(4000).selectExpr(
         "id", "1L shop_id", "DATE '2026-01-01' sale_date", "'A' item_id", "'R' transaction_id"
     )
-    numbered = sales_audit.renumber_transactions(copies.withColumn("quantity", F.lit(1)), F.col("id"))
+    sales = copies.withColumn("quantity", F.lit(1))
+    numbered = sales_audit.renumber_transactions(sales, F.col("id"))
     assert tuples(numbered, "new_id") == [(f"T{number:07d}",) for number in range(1, 4001)]
     assert len(numbered.inputFiles()) == 8
 
 
 def test_group_values_equal_a_window_and_spread_the_hot_group(items):
     some = items.where("score = 1")
-    joined = skew.with_group_values(some, items, ["shop_id"], "item_id", [F.sum("score").alias("n")])
+    total = F.sum("score").alias("n")
+    joined = skew.with_group_values(some, items, ["shop_id"], "item_id", [total])
     windowed = items.withColumn("n", F.sum("score").over(Window.partitionBy("shop_id")))
     assert tuples(joined) == tuples(windowed.where("score = 1"))
     tasks = joined.select("shop_id", F.spark_partition_id()).distinct().collect()
@@ -57,7 +59,7 @@ def test_list_in_order_joins_slices_in_order(items):
         expected.setdefault(shop_id, []).append(item_id.upper())
     named = scored.withColumn("name", F.upper("item_id"))
     lists = skew.list_in_order(named, ["shop_id"], ["score", "item_id"], "name")
-    assert tuples(lists) == [(shop, len(names), ", ".join(names)) for shop, names in expected.items()]
+    assert tuples(lists) == [(shop, len(own), ", ".join(own)) for shop, own in expected.items()]
 
 
 def test_first_rows_cuts_groups_before_the_shuffle(items):

@@ -37,7 +37,8 @@ def write_example(folder, items=EXAMPLE, shops=(1,), run_date=RUN_DATE):
                 }
                 for day, (plain, lifted) in enumerate(zip(baseline.split(), weather.split()))
             ]
-    sold = [till_row(item_id="Mocha", sale_date=run_date + timedelta(n), quantity=20) for n in range(5)]
+    days = [run_date + timedelta(n) for n in range(5)]
+    sold = [till_row(item_id="Mocha", sale_date=day, quantity=20) for day in days]
     counts = [{**count, "stock_row_id": number} for number, count in enumerate(counts)]
     return write_inputs(folder, issued_forecasts=forecasts, stock_counts=counts, till_rows=sold)
 
@@ -54,7 +55,8 @@ def archived_text(outputs, name):
 
 def test_stock_runs_down_to_zero_and_stays(spark, example, outputs):
     days = stockout.stock_depletion_daily(spark, example, outputs.folder)
-    mocha = tuples(days.where("item_id = 'Mocha'"), "day_no", "remaining_baseline", "remaining_weather")
+    shown = ["day_no", "remaining_baseline", "remaining_weather"]
+    mocha = tuples(days.where("item_id = 'Mocha'"), *shown)
     assert mocha == [(1, 44.5, 44), (2, 29, 25.5), (3, 15, 10.5), (4, 1, 0), (5, 0, 0)]
     assert tuples(outputs["items_without_stock"]) == [(1, RUN_DATE, "Uncounted")]
 
@@ -141,6 +143,12 @@ def test_publishing_replaces_a_report_and_keeps_other_shops(spark, tmp_path, out
     with pytest.raises(NoReportError):
         fetch_report(outputs, 3)
 
+    texts = outputs.table("published_reports")
+    first, second = texts.folders()
+    stockout.latest_report_publish(spark, later, outputs.folder)
+    assert (texts.folders()[0], texts.obsolete_folders()) == (first, [second])
+    assert fetch_report(outputs, 2).startswith("Stock-out risk at shop 2")
+
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_long_report_is_written_by_many_tasks_and_reads_in_order(spark, tmp_path, outputs):

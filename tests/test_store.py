@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from stockcast.session import shared_folder
 from stockcast.sources import store
+from stockcast.sources.csv_files import CSV
 from stockcast.sources.filesystem import Folder
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 
 @pytest.fixture
@@ -55,13 +56,29 @@ def test_upsert_lets_the_last_row_win_even_with_a_null(outputs, rows):
 
 def test_sums_count_each_batch_once_across_compaction(outputs, rows, monkeypatch):
     monkeypatch.setattr(store, "MAX_PARTS", 2)
-    table = outputs.keyed_table("t", ["key"], [F.sum("n").alias("n")])
+    table = outputs.keyed_table("t", ["key"], {"n": "sum(n)"})
     for batch in ("one", "two", "two", "three", "four", "one"):
         assert tuples(table.merge(rows(("a", 1)), batch)) == [("a", 1)]
     assert tuples(table.read()) == [("a", 4)]
     assert len(table.folders()) == 2
 
 
+def test_a_reader_needs_only_the_name(outputs, rows):
+    sums = outputs.keyed_table("sums", ["key"], {"n": "sum(n)"})
+    for n in (1, 2):
+        sums.merge(rows(("a", n)))
+    outputs.table("text", CSV).replace(rows(("a, b", 1)))
+    assert tuples(outputs["sums"]) == [("a", 3)]
+    assert tuples(outputs["text"]) == [("a, b", 1)]
+
+
+def test_a_filter_on_keys_reaches_every_part(outputs, rows):
+    table = outputs.keyed_table("t", ["key"])
+    for n in (1, 2):
+        table.merge(rows(("a", n)))
+    assert physical_plan(table.read().where("key = 'a'")).count("EqualTo(key,a)") == 2
+
+
 def test_compaction_leaves_a_large_old_part_alone(spark, outputs, rows, monkeypatch):
     monkeypatch.setattr(store, "MAX_PARTS", 3)
     table = outputs.keyed_table("t", ["key"])

@@ -1,6 +1,7 @@
 """Validating uploads, landing them and forecasting from them. The files here are made up."""
 
 from datetime import datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from stockcast.statements import statement
 from tests.odd_tables import SALES_HEADER
 from tests.support import assert_same_table, file_times, sql_result, tuples, upload, write_inputs
 
+STOCK_HEADER = "item_id,item_name,current_stock"
+
 
 @pytest.mark.parametrize(
     "is_checked, item_sim, schema_sim, foreign_sim, hit, status",
@@ -124,3 +127,21 @@ def test_upload_run_ranks_from_landed_files_and_written_forecasts(spark, request
     for (shop_id,) in ranked.select("shop_id").distinct().collect():
         assert f"at shop {shop_id}, run of 2026-03-28" in fetch_report(outputs, shop_id)
     assert {row.status for row in outputs["rejected_uploads"].collect()} == {"rejected"}
+
+
+def test_an_upload_retrains_only_its_own_shop_and_only_if_asked(spark, tmp_path, outputs):
+    def send(hour, shop_ids, units, **options):
+        sold = [f"1,2026/3/{day},A,Tea,{units}" for day in range(1, hour + 2)]
+        texts = {"sales": "\n".join([SALES_HEADER, *sold]), "stock": f"{STOCK_HEADER}\nA,Tea,12"}
+        files = [
+            upload(100 * hour + number, shop_id=shop_id, file_role=role, csv_text=texts[role])
+            for number, (shop_id, role) in enumerate(product(shop_ids, texts))
+        ]
+        data_dir = write_inputs(tmp_path / f"hour{hour}", upload_files=files)
+        ranked = uploads.upload_to_forecast_run(spark, data_dir, outputs.folder, **options)
+        return tuples(ranked, "shop_id", "history_demand", "days_left")
+
+    assert send(1, [1, 2], units=2) == [(1, 4, 6), (2, 4, 6)]
+    assert send(2, [1], units=4, retrain=False) == [(1, 12, 6)]
+    assert send(3, [1], units=4) == [(1, 16, 3)]
+    assert tuples(outputs["models"], "shop_id", "n_days") == [(1, 4), (2, 2)]
