@@ -40,12 +40,6 @@ class Training:
     spec: CurveSpec = DEFAULT_SPEC
 
 
-def _naive(past: ItemSeries, test: ItemSeries) -> np.ndarray:
-    """For each test day the past mean of its weekday, or the overall mean if there is none."""
-    totals, counts = (np.bincount(past.weekdays, weights, 7) for weights in (past.demand, None))
-    return np.where(counts > 0, totals / np.maximum(counts, 1), past.demand.mean())[test.weekdays]
-
-
 def _predictions(series: DataFrame, trainings: Mapping[str, Training], test_days: int) -> DataFrame:
     """Per item, named training and test day: the model, `actual`, `naive` and both forecasts.
 
@@ -63,7 +57,7 @@ def _predictions(series: DataFrame, trainings: Mapping[str, Training], test_days
                     "cutoff_date": training.cutoff,
                     "days": test.days,
                     "actual": test.demand.astype(np.int64),
-                    "naive": _naive(past, test),
+                    "naive": past.weekday_means()[test.weekdays],
                     **dict(zip(REGRESSORS, test.weather.T)),
                 }
 

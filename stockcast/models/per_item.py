@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stockcast.keys import ITEM, ITEM_DAY
-from stockcast.session import compute_partitions
+from stockcast.operators.weeks import by_item
 
 
 def epoch_day(day: date) -> int:
@@ -44,6 +44,12 @@ class ItemSeries:
         """Each day's weekday, from 0 for Monday. 1970 began on a Thursday."""
         return (self.days + 3) % 7
 
+    def weekday_means(self) -> np.ndarray:
+        """The mean demand on each weekday, or the overall mean where there is no such day."""
+        counts = np.bincount(self.weekdays, minlength=7)
+        totals = np.bincount(self.weekdays, self.demand, minlength=7)
+        return np.where(counts > 0, totals / np.maximum(counts, 1), self.demand.mean())
+
     def __len__(self) -> int:
         return len(self.days)
 
@@ -89,13 +95,8 @@ def map_items(
             ]
             yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
-    # The work is heavy on few bytes, so the shuffle must not be coalesced by size.
-    return (
-        series.select(*ITEM_DAY, "daily_demand", *measures)
-        .repartition(compute_partitions(series.sparkSession), *ITEM)
-        .sortWithinPartitions(ITEM_DAY)
-        .mapInArrow(apply, schema)
-    )
+    needed = series.select(*ITEM_DAY, "daily_demand", *measures)
+    return by_item(needed).sortWithinPartitions(ITEM_DAY).mapInArrow(apply, schema)
 
 
 def one_row_per_day(items: DataFrame, arrays: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ which lets large and small sellers share coefficients.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -30,6 +31,10 @@ RECENT_PERIODS = 3
 
 RIDGE = 1.0
 
+# The model learns from a freak day as if it had sold this many times the item's median. Otherwise
+# one such day of one item would bend the coefficients that all items share.
+FREAK_FACTOR = 20
+
 # An `own_` term is the effect seen in the item's history. Its plain twin is shared by all items.
 FEATURES = [
     *("intercept", "level", "last_period", "all_time", "own_weekday", "weekend"),
@@ -41,8 +46,8 @@ def _ratio(totals: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return totals / np.where(counts > 0, counts, np.nan)
 
 
-def _describe_days(item: ItemSeries, period: np.ndarray) -> dict[str, np.ndarray]:
-    """`FEATURES` and `naive` for each of an item's days. Those of its first period are no use."""
+def _features(item: ItemSeries, period: np.ndarray) -> dict[str, np.ndarray]:
+    """`FEATURES` for each of an item's days. Those of its first period are no use."""
     start = {back: np.searchsorted(period, period - back) for back in (0, 1, RECENT_PERIODS)}
 
     def earlier(values: np.ndarray, periods: int | None = None) -> np.ndarray:
@@ -60,8 +65,7 @@ def _describe_days(item: ItemSeries, period: np.ndarray) -> dict[str, np.ndarray
     weekday_mean = _ratio(earlier(on_weekday * item.demand[:, None])[on_weekday], n_alike)
     naive = np.where(n_alike > 0, weekday_mean, all_time)
     trust = n_alike / (n_alike + WEEKDAY_DAYS)
-    described = {
-        "naive": naive,
+    features = {
         "intercept": np.ones(len(item)),
         "level": level,
         "last_period": recent_level(1, prior=level),
@@ -77,8 +81,8 @@ def _describe_days(item: ItemSeries, period: np.ndarray) -> dict[str, np.ndarray
         unusual = values - _ratio(earlier(x, RECENT_PERIODS), earlier(known, RECENT_PERIODS))
         own = slope * n_known / (n_known + WEATHER_DAYS)
         for name, effect in ((f"own_{measure}", own), (measure, level)):
-            described[name] = np.where(np.isnan(unusual), 0, effect * unusual)
-    return described
+            features[name] = np.where(np.isnan(unusual), 0, effect * unusual)
+    return features
 
 
 def summarise_items(series: DataFrame, cutoff: date, period_days: int) -> DataFrame:
@@ -91,16 +95,21 @@ def summarise_items(series: DataFrame, cutoff: date, period_days: int) -> DataFr
     def summary(item: ItemSeries) -> Iterator[dict]:
         # Periods up to the cutoff are numbered up to 0. Period 1 holds all later days.
         period = np.minimum(np.ceil((item.days - epoch_day(cutoff)) / period_days), 1)
-        if period[0] > 0:
+        is_later = period > 0
+        past, later = item[~is_later], item[is_later]
+        if len(past) == 0:
             return
-        described = _describe_days(item, period)
-        level, is_training, is_later = described["level"], period > period[0], period > 0
-        rows = np.column_stack([*map(described.get, FEATURES), item.demand - level])
-        rows = (rows / np.sqrt(np.maximum(level, 1))[:, None])[is_training & ~is_later]
-        yield {name: values[is_later] for name, values in described.items()} | {
+        limit = FREAK_FACTOR * max(np.median(past.demand), 1)
+        demand = item.demand.clip(-limit, limit)
+        features = _features(replace(item, demand=demand), period)
+        level = features["level"]
+        rows = np.column_stack([*(features[name] for name in FEATURES), demand - level])
+        rows = (rows / np.sqrt(np.maximum(level, 1))[:, None])[(period > period[0]) & ~is_later]
+        yield {name: values[is_later] for name, values in features.items()} | {
             "cross_products": (rows.T @ rows).ravel(),
-            "days": item.days[is_later],
-            "actual": item.demand[is_later].astype(np.int64),
+            "days": later.days,
+            "actual": later.demand.astype(np.int64),
+            "naive": past.weekday_means()[later.weekdays],
         }
 
     numbers = ", ".join(f"{name} array<double>" for name in ("cross_products", "naive", *FEATURES))

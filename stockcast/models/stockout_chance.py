@@ -66,7 +66,8 @@ def _fit_rates(history: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def chances(
-    series: DataFrame,
+    history: DataFrame,
+    later_days: DataFrame,
     stock: DataFrame,
     weather: DataFrame,
     calendar: Calendar,
@@ -74,14 +75,12 @@ def chances(
 ) -> DataFrame:
     """Per stocked item and limit in `within_days`: the `probability` of selling out by then.
 
-    `stock` was counted on `calendar.today`, and only earlier days of `series` are learned from.
-    The later ones tell whether the item really `ran_out`.
+    `stock` was counted on `calendar.today`, and `history` is the series before that. The item-days
+    in `later_days` serve only to tell whether the item really `ran_out`.
     """
-    is_past = F.col("sale_date") < calendar.today
-    items = stock.join(_fit_rates(series.where(is_past), calendar), ITEM)
-    outcome = series.where(~is_past).select(*ITEM, "sale_date", "daily_demand")
+    items = stock.join(_fit_rates(history, calendar), ITEM)
     last_date = F.date_add("run_date", max(within_days) - 1)
-    days = running_sales(items, outcome, F.col("run_date"), last_date)
+    days = running_sales(items, later_days, F.col("run_date"), last_date)
 
     day_no = day_number("sale_date", "run_date")
     weekday_factor = F.try_divide(weekday.baseline("sale_date"), "item_mean")

@@ -18,6 +18,7 @@ from stockcast.operators.demand import weekday_means, weekday_sums
 from stockcast.operators.modeling import attach_weather
 from stockcast.operators.risk import rank_by_urgency
 from stockcast.operators.weather import expected
+from stockcast.operators.weeks import by_item
 from stockcast.settings import Calendar
 
 EFFECT_COLUMNS = ["temp_mean", "precip_mean", "temp_effect", "precip_effect"]
@@ -62,7 +63,7 @@ def _with_lift(series: DataFrame) -> DataFrame:
     usable = "baseline > 0 AND temp_avg IS NOT NULL AND precipitation IS NOT NULL"
     # One shuffle by item serves this window and all that is computed per item afterwards.
     return (
-        series.repartition(*ITEM)
+        by_item(series)
         .withColumn("baseline", F.avg("daily_demand").over(same_weekday))
         .selectExpr(
             "*",

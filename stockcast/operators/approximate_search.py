@@ -43,6 +43,7 @@ def _cell_centres(corpus: DataFrame, n_rows: int, n_cells: int) -> np.ndarray:
         initMode="random",
         maxIter=TRAINING_ITERATIONS,
         seed=SEED,
+        solver="block",
     )
     model = k_means.fit(sample.select(array_to_vector("vector").alias("features")))
     centres = np.array(model.clusterCenters())

@@ -2,6 +2,7 @@
 
 Two grains are used throughout. *Daily rows* keep an item's spellings apart, as the reports by
 name need. *Item-days* pool them, as the models need. Days without sales have no row in either.
+Filter by date before summing, so that the filter reaches the files.
 """
 
 from __future__ import annotations
@@ -15,9 +16,12 @@ from pyspark.sql import functions as F
 from stockcast.functions.dates import day_name, each_date, is_weekend
 from stockcast.functions.day_sets import block_of, day_bit
 from stockcast.functions.stats import centred_mean
-from stockcast.keys import DAILY_ROW, ITEM, ITEM_DAY
+from stockcast.keys import DAILY_ROW, ITEM, ITEM_DAY, SPELLING
+from stockcast.operators import weeks
 from stockcast.settings import Calendar
 
+_TOTAL_UNITS = "sum(coalesce(quantity, 0))"
+
 
 def is_complete() -> Column:
     """Whether a till row says what was sold and when. Other rows are not demand."""
@@ -26,22 +30,39 @@ def is_complete() -> Column:
 
 def total_units() -> Column:
     """Aggregate: units sold, where nulls add nothing and returns subtract."""
-    return F.expr("sum(coalesce(quantity, 0))")
+    return F.expr(_TOTAL_UNITS)
+
+
+def demand_weeks(sales: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Sum till rows to `daily_demand` per `series` and date, packed by the week."""
+    complete = sales.where(is_complete())
+    return weeks.pack(complete, series, "sale_date", {"daily_demand": _TOTAL_UNITS})
 
 
 def daily_rows(sales: DataFrame) -> DataFrame:
     """Sum till rows to `daily_demand` per shop, date, item code and exact item name."""
-    return sales.where(is_complete()).groupBy(DAILY_ROW).agg(total_units().alias("daily_demand"))
+    return weeks.unpack(demand_weeks(sales, SPELLING)).select(*DAILY_ROW, "daily_demand")
 
 
 def item_days(sales: DataFrame) -> DataFrame:
     """Sum till rows to `daily_demand` per item and date, whatever the spelling of its name."""
-    return sales.where(is_complete()).groupBy(ITEM_DAY).agg(total_units().alias("daily_demand"))
+    return weeks.unpack(demand_weeks(sales, ITEM))
+
+
+def item_series(sales: DataFrame) -> DataFrame:
+    """The item-days, laid out for windows and models over each item."""
+    return weeks.unpack_by_item(demand_weeks(sales, ITEM))
 
 
 def item_days_between(sales: DataFrame, first: date | None, last: date | None) -> DataFrame:
-    """The item-days from `first` to `last`; the filter reaches the files."""
-    return item_days(sales.where(F.col("sale_date").between(first, last)))
+    """The item-days from `first` to `last`, laid out for a join on item and date."""
+    wanted = sales.where(is_complete() & F.col("sale_date").between(first, last))
+    return wanted.groupBy(ITEM_DAY).agg(total_units().alias("daily_demand"))
+
+
+def since(rows: DataFrame, first: date) -> DataFrame:
+    """The rows dated `first` or later."""
+    return rows.where(F.col("sale_date") >= first)
 
 
 def in_history(rows: DataFrame, calendar: Calendar) -> DataFrame:
@@ -50,8 +71,8 @@ def in_history(rows: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def history_days(sales: DataFrame, calendar: Calendar) -> DataFrame:
-    """The item-days within the calendar's history."""
-    return item_days(in_history(sales, calendar))
+    """The `item_series` within the calendar's history."""
+    return item_series(in_history(sales, calendar))
 
 
 def history_totals(days: DataFrame) -> DataFrame:

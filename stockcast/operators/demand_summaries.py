@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +29,10 @@ def item_totals(daily: DataFrame) -> DataFrame:
     return number_rows(totals, SHOP, [F.desc("total_sold"), "item_name"], "sales_rank")
 
 
-def weekly_trend(daily: DataFrame, since: date) -> DataFrame:
-    """Each shop's total demand and mean daily row per week, from `since` on."""
-    return (
-        daily.where(F.col("sale_date") >= since)
-        .groupBy(*SHOP, week_label("sale_date").alias("week_label"))
-        .agg(F.sum("daily_demand").alias("total_demand"), _rounded_mean().alias("avg_daily_demand"))
+def weekly_trend(daily: DataFrame) -> DataFrame:
+    """Each shop's total demand and mean daily row per week."""
+    return daily.groupBy(*SHOP, week_label("sale_date").alias("week_label")).agg(
+        F.sum("daily_demand").alias("total_demand"), _rounded_mean().alias("avg_daily_demand")
     )
 
 

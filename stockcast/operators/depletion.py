@@ -1,8 +1,8 @@
 """Running stock down against forecasts or real sales.
 
 `forecasts` has one row per run, item and forecast_date, with non-negative decimal columns
-forecast_baseline and forecast_weather. `stock` has one row per run and item. Sums stay decimal,
-so stock that is used up exactly counts as out. Every window spans one item's forecast days.
+forecast_baseline and forecast_weather. `stock` has one row per run and item. Sums are taken in
+whole tenths, so stock that is used up exactly counts as out. A window spans one item's days.
 
 A run's window is worked out from all of its forecasts, which may start late or skip days. Pass
 `window` where every item is known to cover a calendar's forecast window, to save that step.
@@ -20,6 +20,7 @@ from stockcast.functions.labels import days_label
 from stockcast.functions.numbers import UNITS
 from stockcast.keys import ITEM_DAY, RUN, RUN_ITEM, VARIANTS
 from stockcast.operators.skew import number_rows, with_group_values
+from stockcast.session import materialize
 from stockcast.settings import Calendar
 
 
@@ -33,106 +34,117 @@ def _days_so_far(date_column: str) -> WindowSpec:
     return days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _run_down(forecasts: DataFrame, stock: DataFrame) -> DataFrame:
-    """Stocked items' forecast rows with the units left after each day.
-
-    Forecasts are never negative, so clamping the running total equals clamping day by day.
-    """
+def _with_running_totals(forecasts: DataFrame) -> DataFrame:
+    """Add each variant's forecasts up to the row's date, in tenths of a unit."""
     so_far = _days_so_far("forecast_date")
+    return forecasts.withColumns(
+        {f"tenths_{v}": F.expr(f"sum(bigint(forecast_{v} * 10))").over(so_far) for v in VARIANTS}
+    )
 
-    def remaining(variant: str) -> Column:
-        left = F.col("current_stock") - F.sum(f"forecast_{variant}").over(so_far)
-        return F.greatest(left, F.lit(0)).cast(UNITS)
 
-    # Both sides are shuffled by item anyway. Left to itself Spark may broadcast the forecasts,
-    # whose files are small, and then run the window in as few tasks as the stock has.
-    rows = forecasts.join(stock.hint("merge"), RUN_ITEM)
-    return rows.withColumns({f"remaining_{variant}": remaining(variant) for variant in VARIANTS})
+def _with_stock(forecasts: DataFrame, stock: DataFrame) -> DataFrame:
+    # The forecasts are sorted by item already. Their files are small enough to tempt Spark into
+    # broadcasting them instead.
+    return _with_running_totals(forecasts).join(stock.hint("merge"), RUN_ITEM)
 
 
-def _stockout_date(variant: str) -> Column:
-    return F.expr(f"min(if(remaining_{variant} = 0, forecast_date, NULL))")
+def _remaining(variant: str) -> Column:
+    """Forecasts are never negative, so clamping the running total equals clamping day by day."""
+    return F.expr(f"greatest(current_stock * 10L - tenths_{variant}, 0) * 0.1").cast(UNITS)
 
 
-def _item_spans(forecasts: DataFrame) -> DataFrame:
-    return forecasts.groupBy(RUN_ITEM).agg(
-        F.min("forecast_date").alias("first_date"),
-        F.max("forecast_date").alias("last_date"),
-        F.count("*").cast("int").alias("n_days"),
-    )
-
+def _stockout_date(variant: str) -> Column:
+    return F.expr(f"min(if(tenths_{variant} >= current_stock * 10L, forecast_date, NULL))")
 
-def _window_of_spans() -> list[Column]:
-    return [
-        F.min("first_date").alias("window_start"),
-        F.max("last_date").alias("window_end"),
-        F.max("n_days").alias("horizon"),
-    ]
 
+def _known_window(window: Calendar) -> dict[str, Column]:
+    return {
+        "window_start": F.lit(window.today),
+        "window_end": F.lit(window.forecast_end),
+        "horizon": F.lit(window.horizon_days),
+    }
 
-def run_windows(forecasts: DataFrame) -> DataFrame:
-    """Per run: window_start (day 1), window_end, and horizon, the most rows of any item."""
-    return _item_spans(forecasts).groupBy(RUN).agg(*_window_of_spans())
 
+def daily_depletion(
+    forecasts: DataFrame, stock: DataFrame, window: Calendar | None = None
+) -> DataFrame:
+    """Each stocked item's forecast rows with the units remaining under both forecasts.
 
-def _with_run_window(rows: DataFrame, forecasts: DataFrame, window: Calendar | None) -> DataFrame:
-    if window is None:
-        return with_group_values(rows, _item_spans(forecasts), RUN, "item_id", _window_of_spans())
-    return rows.select(
-        "*",
-        F.lit(window.today).alias("window_start"),
-        F.lit(window.forecast_end).alias("window_end"),
-        F.lit(window.horizon_days).alias("horizon"),
+    An item's name is that of its forecast row, or of its count if the forecasts have no names.
+    """
+    if "item_name" in forecasts.columns:
+        stock = stock.drop("item_name")
+    if window:
+        stock = stock.withColumns(_known_window(window))
+    else:
+        start = F.min("forecast_date").alias("window_start")
+        stock = with_group_values(stock, forecasts, RUN, "item_id", [start])
+    return _with_stock(forecasts, stock).select(
+        *RUN_ITEM,
+        "item_name",
+        "forecast_date",
+        day_number("forecast_date", "window_start").alias("day_no"),
+        *[f"forecast_{variant}" for variant in VARIANTS],
+        *[_remaining(variant).alias(f"remaining_{variant}") for variant in VARIANTS],
     )
 
 
-def _item_stockouts(forecasts: DataFrame, stock: DataFrame) -> DataFrame:
+def item_stockouts(forecasts: DataFrame, stock: DataFrame) -> DataFrame:
+    """One row per run and forecast item: its stock, its days, and per variant a total and a date.
+
+    The date is that of the stock-out, and null if the stock lasts or was not counted.
+    """
     return (
-        _run_down(forecasts.drop("item_name"), stock)
+        _with_running_totals(forecasts.drop("item_name"))
+        .join(stock, RUN_ITEM, "left")
         .groupBy(*RUN_ITEM, "item_name", "current_stock")
         .agg(
             F.count("*").cast("int").alias("n_days"),
+            F.min("forecast_date").alias("first_date"),
             F.max("forecast_date").alias("last_date"),
-            *[F.sum(f"forecast_{variant}").alias(f"total_{variant}") for variant in VARIANTS],
+            *[F.expr(f"max(tenths_{v}) * 0.1").cast(UNITS).alias(f"total_{v}") for v in VARIANTS],
             *[_stockout_date(variant).alias(f"date_{variant}") for variant in VARIANTS],
         )
     )
 
 
-def daily_depletion(
-    forecasts: DataFrame, stock: DataFrame, window: Calendar | None = None
-) -> DataFrame:
-    """Each stocked item's forecast rows with the units remaining under both forecasts."""
-    rows = _run_down(forecasts, stock.drop("item_name"))
-    return _with_run_window(rows, forecasts, window).select(
-        *RUN_ITEM,
-        "item_name",
-        "forecast_date",
-        day_number("forecast_date", "window_start").alias("day_no"),
-        *[f"{figure}_{variant}" for figure in ("forecast", "remaining") for variant in VARIANTS],
-    )
-
-
 def item_outlook(
     forecasts: DataFrame, stock: DataFrame, window: Calendar | None = None
 ) -> DataFrame:
-    """One row per run and stocked item, from which the summaries and reports are drawn.
+    """`item_stockouts` on each run's own calendar; the summaries and reports are drawn from it.
 
-    It holds the stock, the item's n_days, last_date and total per variant, the run's window,
-    the stock-out day per variant (null if the stock lasts) and day_shift, their difference.
+    It adds the run's window_start (day 1), window_end and horizon, the most days of any item,
+    and the item's stock-out day per variant with day_shift, their difference.
     """
+    items = item_stockouts(forecasts, stock)
+    if window:
+        items = items.withColumns(_known_window(window))
+    else:
+        run_window = [
+            F.min("first_date").alias("window_start"),
+            F.max("last_date").alias("window_end"),
+            F.max("n_days").alias("horizon"),
+        ]
+        items = materialize(items)
+        items = with_group_values(items, items, RUN, "item_id", run_window)
     days = {f"days_{name}": day_number(f"date_{name}", "window_start") for name in VARIANTS}
-    return (
-        _with_run_window(_item_stockouts(forecasts, stock), forecasts, window)
-        .withColumns(days)
-        .withColumn("day_shift", F.expr("days_weather - days_baseline"))
-    )
+    return items.withColumns(days).withColumn("day_shift", F.expr("days_weather - days_baseline"))
+
+
+def counted(items: DataFrame) -> DataFrame:
+    """The items of `item_stockouts` or `item_outlook` that have a stock count."""
+    return items.where("current_stock IS NOT NULL")
+
+
+def uncounted(items: DataFrame) -> DataFrame:
+    """The keys of the other items, which cannot be run down."""
+    return items.where("current_stock IS NULL").select(RUN_ITEM)
 
 
 def summary(outlook: DataFrame) -> DataFrame:
     """Days until stock-out under each model, as numbers and labels."""
     horizon = F.col("horizon")
-    return outlook.select(
+    return counted(outlook).select(
         *RUN_ITEM,
         "item_name",
         "current_stock",
@@ -144,10 +156,10 @@ def summary(outlook: DataFrame) -> DataFrame:
     )
 
 
-def horizon_list(forecasts: DataFrame, stock: DataFrame) -> DataFrame:
-    """Each run's items by the days their stock lasts with weather, counted from the run date."""
+def horizon_list(stockouts: DataFrame) -> DataFrame:
+    """Each run's `item_stockouts` by the days that stock lasts with weather, from the run date."""
     days_left = day_number("date_weather", "run_date")
-    items = _item_stockouts(forecasts, stock).select(
+    items = counted(stockouts).select(
         *RUN_ITEM,
         "item_name",
         "current_stock",
@@ -163,14 +175,14 @@ def at_risk_curves(forecasts: DataFrame, stock: DataFrame, within_days: int) ->
     stockout_day = day_number(_stockout_date("weather").over(item), "run_date")
     is_first = F.col("forecast_date") == F.min("forecast_date").over(item)
 
-    def point(day: Column, remaining: str) -> Column:
-        return F.struct(day.alias("curve_date"), F.col(remaining).cast(UNITS).alias("remaining"))
+    def point(day: Column, remaining: Column) -> Column:
+        return F.struct(day.alias("curve_date"), remaining.alias("remaining"))
 
-    anchor = point(F.date_sub("run_date", 1), "current_stock")
-    own = point(F.col("forecast_date"), "remaining_weather")
+    anchor = point(F.date_sub("run_date", 1), F.col("current_stock").cast(UNITS))
+    own = point(F.col("forecast_date"), _remaining("weather"))
     points = F.when(F.col("is_first"), F.array(anchor, own)).otherwise(F.array(own))
     return (
-        _run_down(forecasts, stock.drop("item_name"))
+        _with_stock(forecasts, stock.drop("item_name"))
         .withColumns({"stockout_day": stockout_day, "is_first": is_first})
         .where(F.col("stockout_day") <= within_days)
         .select(*RUN_ITEM, F.inline(points))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from stockcast.functions.dates import is_weekend
 from stockcast.functions.numbers import nine_decimals
 from stockcast.functions.stats import pearson, varies
-from stockcast.keys import ITEM, ITEM_DAY, ITEM_NAME, SHOP
-from stockcast.operators.demand import history_days, in_history
+from stockcast.keys import ITEM, ITEM_NAME, SHOP, SPELLING
+from stockcast.operators import weeks
+from stockcast.operators.demand import demand_weeks, in_history
 from stockcast.operators.weather import MEASURES, WEATHER_COLUMNS, observed
 from stockcast.settings import Calendar
 
@@ -44,21 +45,29 @@ def modeling_table(daily: DataFrame, weather: DataFrame, calendar: Calendar) ->
     return attach_weather(daily, observed(weather, calendar), columns=WEATHER_COLUMNS)
 
 
+def _attach_weeks(packed: DataFrame, weather: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """`attach_weather` for rows that are packed by the week."""
+    readings = weeks.pack(weather, SHOP, "weather_date", {one: f"max({one})" for one in measures})
+    return packed.join(readings, [*SHOP, "monday"], "left")
+
+
+def measured_rows(sales: DataFrame, weather: DataFrame, calendar: Calendar) -> DataFrame:
+    """From till rows: the modeling table without its two text columns, which is cheaper."""
+    packed = demand_weeks(sales, SPELLING)
+    return weeks.unpack(_attach_weeks(packed, observed(weather, calendar), MEASURES))
+
+
 def training_series(sales: DataFrame, weather: DataFrame, calendar: Calendar) -> DataFrame:
     """Each item's history days with the two weather measures that the models use."""
-    return attach_weather(history_days(sales, calendar), observed(weather, calendar))
+    packed = demand_weeks(in_history(sales, calendar), ITEM)
+    return weeks.unpack_by_item(_attach_weeks(packed, observed(weather, calendar), REGRESSORS))
 
 
 def series_from_modeling_table(modeling: DataFrame, calendar: Calendar) -> DataFrame:
     """The same as `training_series`, taken from a stored modeling table."""
-    return (
-        in_history(modeling, calendar)
-        .groupBy(ITEM_DAY)
-        .agg(
-            F.sum("daily_demand").alias("daily_demand"),
-            *[F.max(name).alias(name) for name in REGRESSORS],
-        )
-    )
+    daily = {"daily_demand": "sum(daily_demand)"} | {one: f"max({one})" for one in REGRESSORS}
+    packed = weeks.pack(in_history(modeling, calendar), ITEM, "sale_date", daily)
+    return weeks.unpack_by_item(packed)
 
 
 def null_profile(modeling: DataFrame) -> DataFrame:
@@ -132,15 +141,14 @@ def planned_against_actual(
 ) -> DataFrame:
     """Per item: the transactions that its planning figures predict, against those rung up."""
     plans = profiles.select(*ITEM, "base_txn", "weather_sensitivity").dropna()
-    days = in_history(sales, calendar).groupBy(ITEM_DAY).agg(F.count("*").alias("actual"))
+    counts = weeks.pack(in_history(sales, calendar), ITEM, "sale_date", {"actual": "sum(1)"})
     weekday_factor = F.when(is_weekend("sale_date"), WEEKEND_FACTOR).otherwise(1.0)
     warmth = F.col("temp_avg") - NEUTRAL_TEMPERATURE
     weather_factor = 1 - F.col("weather_sensitivity") * warmth / TEMPERATURE_STEP
     expected = F.greatest(F.col("base_txn") * weekday_factor * weather_factor, F.lit(1.0))
     return (
-        attach_weather(days, weather, columns=["temp_avg"])
+        weeks.unpack(_attach_weeks(counts, weather, ["temp_avg"]).join(plans, ITEM))
         .where("temp_avg IS NOT NULL")
-        .join(plans, ITEM)
         .withColumn("expected", expected)
         .groupBy(ITEM)
         .agg(

@@ -11,14 +11,15 @@ from stockcast.functions import labels
 from stockcast.functions.numbers import UNITS, rounded_ratio
 from stockcast.keys import ITEM, RUN, RUN_ITEM, SHOP, VARIANTS
 from stockcast.operators.demand import with_rolling_mean
+from stockcast.operators.depletion import counted
 from stockcast.operators.skew import list_in_order, number_rows, with_group_values
 
 STATUS_COUNTS = {labels.ALERT: "n_alert", labels.CAUTION: "n_caution", labels.OK: "n_ok"}
 
 
 def _with_status(outlook: DataFrame) -> DataFrame:
-    days_left = F.col("days_weather")
-    return outlook.withColumns({"days_left": days_left, "status": labels.risk_status(days_left)})
+    status = labels.risk_status(F.col("days_weather"))
+    return counted(outlook).withColumns({"days_left": F.col("days_weather"), "status": status})
 
 
 def _count_status(status: str) -> Column:
@@ -49,12 +50,15 @@ def ranking(outlook: DataFrame) -> DataFrame:
     return rank_by_urgency(items, RUN).select(*RUN_ITEM, "risk_rank", *items.columns[3:])
 
 
-def report_index(windows: DataFrame, ranked: DataFrame) -> DataFrame:
+def report_index(outlook: DataFrame) -> DataFrame:
     """Per run: its window, its items per status and its most urgent item, if any has stock."""
-    counts = ranked.groupBy(RUN).agg(
-        *map(_count_status, STATUS_COUNTS), F.min_by("item_id", "risk_rank").alias("first_item_id")
+    has_stock, days_left = F.isnotnull("current_stock"), F.col("days_weather")
+    most_urgent = F.min(F.when(has_stock, F.struct(days_left.isNull(), days_left, "item_id")))
+    return (
+        outlook.withColumn("status", F.when(has_stock, labels.risk_status(days_left)))
+        .groupBy(*RUN, "window_start", "window_end", "horizon")
+        .agg(*map(_count_status, STATUS_COUNTS), most_urgent["item_id"].alias("first_item_id"))
     )
-    return windows.join(counts, RUN, "left").fillna(0, list(STATUS_COUNTS.values()))
 
 
 def status_narrative(outlook: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from stockcast.operators.skew import first_rows
+from stockcast.operators.skew import broadcast_if_small, first_rows
 
 DECIMALS = 4
 
@@ -73,6 +73,10 @@ def _tiled(
         )
         .where("_probe_blocks > 1 OR _corpus_blocks > 1")
     )
+    if large_groups.isEmpty():
+        only_tile = {"_probe_block": F.lit(0), "_corpus_block": F.lit(0)}
+        return probes.withColumns(only_tile), corpus.withColumns(only_tile)
+    large_groups = broadcast_if_small(large_groups)
 
     def placed(rows: DataFrame, identity: Sequence[str], own: str, opposite: str) -> DataFrame:
         own_block = F.pmod(F.xxhash64(*identity), F.expr(f"nvl(_{own}_blocks, 1)"))

@@ -86,8 +86,8 @@ def with_group_values(
 ) -> DataFrame:
     """Attach aggregates over each group of `members` to the `rows` of that group.
 
-    The join is salted by the column `spread_by`, each of whose values in `rows` must occur among
-    the group's members. A group's values are copied only to the salts that it really uses, so
+    The join is salted by the column `spread_by`, and may drop a row whose value there no member
+    of its group has. A group's values are copied only to the salts that it really uses, so
     small groups stay cheap while a hot one spreads over all of them.
     """
     salt = F.expr(f"pmod(xxhash64({spread_by}), {SALTS})")

@@ -67,13 +67,10 @@ def coverage_gaps(sales: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def supply_days(daily: DataFrame, counts: DataFrame, since: date) -> DataFrame:
-    """Each stock row with its item's mean daily row from `since` on, and the days it covers."""
-    recent = (
-        daily.where(F.col("sale_date") >= since)
-        .groupBy(ITEM)
-        .agg(F.sum("daily_demand").alias("total"), F.count("*").alias("n_days"))
-    )
+def supply_days(daily: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each stock row with the mean of its item's recent `daily` rows, and the days it covers."""
+    sums = F.sum("daily_demand").alias("total"), F.count("*").alias("n_days")
+    recent = daily.groupBy(ITEM).agg(*sums)
     total, n_days = F.col("total"), F.col("n_days")
     return counts.join(recent, ITEM).select(
         "stock_row_id",

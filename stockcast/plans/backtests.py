@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.functions.labels import ALERT_DAYS, CAUTION_DAYS
 from stockcast.models import holdout, pooled, stockout_chance
-from stockcast.operators import stock
+from stockcast.operators import demand, stock
 from stockcast.plans.forecasting import read_series
 from stockcast.session import stage
 from stockcast.settings import DEFAULT_CALENDAR, Calendar
@@ -91,7 +91,8 @@ def stockout_probability(
     inputs = Inputs(spark, data_dir)
     at_count = calendar.rewound(calendar.days_since_count)
     return stockout_chance.chances(
-        read_series(inputs, calendar),
+        read_series(inputs, at_count),
+        demand.item_days_between(inputs["till_rows"], at_count.today, calendar.history_end),
         stock.stock_on(inputs["stock_counts"], at_count.today),
         inputs["weather_days"],
         at_count,

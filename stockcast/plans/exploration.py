@@ -32,8 +32,13 @@ def _read_daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.daily_rows(read_table(spark, data_dir, "till_rows"))
 
 
-def _read_item_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.item_days(read_table(spark, data_dir, "till_rows"))
+def _read_item_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.item_series(read_table(spark, data_dir, "till_rows"))
+
+
+def _read_measured_rows(spark: SparkSession, data_dir: str, calendar: Calendar) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    return modeling.measured_rows(inputs["till_rows"], inputs["weather_days"], calendar)
 
 
 def _read_modeling_table(spark: SparkSession, data_dir: str, calendar: Calendar) -> DataFrame:
@@ -70,8 +75,8 @@ def weekly_demand_trend(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Sum each shop's demand per week over the last four weeks."""
-    since = calendar.days_ago(TREND_DAYS)
-    return demand_summaries.weekly_trend(_read_daily_rows(spark, data_dir), since)
+    sales = demand.since(read_table(spark, data_dir, "till_rows"), calendar.days_ago(TREND_DAYS))
+    return demand_summaries.weekly_trend(demand.daily_rows(sales))
 
 
 def weekday_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,12 +101,12 @@ def demand_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_demand_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of each product's daily demand across all shops."""
-    return sketches.product_quartiles(_read_item_days(spark, data_dir))
+    return sketches.product_quartiles(demand.item_days(read_table(spark, data_dir, "till_rows")))
 
 
 def demand_rolling_7(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth each item's daily demand with a centred mean over seven days with sales."""
-    return demand.with_rolling_mean(_read_item_days(spark, data_dir))
+    return demand.with_rolling_mean(_read_item_series(spark, data_dir))
 
 
 def demand_calendar_filled(
@@ -115,7 +120,7 @@ def demand_calendar_filled(
 def history_and_forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one series per item for charts: smoothed history, then the latest run's forecasts."""
     latest = risk.latest_runs(read_table(spark, data_dir, "issued_forecasts"))
-    return risk.history_then_forecast(_read_item_days(spark, data_dir), latest)
+    return risk.history_then_forecast(_read_item_series(spark, data_dir), latest)
 
 
 def modeling_null_profile(
@@ -129,21 +134,21 @@ def demand_weather_correlation_pooled(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Correlate each shop's daily demand with four weather measures, all its items pooled."""
-    return modeling.pooled_correlations(_read_modeling_table(spark, data_dir, calendar))
+    return modeling.pooled_correlations(_read_measured_rows(spark, data_dir, calendar))
 
 
 def demand_weather_correlation_by_item(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Correlate each item name's daily demand with temperature and with precipitation."""
-    return modeling.item_correlations(_read_modeling_table(spark, data_dir, calendar))
+    return modeling.item_correlations(_read_measured_rows(spark, data_dir, calendar))
 
 
 def demand_temperature_line(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Fit a line of demand on temperature per item name, and give 60 points along it."""
-    return modeling.temperature_lines(_read_modeling_table(spark, data_dir, calendar))
+    return modeling.temperature_lines(_read_measured_rows(spark, data_dir, calendar))
 
 
 def planned_vs_actual_transactions(
@@ -167,9 +172,11 @@ def _figure_datasets(
         partial(stage, risk.latest_runs(inputs["issued_forecasts"])),
     )
     sold = table.withColumnRenamed("daily_demand", "quantity")
-    days = demand.item_days(sold)
+    days = demand.item_series(sold)
+    errors = evaluation.item_errors(forecasts, evaluation.actual_days(sold, forecasts))
     past_weather = weather.observed(inputs["weather_days"], calendar)
     on_hand = stock.standing_stock(inputs["stock_counts"], first_count_wins=True)
+    stockouts = depletion.item_stockouts(forecasts, on_hand)
     return {
         "Transaction volume": {
             "transactions_by_month": transactions_by_month(spark, data_dir, calendar),
@@ -194,13 +201,13 @@ def _figure_datasets(
             "temperature_points": table.select(*DAILY_ROW, "temp_avg", "daily_demand").dropna(),
             "temperature_lines": modeling.temperature_lines(table),
         },
-        "Forecast errors": {"forecast_errors": evaluation.item_errors(forecasts, days)},
+        "Forecast errors": {"forecast_errors": errors},
         "History and forecast": {
             "history_and_forecast": risk.history_then_forecast(days, forecasts),
             "forecast_means": risk.forecast_means_by_name(forecasts),
         },
         "Stock-out risk": {
-            "days_until_stockout": depletion.horizon_list(forecasts, on_hand),
+            "days_until_stockout": depletion.horizon_list(stockouts),
             "depletion_curves": depletion.at_risk_curves(forecasts, on_hand, calendar.horizon_days),
         },
     }

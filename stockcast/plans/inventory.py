@@ -52,8 +52,8 @@ def days_of_supply(
     """Divide each of today's stock counts by the item's mean demand over the last 14 days."""
     inputs = Inputs(spark, data_dir)
     counts = stock.counts_of(inputs["stock_counts"], calendar.today)
-    since = calendar.days_ago(stock.RECENT_DAYS)
-    return stock.supply_days(demand.daily_rows(inputs["till_rows"]), counts, since)
+    recent = demand.since(inputs["till_rows"], calendar.days_ago(stock.RECENT_DAYS))
+    return stock.supply_days(demand.daily_rows(recent), counts)
 
 
 def stock_coverage_gaps(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.operators import demand, depletion, evaluation, report_text, risk, stock
-from stockcast.session import materialize
+from stockcast.session import materialize, run_together
 from stockcast.settings import DEFAULT_CALENDAR, Calendar
 from stockcast.sources import reports
 from stockcast.sources.inputs import Inputs, read_table
@@ -40,10 +40,13 @@ def _read_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.evaluate(errors, depletion.item_outlook(forecasts, on_hand))
 
 
-def publish_risk(forecasts: DataFrame, outlook: DataFrame, outputs: Outputs) -> DataFrame:
+def publish_risk(outlook: DataFrame, outputs: Outputs) -> DataFrame:
     """Store the ranking of one run per shop, publish its reports, and return their index."""
-    ranked = outputs.save("risk_ranking", risk.ranking(outlook))
-    index = materialize(risk.report_index(depletion.run_windows(forecasts), ranked))
+    ranked, index = run_together(
+        outputs.spark,
+        lambda: outputs.save("risk_ranking", risk.ranking(outlook)),
+        lambda: materialize(risk.report_index(outlook)),
+    )
     return reports.publish_reports(outputs, report_text.at_risk_lines(index, ranked), index)
 
 
@@ -70,11 +73,9 @@ def stockout_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each item's days until stock-out under both models, and how far weather moves it."""
-    forecasts, on_hand = _read_runs(spark, data_dir)
+    outlook = _read_outlook(spark, data_dir)
     return Outputs(spark, output_dir).save(
-        "summary",
-        depletion.summary(depletion.item_outlook(forecasts, on_hand)),
-        items_without_stock=stock.items_without_stock(forecasts, on_hand),
+        "summary", depletion.summary(outlook), items_without_stock=depletion.uncounted(outlook)
     )
 
 
@@ -86,10 +87,11 @@ def stockout_horizon(
     This list goes by an item's first count, and numbers days from the run date.
     """
     forecasts, on_hand = _read_runs(spark, data_dir, first_count_wins=True)
+    items = materialize(depletion.item_stockouts(forecasts, on_hand))
     return Outputs(spark, output_dir).save(
         "stockout_horizon",
-        depletion.horizon_list(forecasts, on_hand),
-        items_without_stock=stock.items_without_stock(forecasts, on_hand),
+        depletion.horizon_list(items),
+        items_without_stock=depletion.uncounted(items),
     )
 
 
@@ -98,15 +100,12 @@ def at_risk_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     An item is an ALERT up to day 5, a Caution up to day 10, and otherwise OK.
     """
-    outputs = Outputs(spark, output_dir)
-    forecasts, on_hand = _read_runs(spark, data_dir)
+    outputs, outlook = Outputs(spark, output_dir), materialize(_read_outlook(spark, data_dir))
     ranked = outputs.save(
-        "risk_ranking",
-        risk.ranking(depletion.item_outlook(forecasts, on_hand)),
-        items_without_stock=stock.items_without_stock(forecasts, on_hand),
+        "risk_ranking", risk.ranking(outlook), items_without_stock=depletion.uncounted(outlook)
     )
-    index = risk.report_index(depletion.run_windows(forecasts), ranked)
-    reports.archive_reports(outputs, "at_risk_reports", report_text.at_risk_lines(index, ranked))
+    lines = report_text.at_risk_lines(risk.report_index(outlook), ranked)
+    reports.archive_reports(outputs, "at_risk_reports", lines)
     return ranked.drop("avg_weather")
 
 
@@ -118,8 +117,8 @@ def latest_report_publish(
     Returns the index of these reports; `sources.reports.fetch_report` gives a shop's text.
     """
     forecasts, on_hand = _read_runs(spark, data_dir)
-    latest = materialize(risk.latest_runs(forecasts))
-    return publish_risk(latest, depletion.item_outlook(latest, on_hand), Outputs(spark, output_dir))
+    outlook = materialize(depletion.item_outlook(risk.latest_runs(forecasts), on_hand))
+    return publish_risk(outlook, Outputs(spark, output_dir))
 
 
 def risk_status_narrative(spark: SparkSession, data_dir: str) -> DataFrame:

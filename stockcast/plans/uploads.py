@@ -39,9 +39,11 @@ SWEPT_ACCEPT_THRESHOLDS = (0.55, 0.60, 0.65, 0.70)
 _DECISION_COLUMNS = ["file_id", "item_sim", "schema_sim", "boundary_hit", "status"]
 
 
-def _domain_scores(files: DataFrame, inputs: Inputs) -> DataFrame:
-    corpus = inputs["item_profiles"], inputs["domain_notes"]
-    return domain.score_files(files, inputs["upload_vectors"], *corpus)
+def _domain_scores(
+    files: DataFrame, inputs: Inputs, profiles: DataFrame | None = None
+) -> DataFrame:
+    profiles = inputs["item_profiles"] if profiles is None else profiles
+    return domain.score_files(files, inputs["upload_vectors"], profiles, inputs["domain_notes"])
 
 
 def _read_descriptions(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
@@ -53,10 +55,16 @@ def _lexical_encoder(profiles: DataFrame, notes: DataFrame) -> Encoder:
 
 
 def judge_files(
-    files: DataFrame, inputs: Inputs, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    files: DataFrame,
+    inputs: Inputs,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    profiles: DataFrame | None = None,
 ) -> DataFrame:
-    """Each file's result from the schema gate, the domain check and the naming check."""
-    decisions = domain.decide(_domain_scores(files, inputs), thresholds)
+    """Each file's result from the schema gate, the domain check and the naming check.
+
+    For a few files, pass the `profiles` of their shops so that the others' are not shuffled.
+    """
+    decisions = domain.decide(_domain_scores(files, inputs, profiles), thresholds)
     return validation.file_results(validation.schema_gate(files), decisions)
 
 
@@ -247,10 +255,11 @@ def upload_to_forecast_run(
     run = depletion.as_run(forecasts, calendar.today)
     counts = snapshots.rows().withColumnRenamed("record_no", "stock_row_id")
     on_hand = stock.standing_stock(depletion.as_run(counts, calendar.today))
+    outlook = outputs.save("outlook", depletion.item_outlook(run, on_hand, calendar))
     run_together(
         spark,
-        lambda: publish_risk(run, depletion.item_outlook(run, on_hand, calendar), outputs),
-        lambda: outputs.save("items_without_stock", stock.items_without_stock(run, on_hand)),
+        lambda: publish_risk(outlook, outputs),
+        lambda: outputs.save("items_without_stock", depletion.uncounted(outlook)),
     )
     return (
         outputs["risk_ranking"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stockcast.operators.skew import broadcast_if_small, first_rows
 from stockcast.session import compute_partitions, materialize
-from stockcast.sources.store import MAX_PARTS, Outputs
+from stockcast.sources.store import Outputs
 
 ORIGIN = {"file_id": "bigint", "upload_id": "bigint", "uploaded_at": "timestamp_ntz"}
 
@@ -53,7 +53,8 @@ class LandedFiles:
 
     def rows(self, files: DataFrame | None = None) -> DataFrame:
         """The rows of all current files, or of those picked out of `files()`."""
-        return self._rows_of(self.files() if files is None else files).drop("landing_id")
+        files = self.files() if files is None else files
+        return self._within(self._rows.read(), files).drop("landing_id")
 
     def totals(self, **aggregates: Column) -> DataFrame:
         """The current files with aggregates over their rows, which are 0 for an empty file."""
@@ -87,13 +88,13 @@ class LandedFiles:
         winners = materialize(winners)
         if has_files and winners.isEmpty():
             return
-        if has_files and len(self._rows.folders()) >= MAX_PARTS:
-            self._rows.replace(self._rows_of(self.files()))
+        if has_files:
+            self._rows.compact_if_due(lambda rows: self._within(rows, self.files()))
         landing_id = _new_landing_id()
         rows = read_rows(texts_of(uploads, winners))
         self._rows.append(rows.withColumn("landing_id", landing_id))
         self._catalog.merge(winners.withColumn("landing_id", landing_id))
 
-    def _rows_of(self, files: DataFrame) -> DataFrame:
+    def _within(self, rows: DataFrame, files: DataFrame) -> DataFrame:
         file = [*self.keys, "landing_id"]
-        return self._rows.read().join(broadcast_if_small(files.select(file)), file, "left_semi")
+        return rows.join(broadcast_if_small(files.select(file)), file, "left_semi")

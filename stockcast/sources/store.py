@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 
@@ -146,6 +146,20 @@ class Table:
         log.info("wrote %s/%s", self.path, part)
         return part
 
+    def compact_if_due(self, needed: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """At `MAX_PARTS`, rewrite the `needed` rows of the newest parts as one.
+
+        An older part that outweighs all newer ones together is left alone.
+        """
+        manifest = self._manifest()
+        if len(manifest.parts) < MAX_PARTS:
+            return
+        sizes = [Folder(self.spark, folder).size() for folder in self.folders()]
+        kept = len(sizes) - 2
+        while kept > 0 and sizes[kept - 1] <= sum(sizes[kept:]):
+            kept -= 1
+        self.write(needed(self._read(manifest, manifest.parts[kept:])), keep=manifest.parts[:kept])
+
     def _read(self, manifest: _Manifest, parts: Sequence[str]) -> DataFrame:
         if len(parts) == 1:
             return self._load(parts[0], manifest.layout, StructType.fromJson(manifest.schema))
@@ -194,8 +208,7 @@ class KeyedTable(Table):
         manifest = self._manifest()
         if batch in manifest.batches:
             return self._load(manifest.batches[batch], self.layout, rows.schema)
-        if len(manifest.parts) >= MAX_PARTS:
-            self._compact(manifest)
+        self.compact_if_due()
         return self.append(rows, batch)
 
     def read_unmerged(self) -> DataFrame:
@@ -203,14 +216,6 @@ class KeyedTable(Table):
         manifest = self._manifest()
         return self._stacked(manifest, manifest.parts).drop("_part")
 
-    def _compact(self, manifest: _Manifest) -> None:
-        """Combine the newest parts, leaving alone an older one that outweighs them all."""
-        sizes = [Folder(self.spark, folder).size() for folder in self.folders()]
-        kept = len(sizes) - 2
-        while kept > 0 and sizes[kept - 1] <= sum(sizes[kept:]):
-            kept -= 1
-        self.write(self._read(manifest, manifest.parts[kept:]), keep=manifest.parts[:kept])
-
 
 class Outputs:
     """The folder that a job writes to. Without one, a new one is taken in the shared folder."""

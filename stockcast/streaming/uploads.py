@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.functions.labels import ACCEPTED, REJECTED, WARNING
+from stockcast.keys import SHOP
 from stockcast.operators.domain import DEFAULT_THRESHOLDS, Thresholds
+from stockcast.operators.skew import broadcast_if_small
 from stockcast.plans.uploads import judge_files
 from stockcast.session import run_together
 from stockcast.sources.inputs import Inputs
@@ -36,7 +38,9 @@ def track_verdicts(
     ones = {name: (F.col("status") == status).cast("int") for name, status in FILE_COUNTS.items()}
 
     def judge(arrived: DataFrame, batch: str) -> None:
-        results = verdicts.merge(judge_files(arrived, inputs, thresholds), batch)
+        shops = broadcast_if_small(arrived.select(SHOP).distinct())
+        profiles = inputs["item_profiles"].join(shops, SHOP, "left_semi")
+        results = verdicts.merge(judge_files(arrived, inputs, thresholds, profiles), batch)
         reasons = results.where(F.col("status") == REJECTED).selectExpr("file_id", "message reason")
         counts = combine_rows(results.withColumns(ones), ["upload_id"], TALLY)
         run_together(

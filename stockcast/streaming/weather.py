@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from stockcast.functions.dates import is_among
 from stockcast.keys import DAILY_ROW, SHOP, WEATHER_DAY
-from stockcast.operators.demand import is_complete
+from stockcast.operators.demand import daily_rows, is_complete
 from stockcast.operators.modeling import REGRESSORS, attach_weather
 from stockcast.operators.weather import observed
 from stockcast.session import run_together
 from stockcast.settings import DEFAULT_CALENDAR, Calendar
 from stockcast.sources import weather_replies
 from stockcast.sources.inputs import Inputs
-from stockcast.sources.store import KeyedTable, Outputs, combine_rows
+from stockcast.sources.store import KeyedTable, Outputs
 from stockcast.streaming.runner import cached, catch_up, open_stream
 from stockcast.streaming.sales import open_sales
 
@@ -50,7 +50,7 @@ def track_modeling_table(sales: DataFrame, weather: DataFrame, outputs: Outputs)
     table = outputs.keyed_table(name, DAILY_ROW, total | {one: f"max({one})" for one in attached})
     known_weather = outputs.keyed_table("live_modeling_weather", WEATHER_DAY)
     days = weather.withColumn("has_weather", F.lit(True)).select(*WEATHER_DAY, *attached)
-    sold = sales.where(is_complete()).selectExpr(*DAILY_ROW, "nvl(quantity, 0) AS daily_demand")
+    sold = sales.where(is_complete()).select(*DAILY_ROW, "quantity")
 
     def merge(rows: DataFrame, batch: str) -> None:
         # The calendar bounds these lists. They keep stored rows of other dates from being read.
@@ -64,7 +64,7 @@ def track_modeling_table(sales: DataFrame, weather: DataFrame, outputs: Outputs)
             waiting = stored.join(new_days, [*SHOP, "sale_date"], "left_semi")
             changes = changes.union(waiting.select(*DAILY_ROW, F.lit(0)))
         lookup = known_weather.read().where(is_among("weather_date", sale_dates + weather_dates))
-        joined = attach_weather(combine_rows(changes, DAILY_ROW, total), lookup, columns=attached)
+        joined = attach_weather(daily_rows(changes), lookup, columns=attached)
         table.merge(joined.fillna(False, ["has_weather"]), batch)
 
     catch_up(sold.unionByName(days, allowMissingColumns=True), outputs, name, merge)

@@ -7,9 +7,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from stockcast.models import seasonal
+from stockcast.models import pooled, seasonal
 from stockcast.models.curve import CurveSpec, fit_curve
 from stockcast.plans import backtests, forecasting
+from stockcast.settings import DEFAULT_CALENDAR
+from stockcast.sources.inputs import Inputs
 from stockcast.statements import statement
 from tests.support import sample_dir, sql_result, till_row, tuples, write_inputs
 
@@ -247,6 +249,18 @@ def test_pooled_model_beats_the_weekday_mean(spark, sample, history, outputs):
     assert "intercept" in dict(outputs["pooled_model"].collect())
 
 
+def test_one_freak_day_does_not_bend_the_pooled_model(spark, sample):
+    def coefficients(series):
+        model = pooled.train(pooled.summarise_items(series, date(2026, 3, 13), 14))
+        return model.toPandas().coefficient
+
+    series = forecasting.read_series(Inputs(spark, sample), DEFAULT_CALENDAR)
+    shop_id, item_id, day, *_ = series.where("sale_date = DATE '2025-06-07'").sort(ITEM).first()
+    is_freak = f"shop_id = {shop_id} AND item_id = '{item_id}' AND sale_date = DATE '{day}'"
+    spoiled = series.withColumn("daily_demand", F.expr(f"if({is_freak}, 1000000, daily_demand)"))
+    np.testing.assert_allclose(coefficients(spoiled), coefficients(series), atol=0.02)
+
+
 def test_pooled_model_helps_young_items(spark):
     """Only the largest sample has a thousand test days of items with under 90 days of sales."""
     data_dir = sample_dir("sf0.1")

@@ -6,8 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from stockcast.operators import report_text
 from stockcast.plans import stockout
-from stockcast.sources.reports import NoReportError, fetch_report
+from stockcast.sources.reports import NoReportError, fetch_report, require_reports
 from tests.support import till_row, tuples, write_inputs
 
 RUN_DATE = date(2026, 2, 28)
@@ -142,19 +143,26 @@ def test_publishing_replaces_a_report_and_keeps_other_shops(spark, tmp_path, out
     assert tuples(index, "shop_id", "run_date") == [(1, date(2026, 3, 7)), (2, RUN_DATE)]
     with pytest.raises(NoReportError):
         fetch_report(outputs, 3)
-
-    texts = outputs.table("published_reports")
-    first, second = texts.folders()
-    stockout.latest_report_publish(spark, later, outputs.folder)
-    assert (texts.folders()[0], texts.obsolete_folders()) == (first, [second])
-    assert fetch_report(outputs, 2).startswith("Stock-out risk at shop 2")
+    assert tuples(outputs["published_reports"], "shop_id", "text") == [
+        (shop_id, fetch_report(outputs, shop_id)) for shop_id in (1, 2)
+    ]
+    require_reports(outputs, index)
+    with pytest.raises(NoReportError, match="1 of 2 shops"):
+        require_reports(outputs, index.replace(2, 3, "shop_id"))
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_long_report_is_written_by_many_tasks_and_reads_in_order(spark, tmp_path, outputs):
+def test_a_long_report_is_written_by_many_tasks_and_reads_in_order(
+    spark, tmp_path, example, outputs, monkeypatch
+):
+    monkeypatch.setattr(report_text, "ITEMS_PER_PAGE", 15)
     items = {f"Brûlée {n}": ([n % 5], "1.0 1.0 1.0", "1.0 1.0 1.0") for n in range(400)}
     stockout.latest_report_publish(spark, write_example(tmp_path / "in", items), outputs.folder)
-    assert len(list(Path(outputs.path("published_reports")).glob("*/shop_id=1/part-*"))) > 4
+    assert len(outputs["published_reports"].inputFiles()) > 4
     lines = fetch_report(outputs, 1).splitlines()
-    assert [int(line.split()[0]) for line in lines[5:405]] == list(range(1, 401))
+    assert lines[0].endswith("page 1 of 27")
+    assert [int(line[:6]) for line in lines if line[:6].strip().isdigit()] == list(range(1, 401))
     assert sum("Brûlée" in line for line in lines) == 3 * 400
+
+    stockout.latest_report_publish(spark, example, outputs.folder)
+    assert "Brûlée" not in fetch_report(outputs, 1)

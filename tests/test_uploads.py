@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stockcast.operators import domain
 from stockcast.plans import ingest, uploads
-from stockcast.sources import csv_files, landing, store
+from stockcast.sources import csv_files, store
 from stockcast.sources.inputs import read_table
 from stockcast.sources.reports import fetch_report
 from stockcast.statements import statement
@@ -87,7 +87,7 @@ def test_landing_replaces_files_and_stock_once(spark, odd, outputs):
 
 
 def test_an_interrupted_landing_is_invisible(spark, tmp_path, outputs, monkeypatch):
-    monkeypatch.setattr(landing, "MAX_PARTS", 2)
+    monkeypatch.setattr(store, "MAX_PARTS", 2)
     sales = uploads.landed_sales(outputs)
 
     def land(number):
