@@ -142,6 +142,7 @@ def fit_curve(
     terms = {
         "first_date": int(days[0]),
         "last_date": int(days[-1]),
+        "best_day": demand.max(),
         "last_level": trend[-1],
         "last_slope": slopes[1:].sum() / span,
         "bend_days": bends,

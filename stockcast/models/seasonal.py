@@ -31,10 +31,14 @@ TREND_SPEC = CurveSpec(bend_on_sales_days=True, tolerance=1e-6)
 # Count data scatters with the root of its level; below this level it is taken to scatter no less.
 MIN_SCATTER_LEVEL = 1.0
 
+# No forecast exceeds this many times the item's best day. A curve that was learned on a few dry
+# days would otherwise answer the first downpour with an absurd number, and a false alert.
+MAX_OVER_BEST_DAY = 2
+
 # The trend is in units, and bends `bend_days` after `first_date`. Effects are shares of the
 # trend; an effect that a curve does not have is an empty array.
 CURVE_TYPE = """struct<
-    first_date date, last_date date, last_level double, last_slope double,
+    first_date date, last_date date, best_day double, last_level double, last_slope double,
     bend_days array<double>, slope_changes array<double>,
     yearly array<double>, weekly array<double>,
     weather_means array<double>, weather_effects array<double>,
@@ -116,7 +120,8 @@ def _curve_ahead(curve: str, day: str) -> Column:
         return f"coalesce({' + '.join(products)}, 0)"
 
     trend = f"{curve}.last_level + {curve}.last_slope * {days_ahead}"
-    return non_negative(F.expr(f"({trend}) * (1 + {' + '.join(map(effect, terms))})"))
+    value = non_negative(F.expr(f"({trend}) * (1 + {' + '.join(map(effect, terms))})"))
+    return F.least(value, non_negative(MAX_OVER_BEST_DAY * F.col(f"{curve}.best_day")))
 
 
 def predict(rows: DataFrame, day: str) -> DataFrame:

@@ -11,9 +11,10 @@ from stockcast.functions.dates import is_weekend, month_name
 from stockcast.functions.day_sets import BLOCK, block_of, day_bit
 from stockcast.keys import ITEM, ITEM_NAME, SALES_FILE, SHOP, SPELLING
 from stockcast.operators.demand import is_complete
-from stockcast.operators.skew import first_rows, number_rows
+from stockcast.operators.skew import first_rows, number_by_section
 
 TRANSACTION_DIGITS = 7
+_AFTER_ALL_DATES = 2**31 - 1
 
 
 def _date_span() -> list[Column]:
@@ -93,10 +94,11 @@ def renumber_transactions(sales: DataFrame, spread_by: Column | None = None) ->
     """
     kept = ["sale_date", "item_id", "transaction_id", "quantity"]
     rows = sales.select(*SHOP, *kept, (F.lit(0) if spread_by is None else spread_by).alias("copy"))
-    order = [F.asc_nulls_last(name) for name in (*kept, "copy")]
+    day = F.coalesce(F.unix_date("sale_date"), F.lit(_AFTER_ALL_DATES))
+    order = [F.asc_nulls_last(name) for name in (*kept[1:], "copy")]
     digits = F.col("number").cast("string")
     padded = F.lpad(digits, F.greatest(F.length(digits), F.lit(TRANSACTION_DIGITS)), "0")
-    numbered = number_rows(rows, SHOP, order, "number", large=True)
+    numbered = number_by_section(rows, SHOP, day, order, "number")
     return numbered.select(*SHOP, F.concat(F.lit("T"), padded).alias("new_id"), *kept)
 
 

@@ -21,6 +21,9 @@ SALTS = 1024
 # Rows of a few short keys each; this many make a broadcast of some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
+# The most rows that are left to one task to sort, which takes it a second or two.
+MAX_SECTION_ROWS = 500_000
+
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark narrow rows for broadcast if they are few; otherwise leave them to a shuffle join."""
@@ -70,13 +73,46 @@ def number_rows(
     offsets = (
         sliced.groupBy(*keys, "_slice")
         .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last_place"))
-        .select(*keys, "_slice", (rows_so_far - F.col("_last_place")).alias("_offset"))
+        .select(*keys, "_slice", (rows_so_far - F.col("_last_place")).alias("_shift"))
     )
-    number = F.expr("_place + _offset").cast("bigint" if large else "int")
+    number = F.expr("_place + _shift").cast("bigint" if large else "int")
     numbered = sliced.join(broadcast_if_small(offsets) if large else offsets, [*keys, "_slice"])
     return numbered.select(*rows.columns, number.alias(name))
 
 
+def number_by_section(
+    rows: DataFrame,
+    keys: Sequence[str],
+    section: Column,
+    order: Sequence[str | Column],
+    name: str,
+    max_rows: int = MAX_SECTION_ROWS,
+) -> DataFrame:
+    """`number_rows` by `section` and then `order`, without writing a large table down.
+
+    A section is a non-null value of which a group has few, such as a date. Sections are counted
+    first and then numbered by a plain window. Only those above `max_rows` are cut into slices.
+    """
+    key = [*keys, "_section"]
+    placed = rows.withColumn("_section", section)
+    rows_so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("_section"))
+    offset = rows_so_far - F.col("count")
+    sizes = materialize(placed.groupBy(key).count().withColumn("_offset", offset))
+
+    def by_window(part: DataFrame) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+        return part.withColumn("_number", number).join(sizes.drop("count").hint("merge"), key)
+
+    crowded = sizes.where(F.col("count") > max_rows).drop("count")
+    if crowded.isEmpty():
+        numbered = by_window(placed)
+    else:
+        crowded = broadcast_if_small(crowded)
+        sliced = number_rows(placed.join(crowded, key), key, order, "_number", large=True)
+        numbered = by_window(placed.join(crowded, key, "left_anti")).unionByName(sliced)
+    return numbered.select(*rows.columns, F.expr("_offset + _number").alias(name))
+
+
 def with_group_values(
     rows: DataFrame,
     members: DataFrame,

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="stockcast-")
-    if in_use is None:
+    if in_use is None or not urlparse(in_use).path.startswith(urlparse(folder).path):
         context.setCheckpointDir(folder)
     return folder
 

@@ -127,6 +127,15 @@ def test_a_short_rise_is_not_carried_on_for_ever(spark, tmp_path, outputs):
     assert tuples(outputs["items_too_short"]) == [(1, "once", 1)]
 
 
+def test_weather_never_seen_before_gives_no_absurd_forecast(spark):
+    days = [(3, 0.0), (6, 0.1), (3, 0.0)] * 7 + [(0, 30.0)]
+    rows = [(1, "A", date(2026, 3, n), units, 8.0, rain) for n, (units, rain) in enumerate(days, 1)]
+    series = spark.createDataFrame(rows, SERIES)
+    models = seasonal.fit_models(series.where("precipitation < 1"))
+    downpour = seasonal.predict(series.where("precipitation > 1").join(models, ITEM), "sale_date")
+    assert tuples(downpour, "forecast_weather") == [(12.0,)]
+
+
 def test_fitted_models_beat_weekday_means(spark, sample, history):
     errors = forecasting.demand_models_fit(spark, sample).toPandas().set_index(ITEM).sort_index()
     has_weather = history.temp_avg.notna() & history.precipitation.notna()

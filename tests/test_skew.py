@@ -32,13 +32,23 @@ def test_number_rows_of_nothing(items):
     assert skew.number_rows(items.limit(0), ["shop_id"], ["item_id"], "place").count() == 0
 
 
+@pytest.mark.parametrize("max_rows", [0, 100, 3000])
+def test_numbering_by_section_equals_row_number_however_many_are_crowded(items, max_rows):
+    section = F.zeroifnull("score")
+    window = Window.partitionBy("shop_id").orderBy(section, "item_id")
+    numbered = skew.number_by_section(items, ["shop_id"], section, ["item_id"], "place", max_rows)
+    assert tuples(numbered) == tuples(items.withColumn("place", F.row_number().over(window)))
+
+
 def test_copies_of_one_row_are_numbered_by_many_tasks(spark):
-    copies = spark.range(4000).selectExpr(
+    n_copies = skew.MAX_SECTION_ROWS + 1
+    copies = spark.range(n_copies).selectExpr(
         "id", "1L shop_id", "DATE '2026-01-01' sale_date", "'A' item_id", "'R' transaction_id"
     )
     sales = copies.withColumn("quantity", F.lit(1))
     numbered = sales_audit.renumber_transactions(sales, F.col("id"))
-    assert tuples(numbered, "new_id") == [(f"T{number:07d}",) for number in range(1, 4001)]
+    new_ids = sorted(numbered.toArrow()["new_id"].to_pylist())
+    assert new_ids == [f"T{number:07d}" for number in range(1, n_copies + 1)]
     assert len(numbered.inputFiles()) == 8
 
 

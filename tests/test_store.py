@@ -109,17 +109,21 @@ def test_text_files_are_created_once(spark, tmp_path):
     assert folder.read_text("1.txt") == "Café"
 
 
-def _session_stub(master, settings):
+def _session_stub(master, settings, in_use=None):
     chosen = []
     context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+        master=master, getCheckpointDir=lambda: in_use, setCheckpointDir=chosen.append
     )
     return SimpleNamespace(sparkContext=context, conf=settings), chosen
 
 
-def test_shared_folder_follows_the_session():
-    session, chosen = _session_stub("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
-    assert [shared_folder(session)] == chosen == ["hdfs:///shared"]
+@pytest.mark.parametrize(
+    "in_use, n_changes", [(None, 1), ("file:/tmp/1", 1), ("hdfs://host:8020/shared/1", 0)]
+)
+def test_shared_folder_follows_the_session(in_use, n_changes):
+    session, chosen = _session_stub("yarn", {"spark.checkpoint.dir": "hdfs:///shared"}, in_use)
+    assert shared_folder(session) == "hdfs:///shared"
+    assert chosen == ["hdfs:///shared"] * n_changes
 
 
 def test_only_a_single_machine_may_fall_back_on_a_temporary_folder():
