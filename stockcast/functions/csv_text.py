@@ -25,11 +25,12 @@ _DATE = r"\A(?!0000)[0-9]{4}(?:-[0-9]{2}-[0-9]{2}|/[0-9]{1,2}/[0-9]{1,2})\z"
 
 def has_content(line: Column) -> Column:
     """False for a blank line."""
-    return F.ltrim(line, F.lit(f" \t\r{BYTE_ORDER_MARK}")) != ""
+    return line.rlike(rf"[^ \t\r{BYTE_ORDER_MARK}]")
 
 
-def without_line_end(line: Column) -> Column:
-    """Drop the carriage return that splitting at line feeds leaves on a CRLF line."""
+def bare_line(line: Column) -> Column:
+    """A line of a file that was split at line feeds, without byte-order mark or carriage return."""
+    line = F.when(line.startswith(BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 

@@ -23,11 +23,15 @@ from stockcast.operators.similarity import (
     rank_matches,
     unit_vectors,
 )
-from stockcast.operators.skew import first_rows
+from stockcast.operators.skew import as_lookup, first_rows
 from stockcast.session import stage
 
 # Bounds the broadcast of the centres: 50 MB at 384 dimensions. Fuller cells are tiled.
 MAX_CELLS = 16_384
+
+# Vectors are scored against the centres in slices, whose scores take 64 MB at most.
+ROWS_AT_A_TIME = 512
+
 TRAINING_ROWS_PER_CELL = 64
 TRAINING_ITERATIONS = 4
 CELLS_SEARCHED = 8
@@ -53,8 +57,11 @@ def _cell_centres(corpus: DataFrame, n_rows: int, n_cells: int) -> np.ndarray:
 def _nearest_cells(centres: Broadcast, n_cells: int) -> Column:
     @F.arrow_udf("array<bigint>")
     def cells(vectors: pa.Array) -> pa.Array:
-        best = best_columns(unit_vectors(vectors) @ centres.value.T, n_cells)
-        return pa.array(list(best), pa.list_(pa.int64()))
+        best = []
+        for start in range(0, len(vectors), ROWS_AT_A_TIME):
+            units = unit_vectors(vectors.slice(start, ROWS_AT_A_TIME))
+            best.extend(best_columns(units @ centres.value.T, n_cells).tolist())
+        return pa.array(best, pa.list_(pa.int64()))
 
     return cells("vector")
 
@@ -101,6 +108,6 @@ def approximate_nearest(
         corpus_id,
         k,
     )
-    matches = probes.join(rank_matches(pairs, ["vector_id"], corpus_id, k), "vector_id")
+    matches = probes.join(as_lookup(rank_matches(pairs, ["vector_id"], corpus_id, k)), "vector_id")
     identity = probes.drop("vector", "vector_id").columns
     return matches.select(*identity, "match_rank", corpus_id, "similarity")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from stockcast.functions.dates import is_weekend
 from stockcast.functions.numbers import nine_decimals
 from stockcast.functions.stats import pearson, varies
-from stockcast.keys import ITEM, ITEM_NAME, SHOP, SPELLING
+from stockcast.keys import ITEM, ITEM_NAME, SHOP
 from stockcast.operators import weeks
-from stockcast.operators.demand import demand_weeks, in_history
+from stockcast.operators.demand import in_history, item_days
 from stockcast.operators.weather import MEASURES, WEATHER_COLUMNS, observed
 from stockcast.settings import Calendar
 
@@ -34,7 +34,7 @@ def attach_weather(
     """Add the weather of each row's shop and date; null where there is none.
 
     Weather grows with the shops, so it gets no broadcast hint. The date in the join key spreads
-    a hot shop over as many tasks as it has days.
+    a hot shop over many tasks, and adaptive execution splits those that are still too large.
     """
     day = weather.select(*SHOP, F.col("weather_date").alias(date_column), *columns)
     return rows.join(day, [*SHOP, date_column], "left").select(*rows.columns, *columns)
@@ -45,22 +45,9 @@ def modeling_table(daily: DataFrame, weather: DataFrame, calendar: Calendar) ->
     return attach_weather(daily, observed(weather, calendar), columns=WEATHER_COLUMNS)
 
 
-def _attach_weeks(packed: DataFrame, weather: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """`attach_weather` for rows that are packed by the week."""
-    readings = weeks.pack(weather, SHOP, "weather_date", {one: f"max({one})" for one in measures})
-    return packed.join(readings, [*SHOP, "monday"], "left")
-
-
-def measured_rows(sales: DataFrame, weather: DataFrame, calendar: Calendar) -> DataFrame:
-    """From till rows: the modeling table without its two text columns, which is cheaper."""
-    packed = demand_weeks(sales, SPELLING)
-    return weeks.unpack(_attach_weeks(packed, observed(weather, calendar), MEASURES))
-
-
 def training_series(sales: DataFrame, weather: DataFrame, calendar: Calendar) -> DataFrame:
     """Each item's history days with the two weather measures that the models use."""
-    packed = demand_weeks(in_history(sales, calendar), ITEM)
-    return weeks.unpack_by_item(_attach_weeks(packed, observed(weather, calendar), REGRESSORS))
+    return attach_weather(item_days(in_history(sales, calendar)), observed(weather, calendar))
 
 
 def series_from_modeling_table(modeling: DataFrame, calendar: Calendar) -> DataFrame:
@@ -147,7 +134,7 @@ def planned_against_actual(
     weather_factor = 1 - F.col("weather_sensitivity") * warmth / TEMPERATURE_STEP
     expected = F.greatest(F.col("base_txn") * weekday_factor * weather_factor, F.lit(1.0))
     return (
-        weeks.unpack(_attach_weeks(counts, weather, ["temp_avg"]).join(plans, ITEM))
+        attach_weather(weeks.unpack(counts.join(plans, ITEM)), weather, columns=["temp_avg"])
         .where("temp_avg IS NOT NULL")
         .withColumn("expected", expected)
         .groupBy(ITEM)

@@ -51,13 +51,17 @@ def ranking(outlook: DataFrame) -> DataFrame:
 
 
 def report_index(outlook: DataFrame) -> DataFrame:
-    """Per run: its window, its items per status and its most urgent item, if any has stock."""
+    """Per run: its window, its items per status, the most urgent and how many have no stock."""
     has_stock, days_left = F.isnotnull("current_stock"), F.col("days_weather")
     most_urgent = F.min(F.when(has_stock, F.struct(days_left.isNull(), days_left, "item_id")))
     return (
         outlook.withColumn("status", F.when(has_stock, labels.risk_status(days_left)))
         .groupBy(*RUN, "window_start", "window_end", "horizon")
-        .agg(*map(_count_status, STATUS_COUNTS), most_urgent["item_id"].alias("first_item_id"))
+        .agg(
+            *map(_count_status, STATUS_COUNTS),
+            most_urgent["item_id"].alias("first_item_id"),
+            F.count_if(~has_stock).alias("n_uncounted"),
+        )
     )
 
 

@@ -31,6 +31,15 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(held) if held.count() <= max_rows else held
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Prepare grouped rows to be joined, on their group key, to rows with a hot key.
+
+    Spark splits a join's hot partitions only if both sides come straight from a shuffle. Grouped
+    rows already lie by their key and would get none, so their layout is given up here.
+    """
+    return rows.hint("rebalance")
+
+
 def first_rows(
     rows: DataFrame,
     keys: Sequence[str | Column],

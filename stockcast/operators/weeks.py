@@ -1,7 +1,7 @@
 """Daily values packed seven to a row.
 
-A shuffle costs by the row, and a day's row is mostly key. Grouping, joining and repartitioning
-by the week, and unpacking only afterwards, moves a fraction of the rows for the same result.
+A shuffle costs by the row, and a day's row is mostly key. Grouping and repartitioning by the
+week, and unpacking only afterwards, moves a fraction of the rows for the same result.
 """
 
 from __future__ import annotations

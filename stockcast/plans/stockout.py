@@ -118,7 +118,7 @@ def latest_report_publish(
     """
     forecasts, on_hand = _read_runs(spark, data_dir)
     outlook = materialize(depletion.item_outlook(risk.latest_runs(forecasts), on_hand))
-    return publish_risk(outlook, Outputs(spark, output_dir))
+    return publish_risk(outlook, Outputs(spark, output_dir)).drop("n_uncounted")
 
 
 def risk_status_narrative(spark: SparkSession, data_dir: str) -> DataFrame:

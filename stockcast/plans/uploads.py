@@ -20,8 +20,10 @@ from stockcast.operators import (
     stock,
     text_encoding,
     validation,
+    weeks,
 )
 from stockcast.operators.domain import DEFAULT_THRESHOLDS, LEXICAL_THRESHOLDS, Thresholds
+from stockcast.operators.skew import as_lookup
 from stockcast.operators.text_encoding import Encoder
 from stockcast.plans.forecasting import update_models
 from stockcast.plans.ingest import stock_snapshots
@@ -80,6 +82,16 @@ def landed_sales(outputs: Outputs) -> LandedFiles:
     return LandedFiles(outputs, "landed_sales", SALES_FILE)
 
 
+def _ingested_sales(sales: LandedFiles, shops: DataFrame) -> DataFrame:
+    """What the monthly files of some shops sold, as one till row per file, spelling and day."""
+    monthly = sales.files().where(csv_files.is_monthly_file("source_file"))
+    packed = sales.sums(
+        monthly.join(shops, SHOP, "left_semi"),
+        lambda rows, file_key: demand.demand_weeks(rows, [*file_key, "item_id", "item_name"]),
+    )
+    return weeks.unpack(packed).withColumnRenamed("daily_demand", "quantity")
+
+
 def land_uploads(inputs: Inputs, outputs: Outputs, thresholds: Thresholds) -> DataFrame:
     """Validate all uploads, then land those that are not rejected and return their verdicts.
 
@@ -243,9 +255,7 @@ def upload_to_forecast_run(
     sales, snapshots = landed_sales(outputs), stock_snapshots(outputs)
     weather = inputs["weather_days"]
 
-    monthly = sales.files().where(csv_files.is_monthly_file("source_file"))
-    history = sales.rows(monthly.join(shops, SHOP, "left_semi"))
-    series = modeling.training_series(history, weather, calendar)
+    series = modeling.training_series(_ingested_sales(sales, shops), weather, calendar)
     if not retrain:
         series = stage(series)
     models = update_models(series, outputs, retrain, keep_others=True)
@@ -264,7 +274,7 @@ def upload_to_forecast_run(
     return (
         outputs["risk_ranking"]
         .join(histories, ITEM)
-        .join(snapshots.files(), SHOP)
+        .join(as_lookup(snapshots.files()), SHOP)
         .selectExpr(
             *ITEM,
             "upload_id",

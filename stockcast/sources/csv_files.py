@@ -1,6 +1,6 @@
 """Sales and stock CSV files: reading them by column name, and exporting sales by month.
 
-Files come either as rows of the upload table, with their text in `csv_text`, or from a folder.
+Files come either as rows of the upload table, with their text in `csv_text`, or from `csv_folder`.
 Both are turned into one row per record line, and typed from there.
 """
 
@@ -41,10 +41,10 @@ CSV = Layout(
 MONTHLY_EXPORT = replace(CSV, partition_by=("sale_year", "sale_month"))
 
 
-def nested_as_json(rows: DataFrame) -> DataFrame:
-    """Turn arrays and structs, which CSV cannot hold, into JSON text."""
+def for_export(rows: DataFrame) -> DataFrame:
+    """Prepare any table for CSV: arrays and structs as JSON, and rows in a repeatable order."""
     nested = [name for name, kind in rows.dtypes if kind.startswith(("array", "struct"))]
-    return rows.withColumns({name: F.to_json(name) for name in nested})
+    return rows.withColumns({name: F.to_json(name) for name in nested}).sort(rows.columns)
 
 
 def is_monthly_file(name: str) -> Column:

@@ -111,7 +111,7 @@ class CsvFolder(Inputs):
         text = self.spark.read.text(
             self.folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names
         )
-        line = csv_text.without_line_end(F.ltrim("value", F.lit(csv_text.BYTE_ORDER_MARK)))
+        line = csv_text.bare_line(F.col("value"))
         return text.select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),

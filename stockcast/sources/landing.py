@@ -40,6 +40,7 @@ class LandedFiles:
 
     def __init__(self, outputs: Outputs, name: str, keys: Sequence[str]) -> None:
         self.keys = list(keys)
+        self._file_key = [*keys, "landing_id"]
         self._rows = outputs.table(f"{name}_rows")
         self._catalog = outputs.keyed_table(f"{name}_files", keys)
 
@@ -51,17 +52,24 @@ class LandedFiles:
         """One row per current file. Its `ORIGIN` columns are null if it was not uploaded."""
         return self._catalog.read()
 
-    def rows(self, files: DataFrame | None = None) -> DataFrame:
-        """The rows of all current files, or of those picked out of `files()`."""
-        files = self.files() if files is None else files
-        return self._within(self._rows.read(), files).drop("landing_id")
+    def rows(self) -> DataFrame:
+        """The rows of all current files."""
+        return self.sums(self.files(), lambda rows, _: rows)
+
+    def sums(
+        self, files: DataFrame, add_up: Callable[[DataFrame, list[str]], DataFrame]
+    ) -> DataFrame:
+        """What `add_up(rows, file_key)` makes of the rows of some of the current `files`.
+
+        It must group within `file_key`. Only its sums, not the rows, are matched with the files.
+        """
+        return self._within(add_up(self._rows.read(), self._file_key), files).drop("landing_id")
 
     def totals(self, **aggregates: Column) -> DataFrame:
         """The current files with aggregates over their rows, which are 0 for an empty file."""
-        file = [*self.keys, "landing_id"]
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        totals = self._rows.read().groupBy(file).agg(*named)
-        return self.files().join(totals, file, "left").fillna(0, list(aggregates))
+        totals = self._rows.read().groupBy(self._file_key).agg(*named)
+        return self.files().join(totals, self._file_key, "left").fillna(0, list(aggregates))
 
     def seed_if_new(self, rows: DataFrame) -> None:
         """Start a new store with rows that were landed by other means than an upload."""
@@ -96,5 +104,5 @@ class LandedFiles:
         self._catalog.merge(winners.withColumn("landing_id", landing_id))
 
     def _within(self, rows: DataFrame, files: DataFrame) -> DataFrame:
-        file = [*self.keys, "landing_id"]
-        return rows.join(broadcast_if_small(files.select(file)), file, "left_semi")
+        wanted = broadcast_if_small(files.select(self._file_key))
+        return rows.join(wanted, self._file_key, "left_semi")

@@ -11,6 +11,7 @@ from stockcast.functions.dates import is_among
 from stockcast.keys import DAILY_ROW, SHOP, WEATHER_DAY
 from stockcast.operators.demand import daily_rows, is_complete
 from stockcast.operators.modeling import REGRESSORS, attach_weather
+from stockcast.operators.skew import as_lookup
 from stockcast.operators.weather import observed
 from stockcast.session import run_together
 from stockcast.settings import DEFAULT_CALENDAR, Calendar
@@ -64,7 +65,7 @@ def track_modeling_table(sales: DataFrame, weather: DataFrame, outputs: Outputs)
             waiting = stored.join(new_days, [*SHOP, "sale_date"], "left_semi")
             changes = changes.union(waiting.select(*DAILY_ROW, F.lit(0)))
         lookup = known_weather.read().where(is_among("weather_date", sale_dates + weather_dates))
-        joined = attach_weather(daily_rows(changes), lookup, columns=attached)
+        joined = attach_weather(daily_rows(changes), as_lookup(lookup), columns=attached)
         table.merge(joined.fillna(False, ["has_weather"]), batch)
 
     catch_up(sold.unionByName(days, allowMissingColumns=True), outputs, name, merge)

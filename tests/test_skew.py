@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stockcast.operators import sales_audit, skew
-from tests.support import physical_plan, tuples
+from stockcast.operators import modeling, sales_audit, skew
+from stockcast.session import stage
+from stockcast.settings import DEFAULT_CALENDAR
+from tests.support import physical_plan, session_settings, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -84,3 +86,24 @@ def test_broadcast_only_below_the_limit(items):
 
     assert "BroadcastHashJoin" in plan(3000)
     assert "Broadcast" not in plan(2999)
+
+
+def test_a_hot_shop_is_split_where_it_meets_its_weather(spark):
+    sales = spark.range(30_000).selectExpr(
+        "if(id % 3 > 0, 0, id % 100) AS shop_id",
+        "DATE '2026-01-05' AS sale_date",
+        "string(id) AS item_id",
+        "'Tea' AS item_name",
+        "1 AS quantity",
+    )
+    weather = spark.range(100).selectExpr(
+        "id AS shop_id", "DATE '2026-01-05' weather_date", "1D temp_avg", "0D precipitation"
+    )
+    any_size_counts = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, any_size_counts):
+        series = modeling.training_series(stage(sales), stage(weather), DEFAULT_CALENDAR)
+        assert len(series.toArrow()) == 30_000
+        assert "skew=true" in physical_plan(series)

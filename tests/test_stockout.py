@@ -97,6 +97,7 @@ def test_at_risk_report_text(spark, example, outputs):
         "     4       500        >14  OK       Juice",
         "",
         "SUMMARY",
+        "  Not ranked, for lack of a stock count: 1.",
         "  ALERT (out within 5 days): 2. Reorder at once.",
         "    - Toast",
         "    - Mocha",
@@ -115,6 +116,14 @@ def test_at_risk_report_text(spark, example, outputs):
     ]
 
 
+def test_a_shop_without_counts_gets_no_all_clear_and_no_advice(spark, tmp_path, outputs):
+    data_dir = write_example(tmp_path / "input", {"Uncounted": EXAMPLE["Uncounted"]})
+    stockout.latest_report_publish(spark, data_dir, outputs.folder)
+    report = fetch_report(outputs, 1)
+    assert "Not ranked, for lack of a stock count: 1." in report
+    assert "Reorder" not in report
+
+
 def test_evaluation_report_text(spark, example, outputs):
     stockout.model_evaluation_report(spark, example, outputs.folder)
     lines = archived_text(outputs, "evaluation_reports").splitlines()
