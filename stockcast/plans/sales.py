@@ -123,7 +123,7 @@ def monthly_sales_export(
     )
     month = F.lower(month_name("sale_month", "MMM"))
     return exported.groupBy("sale_year", "sale_month").agg(
-        F.format_string("sales_%s_%d", month, "sale_year").alias("export_name"),
+        F.format_string("sales_%s_%04d", month, "sale_year").alias("export_name"),
         F.count("*").alias("n_rows"),
         F.count_distinct("shop_id").alias("n_shops"),
         demand.total_units().alias("total_quantity"),
