@@ -85,6 +85,10 @@ class Table:
         """The name given to the latest finished write that had one."""
         return next(reversed(self._manifest().batches), None)
 
+    def has_batch(self, batch: str | None) -> bool:
+        """Whether a write of this name has finished."""
+        return batch in self._manifest().batches
+
     def parts(self) -> list[str]:
         """The names of the folders that hold the table's files, oldest first."""
         return list(self._manifest().parts)
