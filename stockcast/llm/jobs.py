@@ -10,15 +10,27 @@ The folder holds `NAME.parquet` for the tables that a job reads:
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.llm.decontamination import contamination
 from stockcast.llm.exact_dedup import exact_duplicates
 from stockcast.llm.jaccard_join import jaccard_components
+from stockcast.llm.language_id import identify_languages, train_language_model
+from stockcast.llm.mixing import Recipe, mix_plan
 from stockcast.llm.secret_scan import BASE_RULES, scan_secrets
+from stockcast.llm.token_counts import token_counts
+from stockcast.llm.warc_reader import read_index, read_records, resolve_revisits
+from stockcast.llm.warc_writer import write_packages
+from stockcast.session import scratch_folder, stage
 from stockcast.sources.inputs import Inputs
 
+RECIPE = Recipe(weights=(5, 2, 1), share=1.0, max_epochs=3)
+TOKENIZER_FILE = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables, with all its columns."""
@@ -37,6 +49,46 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination(documents, read_table(spark, data_dir, "benchmark"))
 
 
+def source_mix(spark: SparkSession, data_dir: str, recipe: Recipe = RECIPE) -> DataFrame:
+    """How many words of each document go into a mix of the sources by weight."""
+    return mix_plan(read_table(spark, data_dir, "documents"), recipe)
+
+
+def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's tokens, and whether they exceed the context.
+
+    Without a path, the model is taken from the folder that `TOKENIZER_DIR` names.
+    """
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    counts = token_counts(read_table(spark, data_dir, "documents"), path)
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that never saw the fifth of them that is `held_out`."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.expr("crc32(binary(string(doc_id))) % 5 <=> 0")
+    found = identify_languages(documents, train_language_model(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive the pages, and report each one's payload as read back from the packages."""
+    folder = output_dir or scratch_folder(spark, "archive")
+    packages = write_packages(read_table(spark, data_dir, "pages"), folder)
+    records = read_records(read_index(packages)).selectExpr(
+        "bigint(page_id) page_id",
+        "record_id",
+        "record_type",
+        "refers_to",
+        "bigint(length(payload)) payload_bytes",
+        "sha1(payload) payload_digest",
+    )
+    return resolve_revisits(stage(records), ["payload_bytes", "payload_digest"]).selectExpr(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "original_page_id refers_to"
+    )
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, and the one of them that stays."""
     return exact_duplicates(read_table(spark, data_dir, "documents"))
