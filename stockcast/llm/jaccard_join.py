@@ -52,16 +52,18 @@ def jaccard_components(
     texts = documents.select("doc_id", "text", text_digest("text").alias("digest"))
     with Scratch(documents.sparkSession) as scratch:
         rows = scratch.stage(texts.selectExpr("doc_id", "digest", "octet_length(text) n_bytes"))
-        n_bytes = rows.agg(F.sum("n_bytes")).first()[0] or 0
+        n_bytes, has_numbers = rows.selectExpr(
+            "coalesce(sum(n_bytes), 0)", "count(DISTINCT try_cast(doc_id AS bigint)) = count(*)"
+        ).first()
         copied = broadcast_if_small(
             rows.groupBy("digest")
             .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
             .where("copies > 1")
         )
-        distinct = texts.join(copied, "digest", "left").where(
-            "copies IS NULL OR doc_id <=> first_id"
-        )
-        counts = scratch.stage(shared_counts(distinct, width, n_bytes, scratch))
+        originals = texts.join(copied, "digest", "left_semi").dropDuplicates(["digest"])
+        distinct = texts.join(copied, "digest", "left_anti").union(scratch.stage(originals))
+        owner = F.col("doc_id").cast("bigint") if has_numbers else F.xxhash64("digest")
+        counts = scratch.stage(shared_counts(distinct.withColumn("owner", owner), width, n_bytes))
         linkable = counts.where(f"n_shingles > 0 AND 100 * n_shared >= {percent} * n_shingles")
         chosen = distinct.join(broadcast_if_small(linkable.select("digest")), "digest", "left_semi")
 
@@ -97,7 +99,7 @@ def _distinct_sets(
     """The `set_id` of each row that has a set, and each set once, with its number of rows."""
     numbered = scratch.stage(shingled.withColumn("set_id", F.monotonically_increasing_id()))
     set_ids = as_lookup(numbered.groupBy("set_key").agg(F.min("set_id").alias("set_id")))
-    of_texts = numbered.select("digest", "set_key").distinct().join(set_ids, "set_key")
+    of_texts = numbered.select("digest", "set_key").join(set_ids, "set_key")
     members = scratch.stage(rows.join(of_texts, "digest").select("doc_id", "digest", "set_id"))
     weights = broadcast_if_small(members.groupBy("set_id").agg(F.count("*").alias("n_rows")))
     sets = numbered.join(weights, "set_id")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stockcast.llm.batches import as_bytes, fingerprints, slices, split_words
-from stockcast.llm.rows import Scratch
 from stockcast.session import compute_partitions
 
 # A task holds the shingles of about this much text at a time while it looks for repeats.
@@ -23,13 +22,11 @@ TEXT_BYTES_PER_BUCKET = 8 << 20
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-_TALLY = pa.schema(
-    {"owner": pa.int64(), "digest": pa.binary(), "n_shingles": pa.int64(), "n_shared": pa.int64()}
-)
-_PARCEL = pa.schema(
-    {"bucket": pa.int64(), "single": pa.binary(), "owners": pa.binary(), "repeated": pa.binary()}
-)
-_TALLY_OR_PARCEL = pa.unify_schemas([_TALLY, _PARCEL])
+# A text's tally of what it shares within its own slice travels along with the parcels.
+_COUNTS = {"digest": pa.binary(), "n_shingles": pa.int64(), "n_shared": pa.int64()}
+_TALLY = _COUNTS | {"owner": pa.int64()}
+_PARCEL = {"owners": pa.binary(), "single": pa.binary(), "repeated": pa.binary()}
+_MESSAGE = pa.schema({"bucket": pa.int64()} | _TALLY | _PARCEL)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -66,29 +63,23 @@ def with_shingles(texts: DataFrame, width: int) -> DataFrame:
     return texts.select("digest", "text").mapInArrow(shingled, schema)
 
 
-def shared_counts(texts: DataFrame, width: int, n_bytes: int, scratch: Scratch) -> DataFrame:
+def shared_counts(texts: DataFrame, width: int, n_bytes: int) -> DataFrame:
     """Per `digest`: `n_shingles`, and `n_shared`, at least as many as other texts have too.
 
-    `texts` has `doc_id`, `digest` and `text`, `n_bytes` of it in all. Shingles travel in packed
-    parcels, as 32 bits within a bucket, which costs under five bytes each; a collision can only
-    raise `n_shared`. One that repeats within a slice of texts is sent once, so that a passage
-    that is everywhere does not crowd its buckets.
+    `texts` has `digest`, `text`, `n_bytes` of it in all, and `owner`, a number for the text.
+    Shingles travel to their bucket in packed parcels, as 32 bits, and the owners of shared ones
+    travel back the same way. That costs some five bytes a shingle if neighbouring rows have close
+    numbers, and a collision can only raise `n_shared`. A shingle that repeats within a slice of
+    texts is sent once, so that a passage that is everywhere does not crowd its buckets.
     """
     n_buckets = max(compute_partitions(texts.sparkSession), n_bytes // TEXT_BYTES_PER_BUCKET)
-    owner = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("digest"))
-    tallies = scratch.stage(
-        texts.select(owner.alias("owner"), "digest", "text")
-        .mapInArrow(partial(_send, width, n_buckets), from_arrow_schema(_TALLY_OR_PARCEL))
-        .groupBy("bucket")
-        .applyInArrow(_tally_bucket, from_arrow_schema(_TALLY))
-        .groupBy("owner", "digest")
-        .agg(F.max("n_shingles").alias("n_shingles"), F.sum("n_shared").alias("n_shared"))
-    )
-    across_slices = tallies.where("digest IS NULL").selectExpr("owner", "n_shared n_across")
     return (
-        tallies.where("digest IS NOT NULL")
-        .join(across_slices, "owner", "left")
-        .selectExpr("digest", "n_shingles", "n_shared + coalesce(n_across, 0) n_shared")
+        texts.select("owner", "digest", "text")
+        .mapInArrow(partial(_send, width, n_buckets), from_arrow_schema(_MESSAGE))
+        .groupBy("bucket")
+        .applyInArrow(lambda messages: _reply(messages, n_buckets), from_arrow_schema(_MESSAGE))
+        .groupBy("bucket")
+        .applyInArrow(_add_up, from_arrow_schema(pa.schema(_COUNTS)))
     )
 
 
@@ -109,55 +100,84 @@ def _is_repeated(values: np.ndarray) -> np.ndarray:
     return repeated
 
 
+def _by_bucket(values: np.ndarray, n_buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket that some of the 64-bit `values` fall into, with their places in order."""
+    buckets = _buckets(values, n_buckets)
+    order = np.argsort(buckets, kind="stable")
+    used, starts = np.unique(buckets[order], return_index=True)
+    return zip(used.tolist(), np.split(order, starts[1:]))
+
+
+def _buckets(values: np.ndarray, n_buckets: int) -> np.ndarray:
+    mixed = values.view(np.uint64) * _ODD_MULTIPLIER >> np.uint64(32)
+    return (mixed % n_buckets).astype(np.min_scalar_type(n_buckets))
+
+
+def _packed(owners: np.ndarray) -> bytes:
+    return zstandard.compress(np.diff(owners, prepend=0).tobytes(), 1)
+
+
+def _opened(messages: pa.Table) -> tuple[pa.Table, pa.Table, np.ndarray]:
+    """A bucket's tallies, its parcels, and the owners in the parcels."""
+    parcels = messages.filter(messages["digest"].is_null())
+    steps = map(zstandard.decompress, parcels["owners"].to_pylist())
+    owners = [np.frombuffer(one, np.int64).cumsum() for one in (b"", *steps)]
+    return messages.filter(messages["digest"].is_valid()), parcels, np.concatenate(owners)
+
+
 def _send(
     width: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A tally for each text of what it shares within its slice, and the slice's parcels."""
+    """A tally for each text, and a parcel for each slice of texts and bucket of shingles."""
     for part in _parts(batches):
         sets = shingle_sets(part["text"], width)
         sizes = [len(hashes) for hashes in sets]
         hashes, texts = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
         repeated, owners = _is_repeated(hashes), part["owner"].to_numpy()
-        tallies = dict.fromkeys(_PARCEL.names, [None] * len(sets)) | {
-            "bucket": owners % n_buckets,
+        tallies = dict.fromkeys(_PARCEL, [None] * len(sets)) | {
+            "bucket": _buckets(owners, n_buckets),
             "owner": owners,
             "digest": part["digest"],
             "n_shingles": sizes,
             "n_shared": np.bincount(texts[repeated], minlength=len(sets)),
         }
-        yield pa.RecordBatch.from_pydict(tallies, _TALLY_OR_PARCEL)
+        yield pa.RecordBatch.from_pydict(tallies, _MESSAGE)
         parcels = _parcels(
             hashes[~repeated], owners[texts[~repeated]], _distinct(hashes[repeated]), n_buckets
         )
-        yield pa.RecordBatch.from_pylist(list(parcels), _TALLY_OR_PARCEL)
+        yield pa.RecordBatch.from_pylist(list(parcels), _MESSAGE)
 
 
 def _parcels(
     single: np.ndarray, owners: np.ndarray, repeated: np.ndarray, n_buckets: int
 ) -> Iterator[dict]:
     hashes = np.concatenate([single, repeated])
-    buckets = ((hashes >> np.uint64(32)) % n_buckets).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
-    used, starts = np.unique(buckets[order], return_index=True)
-    low_bits, packer = hashes.astype(np.uint32), zstandard.ZstdCompressor(level=1)
-    for bucket, places in zip(used.tolist(), np.split(order, starts[1:])):
+    low_bits = hashes.astype(np.uint32)
+    for bucket, places in _by_bucket(hashes, n_buckets):
         owned = places[places < len(single)]
         yield {
             "bucket": bucket,
+            "owners": _packed(owners[owned]),
             "single": low_bits[owned].tobytes(),
-            "owners": packer.compress(np.diff(owners[owned], prepend=0).tobytes()),
             "repeated": low_bits[places[len(owned) :]].tobytes(),
         }
 
 
-def _tally_bucket(rows: pa.Table) -> pa.Table:
-    """The tallies that came along, and one per owner of shingles that other slices sent too."""
-    parcels = rows.filter(rows["digest"].is_null()).select(_PARCEL.names).to_pydict()
-    steps = [np.frombuffer(zstandard.decompress(one), np.int64) for one in parcels["owners"]]
-    owners = np.concatenate([np.empty(0, np.int64), *map(np.cumsum, steps)])
-    hashes = np.frombuffer(b"".join(parcels["single"] + parcels["repeated"]), np.uint32)
-    sharing, counts = np.unique(owners[_is_repeated(hashes)[: len(owners)]], return_counts=True)
-    unknown = pa.nulls(len(sharing))
-    found = pa.table([sharing, unknown, unknown, counts], schema=_TALLY)
-    passed_on = rows.filter(rows["digest"].is_valid()).select(_TALLY.names).cast(_TALLY)
-    return pa.concat_tables([passed_on, found])
+def _reply(messages: pa.Table, n_buckets: int) -> pa.Table:
+    """Send an owner back to its tally once for each of its shingles that others sent too."""
+    tallies, parcels, owners = _opened(messages)
+    hashes = b"".join(parcels["single"].to_pylist() + parcels["repeated"].to_pylist())
+    sharing = np.sort(owners[_is_repeated(np.frombuffer(hashes, np.uint32))[: len(owners)]])
+    replies = [
+        {"bucket": bucket, "owners": _packed(sharing[places])}
+        for bucket, places in _by_bucket(sharing, n_buckets)
+    ]
+    return pa.concat_tables([tallies.cast(_MESSAGE), pa.Table.from_pylist(replies, _MESSAGE)])
+
+
+def _add_up(messages: pa.Table) -> pa.Table:
+    tallies, _, sharing = _opened(messages)
+    sharing, owners = np.sort(sharing), tallies["owner"].to_numpy()
+    elsewhere = np.searchsorted(sharing, owners, "right") - np.searchsorted(sharing, owners)
+    n_shared = tallies["n_shared"].to_numpy() + elsewhere
+    return pa.table([tallies["digest"], tallies["n_shingles"], n_shared], list(_COUNTS))
