@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -16,16 +16,19 @@ from stockcast.keys import ITEM
 from stockcast.session import compute_partitions
 
 
-def pack(rows: DataFrame, keys: Sequence[str], day: str, daily: Mapping[str, str]) -> DataFrame:
-    """One row per key and `monday`, with an array of seven for each `daily` SQL aggregate."""
+def pack(
+    rows: DataFrame, keys: Sequence[str], day: str, daily: Mapping[str, str], *weekly: Column
+) -> DataFrame:
+    """Per key and `monday`: an array of seven for each `daily` SQL aggregate, and any `weekly`."""
 
     def each_day(aggregate: str) -> str:
         return ", ".join(f"{aggregate} FILTER (WHERE weekday = {n})" for n in range(7))
 
+    arrays = [F.expr(f"array({each_day(sql)})").alias(name) for name, sql in daily.items()]
     return (
         rows.withColumn("weekday", F.weekday(day))
         .groupBy(*keys, F.date_sub(day, "weekday").alias("monday"))
-        .agg(*[F.expr(f"array({each_day(sql)})").alias(name) for name, sql in daily.items()])
+        .agg(*arrays, *weekly)
     )
 
 
@@ -47,7 +50,7 @@ def by_item(rows: DataFrame) -> DataFrame:
 
     Work per item is heavy on few bytes, so the shuffle is kept from being coalesced by size.
     """
-    return rows.repartition(compute_partitions(rows.sparkSession), *ITEM)
+    return rows.repartition(compute_partitions(rows.sparkSession, rows), *ITEM)
 
 
 def unpack_by_item(weeks: DataFrame) -> DataFrame:

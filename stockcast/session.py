@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
@@ -16,6 +16,8 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+INPUT_BYTES_PER_TASK = 128 << 20
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -43,13 +45,28 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def compute_partitions(spark: SparkSession) -> int:
-    """How many tasks to give work that adaptive execution cannot size by its bytes.
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` are computed from, as Spark has already listed them."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(place) for place in range(leaves.size()))
+    return sum(one.relation().sizeInBytes() for one in sources if _reads_files(one))
+
+
+def _reads_files(leaf: Any) -> bool:
+    is_relation = leaf.nodeName() == "LogicalRelation"
+    return is_relation and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation"
+
+
+def compute_partitions(spark: SparkSession, rows: DataFrame | None = None) -> int:
+    """How many tasks to give work that adaptive execution cannot size by its shuffled bytes.
 
-    That is the number of shuffle partitions if one was chosen, and otherwise one per core.
+    That is the number of shuffle partitions if one was chosen. Otherwise it follows the files
+    that `rows` come from, and is at least one per core.
     """
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(chosen) if chosen else spark.sparkContext.defaultParallelism
+    if chosen := spark.conf.get("spark.sql.shuffle.partitions", None):
+        return int(chosen)
+    by_size = 0 if rows is None else input_bytes(rows) // INPUT_BYTES_PER_TASK
+    return max(by_size, spark.sparkContext.defaultParallelism)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -34,6 +34,7 @@ SCHEMAS = {
         profile_id bigint, shop_id bigint, item_id string, doc_text string,
         embedding array<float>, base_txn int, weather_sensitivity double""",
     "domain_notes": "note_id bigint, category string, doc_text string, embedding array<float>",
+    "shop_files": "shop_id bigint, file_name string, csv_text string",
 }
 
 
@@ -56,7 +57,7 @@ class Inputs:
         """A short text that changes when a table's files do."""
         return Folder(self.spark, self.folder).fingerprint(f"{name}.parquet")
 
-    def spread(self, name: str, by: str) -> DataFrame:
+    def spread(self, name: str, *by: str) -> DataFrame:
         """A table that is costly to parse, shared out if it has fewer files than there are cores.
 
         A table of many files is read by enough tasks as it is, and is not shuffled.
@@ -65,7 +66,7 @@ class Inputs:
         n_files = Folder(self.spark, self.path(name)).count_files()
         if n_files >= self.spark.sparkContext.defaultParallelism:
             return rows
-        return rows.repartition(compute_partitions(self.spark), by)
+        return rows.repartition(compute_partitions(self.spark, rows), *by)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))

@@ -14,34 +14,38 @@ A table takes one writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from functools import partial, reduce
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockcast.keys import SHOP
 from stockcast.session import run_together, scratch_folder
 from stockcast.sources.filesystem import Folder
 
 log = logging.getLogger(__name__)
 
-MANIFESTS = "_manifests"
+MANIFESTS, BATCHES = "_manifests", "_batches"
 
 # A table that has this many parts has some of them rewritten as one before it grows further.
 MAX_PARTS = 16
 
-# A restarted stream repeats only its last batch, so older names need not be kept for ever.
-REMEMBERED_BATCHES = 100
-
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is stored. It is noted in the manifest, so only writers need to know it."""
+    """How a table is stored. It is noted in the manifest, so only writers need to know it.
+
+    `derived` has SQL for partition columns that the rows lack. With `sort_by`, each partition's
+    rows are brought together and sorted before they are written.
+    """
 
     format: str = "parquet"
     partition_by: Sequence[str] = ()
@@ -49,11 +53,24 @@ class Layout:
     read_options: Mapping[str, str] = field(default_factory=dict)
     keys: Sequence[str] = ()
     combine: Mapping[str, str] = field(default_factory=dict)
+    derived: Mapping[str, str] = field(default_factory=dict)
+    sort_by: Sequence[str] = ()
 
 
 PARQUET = Layout()
 
 
+def by_month(day: str, sort_by: Sequence[str] = ()) -> Layout:
+    """A folder for each `month` of the date column `day`, numbered as by `month_of`."""
+    month = {"month": f"year({day}) * 100 + month({day})"}
+    return Layout(partition_by=list(month), derived=month, sort_by=sort_by)
+
+
+def month_of(day: date) -> int:
+    """The `month` that holds a date in a table stored `by_month`."""
+    return day.year * 100 + day.month
+
+
 @dataclass(frozen=True)
 class _Manifest:
     version: int = 0
@@ -61,6 +78,9 @@ class _Manifest:
     batches: Mapping[str, str] = field(default_factory=dict)
     schema: Mapping | None = None
     layout: Layout = PARQUET
+    last_replaced: int = 0
+    # For a part that takes the place of some shops' earlier rows, where those shops are listed.
+    shop_lists: Mapping[str, str] = field(default_factory=dict)
 
 
 def combine_rows(rows: DataFrame, keys: Sequence[str], combine: Mapping[str, str]) -> DataFrame:
@@ -68,6 +88,10 @@ def combine_rows(rows: DataFrame, keys: Sequence[str], combine: Mapping[str, str
     return rows.groupBy(*keys).agg(*[F.expr(sql).alias(name) for name, sql in combine.items()])
 
 
+def _file_name(batch: str) -> str:
+    return hashlib.sha256(batch.encode()).hexdigest()
+
+
 class Table:
     """A stored table whose writes take effect completely or not at all."""
 
@@ -76,18 +100,28 @@ class Table:
         self.path = str(path).rstrip("/")
         self.layout = layout
         self._manifests = Folder(spark, f"{self.path}/{MANIFESTS}")
+        self._batches = Folder(spark, f"{self.path}/{BATCHES}")
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return self._manifest().version > 0
 
+    def versions(self) -> tuple[int, int]:
+        """The numbers of the last write that replaced all rows, and of the last write."""
+        manifest = self._manifest()
+        return manifest.last_replaced, manifest.version
+
+    def stored_layout(self) -> Layout:
+        """The layout of the last write."""
+        return self._manifest().layout
+
     def last_batch(self) -> str | None:
         """The name given to the latest finished write that had one."""
         return next(reversed(self._manifest().batches), None)
 
     def has_batch(self, batch: str | None) -> bool:
         """Whether a write of this name has finished."""
-        return batch in self._manifest().batches
+        return self._part_of(batch) is not None
 
     def parts(self) -> list[str]:
         """The names of the folders that hold the table's files, oldest first."""
@@ -107,20 +141,32 @@ class Table:
             if name not in manifest.parts and name < in_progress
         ]
 
-    def read(self) -> DataFrame:
-        """The table's rows as of now; later writes do not affect the result."""
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The table's rows as of now; later writes do not affect the result.
+
+        A condition on key or partition columns, derived ones too, leaves other files unopened.
+        """
         manifest = self._manifest()
         if not manifest.parts:
             raise FileNotFoundError(f"nothing has been written to {self.path} yet")
-        return self._read(manifest, manifest.parts)
+        return self._read(manifest, manifest.parts, where)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Make `rows` the table's whole content, and return them as stored."""
-        return self._load(self.write(rows, batch), self.layout, rows.schema)
+        return self._as_stored(self.write(rows, batch), rows)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add `rows` to the table, and return them as stored."""
-        return self._load(self.write(rows, batch, keep=self.parts()), self.layout, rows.schema)
+        return self._as_stored(self.write(rows, batch, keep=self.parts()), rows)
+
+    def replace_shops(self, rows: DataFrame, shop_list: str) -> DataFrame:
+        """Put `rows` in place of those of the shops listed at a path relative to the table.
+
+        Other shops' rows are rewritten only once in `MAX_PARTS` times.
+        """
+        if len(self.parts()) >= MAX_PARTS:
+            self.write(self.read(), keep=())
+        return self._as_stored(self.write(rows, keep=self.parts(), shop_list=shop_list), rows)
 
     def register(self, name: str) -> None:
         """Point the external catalog table `name` at what was last written with `replace`."""
@@ -131,21 +177,41 @@ class Table:
         else:
             self.spark.catalog.createTable(name, location, self.layout.format, self.read().schema)
 
-    def write(self, rows: DataFrame, batch: str | None = None, keep: Sequence[str] = ()) -> str:
-        """Store `rows` as a new part after the parts to `keep`, and return its name."""
-        earlier = self._manifest()
+    def write(
+        self,
+        rows: DataFrame,
+        batch: str | None = None,
+        keep: Sequence[str] | None = None,
+        shop_list: str | None = None,
+    ) -> str:
+        """Store `rows` as the only part, or after the parts to `keep`, and return its name."""
+        earlier, layout = self._manifest(), self.layout
         version = earlier.version + 1
         part = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
+        rows = rows.withColumns({name: F.expr(sql) for name, sql in layout.derived.items()})
+        if layout.sort_by:
+            together = rows.hint("rebalance", *layout.partition_by)
+            rows = together.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
         rows.write.save(
             f"{self.path}/{part}",
-            format=self.layout.format,
-            partitionBy=list(self.layout.partition_by) or None,
-            **self.layout.write_options,
+            format=layout.format,
+            partitionBy=list(layout.partition_by) or None,
+            **layout.write_options,
+        )
+        # A manifest names only the latest batch. Each earlier one is kept in a file of its own.
+        for name, its_part in earlier.batches.items():
+            if batch and not self._batches.has(_file_name(name)):
+                self._batches.create_text(_file_name(name), its_part)
+        parts, shop_lists = [*(keep or ()), part], {**earlier.shop_lists, part: shop_list}
+        manifest = _Manifest(
+            version,
+            parts,
+            {batch: part} if batch else earlier.batches,
+            rows.schema.jsonValue(),
+            layout,
+            version if keep is None else earlier.last_replaced,
+            {name: shop_lists[name] for name in parts[1:] if shop_lists.get(name)},
         )
-        batches = dict(list(earlier.batches.items())[-REMEMBERED_BATCHES:])
-        if batch:
-            batches[batch] = part
-        manifest = _Manifest(version, [*keep, part], batches, rows.schema.jsonValue(), self.layout)
         self._manifests.create_text(f"{version:06d}.json", json.dumps(asdict(manifest)))
         log.info("wrote %s/%s", self.path, part)
         return part
@@ -164,24 +230,36 @@ class Table:
             kept -= 1
         self.write(needed(self._read(manifest, manifest.parts[kept:])), keep=manifest.parts[:kept])
 
-    def _read(self, manifest: _Manifest, parts: Sequence[str]) -> DataFrame:
-        if len(parts) == 1:
-            return self._load(parts[0], manifest.layout, StructType.fromJson(manifest.schema))
-        rows, keys = self._stacked(manifest, parts), manifest.layout.keys
+    def _part_of(self, batch: str | None) -> str | None:
+        """The part that a batch was written as, however long ago."""
+        if batch and self._batches.has(_file_name(batch)):
+            return self._batches.read_text(_file_name(batch))
+        return self._manifest().batches.get(batch)
+
+    def _read(
+        self, manifest: _Manifest, parts: Sequence[str], where: Column | None = None
+    ) -> DataFrame:
+        rows, keys = self._stacked(manifest, parts, where), manifest.layout.keys
         columns = rows.drop("_part").columns
-        if keys:
+        if keys and len(parts) > 1:
             newest = {name: f"max_by({name}, _part)" for name in columns if name not in keys}
             # A part holds each key once, so there is nothing to combine before the shuffle.
             rows = combine_rows(rows.repartition(*keys), keys, newest | manifest.layout.combine)
         return rows.select(columns)
 
-    def _stacked(self, manifest: _Manifest, parts: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(manifest.schema)
-        numbered = (
-            self._load(part, manifest.layout, schema).withColumn("_part", F.lit(number))
-            for number, part in enumerate(parts)
-        )
-        return reduce(DataFrame.unionByName, numbered)
+    def _stacked(self, manifest: _Manifest, parts: Sequence[str], where: Column | None) -> DataFrame:
+        schema, rows = StructType.fromJson(manifest.schema), None
+        for number, part in enumerate(parts):
+            if part in manifest.shop_lists:
+                listed = f"{self.path}/{manifest.shop_lists[part]}"
+                shops = self.spark.read.schema(rows.select(SHOP).schema).parquet(listed)
+                rows = rows.join(shops, SHOP, "left_anti").select(rows.columns)
+            own = self._load(part, manifest.layout, schema).withColumn("_part", F.lit(number))
+            rows = own if rows is None else rows.unionByName(own)
+        return (rows if where is None else rows.where(where)).drop(*manifest.layout.derived)
+
+    def _as_stored(self, part: str, rows: DataFrame) -> DataFrame:
+        return self._load(part, self.layout, rows.schema).drop(*self.layout.derived)
 
     def _load(self, part: str, layout: Layout, schema: StructType) -> DataFrame:
         folder = f"{self.path}/{part}"
@@ -209,16 +287,15 @@ class KeyedTable(Table):
 
         A batch whose name was merged before is not computed again.
         """
-        manifest = self._manifest()
-        if batch in manifest.batches:
-            return self._load(manifest.batches[batch], self.layout, rows.schema)
+        if part := self._part_of(batch):
+            return self._as_stored(part, rows)
         self.compact_if_due()
         return self.append(rows, batch)
 
-    def read_unmerged(self) -> DataFrame:
+    def read_unmerged(self, where: Column | None = None) -> DataFrame:
         """The stored rows without a shuffle; a key may come once for each part."""
         manifest = self._manifest()
-        return self._stacked(manifest, manifest.parts).drop("_part")
+        return self._stacked(manifest, manifest.parts, where).drop("_part")
 
 
 class Outputs:
@@ -237,16 +314,45 @@ class Outputs:
         return Table(self.spark, self.path(name), layout)
 
     def keyed_table(
-        self, name: str, keys: Sequence[str], combine: Mapping[str, str] | None = None
+        self,
+        name: str,
+        keys: Sequence[str],
+        combine: Mapping[str, str] | None = None,
+        layout: Layout = PARQUET,
     ) -> KeyedTable:
         """The table of this name, opened for merging."""
-        return KeyedTable(self.spark, self.path(name), Layout(keys=keys, combine=combine or {}))
+        layout = replace(layout, keys=keys, combine=combine or {})
+        return KeyedTable(self.spark, self.path(name), layout)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def store(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> DataFrame:
+        """Replace a table, and return its rows as stored."""
+        return self.table(name, layout).replace(rows)
+
     def save(self, name: str, rows: DataFrame, **side_tables: DataFrame) -> DataFrame:
         """Replace a table, and any side tables at the same time; return the first as stored."""
-        tables = {name: rows, **side_tables}
-        writes = [partial(self.table(key).replace, content) for key, content in tables.items()]
+        writes = [partial(self.store, *table) for table in {name: rows, **side_tables}.items()]
         return run_together(self.spark, *writes)[0]
+
+
+class ShopOutputs(Outputs):
+    """An output folder as a job on some `shops` sees it.
+
+    Storing replaces only their rows, and reading a table stored here gives only their rows.
+    """
+
+    def __init__(self, outputs: Outputs, shops: DataFrame) -> None:
+        super().__init__(outputs.spark, outputs.folder)
+        self._shop_list, self._stored = f"_shops/{uuid.uuid4().hex}", {}
+        shops.write.parquet(self.path(self._shop_list))
+        self.shops = self.spark.read.schema(shops.schema).parquet(self.path(self._shop_list))
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._stored[name]
+
+    def store(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> DataFrame:
+        """Replace the shops' rows of a table, and return them as stored."""
+        self._stored[name] = self.table(name, layout).replace_shops(rows, f"../{self._shop_list}")
+        return self._stored[name]

@@ -21,6 +21,8 @@ from stockcast.sources.inputs import SCHEMAS
 
 def sample_dir(size: str) -> str:
     """The sample tables of one size, such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
@@ -64,6 +66,15 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def deliver(data_dir: Path | str, name: str, rows: pa.Table) -> Path:
+    """Add a file to an input table that is a folder, and return its path."""
+    folder = Path(data_dir) / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    path = folder / f"delivery{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(rows, path)
+    return path
+
+
 def sql_result(data_dir: str, sql: str, **extra_tables: pa.Table) -> pa.Table:
     """Run SQL in DuckDB over a folder of input tables."""
     with duckdb.connect() as connection:
@@ -101,6 +112,22 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the plans of all queries run within it."""
+
+    def finished() -> object:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList()
+
+    earlier, plans = finished(), []
+    last = -1 if earlier.isEmpty() else earlier.last().executionId()
+    yield plans
+    newest_first = finished().reverseIterator()
+    while newest_first.hasNext() and (query := newest_first.next()).executionId() > last:
+        plans.append(query.physicalPlanDescription() or "")
+
+
 def file_times(folder: str, pattern: str = "**/*") -> dict[Path, int]:
     """When each file in a folder was last changed."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).glob(pattern)}

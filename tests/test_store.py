@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from stockcast import session
 from stockcast.session import shared_folder
 from stockcast.sources import store
 from stockcast.sources.csv_files import CSV
@@ -63,6 +64,41 @@ def test_sums_count_each_batch_once_across_compaction(outputs, rows, monkeypatch
     assert len(table.folders()) == 2
 
 
+def test_a_batch_is_remembered_without_the_manifest_growing(outputs, rows):
+    table = outputs.keyed_table("t", ["key"], {"n": "sum(n)"})
+    for batch in ("oldest/0", "middle", None, "newest"):
+        table.merge(rows(("a", 1)), batch)
+    assert [table.has_batch(name) for name in ("oldest/0", "middle", "newest", "other", None)] == [
+        *[True] * 3,
+        *[False] * 2,
+    ]
+    assert "oldest" not in max(Path(table.path).glob("_manifests/*.json")).read_text()
+
+
+def test_replacing_some_shops_keeps_the_others_across_compaction(spark, outputs, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PARTS", 3)
+
+    def of_shops(first, last, n):
+        return spark.range(first, last + 1).selectExpr(f"{n} n", "id shop_id")
+
+    outputs.store("t", of_shops(1, 4, 0))
+    for n in (1, 2, 3):
+        own = store.ShopOutputs(outputs, of_shops(n, n + 1, n).select("shop_id"))
+        assert tuples(own.store("t", of_shops(n, n, n))) == tuples(own["t"]) == [(n, n)]
+        untouched = [(0, shop_id) for shop_id in range(n + 2, 5)]
+        assert tuples(outputs["t"]) == [*untouched, *[(done, done) for done in range(1, n + 1)]]
+    assert len(outputs.table("t").parts()) == 2
+
+
+def test_work_is_sized_by_its_input_unless_a_number_was_chosen(spark, sample, monkeypatch):
+    path = Path(sample, "till_rows.parquet")
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_TASK", path.stat().st_size // 500)
+    assert session.compute_partitions(spark, spark.read.parquet(str(path))) == 8
+    unset = spark.newSession()
+    unset.conf.unset("spark.sql.shuffle.partitions")
+    assert session.compute_partitions(unset, unset.read.parquet(str(path)).distinct()) == 500
+
+
 def test_a_reader_needs_only_the_name(outputs, rows):
     sums = outputs.keyed_table("sums", ["key"], {"n": "sum(n)"})
     for n in (1, 2):
@@ -121,8 +157,8 @@ def _session_stub(master, settings, in_use=None):
     "in_use, n_changes", [(None, 1), ("file:/tmp/1", 1), ("hdfs://host:8020/shared/1", 0)]
 )
 def test_shared_folder_follows_the_session(in_use, n_changes):
-    session, chosen = _session_stub("yarn", {"spark.checkpoint.dir": "hdfs:///shared"}, in_use)
-    assert shared_folder(session) == "hdfs:///shared"
+    stub, chosen = _session_stub("yarn", {"spark.checkpoint.dir": "hdfs:///shared"}, in_use)
+    assert shared_folder(stub) == "hdfs:///shared"
     assert chosen == ["hdfs:///shared"] * n_changes
 
 
