@@ -26,21 +26,19 @@ from stockcast.operators.similarity import (
 from stockcast.operators.skew import as_lookup, first_rows
 from stockcast.session import stage
 
-# Bounds the broadcast of the centres: 50 MB at 384 dimensions. Fuller cells are tiled.
+# Bounds the broadcast of the centres: 50 MB at 384 dimensions.
 MAX_CELLS = 16_384
 
 # Vectors are scored against the centres in slices, whose scores take 64 MB at most.
 ROWS_AT_A_TIME = 512
 
-TRAINING_ROWS_PER_CELL = 64
 TRAINING_ITERATIONS = 4
 CELLS_SEARCHED = 8
 SEED = 7
 
 
-def _cell_centres(corpus: DataFrame, n_rows: int, n_cells: int) -> np.ndarray:
-    """Place the centres by a seeded sample. They only steer the search, which covers all rows."""
-    sample = corpus.sample(min(n_cells * TRAINING_ROWS_PER_CELL / n_rows, 1.0), SEED)
+def _cell_centres(corpus: DataFrame, n_cells: int) -> np.ndarray:
+    """Place the centres by k-means over all rows."""
     k_means = KMeans(
         k=n_cells,
         distanceMeasure="cosine",
@@ -49,7 +47,7 @@ def _cell_centres(corpus: DataFrame, n_rows: int, n_cells: int) -> np.ndarray:
         seed=SEED,
         solver="block",
     )
-    model = k_means.fit(sample.select(array_to_vector("vector").alias("features")))
+    model = k_means.fit(corpus.select(array_to_vector("vector").alias("features")))
     centres = np.array(model.clusterCenters())
     return centres / np.linalg.norm(centres, axis=1, keepdims=True)
 
@@ -83,19 +81,20 @@ def approximate_nearest(
     corpus_id: str,
     k: int,
     cells_searched: int = CELLS_SEARCHED,
+    max_cells: int = MAX_CELLS,
 ) -> DataFrame:
     """Up to `k` close corpus rows per probe, with `match_rank`, `corpus_id` and `similarity`.
 
     Copies cost nothing extra: a vector that many probes share is looked up once, and of a corpus
-    vector's copies only the `k` with the lowest ids, which win every tie, are indexed.
+    vector's copies only the `k` with the lowest ids, which win every tie, are indexed. Beyond
+    `max_cells`, cells get fuller. They are searched whole, in tiles, which costs time but no match.
     """
-    n_rows = corpus.count()
-    n_cells = min(math.isqrt(n_rows), MAX_CELLS)
+    n_cells = min(math.isqrt(corpus.count()), max_cells)
     if n_cells <= cells_searched:
         home_cell = searched_cells = F.lit([0])
     else:
         context = corpus.sparkSession.sparkContext
-        centres = context.broadcast(_cell_centres(corpus, n_rows, n_cells))
+        centres = context.broadcast(_cell_centres(corpus, n_cells))
         home_cell, searched_cells = (_nearest_cells(centres, n) for n in (1, cells_searched))
 
     probes = probes.withColumn("vector_id", _vector_id())
