@@ -20,6 +20,7 @@ _FIELD = rf',("{_QUOTED_TEXT}"?[^,]*|[^,]*)'
 _QUOTED_FIELD = rf'(?s)"({_QUOTED_TEXT})"?(.*)'
 _FIRST_LINE = rf"\A{BYTE_ORDER_MARK}?(?:[ \t\r]*+\n)*+([^\n]*)"
 _INTEGER = r"\A[+-]?[0-9]+\z"
+_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
 _DATE = r"\A(?!0000)[0-9]{4}(?:-[0-9]{2}-[0-9]{2}|/[0-9]{1,2}/[0-9]{1,2})\z"
 
 
@@ -80,8 +81,8 @@ def as_integer(text: Column) -> Column:
 
 
 def as_number(text: Column) -> Column:
-    """A finite number, otherwise null."""
-    number = text.try_cast("double")
+    """A finite integer or number with a decimal point, otherwise null."""
+    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
     return F.when(F.abs(number) < float("inf"), number)
 
 

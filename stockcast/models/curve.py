@@ -26,16 +26,11 @@ PRIOR_DAYS = 2
 
 @dataclass(frozen=True)
 class CurveSpec:
-    """The settings of a fit.
-
-    Prior scales apply to demand divided by its largest value. The yearly cycle stays at zero
-    until the history spans `yearly_from_days`, or always if that is None: on less than a year
-    it cannot be told from the trend, and the two run apart as soon as the history ends.
-    """
+    """The settings of a fit. Prior scales apply to demand divided by its largest value."""
 
     changepoint_prior_scale: float = 0.05
     seasonality_prior_scale: float = 10.0
-    yearly_from_days: int | None = 365
+    yearly: bool = True
     bend_on_sales_days: bool = False
     tolerance: float = 1e-4
 
@@ -124,9 +119,8 @@ def fit_curve(
         centre = weather.mean(axis=0)
         spread = np.where(np.ptp(weather, axis=0) > 0, weather.std(axis=0, ddof=1), np.inf)
         standardised = (weather - centre) / spread
-    has_year = spec.yearly_from_days is not None and span + 1 >= spec.yearly_from_days
     blocks = {
-        "yearly": _waves(days, "yearly") if has_year else no_terms,
+        "yearly": _waves(days, "yearly") if spec.yearly else no_terms,
         "weekly": _waves(days, "weekly"),
         "weather": standardised,
     }
@@ -156,3 +150,14 @@ def fit_curve(
     }
     effects = {name: block @ weights_of[name] for name, block in blocks.items()}
     return Curve(terms, trend, effects)
+
+
+def bend_significances(days: np.ndarray, demand: np.ndarray, curve: Curve) -> np.ndarray:
+    """Each bend's change of slope over its standard error, were it the only bend."""
+    elapsed = days - days[0]
+    hinges = np.maximum(elapsed[:, None] - curve.terms["bend_days"], 0)
+    rivals = np.column_stack([np.ones(len(days)), elapsed / elapsed[-1], _waves(days, "yearly")])
+    own_part = hinges - rivals @ np.linalg.lstsq(rivals, hinges, rcond=None)[0]
+    # Demand comes in whole units, so it scatters at least as much as rounding does.
+    scatter = max(np.std(demand - curve.fitted), 12**-0.5)
+    return np.abs(curve.terms["slope_changes"]) * np.linalg.norm(own_part, axis=0) / scatter

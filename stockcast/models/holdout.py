@@ -11,11 +11,11 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcast.functions.stats import mean_absolute
-from stockcast.keys import ITEM, ITEM_DAY
+from stockcast.keys import ITEM, ITEM_DAY, VARIANTS
 from stockcast.models.curve import CurveSpec
 from stockcast.models.per_item import ItemSeries, epoch_day, map_items, one_row_per_day
 from stockcast.models.seasonal import DEFAULT_SPEC, MODEL_COLUMNS, fit_item, interval_80, predict
@@ -102,7 +102,7 @@ def history_length_predictions(series: DataFrame, cutoff: date, test_days: int)
     recent = cutoff - timedelta(days=SHORT_HISTORY_DAYS - 1)
     trainings = {
         "long": Training(cutoff),
-        "short": Training(cutoff, recent, MIN_SHORT_DAYS, CurveSpec(yearly_from_days=None)),
+        "short": Training(cutoff, recent, MIN_SHORT_DAYS, CurveSpec(yearly=False)),
     }
 
     def of(training: str, column: str) -> Column:
@@ -132,3 +132,23 @@ def interval_predictions(series: DataFrame, cutoff: date, test_days: int) -> Dat
     forecast = F.col("forecast_weather")
     days = _predictions(series, {"long": Training(cutoff)}, test_days)
     return days.select(*ITEM_DAY, "actual", forecast.alias("forecast"), *interval_80(forecast))
+
+
+def later_predictions(models: DataFrame, series: DataFrame) -> DataFrame:
+    """The days since each stored model's training: `actual`, `naive` and `forecast_weather`."""
+    is_known = F.col("sale_date") <= F.col("trained_through")
+    known_mean = F.avg(F.when(is_known, F.col("daily_demand")))
+    item, weekday = Window.partitionBy(ITEM), Window.partitionBy(*ITEM, F.weekday("sale_date"))
+    later = (
+        series.join(models.select(*ITEM, "trained_through"), ITEM)
+        .withColumn("naive", F.coalesce(known_mean.over(weekday), known_mean.over(item)))
+        .where(~is_known)
+        .join(models.select(*ITEM, *VARIANTS), ITEM)
+    )
+    shown = ["daily_demand actual", "naive", "forecast_weather"]
+    return predict(later, "sale_date").selectExpr(*ITEM_DAY, *shown)
+
+
+def later_errors(predictions: DataFrame) -> DataFrame:
+    """Each item's mean absolute errors over its `later_predictions`."""
+    return _errors(predictions, ITEM, naive="naive", recent="forecast_weather")

@@ -9,7 +9,6 @@ which lets large and small sellers share coefficients.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -31,9 +30,9 @@ RECENT_PERIODS = 3
 
 RIDGE = 1.0
 
-# The model learns from a freak day as if it had sold this many times the item's median. Otherwise
-# one such day of one item would bend the coefficients that all items share.
-FREAK_FACTOR = 20
+# A training day loses weight once its demand or a feature exceeds this many times the item's
+# median. Otherwise one freak day of one item would bend the coefficients that all items share.
+FULL_WEIGHT_UP_TO = 5
 
 # An `own_` term is the effect seen in the item's history. Its plain twin is shared by all items.
 FEATURES = [
@@ -99,12 +98,13 @@ def summarise_items(series: DataFrame, cutoff: date, period_days: int) -> DataFr
         past, later = item[~is_later], item[is_later]
         if len(past) == 0:
             return
-        limit = FREAK_FACTOR * max(np.median(past.demand), 1)
-        demand = item.demand.clip(-limit, limit)
-        features = _features(replace(item, demand=demand), period)
+        features = _features(item, period)
         level = features["level"]
-        rows = np.column_stack([*(features[name] for name in FEATURES), demand - level])
-        rows = (rows / np.sqrt(np.maximum(level, 1))[:, None])[(period > period[0]) & ~is_later]
+        rows = np.column_stack([*(features[name] for name in FEATURES), item.demand - level])
+        largest = np.abs([item.demand, level, features["last_period"], features["all_time"]]).max(0)
+        usual = FULL_WEIGHT_UP_TO * max(np.median(past.demand), 1)
+        weights = (usual / np.maximum(largest, usual)) ** 2 / np.sqrt(np.maximum(level, 1))
+        rows = (rows * weights[:, None])[(period > period[0]) & ~is_later]
         yield {name: values[is_later] for name, values in features.items()} | {
             "cross_products": (rows.T @ rows).ravel(),
             "days": later.days,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stockcast.functions.dates import each_date
 from stockcast.functions.numbers import forecast_units, non_negative
 from stockcast.keys import ITEM, VARIANTS
-from stockcast.models.curve import CurveSpec, fit_curve
+from stockcast.models.curve import CurveSpec, bend_significances, fit_curve
 from stockcast.models.features import CYCLES, N_TERMS, wave_terms
 from stockcast.models.per_item import ItemSeries, map_items, one_row_per_day
 from stockcast.operators.modeling import REGRESSORS, attach_weather
@@ -31,9 +31,12 @@ TREND_SPEC = CurveSpec(bend_on_sales_days=True, tolerance=1e-6)
 # Count data scatters with the root of its level; below this level it is taken to scatter no less.
 MIN_SCATTER_LEVEL = 1.0
 
-# No forecast exceeds this many times the item's best day. A curve that was learned on a few dry
-# days would otherwise answer the first downpour with an absurd number, and a false alert.
-MAX_OVER_BEST_DAY = 2
+# A forecast above this many times the item's best day is listed as doubtful.
+DOUBTFUL_OVER_BEST_DAY = 2
+
+# The standard errors that a bend in the trend must reach to be listed. The fit has already shrunk
+# the bends, so about one flat series in a hundred has one this large.
+MIN_SIGNIFICANCE = 1.0
 
 # The trend is in units, and bends `bend_days` after `first_date`. Effects are shares of the
 # trend; an effect that a curve does not have is an empty array.
@@ -103,13 +106,7 @@ def compare_variants(models: DataFrame) -> DataFrame:
 
 
 def _curve_ahead(curve: str, day: str) -> Column:
-    """The value of the stored curve in column `curve` on a date after its history.
-
-    The trend is carried on for no longer than the history that it was learned from, and then
-    held level, so that a few days of rising sales do not grow without end.
-    """
-    span = f"datediff({curve}.last_date, {curve}.first_date)"
-    days_ahead = f"least(datediff({day}, {curve}.last_date), {span})"
+    """The value of the stored curve in column `curve` on a date after its history."""
     terms = {cycle: wave_terms(day, cycle) for cycle in CYCLES}
     terms["weather_effects"] = [
         f"({measure} - get({curve}.weather_means, {i}))" for i, measure in enumerate(REGRESSORS)
@@ -119,9 +116,8 @@ def _curve_ahead(curve: str, day: str) -> Column:
         products = (f"get({curve}.{weights}, {i}) * {x}" for i, x in enumerate(terms[weights]))
         return f"coalesce({' + '.join(products)}, 0)"
 
-    trend = f"{curve}.last_level + {curve}.last_slope * {days_ahead}"
-    value = non_negative(F.expr(f"({trend}) * (1 + {' + '.join(map(effect, terms))})"))
-    return F.least(value, non_negative(MAX_OVER_BEST_DAY * F.col(f"{curve}.best_day")))
+    trend = f"{curve}.last_level + {curve}.last_slope * datediff({day}, {curve}.last_date)"
+    return non_negative(F.expr(f"({trend}) * (1 + {' + '.join(map(effect, terms))})"))
 
 
 def predict(rows: DataFrame, day: str) -> DataFrame:
@@ -136,12 +132,36 @@ def predict(rows: DataFrame, day: str) -> DataFrame:
 
 
 def forecast(models: DataFrame, weather: DataFrame, calendar: Calendar) -> DataFrame:
-    """Both forecasts of every modeled item for each day of the window, with that day's weather."""
+    """Both forecasts for each day of the window, with its weather, of models with `item_name`."""
     days = models.withColumn("forecast_date", each_date(calendar.today, calendar.forecast_end))
     shown = [*REGRESSORS, "condition_text"]
     rows = attach_weather(days, expected(weather, calendar), "forecast_date", shown)
     units = [forecast_units(F.col(f"forecast_{v}")).alias(f"forecast_{v}") for v in VARIANTS]
-    return predict(rows, "forecast_date").select(*ITEM, "forecast_date", *shown, *units)
+    return predict(rows, "forecast_date").select(*ITEM, "item_name", "forecast_date", *shown, *units)
+
+
+def doubtful_forecasts(forecasts: DataFrame, models: DataFrame) -> DataFrame:
+    """The items whose forecasts a planner should look over, with a flag for each ground.
+
+    above_best_day     a forecast is over twice the item's best day, as after weather never seen
+    beyond_history     the trend is carried on for longer than the history that it came from
+    under_a_year       the history is too short to tell the yearly cycle from the trend
+    """
+    peaks = forecasts.groupBy(*ITEM, "item_name").agg(
+        F.max(F.greatest(*[f"forecast_{variant}" for variant in VARIANTS])).alias("peak_forecast"),
+        F.max("forecast_date").alias("window_end"),
+    )
+    flagged = peaks.join(models.select(*ITEM, "baseline.*"), ITEM).selectExpr(
+        *ITEM,
+        "item_name",
+        "peak_forecast",
+        "best_day",
+        "datediff(last_date, first_date) + 1 history_span",
+        f"peak_forecast > greatest({DOUBTFUL_OVER_BEST_DAY} * best_day, 0) above_best_day",
+        "datediff(window_end, last_date) > history_span beyond_history",
+        "history_span < 365 under_a_year",
+    )
+    return flagged.where("above_best_day OR beyond_history OR under_a_year")
 
 
 def interval_80(prediction: Column) -> list[Column]:
@@ -183,11 +203,11 @@ def daily_components(decomposed: DataFrame) -> DataFrame:
     return days.withColumn("fitted", F.expr("trend * (1 + weekly + yearly)"))
 
 
-def changepoints(history: DataFrame, min_change: float = 0.01) -> DataFrame:
+def changepoints(history: DataFrame, min_significance: float = MIN_SIGNIFICANCE) -> DataFrame:
     """The dates on which each item's trend bends, with its slopes in units a day, per day.
 
-    A bend is listed if, kept up over the item's whole history, it would move the trend by more
-    than `min_change` of the item's highest demand. The fit leaves the others next to zero.
+    A bend's `significance` is its size in standard errors, given the item's own scatter and what
+    a straight trend and the yearly cycle could explain as well. Pass 0 to list every bend.
     """
 
     def bends(item: ItemSeries) -> Iterator[dict]:
@@ -196,18 +216,19 @@ def changepoints(history: DataFrame, min_change: float = 0.01) -> DataFrame:
         curve = fit_curve(item.days, item.demand, TREND_SPEC)
         changes, elapsed = curve.terms["slope_changes"], item.days - item.days[0]
         slopes_after = curve.terms["last_slope"] - changes.sum() + np.cumsum(changes)
-        smallest = min_change * np.abs(item.demand).max() / elapsed[-1]
         rows = np.searchsorted(elapsed, curve.terms["bend_days"])
-        for row, change, slope_after in zip(rows, changes, slopes_after):
-            if abs(change) > smallest:
+        significances = bend_significances(item.days, item.demand, curve)
+        for row, change, slope_after, significance in zip(rows, changes, slopes_after, significances):
+            if significance >= min_significance:
                 yield {
                     "change_date": int(item.days[row]),
                     "trend": curve.trend[row],
                     "slope_before": slope_after - change,
                     "slope_after": slope_after,
                     "slope_change": change,
+                    "significance": significance,
                 }
 
     columns = """change_date date, trend double,
-        slope_before double, slope_after double, slope_change double"""
+        slope_before double, slope_after double, slope_change double, significance double"""
     return map_items(history, bends, columns)

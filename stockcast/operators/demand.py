@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stockcast.functions.dates import day_name, each_date, is_weekend
 from stockcast.functions.day_sets import block_of, day_bit
 from stockcast.functions.stats import centred_mean
-from stockcast.keys import DAILY_ROW, ITEM, ITEM_DAY, SPELLING
+from stockcast.keys import DAILY_ROW, ITEM, ITEM_DAY, SALES_FILE, SPELLING
 from stockcast.operators import weeks
 from stockcast.settings import Calendar
 
@@ -44,6 +44,31 @@ def daily_rows(sales: DataFrame) -> DataFrame:
     return weeks.unpack(demand_weeks(sales, SPELLING)).select(*DAILY_ROW, "daily_demand")
 
 
+def counted_daily_rows(sales: DataFrame) -> DataFrame:
+    """The `daily_rows`, each with the `n_rows` that were summed."""
+    daily = {"daily_demand": _TOTAL_UNITS, "n_rows": "count(*)"}
+    packed = weeks.pack(sales.where(is_complete()), SPELLING, "sale_date", daily)
+    return weeks.unpack(packed).select(*DAILY_ROW, *daily)
+
+
+def file_weeks(sales: DataFrame) -> DataFrame:
+    """All till rows, incomplete ones too, per file, spelling and week: `units` and `n_rows`."""
+    keys = [*SALES_FILE, "item_id", "item_name"]
+    return weeks.pack(sales, keys, "sale_date", {"units": _TOTAL_UNITS}, F.expr("count(*) n_rows"))
+
+
+def daily_rows_in_date_order(by_file: DataFrame) -> DataFrame:
+    """The `daily_rows` from `file_weeks`, with a stretch of consecutive weeks in each task."""
+    each_day = ", ".join(f"sum(units[{weekday}])" for weekday in range(7))
+    packed = (
+        by_file.dropna(subset=[*SPELLING, "monday"])
+        .repartitionByRange("monday", *ITEM)
+        .groupBy(*SPELLING, "monday")
+        .agg(F.expr(f"array({each_day}) daily_demand"))
+    )
+    return weeks.unpack(packed).select(*DAILY_ROW, "daily_demand")
+
+
 def item_days(sales: DataFrame) -> DataFrame:
     """Sum till rows to `daily_demand` per item and date, whatever the spelling of its name."""
     return weeks.unpack(demand_weeks(sales, ITEM))
@@ -75,10 +100,28 @@ def history_days(sales: DataFrame, calendar: Calendar) -> DataFrame:
     return item_series(in_history(sales, calendar))
 
 
-def history_totals(days: DataFrame) -> DataFrame:
-    """Each item's `n_days` with sales, and their `history_demand`."""
-    totals = F.count("*").alias("n_days"), F.sum("daily_demand").alias("history_demand")
-    return days.groupBy(ITEM).agg(*totals)
+def history_totals(series: DataFrame) -> DataFrame:
+    """Each item's `n_days` with sales, its `n_weather_days` among them, and `history_demand`."""
+    return series.groupBy(ITEM).agg(
+        F.count("*").alias("n_days"),
+        F.expr("count(temp_avg, precipitation) n_weather_days"),
+        F.sum("daily_demand").alias("history_demand"),
+    )
+
+
+def history_items(sales: DataFrame, calendar: Calendar) -> DataFrame:
+    """The items in the history of till rows or daily rows, each with its first `item_name`.
+
+    Of several names on the first day, the least counts.
+    """
+    return (
+        in_history(sales, calendar)
+        .where(is_complete())
+        .groupBy(SPELLING)
+        .agg(F.min("sale_date").alias("first_date"))
+        .groupBy(ITEM)
+        .agg(F.expr("min(struct(first_date, item_name)).item_name AS item_name"))
+    )
 
 
 def weekday_sums(sales: DataFrame, series: Sequence[str]) -> DataFrame:

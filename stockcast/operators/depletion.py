@@ -89,6 +89,14 @@ def daily_depletion(
     )
 
 
+def anchored_depletion(days: DataFrame, stock: DataFrame) -> DataFrame:
+    """`daily_depletion` as curves by `curve_date`, each starting from the count on the run's eve."""
+    remaining = [f"remaining_{variant}" for variant in VARIANTS]
+    full = [F.col("current_stock").cast(UNITS) for _ in remaining]
+    anchors = stock.select(*RUN_ITEM, F.date_sub("run_date", 1), *full)
+    return days.selectExpr(*RUN_ITEM, "forecast_date curve_date", *remaining).union(anchors)
+
+
 def item_stockouts(forecasts: DataFrame, stock: DataFrame) -> DataFrame:
     """One row per run and forecast item: its stock, its days, and per variant a total and a date.
 

@@ -34,8 +34,8 @@ class Thresholds:
 
 DEFAULT_THRESHOLDS = Thresholds()
 
-# For the lexical encoder. A profile names one of a sentence's five items, so they share less.
-LEXICAL_THRESHOLDS = Thresholds(warn=0.20, accept=0.25)
+# For the lexical encoder, with which a name scores about 0.7 if a profile has it, else under 0.2.
+LEXICAL_THRESHOLDS = Thresholds(warn=0.25, accept=0.45)
 
 
 def _sales_files(files: DataFrame) -> DataFrame:
@@ -106,6 +106,30 @@ def score_files(
     )
 
 
+def average_scores(files: DataFrame, scored_names: DataFrame) -> DataFrame:
+    """Score each sales file by all its rows, from the scores and `n_rows` of each name in it.
+
+    `item_sim` is the mean over the rows. A file is foreign only if most of its rows are, and
+    `foreign_sim` is then the mean over those. Names that could not be checked do not count.
+    """
+    foreign_rows = "sum(n_rows) FILTER (WHERE foreign_sim IS NOT NULL)"
+    mean_if_most = f"if(2 * {foreign_rows} > sum(n_rows), sum(foreign_sim * n_rows) / {foreign_rows}, NULL)"
+    means = (
+        scored_names.where("is_checked")
+        .groupBy("file_id")
+        .agg(
+            F.expr("round(sum(item_sim * n_rows) / sum(n_rows), 4) item_sim"),
+            F.expr(f"round({mean_if_most}, 4) foreign_sim"),
+        )
+    )
+    return (
+        _sales_files(files)
+        .join(means, "file_id", "left")
+        .withColumns({"is_checked": F.isnotnull("item_sim"), "schema_sim": F.lit(None)})
+        .fillna(UNCHECKED, ["item_sim"])
+    )
+
+
 def _boundary_hit(warn: float | Column) -> Column:
     return F.coalesce(F.col("foreign_sim") >= warn, F.lit(False))
 

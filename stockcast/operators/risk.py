@@ -96,6 +96,14 @@ def forecast_means_by_name(forecasts: DataFrame) -> DataFrame:
     return named.groupBy(*RUN, "item_name").agg(n_days.alias("n_days"), *means)
 
 
+def forecast_lists(forecasts: DataFrame) -> DataFrame:
+    """Per item of one run: `item_name`, and `baseline_forecasts` and `weather_forecasts` by date."""
+    values = [F.col(f"forecast_{variant}").cast("double").alias(variant) for variant in VARIANTS]
+    days = F.sort_array(F.collect_list(F.struct("forecast_date", *values)))
+    lists = [days[variant].alias(f"{variant}_forecasts") for variant in VARIANTS]
+    return forecasts.groupBy(ITEM).agg(F.min("item_name").alias("item_name"), *lists)
+
+
 def chart_bars(summary: DataFrame) -> DataFrame:
     """Bar heights and colours from the summary's labels. Bars stop one day past the horizon."""
     ceiling = F.col("horizon") + 1

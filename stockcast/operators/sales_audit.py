@@ -21,9 +21,9 @@ def _date_span() -> list[Column]:
     return [F.min("sale_date").alias("first_date"), F.max("sale_date").alias("last_date")]
 
 
-def rows_per_file(sales: DataFrame) -> DataFrame:
-    """How many rows each sales file brought."""
-    return sales.groupBy(SALES_FILE).agg(F.count("*").alias("n_rows"))
+def rows_per_file(file_weeks: DataFrame) -> DataFrame:
+    """How many rows each sales file brought, from `demand.file_weeks`."""
+    return file_weeks.groupBy(SALES_FILE).agg(F.sum("n_rows").alias("n_rows"))
 
 
 def audit_files(sales: DataFrame) -> DataFrame:

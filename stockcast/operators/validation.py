@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from stockcast.functions import csv_text
 from stockcast.functions.labels import ACCEPTED, REJECTED, WARNING
-from stockcast.sources.csv_files import SALES_COLUMNS, STOCK_COLUMNS, missing_columns, with_header
+from stockcast.sources.csv_files import (
+    SALES_COLUMNS,
+    STOCK_COLUMNS,
+    missing_columns,
+    records,
+    with_fields,
+    with_header,
+)
 
 # The wording of the sentences that the text encoder receives, and how much of a file they quote.
 COLUMN_SENTENCE = "CSV file with columns: "
@@ -62,9 +69,11 @@ def query_sentences(files: DataFrame) -> DataFrame:
     )
 
 
-def named_items() -> Column:
-    """A file's `item_sentence`, or null if it names no item."""
-    return F.nullif("item_sentence", F.lit(ITEM_SENTENCE + NO_ITEMS))
+def item_names(files: DataFrame) -> DataFrame:
+    """Every distinct `item_name` of each sales file, with the `n_rows` that have it."""
+    lines = records(with_header(files.where("file_role = 'sales'")))
+    named = with_fields(lines, ["item_name"]).groupBy("file_id", "shop_id", "item_name")
+    return named.agg(F.count("item_name").alias("n_rows")).where("n_rows > 0")
 
 
 def file_results(gate: DataFrame, decisions: DataFrame) -> DataFrame:

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.keys import ITEM
+from stockcast.keys import ITEM, SHOP
 from stockcast.models import features, holdout, seasonal, weekday
 from stockcast.operators import demand, modeling, stock
+from stockcast.operators.skew import broadcast_if_small
 from stockcast.session import materialize, run_together, stage
 from stockcast.settings import DEFAULT_CALENDAR, Calendar
 from stockcast.sources.inputs import Inputs, read_table
 from stockcast.sources.store import KeyedTable, Outputs
 
+# Models are scored on the sales of this many days, and are stale if they err this much more there.
+FEEDBACK_DAYS, STALE_MARGIN = 14, 0.5
+
 
 def read_series(inputs: Inputs, calendar: Calendar) -> DataFrame:
     """Every item's history days with their weather."""
@@ -33,31 +40,64 @@ def model_store(outputs: Outputs) -> KeyedTable:
 
 
 def update_models(
-    series: DataFrame, outputs: Outputs, retrain: bool = False, keep_others: bool = False
+    rows: DataFrame,
+    items: DataFrame,
+    outputs: Outputs,
+    retrain: bool = False,
+    keep_others: bool = False,
+    uploads: DataFrame | None = None,
+    to_series: Callable[[DataFrame], DataFrame] = lambda series: series,
 ) -> DataFrame:
-    """Fit the items that have no stored model, or with `retrain` all; return the series' models.
+    """Fit those `items` of `rows` that have no stored model, or all; return the items' models.
 
-    Retraining drops the models of items outside the series, unless told to `keep_others`. Items
-    with a single day get no model and are listed in `items_too_short`.
+    If the rows are not yet a series, `to_series` makes one, of only the items that are fitted.
+    Retraining drops the models of other items, unless told to `keep_others`. Items with a single
+    day get no model and are listed in `items_too_short`. A model that is fitted for one of the
+    `uploads`, which has a row per shop, notes that `upload_id`.
     """
     store = model_store(outputs)
     reuse = store.exists() and not retrain
-    unmodeled = series.join(store.read(), ITEM, "left_anti") if reuse else series
-    fits = materialize(seasonal.fit_models(unmodeled))
+    if reuse:
+        new_items = items.select(ITEM).join(store.read_unmerged(), ITEM, "left_anti")
+        rows = rows.join(broadcast_if_small(new_items), ITEM, "left_semi")
+    fits = materialize(seasonal.fit_models(to_series(rows)))
     too_short = fits.where("baseline IS NULL").select(*ITEM, "n_days")
+    if uploads is None:
+        fits = fits.withColumn("upload_id", F.lit(None).cast("bigint"))
+    else:
+        fits = fits.join(uploads, SHOP)
     write = store.merge if reuse or keep_others else store.replace
     fitted, _ = run_together(
         outputs.spark,
         lambda: write(fits.where("baseline IS NOT NULL")),
         lambda: outputs.save("items_too_short", too_short),
     )
-    return store.read().join(series.select(ITEM).distinct(), ITEM) if reuse else fitted
+    return store.read().join(items, ITEM, "left_semi") if reuse else fitted
+
 
+def store_comparison(models: DataFrame, items: DataFrame, outputs: Outputs) -> DataFrame:
+    """Replace and return `model_comparison`: the models' errors, with the names of the `items`."""
+    comparison = seasonal.compare_variants(models)
+    named = comparison.join(items, ITEM, "left")
+    return outputs.save("model_comparison", named.select(*ITEM, "item_name", *comparison.drop(*ITEM).columns))
+
+
+def store_forecasts(
+    models: DataFrame, items: DataFrame, weather: DataFrame, outputs: Outputs, calendar: Calendar
+) -> DataFrame:
+    """Replace and return the `forecasts` of the named `items`, and list `doubtful_forecasts`."""
+    forecasts = outputs.save("forecasts", seasonal.forecast(models.join(items, ITEM), weather, calendar))
+    outputs.save("doubtful_forecasts", seasonal.doubtful_forecasts(forecasts, models))
+    return forecasts
 
-def store_models(series: DataFrame, outputs: Outputs, retrain: bool) -> DataFrame:
-    """Update the models, and replace and return the `model_comparison` of the series' items."""
-    models = update_models(series, outputs, retrain)
-    return outputs.save("model_comparison", seasonal.compare_variants(models))
+
+def _models_and_items(
+    inputs: Inputs, outputs: Outputs, calendar: Calendar, retrain: bool
+) -> tuple[DataFrame, DataFrame]:
+    sales = inputs["till_rows"]
+    items = materialize(demand.history_items(sales, calendar))
+    to_series = partial(modeling.training_series, weather=inputs["weather_days"], calendar=calendar)
+    return update_models(sales, items, outputs, retrain, to_series=to_series), items
 
 
 def demand_models_fit(
@@ -67,8 +107,9 @@ def demand_models_fit(
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """Fit and store a baseline and a weather-aware model per item, and compare their errors."""
-    series = read_series(Inputs(spark, data_dir), calendar)
-    return store_models(series, Outputs(spark, output_dir), retrain=True)
+    outputs = Outputs(spark, output_dir)
+    models, items = _models_and_items(Inputs(spark, data_dir), outputs, calendar, retrain=True)
+    return store_comparison(models, items, outputs).drop("item_name")
 
 
 def demand_models_reuse(
@@ -85,16 +126,49 @@ def demand_models_reuse(
     """
     outputs = Outputs(spark, output_dir)
     series = stage(read_series(Inputs(spark, data_dir), calendar))
+    items = series.select(ITEM).distinct()
     if not model_store(outputs).exists():
         previous_run = calendar.days_ago(calendar.days_since_count)
-        update_models(series.where(F.col("sale_date") < previous_run), outputs)
+        update_models(series.where(F.col("sale_date") < previous_run), items, outputs)
     before = model_store(outputs).read().select(*ITEM, F.lit(not retrain).alias("is_reused"))
-    update_models(series, outputs, retrain)
+    update_models(series, items, outputs, retrain)
     action = F.when(F.col("is_reused"), "reused").otherwise("fitted")
     after = model_store(outputs).read().join(before, ITEM, "left")
     return after.select(*ITEM, action.alias("action"), "n_days", "trained_through")
 
 
+def demand_models_feedback(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    calendar: Calendar = DEFAULT_CALENDAR,
+) -> DataFrame:
+    """Score the stored models on the sales since their training, and refit those gone stale.
+
+    A model is stale if its weather variant errs by over half a unit more on those days than on
+    its own. An empty store is first filled with models trained up to two weeks ago. The
+    predictions go to `feedback_predictions`, beside the actual demand.
+    """
+    outputs = Outputs(spark, output_dir)
+    store, series = model_store(outputs), stage(read_series(Inputs(spark, data_dir), calendar))
+    if not store.exists():
+        earlier = series.where(F.col("sale_date") < calendar.days_ago(FEEDBACK_DAYS))
+        update_models(earlier, earlier.select(ITEM).distinct(), outputs)
+    models = store.read()
+    predictions = outputs.save("feedback_predictions", holdout.later_predictions(models, series))
+    is_stale = F.col("mae_recent") - F.col("mae_train") > STALE_MARGIN
+    scores = materialize(
+        seasonal.compare_variants(models)
+        .selectExpr(*ITEM, "mae_weather mae_train")
+        .join(holdout.later_errors(predictions), ITEM, "left")
+        .selectExpr(*ITEM, "coalesce(n_test, 0) n_recent", "mae_naive", "mae_train", "mae_recent")
+        .withColumn("action", F.when(is_stale, "refitted").otherwise("kept"))
+    )
+    stale = broadcast_if_small(scores.where("action = 'refitted'").select(ITEM))
+    update_models(series.join(stale, ITEM), stale, outputs, retrain=True, keep_others=True)
+    return scores.join(store.read().select(*ITEM, "n_days", "trained_through"), ITEM)
+
+
 def demand_forecast_14d(
     spark: SparkSession,
     data_dir: str,
@@ -103,11 +177,13 @@ def demand_forecast_14d(
 ) -> DataFrame:
     """Forecast each item's demand over the window from the stored models, and store it.
 
-    Items that have no model yet are fitted first.
+    Items that have no model yet are fitted first. A forecast is its model's prediction, raised to
+    0 if negative and otherwise never altered; `doubtful_forecasts` lists those to look over.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    models = update_models(read_series(inputs, calendar), outputs)
-    return outputs.save("forecasts", seasonal.forecast(models, inputs["weather_days"], calendar))
+    models, items = _models_and_items(inputs, outputs, calendar, retrain=False)
+    forecasts = store_forecasts(models, items, inputs["weather_days"], outputs, calendar)
+    return forecasts.drop("item_name")
 
 
 def seasonal_model_features(
@@ -136,10 +212,16 @@ def demand_decomposition(
 
 
 def trend_changepoints(
-    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+    spark: SparkSession,
+    data_dir: str,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    min_significance: float = seasonal.MIN_SIGNIFICANCE,
 ) -> DataFrame:
-    """List the dates on which each item's demand trend changed, and by how much."""
-    return seasonal.changepoints(_read_history(spark, data_dir, calendar))
+    """List the dates on which each item's demand trend changed, and by how much.
+
+    A change counts from `min_significance` standard errors on; with 0, every bend is listed.
+    """
+    return seasonal.changepoints(_read_history(spark, data_dir, calendar), min_significance)
 
 
 def weekday_baseline_fit(

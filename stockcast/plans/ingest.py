@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from stockcast.keys import DAILY_ROW, SHOP
 from stockcast.operators.demand import is_complete, total_units
-from stockcast.session import materialize, run_together, stage
+from stockcast.session import materialize, run_together
 from stockcast.sources import csv_files
 from stockcast.sources.csv_folder import CsvFolder
 from stockcast.sources.inputs import NoSalesError, read_table
 from stockcast.sources.landing import LandedFiles, newest_files, texts_of
-from stockcast.sources.store import Outputs
+from stockcast.sources.store import Layout, Outputs
+
+_BY_READABILITY = Layout(partition_by=["kind"], derived={"kind": "if(reason IS NULL, 'readable', 'unreadable')"})
 
 
 def _require_monthly_file(files: DataFrame) -> None:
@@ -21,20 +23,23 @@ def _require_monthly_file(files: DataFrame) -> None:
 
 
 def _store_sales(typed: DataFrame, skipped: DataFrame, outputs: Outputs) -> DataFrame:
-    """Store the readable rows, the rejects and the daily demand."""
-    rows = csv_files.readable_rows(typed)
+    """Store the typed rows once, the readable apart from the others, and sum the readable."""
+    table = outputs.table("typed_sales", _BY_READABILITY)
+    table.write(typed)
+    is_readable = F.col("kind") == "readable"
     daily = (
-        rows.where(is_complete())
+        table.read(is_readable)
+        .where(is_complete())
         .groupBy(DAILY_ROW)
         .agg(total_units().alias("daily_demand"), F.count_distinct("source_file").alias("n_files"))
     )
-    return outputs.save(
-        "daily_demand",
-        daily,
-        typed_sales=rows,
-        quarantined_rows=csv_files.unreadable_rows(typed),
-        skipped_files=skipped,
-    )
+    rejects = csv_files.unreadable_rows(table.read(~is_readable))
+    return outputs.save("daily_demand", daily, quarantined_rows=rejects, skipped_files=skipped)
+
+
+def readable_sales(outputs: Outputs) -> DataFrame:
+    """The rows of the last ingest that could be read, each with its file's name."""
+    return csv_files.readable_rows(outputs.table("typed_sales").read(F.col("kind") == "readable"))
 
 
 def sales_csv_ingest(
@@ -47,19 +52,22 @@ def sales_csv_ingest(
     """
     files = read_table(spark, data_dir, "upload_files").where("file_role = 'sales'")
     _require_monthly_file(files)
-    is_monthly = csv_files.is_monthly_file("file_name")
-    candidates = files.drop("csv_text").where(is_monthly)
-    newest = materialize(newest_files(candidates, [*SHOP, "file_name"]))
-    chosen = csv_files.with_header(texts_of(files, newest)).withColumn(
-        "reason", csv_files.lacks_columns(csv_files.SALES_COLUMNS)
-    )
-    why = F.when(is_monthly, "a later file has the same name").otherwise(csv_files.NAME_REASON)
-    passed_over = files.join(newest, "file_id", "left_anti").withColumn("reason", why)
     identity = ["shop_id", "file_id", "file_name"]
-    skipped = passed_over.select(*identity, "reason").union(chosen.select(*identity, "reason"))
-    usable = chosen.where("reason IS NULL").select(*identity, "header", "csv_text")
-    typed = stage(csv_files.typed_sales(csv_files.records(usable)))
-    return _store_sales(typed, skipped.dropna(), Outputs(spark, output_dir))
+    checked = materialize(
+        csv_files.with_header(files).select(
+            *identity, "uploaded_at", csv_files.lacks_columns(csv_files.SALES_COLUMNS).alias("fault")
+        )
+    )
+    newest = newest_files(checked, [*SHOP, "file_name"]).selectExpr("file_id", "true is_newest")
+    reason = (
+        F.when(~csv_files.is_monthly_file("file_name"), csv_files.NAME_REASON)
+        .when(F.isnull("is_newest"), "a later file has the same name")
+        .otherwise(F.col("fault"))
+    )
+    judged = checked.join(newest, "file_id", "left").select(*identity, reason.alias("reason"))
+    usable = texts_of(files.select(*identity, "csv_text"), judged.where("reason IS NULL"))
+    typed = csv_files.typed_sales(csv_files.records(csv_files.with_header(usable)))
+    return _store_sales(typed, judged.dropna(), Outputs(spark, output_dir))
 
 
 def sales_folder_ingest(
@@ -71,7 +79,7 @@ def sales_folder_ingest(
     """
     folder = CsvFolder(spark, data_dir, shop_id)
     _require_monthly_file(folder.files)
-    return _store_sales(folder.typed_sales, folder.skipped_files(), Outputs(spark, output_dir))
+    return _store_sales(folder.sales_records(), folder.skipped_files(), Outputs(spark, output_dir))
 
 
 def stock_snapshots(outputs: Outputs) -> LandedFiles:

@@ -2,62 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.functions.dates import month_name
 from stockcast.keys import DAILY_ROW
 from stockcast.operators import demand, sales_audit, sketches
-from stockcast.session import run_together
+from stockcast.session import materialize, run_together
 from stockcast.settings import DEFAULT_CALENDAR, Calendar
 from stockcast.sources.csv_files import MONTHLY_EXPORT
-from stockcast.sources.inputs import NoSalesError, read_table
-from stockcast.sources.store import KeyedTable, Outputs
+from stockcast.sources.deliveries import Delivery, next_delivery
+from stockcast.sources.inputs import Inputs, NoSalesError, read_table
+from stockcast.sources.store import KeyedTable, Outputs, by_month, combine_rows
 
+_SUMS = {"daily_demand": "sum(daily_demand)", "n_rows": "sum(n_rows)"}
 
-def store_daily_demand(sales: DataFrame, outputs: Outputs) -> DataFrame:
-    """Replace `daily_demand` and `rows_per_file`. Without any sales, fail and keep the old ones."""
+
+def required_sales(inputs: Inputs) -> DataFrame:
+    """The till rows. Without any, fail, so that no table is replaced by an empty one."""
+    sales = inputs["till_rows"]
     if sales.isEmpty():
         raise NoSalesError("there are no till rows")
-    per_file = sales_audit.rows_per_file(sales)
-    return outputs.save("daily_demand", demand.daily_rows(sales), rows_per_file=per_file)
+    return sales
 
 
-def _moment(text: str | None) -> Column:
-    return F.lit(text).cast("timestamp_ntz")
+def store_daily_demand(sales: DataFrame, outputs: Outputs) -> DataFrame:
+    """Replace `daily_demand`, which is stored by month, and `rows_per_file`, from one scan."""
+    by_file = materialize(demand.file_weeks(sales))
+    daily = demand.daily_rows_in_date_order(by_file)
+    return run_together(
+        outputs.spark,
+        lambda: outputs.store("daily_demand", daily, by_month("sale_date")),
+        lambda: outputs.store("rows_per_file", sales_audit.rows_per_file(by_file)),
+    )[0]
 
 
 def merged_demand(outputs: Outputs) -> KeyedTable:
     """Daily demand that batches of till rows add up to.
 
-    Beside its demand a row has `n_batches` that touched it, and of the last merge among them the
-    time `merged_at` and the units that it brought, `last_change`.
+    Beside its demand a row has the `n_rows` summed, which is 0 once all were withdrawn. Of the
+    last batch that touched it, it has `batch_no`, and the `last_demand` and `last_rows` it added.
     """
-    combine = {
-        "daily_demand": "sum(daily_demand)",
-        "n_batches": "sum(n_batches)",
-        "merged_at": "max(merged_at)",
-    }
-    return outputs.keyed_table("merged_daily_demand", DAILY_ROW, combine)
+    return outputs.keyed_table("merged_daily_demand", DAILY_ROW, _SUMS)
 
 
-def _batch_rows(sales: DataFrame, before: str, merged_at: str | None) -> DataFrame:
-    daily = demand.daily_rows(sales.where(F.col("received_at") < _moment(before)))
-    counted = daily.selectExpr("*", "1L AS n_batches", "daily_demand AS last_change")
-    return counted.withColumn("merged_at", _moment(merged_at))
+def _as_batch(changes: DataFrame, number: int) -> DataFrame:
+    return changes.selectExpr("*", f"{number} batch_no", "daily_demand last_demand", "n_rows last_rows")
 
 
-def merge_new_sales(table: KeyedTable, sales: DataFrame) -> None:
-    """Add the till rows that arrived since the last batch of a `merged_demand` table.
+def merge_delivery(table: KeyedTable, delivery: Delivery) -> None:
+    """Bring a `merged_demand` table up to date; a repeated or interrupted merge adds nothing twice.
 
-    A batch is named after the moment before which all rows are in the table, and that name is
-    stored together with its rows. So a repeated or interrupted merge never adds a row twice.
-    The work follows the size of the batch: stored rows are neither read nor rewritten.
+    New files cost only their own size. If a file was rewritten, all rows are summed again and
+    only the differences are stored.
     """
-    arrived = sales.where(F.col("received_at") >= _moment(table.last_batch()))
-    (batch,) = arrived.selectExpr("string(max(received_at) + INTERVAL 1 MICROSECOND)").first()
-    if batch is not None:
-        table.merge(_batch_rows(arrived, before=batch, merged_at=batch), batch)
+    changes = demand.counted_daily_rows(delivery.rows)
+    if delivery.is_everything and table.exists():
+        undone = table.read_unmerged().selectExpr(*DAILY_ROW, "-daily_demand", "-n_rows")
+        differences = combine_rows(changes.union(undone), DAILY_ROW, _SUMS)
+        changes = differences.where("daily_demand != 0 OR n_rows != 0")
+    table.merge(_as_batch(changes, int(delivery.batch)), delivery.batch)
 
 
 def daily_demand_build(
@@ -68,7 +72,7 @@ def daily_demand_build(
     Repeated and late rows count, returns subtract, and rows without a date, item code or name
     are left out. Also stores the rows read per source file.
     """
-    return store_daily_demand(read_table(spark, data_dir, "till_rows"), Outputs(spark, output_dir))
+    return store_daily_demand(required_sales(Inputs(spark, data_dir)), Outputs(spark, output_dir))
 
 
 def daily_demand_incremental_merge(
@@ -79,22 +83,29 @@ def daily_demand_incremental_merge(
 ) -> DataFrame:
     """Merge newly arrived and late till rows into the stored daily demand, without a rebuild.
 
-    If there is no table yet, it is first built from the rows received before this month. Every
-    row of the table is returned, marked as inserted, updated or unchanged by the last batch.
+    If there is no table yet, it is first built from the rows received before this month. What is
+    new is known by its file, so no row is missed for its time stamp. Every row of the table is
+    returned, marked as inserted, updated or unchanged by the last batch that changed anything.
     """
-    sales = read_table(spark, data_dir, "till_rows")
     table = merged_demand(Outputs(spark, output_dir))
+    delivery = next_delivery(Inputs(spark, data_dir), "till_rows", table)
     if not table.exists():
-        month_start = calendar.today.replace(day=1).isoformat()
-        table.replace(_batch_rows(sales, before=month_start, merged_at=None), month_start)
-    merge_new_sales(table, sales)
-
-    is_untouched = ~F.col("merged_at").eqNullSafe(_moment(table.last_batch()))
-    was_there, units = F.col("n_batches") > 1, F.col("daily_demand")
-    previous = F.when(is_untouched, units).when(was_there, units - F.col("last_change"))
+        month_start = F.lit(calendar.today.replace(day=1)).cast("timestamp_ntz")
+        is_old = (F.col("received_at") < month_start).eqNullSafe(True)
+        table.write(_as_batch(demand.counted_daily_rows(delivery.rows.where(is_old)), 0))
+        delivery = Delivery(delivery.rows.where(~is_old), delivery.batch, is_everything=False)
+    if delivery:
+        merge_delivery(table, delivery)
+
+    (last_batch,) = table.read_unmerged().selectExpr("greatest(max(batch_no), 1)").first()
+    is_untouched, was_there = F.col("batch_no") < last_batch, F.expr("n_rows > last_rows")
+    units = F.col("daily_demand")
+    previous = F.when(is_untouched, units).when(was_there, units - F.col("last_demand"))
     action = F.when(is_untouched, "unchanged").when(was_there, "updated").otherwise("inserted")
-    return table.read().select(
-        *DAILY_ROW, units, previous.alias("previous_demand"), action.alias("merge_action")
+    return (
+        table.read()
+        .where("n_rows > 0")
+        .select(*DAILY_ROW, units, previous.alias("previous_demand"), action.alias("merge_action"))
     )
 
 

@@ -5,6 +5,8 @@ A *run* is a shop and a run date, with the stock counted and the forecasts issue
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,11 +42,13 @@ def _read_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.evaluate(errors, depletion.item_outlook(forecasts, on_hand))
 
 
-def publish_risk(outlook: DataFrame, outputs: Outputs) -> DataFrame:
-    """Store the ranking of one run per shop, publish its reports, and return their index."""
+def publish_risk(
+    outlook: DataFrame, outputs: Outputs, hold: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """Publish the reports of one run per shop, and return their index. `hold` keeps the ranking."""
     ranked, index = run_together(
         outputs.spark,
-        lambda: outputs.save("risk_ranking", risk.ranking(outlook)),
+        lambda: hold(risk.ranking(outlook)),
         lambda: materialize(risk.report_index(outlook)),
     )
     return reports.publish_reports(outputs, report_text.at_risk_lines(index, ranked), index)
@@ -114,7 +118,8 @@ def latest_report_publish(
 ) -> DataFrame:
     """Publish each shop's most recent at-risk report in place of its older one.
 
-    Returns the index of these reports; `sources.reports.fetch_report` gives a shop's text.
+    A shop that already has the report of a later run keeps it. Returns the index of the reports
+    made here; `sources.reports.fetch_report` gives a shop's text.
     """
     forecasts, on_hand = _read_runs(spark, data_dir)
     outlook = materialize(depletion.item_outlook(risk.latest_runs(forecasts), on_hand))

@@ -9,31 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.functions.labels import REJECTED
-from stockcast.keys import ITEM, SALES_FILE, SHOP
-from stockcast.models import seasonal
-from stockcast.operators import (
-    approximate_search,
-    demand,
-    depletion,
-    domain,
-    modeling,
-    stock,
-    text_encoding,
-    validation,
-    weeks,
-)
+from stockcast.keys import ITEM, ITEM_NAME, SALES_FILE, SHOP
+from stockcast.operators import approximate_search, demand, domain, risk, text_encoding, validation
 from stockcast.operators.domain import DEFAULT_THRESHOLDS, LEXICAL_THRESHOLDS, Thresholds
-from stockcast.operators.skew import as_lookup
+from stockcast.operators.skew import broadcast_if_small
 from stockcast.operators.text_encoding import Encoder
-from stockcast.plans.forecasting import update_models
+from stockcast.plans import steps
+from stockcast.plans.forecasting import model_store, store_comparison
 from stockcast.plans.ingest import stock_snapshots
-from stockcast.plans.stockout import publish_risk
+from stockcast.plans.run import finished_run
+from stockcast.plans.sales import store_daily_demand
 from stockcast.session import run_together, stage
 from stockcast.settings import DEFAULT_CALENDAR, Calendar
 from stockcast.sources import csv_files
 from stockcast.sources.inputs import Inputs, read_table
-from stockcast.sources.landing import LandedFiles
-from stockcast.sources.store import Outputs
+from stockcast.sources.landing import LandedSales
+from stockcast.sources.store import Outputs, ShopOutputs
 
 SWEPT_WARN_THRESHOLDS = (0.30, 0.35, 0.40, 0.45)
 SWEPT_ACCEPT_THRESHOLDS = (0.55, 0.60, 0.65, 0.70)
@@ -41,11 +32,9 @@ SWEPT_ACCEPT_THRESHOLDS = (0.55, 0.60, 0.65, 0.70)
 _DECISION_COLUMNS = ["file_id", "item_sim", "schema_sim", "boundary_hit", "status"]
 
 
-def _domain_scores(
-    files: DataFrame, inputs: Inputs, profiles: DataFrame | None = None
-) -> DataFrame:
-    profiles = inputs["item_profiles"] if profiles is None else profiles
-    return domain.score_files(files, inputs["upload_vectors"], profiles, inputs["domain_notes"])
+def _check_inputs(inputs: Inputs) -> list[DataFrame]:
+    """The files, their vectors, and the profiles and notes that they are compared with."""
+    return [inputs[name] for name in ("upload_files", "upload_vectors", "item_profiles", "domain_notes")]
 
 
 def _read_descriptions(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
@@ -58,50 +47,33 @@ def _lexical_encoder(profiles: DataFrame, notes: DataFrame) -> Encoder:
 
 def judge_files(
     files: DataFrame,
-    inputs: Inputs,
+    vectors: DataFrame,
+    profiles: DataFrame,
+    notes: DataFrame,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
-    profiles: DataFrame | None = None,
 ) -> DataFrame:
-    """Each file's result from the schema gate, the domain check and the naming check.
-
-    For a few files, pass the `profiles` of their shops so that the others' are not shuffled.
-    """
-    decisions = domain.decide(_domain_scores(files, inputs, profiles), thresholds)
+    """Each file's result from the schema gate, the domain check and the naming check."""
+    decisions = domain.decide(domain.score_files(files, vectors, profiles, notes), thresholds)
     return validation.file_results(validation.schema_gate(files), decisions)
 
 
 def validate_uploads(inputs: Inputs, outputs: Outputs, thresholds: Thresholds) -> DataFrame:
     """Replace `file_results`, `upload_warnings` and `upload_verdicts`; return the verdicts."""
-    results = outputs.save("file_results", judge_files(inputs["upload_files"], inputs, thresholds))
+    results = outputs.save("file_results", judge_files(*_check_inputs(inputs), thresholds))
     verdicts, warnings = validation.upload_verdicts(results), validation.warning_list(results)
     return outputs.save("upload_verdicts", verdicts, upload_warnings=warnings)
 
 
-def landed_sales(outputs: Outputs) -> LandedFiles:
-    """The landed sales: the rows of one file per shop and file name."""
-    return LandedFiles(outputs, "landed_sales", SALES_FILE)
-
-
-def _ingested_sales(sales: LandedFiles, shops: DataFrame) -> DataFrame:
-    """What the monthly files of some shops sold, as one till row per file, spelling and day."""
-    monthly = sales.files().where(csv_files.is_monthly_file("source_file"))
-    packed = sales.sums(
-        monthly.join(shops, SHOP, "left_semi"),
-        lambda rows, file_key: demand.demand_weeks(rows, [*file_key, "item_id", "item_name"]),
-    )
-    return weeks.unpack(packed).withColumnRenamed("daily_demand", "quantity")
-
-
 def land_uploads(inputs: Inputs, outputs: Outputs, thresholds: Thresholds) -> DataFrame:
     """Validate all uploads, then land those that are not rejected and return their verdicts.
 
-    A new store of sales starts from the till rows. Rejections go to `rejected_uploads`.
+    Till rows that have arrived meanwhile are taken in too. Rejections go to `rejected_uploads`.
     """
-    spark, uploads, sales = inputs.spark, inputs["upload_files"], landed_sales(outputs)
+    spark, uploads, sales = inputs.spark, inputs["upload_files"], LandedSales(outputs)
     verdicts, _ = run_together(
         spark,
         lambda: validate_uploads(inputs, outputs, thresholds),
-        lambda: sales.seed_if_new(inputs["till_rows"]),
+        lambda: sales.take_in_till_rows(inputs),
     )
     is_rejected = F.col("status") == REJECTED
     passed = verdicts.where(~is_rejected)
@@ -117,6 +89,51 @@ def land_uploads(inputs: Inputs, outputs: Outputs, thresholds: Thresholds) -> Da
     return passed
 
 
+def refresh_shops(
+    passed: DataFrame, weather: DataFrame, outputs: Outputs, calendar: Calendar, retrain: bool
+) -> ShopOutputs:
+    """Redo the run from their landed files for the shops whose uploads `passed`, and no others.
+
+    Without `retrain`, all their stored models forecast, and only items without one are fitted.
+    The result's `shops` have the `upload_id` that their stock comes from.
+    """
+    snapshots, shops = stock_snapshots(outputs), broadcast_if_small(passed.select(SHOP).distinct())
+    own = ShopOutputs(outputs, snapshots.files(shops).select(*SHOP, "upload_id"))
+    weather = weather.join(shops, SHOP, "left_semi")
+    sales = LandedSales(outputs).rows(shops).where(csv_files.is_monthly_file("source_file"))
+    daily = store_daily_demand(sales, own)
+    run_together(
+        outputs.spark,
+        lambda: steps.store_stock(_as_counts(snapshots.rows(shops), calendar), daily, own, calendar),
+        lambda: steps.join_weather(weather, own, calendar),
+    )
+    models = steps.fit(own, calendar, retrain, own.shops)
+    if not retrain:
+        models = model_store(outputs).read().join(shops, SHOP, "left_semi")
+    store_comparison(models, own["items"], own)
+    steps.forecast(models, weather, own, calendar)
+    steps.run_down_stock(own, calendar)
+    run_together(
+        outputs.spark,
+        lambda: own.store("evaluation", steps.evaluated_items(own, calendar)),
+        lambda: steps.report(own),
+    )
+    return own
+
+
+def _as_counts(records: DataFrame, calendar: Calendar) -> DataFrame:
+    """The records of stock files in the shape of today's stock counts."""
+    return records.select(
+        F.col("record_no").cast("bigint").alias("stock_row_id"),
+        *SHOP,
+        F.lit(calendar.today).alias("run_date"),
+        "item_id",
+        "item_name",
+        "current_stock",
+        F.col("snapshot_date").cast("string"),
+    )
+
+
 def upload_schema_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every uploaded file for its required columns and its name, and count its rows."""
     gate = validation.schema_gate(read_table(spark, data_dir, "upload_files"))
@@ -150,17 +167,22 @@ def domain_decision_from_text(
 ) -> DataFrame:
     """Make the domain check from the files' own text, where no outside encoder has seen them.
 
-    Only the items decide: column names share no words with notes in prose, and the schema gate
-    checks them anyway. A file that names no item cannot be checked and gets a warning.
+    Every name in a file is scored, once per shop, and counts as often as it occurs. Only the items
+    decide: column names share no words with notes in prose, and the schema gate checks them
+    anyway. A file that names no item cannot be checked and gets a warning.
     """
     inputs = Inputs(spark, data_dir)
-    files, descriptions = inputs["upload_files"], _read_descriptions(inputs)
+    descriptions = _read_descriptions(inputs)
     encode = encode or _lexical_encoder(*descriptions)
-    sentences = validation.query_sentences(files).withColumn("items", validation.named_items())
-    vectors = sentences.select("file_id", encode("items").alias("item_vector"))
+    names = stage(validation.item_names(inputs.spread("upload_files", "file_id")))
+    # Each distinct name is scored as if it were a sales file of its own.
+    probes = names.select(ITEM_NAME).distinct().withColumn("item_vector", encode("item_name"))
+    probes = probes.selectExpr("*", "monotonically_increasing_id() file_id", "'sales' file_role")
     corpus = [rows.withColumn("embedding", encode("doc_text")) for rows in descriptions]
-    encoded = run_together(spark, *[partial(stage, rows) for rows in (vectors, *corpus)])
-    scores = domain.score_files(files, *encoded).withColumn("schema_sim", F.lit(None))
+    probes, *corpus = run_together(spark, *[partial(stage, rows) for rows in (probes, *corpus)])
+    by_name = domain.score_files(probes, probes.select("file_id", "item_vector"), *corpus)
+    by_name = probes.select(*ITEM_NAME, "file_id").join(by_name, "file_id").drop("file_id")
+    scores = domain.average_scores(inputs["upload_files"], names.join(by_name, ITEM_NAME))
     return domain.decide(scores, thresholds).select(_DECISION_COLUMNS).drop("schema_sim")
 
 
@@ -184,7 +206,7 @@ def domain_decision(
 ) -> DataFrame:
     """Accept, warn about or reject each sales file by how like its shop's trade it looks."""
     inputs = Inputs(spark, data_dir)
-    scores = _domain_scores(inputs["upload_files"], inputs)
+    scores = domain.score_files(*_check_inputs(inputs))
     return domain.decide(scores, thresholds).select(_DECISION_COLUMNS)
 
 
@@ -192,7 +214,7 @@ def domain_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the domain check's decisions under 16 pairs of thresholds, for tuning it."""
     inputs = Inputs(spark, data_dir)
     trials = [Thresholds(*pair) for pair in product(SWEPT_WARN_THRESHOLDS, SWEPT_ACCEPT_THRESHOLDS)]
-    return domain.sweep_thresholds(_domain_scores(inputs["upload_files"], inputs), trials)
+    return domain.sweep_thresholds(domain.score_files(*_check_inputs(inputs)), trials)
 
 
 def upload_file_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +224,7 @@ def upload_file_results(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_warnings": F.size("warnings"),
         "best_match": F.get("top_matches", 0).getField("excerpt"),
     }
-    results = judge_files(inputs["upload_files"], inputs)
+    results = judge_files(*_check_inputs(inputs))
     return results.withColumns(details).drop("warnings", "top_matches")
 
 
@@ -232,7 +254,7 @@ def upload_landing_merge(
     """
     outputs = Outputs(spark, output_dir)
     land_uploads(Inputs(spark, data_dir), outputs, thresholds)
-    files = landed_sales(outputs).totals(n_rows=F.count("*"), total_quantity=demand.total_units())
+    files = LandedSales(outputs).totals(n_rows=F.count("*"), total_quantity=demand.total_units())
     is_ingested = csv_files.is_monthly_file("source_file").alias("is_ingested")
     return files.select(*SALES_FILE, "file_id", "n_rows", "total_quantity", is_ingested)
 
@@ -247,34 +269,16 @@ def upload_to_forecast_run(
 ) -> DataFrame:
     """Land the uploads, then retrain, forecast and publish the risk report of their shops.
 
-    Shops that uploaded nothing, or nothing that passed, keep their models and reports. With
-    `retrain` off, the uploading shops keep their models too and only new items are fitted.
+    Shops that uploaded nothing, or nothing that passed, keep all their results. With `retrain`
+    off, the uploading shops keep their models too and only new items are fitted.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    shops = land_uploads(inputs, outputs, thresholds).select(SHOP).distinct()
-    sales, snapshots = landed_sales(outputs), stock_snapshots(outputs)
-    weather = inputs["weather_days"]
-
-    series = modeling.training_series(_ingested_sales(sales, shops), weather, calendar)
-    if not retrain:
-        series = stage(series)
-    models = update_models(series, outputs, retrain, keep_others=True)
-    histories = models if retrain else demand.history_totals(series)
-    forecasts = outputs.save("forecasts", seasonal.forecast(models, weather, calendar))
-
-    run = depletion.as_run(forecasts, calendar.today)
-    counts = snapshots.rows().withColumnRenamed("record_no", "stock_row_id")
-    on_hand = stock.standing_stock(depletion.as_run(counts, calendar.today))
-    outlook = outputs.save("outlook", depletion.item_outlook(run, on_hand, calendar))
-    run_together(
-        spark,
-        lambda: publish_risk(outlook, outputs),
-        lambda: outputs.save("items_without_stock", depletion.uncounted(outlook)),
-    )
+    passed = land_uploads(inputs, outputs, thresholds)
+    own = refresh_shops(passed, inputs["weather_days"], outputs, calendar, retrain)
     return (
-        outputs["risk_ranking"]
-        .join(histories, ITEM)
-        .join(as_lookup(snapshots.files()), SHOP)
+        own["risk_ranking"]
+        .join(demand.history_totals(steps.stored_series(own, calendar)), ITEM)
+        .join(own.shops, SHOP)
         .selectExpr(
             *ITEM,
             "upload_id",
@@ -285,3 +289,43 @@ def upload_to_forecast_run(
             "status",
         )
     )
+
+
+def upload_report_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """Land the uploads and refresh only their shops' results, from the stored models and weather.
+
+    The full run is made first if the output folder lacks it. Returns the ranking of all shops,
+    where `action` tells whether an item's result was kept, or its model reused or newly fitted.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    passed, _ = run_together(
+        spark,
+        lambda: land_uploads(inputs, outputs, thresholds),
+        lambda: finished_run(inputs, outputs, calendar),
+    )
+    own = refresh_shops(passed, outputs["weather"], outputs, calendar, retrain=False)
+    return (
+        outputs["risk_ranking"]
+        .join(outputs["models"].selectExpr(*ITEM, "n_days n_train", "upload_id fitted_for"), ITEM)
+        .join(risk.forecast_lists(outputs["forecasts"]), ITEM)
+        .join(demand.history_totals(steps.stored_series(outputs, calendar)), ITEM, "left")
+        .join(own.shops, SHOP, "left")
+        .selectExpr(
+            *ITEM,
+            "upload_id",
+            "if(upload_id IS NULL, 'kept', if(fitted_for = upload_id, 'fitted', 'reused')) action",
+            "on_hand current_stock",
+            "n_train",
+            "coalesce(history_demand, 0) history_demand",
+            "weather_forecasts",
+            "days_left days_weather",
+            "status",
+            "risk_rank",
+        )
+    )

@@ -1,4 +1,4 @@
-"""A folder of CSV files as the input of a run.
+"""Each shop's CSV files as the input of a run.
 
     shop_id=7/sales_mar_2026.csv    transaction_id, date, item_id, item_name, quantity
     shop_id=7/stock_snapshot.csv    item_id, item_name, current_stock, and perhaps snapshot_date
@@ -6,28 +6,31 @@
                                     condition and source
 
 The files of a single shop may lie in the folder itself. Files are read line by line, so a large
-one is split over many tasks.
+one is split over many tasks. The same files may also come as rows of the table `shop_files`.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.functions import csv_text
 from stockcast.keys import SHOP, WEATHER_DAY
 from stockcast.operators.skew import first_rows, number_rows
 from stockcast.operators.weather import MEASURES
-from stockcast.session import stage
+from stockcast.session import run_together, stage
 from stockcast.settings import DEFAULT_CALENDAR
 from stockcast.sources import csv_files
+from stockcast.sources.filesystem import Folder
 from stockcast.sources.inputs import SCHEMAS, Inputs
 
 STOCK_FILE, WEATHER_FILE = "stock_snapshot.csv", "weather.csv"
+FILE_TABLE = "shop_files"
 
 REQUIRED_COLUMNS = {
     "sales": csv_files.SALES_COLUMNS,
@@ -51,7 +54,7 @@ def _reason_to_skip() -> Column:
 
 
 @dataclass(frozen=True)
-class CsvFolder(Inputs):
+class ShopFiles(Inputs, ABC):
     """Offers the files as `till_rows`, `stock_counts` and `weather_days`; other tables are empty.
 
     With `shop_id` all files belong to that shop. The stock is taken as that of `counted_on`.
@@ -60,22 +63,82 @@ class CsvFolder(Inputs):
     shop_id: int | None = None
     counted_on: date = DEFAULT_CALENDAR.today
 
-    def fingerprint(self, name: str) -> str:
-        """A short text that changes when any file in the folder does."""
-        return self._listing
+    @property
+    @abstractmethod
+    def files(self) -> DataFrame:
+        """Each file's shop, `path`, `file_name` and any `reason` to skip it."""
+
+    @abstractmethod
+    def _records(self, role: str, names: str = "*") -> DataFrame:
+        """Each `line` of the usable files of a role, with its `header`, `path` and `place`."""
 
-    def spread(self, name: str, by: str) -> DataFrame:
-        """The table as it is, since lines of text are shared out by their size already."""
+    def spread(self, name: str, *by: str) -> DataFrame:
+        """The table as it is, since it has been parsed already."""
         return self[name]
 
     def __getitem__(self, name: str) -> DataFrame:
         empty = self.spark.createDataFrame([], SCHEMAS[name]).limit(0)
-        readers = {
-            "till_rows": self._till_rows,
-            "stock_counts": self._stock_counts,
-            "weather_days": self._weather_days,
+        if name == "till_rows":
+            return csv_files.readable_rows(self.typed_sales).select(empty.columns)
+        return self._parsed.get(name, empty).select(empty.columns)
+
+    def sales_records(self) -> DataFrame:
+        """The records of the monthly sales files, as `csv_files.typed_sales` gives them."""
+        return csv_files.typed_sales(self._records("sales").drop("path", "place"))
+
+    @property
+    def typed_sales(self) -> DataFrame:
+        """The `sales_records`, parsed once however often they are read."""
+        return self._parsed["typed_sales"]
+
+    def skipped_files(self) -> DataFrame:
+        """The files that are not read, with the reason."""
+        return self.files.where("reason IS NOT NULL").select(*SHOP, "path", "file_name", "reason")
+
+    def incomplete_shops(self) -> DataFrame:
+        """Each shop with what it `lacks`: any usable row of sales, of stock or of weather."""
+        needed = {
+            "sales": self["till_rows"].dropna(subset=["sale_date", "item_id", "item_name"]),
+            "stock": self["stock_counts"].dropna(subset=["item_id", "current_stock"]),
+            "weather": self["weather_days"].dropna(subset=["temp_avg", "precipitation"]),
         }
-        return readers[name]().select(empty.columns) if name in readers else empty
+        present = (rows.select(*SHOP, F.lit(role)).distinct() for role, rows in needed.items())
+        every = self.files.select(*SHOP, F.explode(F.lit(list(needed))).alias("lacks"))
+        return every.dropna().subtract(reduce(DataFrame.union, present))
+
+    @cached_property
+    def _parsed(self) -> dict[str, DataFrame]:
+        sales, weather = self.sales_records(), self._weather_days()
+        parts = run_together(self.spark, partial(stage, sales), self._stock_counts, partial(stage, weather))
+        return dict(zip(["typed_sales", "stock_counts", "weather_days"], parts))
+
+    def _stock_counts(self) -> DataFrame:
+        counts = csv_files.with_fields(
+            self._records("stock", STOCK_FILE), [*csv_files.STOCK_COLUMNS, "snapshot_date"]
+        ).withColumn("current_stock", csv_text.as_integer(F.col("current_stock")))
+        dated = counts.withColumn("run_date", F.lit(self.counted_on))
+        return number_rows(dated, ["run_date"], ["path", "place"], "stock_row_id", large=True)
+
+    def _weather_days(self) -> DataFrame:
+        """Records without a real date are passed over, and of a repeated date the last counts."""
+        records = self._records("weather", WEATHER_FILE)
+        days = (
+            csv_files.with_fields(records, ["date", *MEASURES, "condition", "source"])
+            .withColumn("weather_date", csv_text.as_date(F.col("date")))
+            .withColumns({name: csv_text.as_number(F.col(name)) for name in MEASURES})
+            .withColumnsRenamed({"condition": "condition_text", "source": "source_name"})
+            .where("weather_date IS NOT NULL")
+            .fillna({"source_name": "file"})
+        )
+        return first_rows(days, WEATHER_DAY, [F.desc("path"), F.desc("place")])
+
+
+class CsvFolder(ShopFiles):
+    """Files that lie in a folder for each shop."""
+
+    def fingerprint(self, name: str) -> str:
+        """A short text that changes when any file in the folder does."""
+        return self._listing
 
     @cached_property
     def files(self) -> DataFrame:
@@ -92,15 +155,6 @@ class CsvFolder(Inputs):
             .withColumn("reason", _reason_to_skip())
         )
 
-    @cached_property
-    def typed_sales(self) -> DataFrame:
-        """The records of the monthly sales files, as `csv_files.typed_sales` gives them."""
-        return stage(csv_files.typed_sales(self._records("sales").drop("path", "place")))
-
-    def skipped_files(self) -> DataFrame:
-        """The files that are not read, with the reason."""
-        return self.files.where("reason IS NOT NULL").select(*SHOP, "path", "file_name", "reason")
-
     @cached_property
     def _listing(self) -> str:
         files = self.spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True)
@@ -124,25 +178,34 @@ class CsvFolder(Inputs):
         records = self._lines(names).join(usable, "path").where("line != header_line")
         return records.drop("header_line", "file_role", "reason")
 
-    def _till_rows(self) -> DataFrame:
-        return csv_files.readable_rows(self.typed_sales)
 
-    def _stock_counts(self) -> DataFrame:
-        counts = csv_files.with_fields(
-            self._records("stock", STOCK_FILE), [*csv_files.STOCK_COLUMNS, "snapshot_date"]
-        ).withColumn("current_stock", csv_text.as_integer(F.col("current_stock")))
-        dated = counts.withColumn("run_date", F.lit(self.counted_on))
-        return number_rows(dated, ["run_date"], ["path", "place"], "stock_row_id", large=True)
+class CsvTable(ShopFiles):
+    """Files that are rows of the table `shop_files`, each with its whole text."""
 
-    def _weather_days(self) -> DataFrame:
-        """Records without a real date are passed over, and of a repeated date the last counts."""
-        records = self._records("weather", WEATHER_FILE)
-        days = (
-            csv_files.with_fields(records, ["date", *MEASURES, "condition", "source"])
-            .withColumn("weather_date", csv_text.as_date(F.col("date")))
-            .withColumns({name: csv_text.as_number(F.col(name)) for name in MEASURES})
-            .withColumnsRenamed({"condition": "condition_text", "source": "source_name"})
-            .where("weather_date IS NOT NULL")
-            .fillna({"source_name": "file"})
-        )
-        return first_rows(days, WEATHER_DAY, [F.desc("path"), F.desc("place")])
+    def fingerprint(self, name: str) -> str:
+        """A short text that changes when the table's files do."""
+        return super().fingerprint(FILE_TABLE)
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """Each file with its `header`, its `file_role` and any `reason` to skip it."""
+        return stage(self._checked(Inputs(self.spark, self.folder)[FILE_TABLE]).drop("csv_text"))
+
+    def _records(self, role: str, names: str = "*") -> DataFrame:
+        texts = Inputs(self.spark, self.folder).spread(FILE_TABLE, "shop_id", "file_name")
+        usable = self._checked(texts).where(F.isnull("reason") & (F.col("file_role") == role))
+        records = csv_files.records(usable.drop("file_role", "reason"))
+        unknown = F.lit(None).cast("timestamp_ntz")
+        return records.withColumnRenamed("record_no", "place").withColumn("received_at", unknown)
+
+    @staticmethod
+    def _checked(texts: DataFrame) -> DataFrame:
+        path = F.format_string("shop_id=%d/%s", "shop_id", "file_name")
+        named = csv_files.with_header(texts).withColumns({"path": path, "file_role": _role()})
+        return named.withColumn("reason", _reason_to_skip())
+
+
+def open_shop_files(spark: SparkSession, folder: str, shop_id: int | None, counted_on: date) -> ShopFiles:
+    """The table `shop_files` if the folder has it and no shop is named; else the folder's files."""
+    has_table = shop_id is None and Folder(spark, folder).has(f"{FILE_TABLE}.parquet")
+    return (CsvTable if has_table else CsvFolder)(spark, folder, shop_id, counted_on)

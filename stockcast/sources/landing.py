@@ -8,12 +8,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockcast.keys import SALES_FILE, SHOP
 from stockcast.operators.skew import broadcast_if_small, first_rows
-from stockcast.session import compute_partitions, materialize
-from stockcast.sources.store import Outputs
+from stockcast.session import compute_partitions, input_bytes, materialize
+from stockcast.sources.deliveries import next_delivery
+from stockcast.sources.inputs import Inputs
+from stockcast.sources.store import Layout, Outputs, Table
 
 ORIGIN = {"file_id": "bigint", "upload_id": "bigint", "uploaded_at": "timestamp_ntz"}
 
+# A store gets a folder for about this many bytes of its first rows, within these bounds.
+BYTES_PER_BUCKET, FEWEST_BUCKETS, MOST_BUCKETS = 256 << 20, 8, 4096
+
+# Up to this many shops are also named in the scan, which then skips other shops' row groups.
+FEW_SHOPS = 1000
+
 
 def newest_files(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Of the files that share `keys`, the one uploaded last."""
@@ -23,13 +32,36 @@ def newest_files(files: DataFrame, keys: Sequence[str]) -> DataFrame:
 def texts_of(uploads: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of `uploads` for the `chosen` files, spread evenly for parsing."""
     files = uploads.join(broadcast_if_small(chosen.select("file_id")), "file_id", "left_semi")
-    return files.repartition(compute_partitions(uploads.sparkSession), "file_id")
+    return files.repartition(compute_partitions(uploads.sparkSession, uploads), "file_id")
 
 
 def _new_landing_id() -> Column:
     return F.lit(secrets.randbits(63)).cast("bigint")
 
 
+def _in_buckets(table: Table, rows: DataFrame) -> Table:
+    """The table, opened to write `rows` sorted by shop into a folder per `bucket` of shops."""
+    if table.exists():
+        return Table(table.spark, table.path, table.stored_layout())
+    n_buckets = min(max(input_bytes(rows) // BYTES_PER_BUCKET, FEWEST_BUCKETS), MOST_BUCKETS)
+    bucket = {"bucket": f"int(pmod(xxhash64(shop_id), {n_buckets}))"}
+    layout = Layout(partition_by=list(bucket), derived=bucket, sort_by=SHOP)
+    return Table(table.spark, table.path, layout)
+
+
+def _read_shops(table: Table, shops: DataFrame | None) -> DataFrame:
+    """The rows of some or all shops from a table `_in_buckets`; other buckets stay unopened."""
+    if shops is None:
+        return table.read()
+    shops = broadcast_if_small(shops.select(SHOP))
+    buckets = shops.selectExpr(table.stored_layout().derived["bucket"]).distinct().collect()
+    rows = table.read(F.col("bucket").isin([bucket for (bucket,) in buckets]))
+    named = [shop_id for (shop_id,) in shops.take(FEW_SHOPS + 1)]
+    if len(named) <= FEW_SHOPS:
+        return rows.where(F.col("shop_id").isin(named))
+    return rows.join(shops, SHOP, "left_semi")
+
+
 class LandedFiles:
     """The rows of one file per key, such as per shop and file name.
 
@@ -48,37 +80,14 @@ class LandedFiles:
         """Whether any landing has finished."""
         return self._catalog.exists()
 
-    def files(self) -> DataFrame:
-        """One row per current file. Its `ORIGIN` columns are null if it was not uploaded."""
-        return self._catalog.read()
-
-    def rows(self) -> DataFrame:
-        """The rows of all current files."""
-        return self.sums(self.files(), lambda rows, _: rows)
-
-    def sums(
-        self, files: DataFrame, add_up: Callable[[DataFrame, list[str]], DataFrame]
-    ) -> DataFrame:
-        """What `add_up(rows, file_key)` makes of the rows of some of the current `files`.
-
-        It must group within `file_key`. Only its sums, not the rows, are matched with the files.
-        """
-        return self._within(add_up(self._rows.read(), self._file_key), files).drop("landing_id")
-
-    def totals(self, **aggregates: Column) -> DataFrame:
-        """The current files with aggregates over their rows, which are 0 for an empty file."""
-        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        totals = self._rows.read().groupBy(self._file_key).agg(*named)
-        return self.files().join(totals, self._file_key, "left").fillna(0, list(aggregates))
+    def files(self, shops: DataFrame | None = None) -> DataFrame:
+        """One row per current uploaded file of some or all shops, with its `ORIGIN`."""
+        files = self._catalog.read()
+        return files if shops is None else files.join(shops, SHOP, "left_semi")
 
-    def seed_if_new(self, rows: DataFrame) -> None:
-        """Start a new store with rows that were landed by other means than an upload."""
-        if self.exists():
-            return
-        stored = self._rows.replace(rows.withColumn("landing_id", _new_landing_id()))
-        no_origin = {name: F.lit(None).cast(data_type) for name, data_type in ORIGIN.items()}
-        files = stored.select(*self.keys, "landing_id").distinct()
-        self._catalog.replace(files.withColumns(no_origin))
+    def rows(self, shops: DataFrame | None = None) -> DataFrame:
+        """The rows of the current files of some or all shops."""
+        return self._within(_read_shops(self._rows, shops), self.files(shops)).drop("landing_id")
 
     def land(
         self, files: DataFrame, uploads: DataFrame, read_rows: Callable[[DataFrame], DataFrame]
@@ -96,13 +105,46 @@ class LandedFiles:
         winners = materialize(winners)
         if has_files and winners.isEmpty():
             return
+        table = _in_buckets(self._rows, uploads)
         if has_files:
-            self._rows.compact_if_due(lambda rows: self._within(rows, self.files()))
+            table.compact_if_due(lambda rows: self._within(rows, self.files()))
         landing_id = _new_landing_id()
         rows = read_rows(texts_of(uploads, winners))
-        self._rows.append(rows.withColumn("landing_id", landing_id))
+        table.append(rows.withColumn("landing_id", landing_id))
         self._catalog.merge(winners.withColumn("landing_id", landing_id))
 
     def _within(self, rows: DataFrame, files: DataFrame) -> DataFrame:
         wanted = broadcast_if_small(files.select(self._file_key))
         return rows.join(wanted, self._file_key, "left_semi")
+
+
+class LandedSales(LandedFiles):
+    """The uploaded sales files, and those files of the till rows that no upload has replaced."""
+
+    def __init__(self, outputs: Outputs) -> None:
+        super().__init__(outputs, "landed_sales", SALES_FILE)
+        self._till_rows = outputs.table("landed_till_rows")
+
+    def take_in_till_rows(self, inputs: Inputs) -> None:
+        """Add the till rows that have arrived since the last call, to new files or known ones."""
+        if delivery := next_delivery(inputs, "till_rows", self._till_rows):
+            table = _in_buckets(self._till_rows, delivery.rows)
+            table.compact_if_due()
+            table.write(delivery.rows, delivery.batch, None if delivery.is_everything else table.parts())
+
+    def rows(self, shops: DataFrame | None = None) -> DataFrame:
+        """The rows of the current files of some or all shops."""
+        if not self._till_rows.exists():
+            return super().rows(shops)
+        replaced = broadcast_if_small(self.files(shops).select(self.keys))
+        standing = _read_shops(self._till_rows, shops).join(replaced, self.keys, "left_anti")
+        return standing.unionByName(super().rows(shops))
+
+    def totals(self, **aggregates: Column) -> DataFrame:
+        """The current files with aggregates over their rows, which are 0 for an empty file.
+
+        The `ORIGIN` columns are null for a file that was not uploaded.
+        """
+        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        totals = self.rows().groupBy(self.keys).agg(*named)
+        return self.files().join(totals, self.keys, "full").fillna(0, list(aggregates))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +20,7 @@ MAX_FILES_PER_BATCH = 10_000
 # A table that is a single file is cut into pieces of at most this many rows.
 MAX_ROWS_PER_PIECE = 100_000
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -85,6 +86,15 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(key)
 
 
+def sized_for(backlog: DataFrame) -> AbstractContextManager[None]:
+    """Let streams started within take their partitions from the size of their table.
+
+    A stream's state keeps the number of its first start for good.
+    """
+    spark = backlog.sparkSession
+    return _defaults(spark, {_PARTITIONS: str(compute_partitions(spark, backlog))})
+
+
 def catch_up(
     stream: DataFrame, outputs: Outputs, name: str, apply: Callable[[DataFrame, str], object]
 ) -> None:
@@ -98,7 +108,7 @@ def catch_up(
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(compute_partitions(outputs.spark)),
+        _PARTITIONS: str(compute_partitions(outputs.spark)),
     }
     with _defaults(outputs.spark, settings):
         query = (

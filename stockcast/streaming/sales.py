@@ -2,6 +2,9 @@
 
 Each `track_*` function takes any stream of till rows. The `stream_*` jobs open the input table
 as that stream, catch up, and return the stored table.
+
+A late row must still count, so no watermark could ever clear a state store. Sums are therefore
+taken batch by batch and added up by the stored table, which is the only state they need.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from stockcast.operators.demand import is_complete, total_units
 from stockcast.settings import DEFAULT_CALENDAR, Calendar
 from stockcast.sources.inputs import Inputs
 from stockcast.sources.store import KeyedTable, Outputs, combine_rows
-from stockcast.streaming.runner import catch_up, open_stream
+from stockcast.streaming.runner import catch_up, open_stream, sized_for
 
 SALE = [*SHOP, "transaction_id", "loose_item_id", "loose_date"]
 
@@ -28,6 +31,12 @@ CURRENT_VERSION = {
     "n_rows": "sum(n_rows)",
     "all_units": "sum(all_units)",
 }
+DAY_TOTALS = {
+    "daily_demand": "sum(daily_demand)",
+    "n_rows": "sum(n_rows)",
+    "last_received_at": "max(last_received_at)",
+}
+WINDOW_TOTALS = {"total_demand": "sum(total_demand)", "day_bits": "bit_or(day_bits)"}
 
 
 def open_sales(inputs: Inputs, outputs: Outputs, *more_columns: str) -> DataFrame:
@@ -35,52 +44,52 @@ def open_sales(inputs: Inputs, outputs: Outputs, *more_columns: str) -> DataFram
     return open_stream(inputs, "till_rows", outputs, [*DAILY_ROW, "quantity", *more_columns])
 
 
-def _upsert_changes(changes: DataFrame, outputs: Outputs, name: str, keys: list[str]) -> KeyedTable:
-    """Keep a table equal to a streaming aggregate. Upserting a batch twice does no harm."""
-    table = outputs.keyed_table(name, keys)
-    catch_up(changes, outputs, name, lambda rows, _: table.merge(rows))
+def _add_up(rows: DataFrame, outputs: Outputs, name: str, keys: list[str], combine: dict[str, str]) -> KeyedTable:
+    """Keep a table of the `combine` aggregates over a stream. Each batch is added only once."""
+    table = outputs.keyed_table(name, keys, combine)
+
+    def merge(arrived: DataFrame, batch: str) -> None:
+        table.merge(combine_rows(arrived, keys, combine), batch)
+
+    catch_up(rows, outputs, name, merge)
     return table
 
 
 def track_daily_demand(sales: DataFrame, outputs: Outputs) -> KeyedTable:
-    """Upsert the days that new till rows change into `live_daily_demand`."""
-    days = (
-        sales.where(is_complete())
-        .groupBy(DAILY_ROW)
-        .agg(
-            total_units().alias("daily_demand"),
-            F.count("*").alias("n_rows"),
-            F.max("received_at").alias("last_received_at"),
-        )
+    """Add new till rows to their days in `live_daily_demand`."""
+    rows = sales.where(is_complete()).selectExpr(
+        *DAILY_ROW, "coalesce(quantity, 0) daily_demand", "1 n_rows", "received_at last_received_at"
     )
-    return _upsert_changes(days, outputs, "live_daily_demand", DAILY_ROW)
+    return _add_up(rows, outputs, "live_daily_demand", DAILY_ROW, DAY_TOTALS)
 
 
 def track_recent_demand(sales: DataFrame, outputs: Outputs) -> KeyedTable:
     """Keep `recent_demand`: each item's demand over the 14 days before every Saturday.
 
-    A stream cannot count distinct days, so a window notes its days with sales as bits.
+    Counts of distinct days do not add up, so a window notes its days with sales as bits.
     """
     saturday = F.next_day("sale_date", "Saturday")
-    n_days = F.expr("bigint(bit_count(bit_or(shiftleft(1, datediff(as_of_date, sale_date)))))")
-    windows = (
+    rows = (
         sales.where(is_complete())
         .withColumn("as_of_date", F.explode(F.array(saturday, F.date_add(saturday, 7))))
-        .groupBy(*ITEM, "as_of_date")
-        .agg(total_units().alias("total_demand"), n_days.alias("n_days"))
-        .withColumn("avg_daily_demand", F.expr("total_demand / n_days"))
+        .withColumn("total_demand", F.zeroifnull("quantity"))
+        .withColumn("day_bits", F.expr("shiftleft(1, datediff(as_of_date, sale_date))"))
     )
-    return _upsert_changes(windows, outputs, "recent_demand", [*ITEM, "as_of_date"])
+    return _add_up(rows, outputs, "recent_demand", [*ITEM, "as_of_date"], WINDOW_TOTALS)
+
+
+def recent_averages(windows: DataFrame) -> DataFrame:
+    """The rows of `recent_demand` with their `n_days` with sales and the mean over those."""
+    counted = windows.withColumn("n_days", F.bit_count("day_bits").cast("bigint")).drop("day_bits")
+    return counted.withColumn("avg_daily_demand", F.expr("total_demand / n_days"))
 
 
 def track_sale_versions(sales: DataFrame, outputs: Outputs) -> KeyedTable:
     """Keep `sale_versions`: each sale's current version, and the rows and units of all versions.
 
-    There is about one sale per till row, so the table is the only state; a state store would
-    hold a second copy. Rows without a transaction id cannot be re-sent and share one entry per
-    item and day, under the `loose_` keys.
+    Rows without a transaction id cannot be re-sent and share one entry per item and day, under
+    the `loose_` keys.
     """
-    table = outputs.keyed_table("sale_versions", SALE, CURRENT_VERSION)
     versions = sales.where(is_complete()).selectExpr(
         "*",
         "if(transaction_id IS NULL, item_id, NULL) AS loose_item_id",
@@ -88,12 +97,7 @@ def track_sale_versions(sales: DataFrame, outputs: Outputs) -> KeyedTable:
         "1 AS n_rows",
         "coalesce(quantity, 0) AS all_units",
     )
-
-    def merge(rows: DataFrame, batch: str) -> None:
-        table.merge(combine_rows(rows, SALE, CURRENT_VERSION), batch)
-
-    catch_up(versions, outputs, "sale_versions", merge)
-    return table
+    return _add_up(versions, outputs, "sale_versions", SALE, CURRENT_VERSION)
 
 
 def demand_without_resends(versions: DataFrame) -> DataFrame:
@@ -152,27 +156,30 @@ def stream_daily_demand(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep daily demand per item current while till rows stream in, late ones included."""
-    outputs = Outputs(spark, output_dir)
-    sales = open_sales(Inputs(spark, data_dir), outputs, "received_at")
-    return track_daily_demand(sales, outputs).read()
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    sales = open_sales(inputs, outputs, "received_at")
+    with sized_for(inputs["till_rows"]):
+        return track_daily_demand(sales, outputs).read()
 
 
 def stream_recent_demand(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each item's sliding 14-day demand averages current while till rows stream in."""
-    outputs = Outputs(spark, output_dir)
-    sales = open_sales(Inputs(spark, data_dir), outputs)
-    return track_recent_demand(sales, outputs).read()
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    sales = open_sales(inputs, outputs)
+    with sized_for(inputs["till_rows"]):
+        return recent_averages(track_recent_demand(sales, outputs).read())
 
 
 def stream_resent_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count re-sent till rows only once as they stream in, and show how many were dropped."""
-    outputs = Outputs(spark, output_dir)
-    sales = open_sales(Inputs(spark, data_dir), outputs, "transaction_id", "received_at")
-    return demand_without_resends(track_sale_versions(sales, outputs).read())
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    sales = open_sales(inputs, outputs, "transaction_id", "received_at")
+    with sized_for(inputs["till_rows"]):
+        return demand_without_resends(track_sale_versions(sales, outputs).read())
 
 
 def stream_stockout_alerts(
@@ -186,5 +193,6 @@ def stream_stockout_alerts(
     counted_on = calendar.days_ago(calendar.days_since_count)
     on_hand = stock.stock_on(inputs["stock_counts"], counted_on)
     sales = open_sales(inputs, outputs)
-    alerts = track_stockouts(sales, on_hand, outputs, counted_on, calendar.history_end)
+    with sized_for(inputs["till_rows"]):
+        alerts = track_stockouts(sales, on_hand, outputs, counted_on, calendar.history_end)
     return alerts.read().where("stockout_date IS NOT NULL")

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.functions.labels import ACCEPTED, REJECTED, WARNING
-from stockcast.keys import SHOP
 from stockcast.operators.domain import DEFAULT_THRESHOLDS, Thresholds
 from stockcast.operators.skew import broadcast_if_small
 from stockcast.plans.uploads import judge_files
-from stockcast.session import run_together
+from stockcast.session import materialize, run_together
 from stockcast.sources.inputs import Inputs
 from stockcast.sources.store import KeyedTable, Outputs, combine_rows
-from stockcast.streaming.runner import catch_up, open_stream
+from stockcast.streaming.runner import catch_up, open_stream, sized_for
 
 FILE_COUNTS = {"n_accepted": ACCEPTED, "n_warning": WARNING, "n_rejected": REJECTED}
 
@@ -24,6 +23,13 @@ TALLY = {name: f"sum({name})" for name in FILE_COUNTS} | {
 }
 
 
+def _cut_to(rows: DataFrame, key: str, arrived: DataFrame) -> DataFrame:
+    """The rows whose `key` occurs in a batch, read once. Files outside its range are skipped."""
+    keys = broadcast_if_small(arrived.select(key).distinct())
+    in_range = F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
+    return materialize(rows.where(in_range).join(keys, key, "left_semi"))
+
+
 def track_verdicts(
     files: DataFrame, inputs: Inputs, outputs: Outputs, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> KeyedTable:
@@ -38,9 +44,13 @@ def track_verdicts(
     ones = {name: (F.col("status") == status).cast("int") for name, status in FILE_COUNTS.items()}
 
     def judge(arrived: DataFrame, batch: str) -> None:
-        shops = broadcast_if_small(arrived.select(SHOP).distinct())
-        profiles = inputs["item_profiles"].join(shops, SHOP, "left_semi")
-        results = verdicts.merge(judge_files(arrived, inputs, thresholds, profiles), batch)
+        vectors, profiles = run_together(
+            outputs.spark,
+            lambda: _cut_to(inputs["upload_vectors"], "file_id", arrived),
+            lambda: _cut_to(inputs["item_profiles"], "shop_id", arrived),
+        )
+        judged = judge_files(arrived, vectors, profiles, inputs["domain_notes"], thresholds)
+        results = verdicts.merge(judged, batch)
         reasons = results.where(F.col("status") == REJECTED).selectExpr("file_id", "message reason")
         counts = combine_rows(results.withColumns(ones), ["upload_id"], TALLY)
         run_together(
@@ -62,4 +72,5 @@ def stream_upload_validation(
     """Validate files as they arrive, and keep a running verdict for each upload."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     files = open_stream(inputs, "upload_files", outputs)
-    return track_verdicts(files, inputs, outputs, thresholds).read()
+    with sized_for(inputs["upload_files"]):
+        return track_verdicts(files, inputs, outputs, thresholds).read()

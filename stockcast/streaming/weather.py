@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.functions.dates import is_among
@@ -17,8 +18,8 @@ from stockcast.session import run_together
 from stockcast.settings import DEFAULT_CALENDAR, Calendar
 from stockcast.sources import weather_replies
 from stockcast.sources.inputs import Inputs
-from stockcast.sources.store import KeyedTable, Outputs
-from stockcast.streaming.runner import cached, catch_up, open_stream
+from stockcast.sources.store import KeyedTable, Outputs, by_month, month_of
+from stockcast.streaming.runner import cached, catch_up, open_stream, sized_for
 from stockcast.streaming.sales import open_sales
 
 
@@ -39,6 +40,11 @@ def track_readings(replies: DataFrame, outputs: Outputs) -> KeyedTable:
     return readings
 
 
+def _on_dates(day: str, dates: list[date]) -> Column:
+    """The rows of some dates in a table stored by month; other months stay unopened."""
+    return F.col("month").isin(set(map(month_of, dates))) & is_among(day, dates)
+
+
 def track_modeling_table(sales: DataFrame, weather: DataFrame, outputs: Outputs) -> KeyedTable:
     """Keep `live_modeling_table` current from both streams, whichever brings a day first.
 
@@ -47,9 +53,10 @@ def track_modeling_table(sales: DataFrame, weather: DataFrame, outputs: Outputs)
     the two streams would instead keep every till row as state, for ever.
     """
     name, attached = "live_modeling_table", ["has_weather", *REGRESSORS]
-    total = {"daily_demand": "sum(daily_demand)"}
-    table = outputs.keyed_table(name, DAILY_ROW, total | {one: f"max({one})" for one in attached})
-    known_weather = outputs.keyed_table("live_modeling_weather", WEATHER_DAY)
+    combine = {"daily_demand": "sum(daily_demand)"} | {one: f"max({one})" for one in attached}
+    sales_layout, weather_layout = (by_month(day, [day]) for day in ("sale_date", "weather_date"))
+    table = outputs.keyed_table(name, DAILY_ROW, combine, sales_layout)
+    known_weather = outputs.keyed_table("live_modeling_weather", WEATHER_DAY, {}, weather_layout)
     days = weather.withColumn("has_weather", F.lit(True)).select(*WEATHER_DAY, *attached)
     sold = sales.where(is_complete()).select(*DAILY_ROW, "quantity")
 
@@ -61,10 +68,10 @@ def track_modeling_table(sales: DataFrame, weather: DataFrame, outputs: Outputs)
         changes = rows.where("has_weather IS NULL").select(sold.columns)
         if weather_dates and table.exists():
             new_days = new_weather.withColumnRenamed("weather_date", "sale_date")
-            stored = table.read_unmerged().where(is_among("sale_date", weather_dates))
+            stored = table.read_unmerged(_on_dates("sale_date", weather_dates))
             waiting = stored.join(new_days, [*SHOP, "sale_date"], "left_semi")
             changes = changes.union(waiting.select(*DAILY_ROW, F.lit(0)))
-        lookup = known_weather.read().where(is_among("weather_date", sale_dates + weather_dates))
+        lookup = known_weather.read(_on_dates("weather_date", sale_dates + weather_dates))
         joined = attach_weather(daily_rows(changes), as_lookup(lookup), columns=attached)
         table.merge(joined.fillna(False, ["has_weather"]), batch)
 
@@ -76,9 +83,10 @@ def stream_weather_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the newest good weather reading per shop and day as the service's replies stream in."""
-    outputs = Outputs(spark, output_dir)
-    replies = open_stream(Inputs(spark, data_dir), "weather_replies", outputs)
-    return track_readings(replies, outputs).read().drop("fetched_at")
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    replies = open_stream(inputs, "weather_replies", outputs)
+    with sized_for(inputs["weather_replies"]):
+        return track_readings(replies, outputs).read().drop("fetched_at")
 
 
 def stream_modeling_table(
@@ -94,4 +102,5 @@ def stream_modeling_table(
         partial(open_sales, inputs, outputs),
         partial(open_stream, inputs, "weather_days", outputs),
     )
-    return track_modeling_table(sales, observed(weather, calendar), outputs).read()
+    with sized_for(inputs["till_rows"]):
+        return track_modeling_table(sales, observed(weather, calendar), outputs).read()

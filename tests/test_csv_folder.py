@@ -7,10 +7,11 @@ import pytest
 
 from stockcast.plans import run
 from stockcast.sources.csv_folder import CsvFolder
-from stockcast.sources.inputs import SCHEMAS, Inputs
+from stockcast.sources.inputs import SCHEMAS, Inputs, NoSalesError
 from stockcast.sources.reports import fetch_report
+from stockcast.statements import statement
 from tests.odd_tables import SALES_HEADER
-from tests.support import tuples
+from tests.support import assert_same_table, sql_result, tuples, upload, write_inputs
 
 
 def write_files(folder, **files):
@@ -54,6 +55,55 @@ def test_one_command_leads_from_files_to_the_report(spark, kiosk, outputs):
     assert tuples(outputs["quarantined_rows"], "line") == [("3,2026/3/1,T,Tea,many",)]
 
 
+def test_a_table_of_files_runs_like_their_folders_and_like_plain_sql(spark, sample, tmp_path):
+    files = sql_result(sample, "FROM shop_files").to_pylist()
+    for file in files:
+        path = tmp_path / "folders" / f"shop_id={file['shop_id']}" / file["file_name"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes((file["csv_text"] or "").encode())
+    ranking = run.stockout_run_from_csv(spark, sample).toArrow()
+    assert_same_table(run.stockout_run_from_csv(spark, f"{tmp_path}/folders").toArrow(), ranking)
+
+    expected = rf"""
+        WITH lines AS ({statement("upload_lines")}), weather AS (
+            SELECT shop_id, try_cast(r.fields[list_position(h.fields, 'date')] AS DATE) AS sale_date,
+                   last([
+                       regexp_full_match(r.fields[list_position(h.fields, name)], '-?\d+(\.\d+)?')
+                       FOR name IN ['temp_avg', 'precipitation']
+                   ] = [true, true] ORDER BY r.line_no) AS is_known
+            FROM upload_files JOIN lines r USING (file_id) JOIN lines h USING (file_id)
+            WHERE file_name = 'weather.csv' AND h.line_no = 0 GROUP BY ALL
+        ), stock AS (
+            SELECT shop_id, item_id, last(item_name ORDER BY record_no) AS item_name,
+                   last(current_stock ORDER BY record_no) AS current_stock
+            FROM upload_files JOIN ({statement("typed_stock")}) USING (file_id) JOIN lines USING (file_id)
+            WHERE file_name = 'stock_snapshot.csv' AND current_stock IS NOT NULL
+              AND line_no = 0 AND 'item_name' IN fields GROUP BY ALL
+        )
+        SELECT stock.*, count(DISTINCT sale_date) AS n_days,
+               count(DISTINCT sale_date) FILTER (is_known) AS n_weather_days,
+               coalesce(sum(quantity), 0)::BIGINT AS history_demand
+        FROM upload_files JOIN ({statement("readable_sales")}) sales USING (file_id)
+        JOIN lines USING (file_id) JOIN stock USING (shop_id, item_id)
+        LEFT JOIN weather USING (shop_id, sale_date)
+        WHERE regexp_full_match(file_name, 'sales_.*_\d{{4}}\.csv') AND sales.item_name IS NOT NULL
+          AND line_no = 0 AND list_has_all(fields, ['transaction_id', 'quantity'])
+          AND sale_date BETWEEN DATE '2024-01-01' AND DATE '2026-03-27'
+        GROUP BY ALL HAVING n_days >= 2"""
+    as_uploads = [upload(number, **file) for number, file in enumerate(files)]
+    histories = sql_result(write_inputs(tmp_path / "tables", upload_files=as_uploads), expected)
+    assert_same_table(ranking.select(histories.column_names), histories)
+
+
+def test_shops_that_lack_files_are_listed_and_no_sales_at_all_fail(spark, tmp_path, outputs):
+    stock = "item_id,item_name,current_stock\nT,Tea,1"
+    files = [{"shop_id": 1, "file_name": "stock_snapshot.csv", "csv_text": stock}]
+    with pytest.raises(run.StepError, match="daily_demand") as failure:
+        run.stockout_run_from_csv(spark, write_inputs(tmp_path, shop_files=files), outputs.folder)
+    assert isinstance(failure.value.__cause__, NoSalesError)
+    assert tuples(outputs["incomplete_shops"]) == [(1, "sales"), (1, "weather")]
+
+
 def test_every_table_has_its_declared_columns_even_without_files(spark, odd, tmp_path):
     folder = CsvFolder(spark, write_files(tmp_path / "files", sales_mar_2026=[SALES_HEADER]), 1)
     for name in SCHEMAS:

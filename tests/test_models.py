@@ -13,7 +13,7 @@ from stockcast.plans import backtests, forecasting
 from stockcast.settings import DEFAULT_CALENDAR
 from stockcast.sources.inputs import Inputs
 from stockcast.statements import statement
-from tests.support import sample_dir, sql_result, till_row, tuples, write_inputs
+from tests.support import physical_plan, sample_dir, sql_result, till_row, tuples, write_inputs
 
 ITEM = ["shop_id", "item_id"]
 SERIES = "shop_id long, item_id string, sale_date date, daily_demand long, "
@@ -98,6 +98,17 @@ def test_changepoints_find_the_known_bend(known_series):
     np.testing.assert_allclose(bends.slope_after - bends.slope_before, bends.slope_change)
 
 
+def test_flat_series_have_next_to_no_changepoints_unless_all_are_asked_for(spark):
+    noise = np.random.default_rng(5).poisson(20, (100, 500))
+    rows = [
+        (1, str(item), date(2024, 1, 1) + timedelta(day), int(units), None, None)
+        for (item, day), units in np.ndenumerate(noise)
+    ]
+    flat = spark.createDataFrame(rows, SERIES)
+    assert seasonal.changepoints(flat).count() <= 2
+    assert seasonal.changepoints(flat, min_significance=0).count() == 100 * 25
+
+
 @pytest.mark.parametrize(
     "days, demand",
     [
@@ -117,23 +128,95 @@ def test_odd_series_fit_no_worse_than_their_mean(days, demand, spec):
     assert list(curve.terms["weather_effects"]) == [0, 0]
 
 
-def test_a_short_rise_is_not_carried_on_for_ever(spark, tmp_path, outputs):
-    rows = [till_row(sale_date=date(2025, 1, day), quantity=2 * day) for day in (1, 2, 3)]
-    data_dir = write_inputs(tmp_path / "input", till_rows=[*rows, till_row(item_id="once")])
-    forecasts = forecasting.demand_forecast_14d(spark, data_dir, outputs.folder).toPandas()
-    assert list(forecasts.item_id) == ["A"] * 14
-    assert forecasts.forecast_baseline.max() < 20
-    assert list(forecasts.forecast_weather) == list(forecasts.forecast_baseline)
+def evaluate_terms(curve, day, weather=()):
+    """A stored curve's prediction, from the formula alone."""
+
+    def cycle(period, weights):
+        turns = (day - date(1970, 1, 1)).days / period * np.arange(1, len(weights) // 2 + 1)
+        return np.sin(2 * np.pi * turns) @ weights[::2] + np.cos(2 * np.pi * turns) @ weights[1::2]
+
+    effects = cycle(365.25, curve.yearly) + cycle(7, curve.weekly)
+    effects += np.subtract(weather, curve.weather_means) @ curve.weather_effects
+    trend = curve.last_level + curve.last_slope * (day - curve.last_date).days
+    return max(trend * (1 + effects), 0)
+
+
+def test_forecasts_are_the_stored_terms_clipped_only_at_zero(spark, tmp_path, outputs):
+    histories = {
+        "short": (date(2026, 3, 18), [4, 6, 5, 4, 7, 5, 6, 4, 5, 6]),
+        "stopped": (date(2025, 1, 1), [2, 4, 6]),
+        "growing": (date(2024, 1, 1), range(10, 3900, 10)),
+        "steady": (date(2024, 1, 1), [5] * 817),
+        "once": (date(2026, 3, 2), [1]),
+    }
+    rows = [
+        till_row(item_id=item, sale_date=first + timedelta(day), quantity=units)
+        for item, (first, sold) in histories.items()
+        for day, units in enumerate(sold)
+    ]
+    data_dir = write_inputs(tmp_path / "input", till_rows=rows)
+    forecasts = forecasting.demand_forecast_14d(spark, data_dir, outputs.folder).collect()
+    curves = dict(tuples(outputs["models"], "item_id", "baseline"))
+    assert len(forecasts) == 4 * 14 and all(len(curve.yearly) == 20 for curve in curves.values())
+    for row in forecasts:
+        expected = evaluate_terms(curves[row.item_id], row.forecast_date)
+        assert float(row.forecast_baseline) == pytest.approx(expected, abs=0.0501)
+        assert row.forecast_weather == row.forecast_baseline
     assert tuples(outputs["items_too_short"]) == [(1, "once", 1)]
+    assert set(tuples(outputs["forecasts"], "item_name")) == {("Tea",)}
+    doubts = outputs["doubtful_forecasts"]
+    assert tuples(doubts, "item_id", "beyond_history", "under_a_year") == [
+        ("growing", True, False),
+        ("short", True, True),
+        ("stopped", True, True),
+    ]
+    assert ("growing",) in tuples(doubts.where("above_best_day"), "item_id")
 
 
-def test_weather_never_seen_before_gives_no_absurd_forecast(spark):
+def test_a_forecast_for_weather_never_seen_is_flagged_but_not_altered(spark):
     days = [(3, 0.0), (6, 0.1), (3, 0.0)] * 7 + [(0, 30.0)]
     rows = [(1, "A", date(2026, 3, n), units, 8.0, rain) for n, (units, rain) in enumerate(days, 1)]
     series = spark.createDataFrame(rows, SERIES)
     models = seasonal.fit_models(series.where("precipitation < 1"))
     downpour = seasonal.predict(series.where("precipitation > 1").join(models, ITEM), "sale_date")
-    assert tuples(downpour, "forecast_weather") == [(12.0,)]
+    (row,) = downpour.collect()
+    assert row.forecast_weather == pytest.approx(evaluate_terms(row.weather, row.sale_date, [8, 30]))
+    forecasts = downpour.selectExpr("*", "sale_date forecast_date", "'Tea' item_name")
+    assert tuples(seasonal.doubtful_forecasts(forecasts, models), "above_best_day") == [(True,)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_no_series_is_built_for_items_that_have_a_model(spark, odd, outputs, monkeypatch):
+    forecasting.demand_models_fit(spark, odd, outputs.folder)
+    fitted, fit_models = [], seasonal.fit_models
+    monkeypatch.setattr(seasonal, "fit_models", lambda rows: fitted.append(rows) or fit_models(rows))
+    forecasting.demand_forecast_14d(spark, odd, outputs.folder)
+    (series,) = fitted
+    assert "LeftSemi" in physical_plan(series).partition("till_rows")[0].rpartition("Exchange")[2]
+    assert tuples(series, *ITEM) == tuples(outputs["items_too_short"], *ITEM)
+
+
+def test_feedback_refits_exactly_the_stale_models(spark, sample, history, outputs):
+    scores = forecasting.demand_models_feedback(spark, sample, outputs.folder).toPandas()
+    scores, cutoff = scores.set_index(ITEM).sort_index(), date(2026, 3, 13)
+    known = history[history.sale_date <= cutoff].groupby(ITEM).sale_date.agg(["size", "max"])
+    known = known[known["size"] >= 2]
+    assert list(scores.index) == list(known.index)
+    naive = naive_forecasts(history, cutoff, 2).groupby(ITEM).miss.agg(["size", "mean"])
+    expected = naive.reindex(known.index).fillna({"size": 0})
+    np.testing.assert_allclose(scores[["n_recent", "mae_naive"]], expected)
+    written = outputs["feedback_predictions"].toPandas().set_index(ITEM)
+    misses = (written.forecast_weather - written.actual).abs().groupby(ITEM).mean()
+    np.testing.assert_allclose(scores.mae_recent, misses.reindex(known.index))
+
+    stale = scores.mae_recent - scores.mae_train > 0.5
+    assert 0 < stale.sum() < len(stale) and ((scores.action == "refitted") == stale).all()
+    known[stale] = history.groupby(ITEM).sale_date.agg(["size", "max"]).loc[known.index][stale]
+    assert scores[["n_days", "trained_through"]].values.tolist() == known.values.tolist()
+    established = scores[scores.n_days >= 379].dropna().rename(columns={"n_recent": "n_test"})
+    assert weighted(established, "mae_recent") <= weighted(established, "mae_naive")
+    again = forecasting.demand_models_feedback(spark, sample, outputs.folder)
+    assert set(tuples(again, "action")) == {("kept",)}
 
 
 def test_fitted_models_beat_weekday_means(spark, sample, history):
@@ -270,6 +353,15 @@ def test_one_freak_day_does_not_bend_the_pooled_model(spark, sample):
     np.testing.assert_allclose(coefficients(spoiled), coefficients(series), atol=0.02)
 
 
+def test_the_pooled_model_follows_a_lasting_rise(spark, sample):
+    series = forecasting.read_series(Inputs(spark, sample), DEFAULT_CALENDAR)
+    last = date(2026, 3, 27)
+    rows = [(0, "A", last - timedelta(n), 100 if n < 104 else 1, None, None) for n in range(500)]
+    items = pooled.summarise_items(series.union(spark.createDataFrame(rows, SERIES)), date(2026, 3, 13), 14)
+    risen = pooled.predict(items.where("shop_id = 0"), pooled.train(items)).toPandas()
+    assert len(risen) == 14 and risen.forecast.between(80, 120).all()
+
+
 def test_pooled_model_helps_young_items(spark):
     """Only the largest sample has a thousand test days of items with under 90 days of sales."""
     data_dir = sample_dir("sf0.1")

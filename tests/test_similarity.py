@@ -1,6 +1,7 @@
 """Exact and approximate search against brute force, and the text encoder."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stockcast.operators import approximate_search, similarity, text_encoding
@@ -80,6 +81,26 @@ def test_approximate_search_finds_close_matches(spark, size):
         assert (found[is_close, rank] >= best[is_close, rank] - 0.02).mean() >= 0.95
 
 
+@pytest.mark.parametrize("max_cells", [approximate_search.MAX_CELLS, 20])
+def test_recall_among_twenty_thousand_profiles(spark, max_cells):
+    rng = np.random.default_rng(3)
+    trades = rng.normal(size=(400, 32))
+    corpus, probes = (
+        (trades[rng.integers(400, size=n)] + rng.normal(0, 0.5, (n, 32))).astype(np.float32)
+        for n in (20_000, 300)
+    )
+
+    def table(name, vectors):
+        return spark.createDataFrame(pa.table({name: range(len(vectors)), "vector": list(vectors)}))
+
+    found = approximate_search.approximate_nearest(
+        table("probe", probes), table("id", corpus), "id", k=3, max_cells=max_cells
+    )
+    best = np.argsort(-cosines(probes, corpus))[:, :3]
+    truth = {(probe, match) for probe, matches in enumerate(best) for match in matches}
+    assert len(truth & set(tuples(found, "probe", "id"))) >= 0.95 * len(truth)
+
+
 def test_approximate_search_copes_with_a_flood_of_copies(spark):
     rng = np.random.default_rng(2)
     distinct = rng.normal(size=(200, 8)).tolist()
@@ -118,6 +139,25 @@ def test_the_check_from_text_agrees_with_the_outside_encoder(spark, sample):
     assert len(both) == len(own) == len(outside)
     assert (both.status[both.status_outside == "accepted"] == "accepted").mean() >= 0.95
     assert set(both.status[both.boundary_hit_outside]) == {"rejected"}
+    foreign = both[both.item_sim_outside.between(0, 0.4)]
+    assert len(foreign) > 10 and (foreign.status == "accepted").mean() <= 0.1
+
+
+def test_the_check_from_text_goes_by_all_rows_of_a_file(spark, tmp_path):
+    own = ["Plum Tart", "plum tart", "PLUM TART", "Plum tart", "Plum Tarts"]
+    goods = [own + ["Bilge Pump"] * 5000, own + ["Brake Disc"] * 5000, ["Bilge Pump"] * 60 + own * 200]
+    data_dir = write_inputs(
+        tmp_path,
+        upload_files=[upload(n, csv_text="\n".join(["item_name", *names])) for n, names in enumerate(goods)],
+        item_profiles=[{"profile_id": 1, "shop_id": 1, "doc_text": "Plum Tart, a baked snack"}],
+        domain_notes=[{"note_id": 1, "category": "boundary", "doc_text": "Cleats and bilge pumps"}],
+    )
+    decisions = uploads.domain_decision_from_text(spark, data_dir)
+    assert tuples(decisions, "file_id", "boundary_hit", "status") == [
+        (0, True, "rejected"),
+        (1, False, "rejected"),
+        (2, False, "accepted"),
+    ]
 
 
 def test_the_check_from_text_on_own_foreign_and_nameless_items(spark, tmp_path):

@@ -1,5 +1,7 @@
 """Validating uploads, landing them and forecasting from them. The files here are made up."""
 
+import re
+import shutil
 from datetime import datetime
 from itertools import product
 
@@ -10,10 +12,22 @@ from stockcast.operators import domain
 from stockcast.plans import ingest, uploads
 from stockcast.sources import csv_files, store
 from stockcast.sources.inputs import read_table
+from stockcast.sources.landing import LandedSales
 from stockcast.sources.reports import fetch_report
 from stockcast.statements import statement
 from tests.odd_tables import SALES_HEADER
-from tests.support import assert_same_table, file_times, sql_result, tuples, upload, write_inputs
+from tests.support import (
+    arrow_table,
+    assert_same_table,
+    deliver,
+    file_times,
+    physical_plan,
+    sql_result,
+    till_row,
+    tuples,
+    upload,
+    write_inputs,
+)
 
 STOCK_HEADER = "item_id,item_name,current_stock"
 
@@ -75,7 +89,7 @@ def test_file_results_explain_each_status(spark, odd):
 def test_landing_replaces_files_and_stock_once(spark, odd, outputs):
     uploads.upload_landing_merge(spark, odd, outputs.folder)
     expected = sql_result(odd, statement("landed_sales"))
-    landed = uploads.landed_sales(outputs).rows().select(expected.column_names)
+    landed = LandedSales(outputs).rows().select(expected.column_names)
     assert_same_table(landed.toArrow(), expected)
     stock = f"""SELECT shop_id, s.* FROM ({statement("landed_uploads")})
                 JOIN ({statement("typed_stock")}) s USING (file_id) WHERE file_role = 'stock'"""
@@ -86,9 +100,38 @@ def test_landing_replaces_files_and_stock_once(spark, odd, outputs):
     assert file_times(outputs.folder, "landed_*/**/*") == before
 
 
+def test_later_till_rows_are_landed_unless_an_upload_replaced_their_file(spark, tmp_path, outputs):
+    files = [
+        upload(1, csv_text=f"{SALES_HEADER}\n1,2026-03-02,A,Tea,7"),
+        upload(2, upload_id=1, file_role="stock", csv_text=STOCK_HEADER),
+    ]
+    tables = write_inputs(tmp_path / "tables", upload_files=files)
+    data_dir = shutil.copytree(tables, tmp_path / "input", ignore=lambda *_: ["till_rows.parquet"])
+
+    def land(*months):
+        rows = [till_row(source_file=f"sales_{month}_2026.csv") for month in months]
+        deliver(data_dir, "till_rows", arrow_table("till_rows", rows))
+        landed = uploads.upload_landing_merge(spark, data_dir, outputs.folder)
+        return {name[6:9]: units for name, units in tuples(landed, "source_file", "total_quantity")}
+
+    assert land("jan", "mar") == {"jan": 1, "mar": 7}
+    assert land("jan", "feb", "mar") == {"jan": 2, "feb": 1, "mar": 7}
+
+    one_shop = LandedSales(outputs).rows(spark.range(1, 2).toDF("shop_id"))
+    assert tuples(one_shop, "quantity") == [(1,), (1,), (1,), (7,)]
+    scans = re.findall(r"FileScan .*landed_\w+_rows.*", physical_plan(one_shop))
+    assert len(scans) == 3
+    assert all(re.search(r"PartitionFilters: \[[^]]*bucket.*EqualTo\(shop_id,1\)", one) for one in scans)
+
+
+def test_a_rejected_upload_changes_no_result(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, till_rows=[till_row()], upload_files=[upload(1, csv_text="a,b")])
+    assert uploads.upload_to_forecast_run(spark, data_dir).collect() == []
+
+
 def test_an_interrupted_landing_is_invisible(spark, tmp_path, outputs, monkeypatch):
     monkeypatch.setattr(store, "MAX_PARTS", 2)
-    sales = uploads.landed_sales(outputs)
+    sales = LandedSales(outputs)
 
     def land(number):
         text = f"{SALES_HEADER}\n1,2026-03-02,A,Tea,{number}"
