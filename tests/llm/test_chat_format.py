@@ -16,7 +16,8 @@ from stockcast.llm.chat_format import (
     read_windows,
 )
 from stockcast.llm.jobs import read_table
-from tests.llm.support import assert_no_python, bag, executed_plans, table, with_clashing_columns
+from tests.llm.support import assert_no_python, bag, table, with_clashing_columns
+from tests.support import executed_plans
 
 PIECES = ["<|turn|>", "<|text|>", "<|end|>", "</s>", "[INST]", "<", "[", "\\", "|end|>", "/s>", "😀", "\n"]
 DIGESTS = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")

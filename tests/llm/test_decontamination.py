@@ -14,11 +14,11 @@ from tests.llm.support import (
     bag,
     documents,
     edited,
-    executed_plans,
     prose,
     table,
     with_clashing_columns,
 )
+from tests.support import executed_plans
 
 
 def benchmark(spark, items):

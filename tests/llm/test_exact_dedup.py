@@ -12,9 +12,9 @@ from tests.llm.support import (
     assert_no_python,
     bag,
     documents,
-    executed_plans,
     prose,
 )
+from tests.support import executed_plans
 
 LONG = "x" * 3_000_000
 ODD_ROWS = [

@@ -10,7 +10,8 @@ from sentencepiece import SentencePieceProcessor
 
 from stockcast.llm import jobs
 from stockcast.llm.token_counts import frequent_pre_tokens, token_counts
-from tests.llm.support import bag, documents, executed_plans, prose
+from tests.llm.support import bag, documents, prose
+from tests.support import executed_plans
 
 
 @pytest.fixture(scope="module")

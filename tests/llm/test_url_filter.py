@@ -10,11 +10,11 @@ from stockcast.llm.url_filter import judge_pages, judge_urls, page_links, rule_t
 from tests.llm.support import (
     assert_no_python,
     bag,
-    executed_plans,
     groups_of,
     table,
     with_clashing_columns,
 )
+from tests.support import executed_plans
 
 RULES = [
     ("allow", "org", "/"),
