@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockcast.llm.rows import Scratch
 from stockcast.operators.skew import as_lookup
 from stockcast.session import stage
 
@@ -19,16 +20,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes may be of any ordered type. Loops and edges with a null end are ignored, so a node
     without any other edge has no row. A hub's neighbours are never gathered in one task.
     """
-    links = stage(
-        edges.toDF("one", "other")
-        .where("one <> other")
-        .selectExpr("greatest(one, other) high", "least(one, other) low")
-        .distinct()
-    )
-    while not _only_stars(links):
-        links = stage(_small_star(_large_star(links)))
-    centres = links.selectExpr("low node", "low component").distinct()
-    return centres.union(links)
+    with Scratch(edges.sparkSession) as scratch:
+        links = scratch.stage(
+            edges.toDF("one", "other")
+            .where("one <> other")
+            .selectExpr("greatest(one, other) high", "least(one, other) low")
+            .distinct()
+        )
+        while not _only_stars(links):
+            links = scratch.stage(_small_star(scratch.stage(_large_star(links))))
+        centres = links.selectExpr("low node", "low component").distinct()
+        return stage(centres.union(links))
 
 
 def _only_stars(links: DataFrame) -> bool:
@@ -45,7 +47,7 @@ def _smallest_neighbours(links: DataFrame, name: str) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to the smallest node around it."""
     joined = links.join(_smallest_neighbours(links, "low"), "low", "left")
-    return stage(joined.selectExpr("high", "coalesce(smallest, low) low"))
+    return joined.selectExpr("high", "coalesce(smallest, low) low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:

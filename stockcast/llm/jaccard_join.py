@@ -8,29 +8,24 @@
    and visits those earlier neighbourhoods where sizes and positions allow a partner. Any two
    similar sets meet in exactly one neighbourhood that is home to one of them.
 4. Neighbourhoods are cut into tiles of bounded size, which `SkippingIndex` searches. A tile
-   returns a row per set, never its pairs.
+   returns a row per set, never its pairs. In a crowd of near copies, those that are provably all
+   similar to each other are only counted; the work for its looser members grows with their pairs.
 
 Shingles are compared by 64-bit hashes; nothing else is approximate.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.llm.components import connected_components
-from stockcast.llm.rows import Scratch, kept_rows, text_digest
+from stockcast.llm.neighbourhoods import find_links
+from stockcast.llm.rows import Scratch, broadcast_heaviest, kept_rows, text_digest
 from stockcast.llm.shingles import shared_counts, with_shingles
-from stockcast.llm.skipping_index import SkippingIndex
 from stockcast.operators.skew import as_lookup, broadcast_if_small
 from stockcast.session import stage
 
-# A set counts as this many shingles more, which bounds the number of short sets in a chunk.
-_SET_OVERHEAD = 100
-
 
 def jaccard_components(
     documents: DataFrame, percent: int = 80, width: int = 5, chunk_shingles: int = 250_000
@@ -55,13 +50,19 @@ def jaccard_components(
         n_bytes, has_numbers = rows.selectExpr(
             "coalesce(sum(n_bytes), 0)", "count(DISTINCT try_cast(doc_id AS bigint)) = count(*)"
         ).first()
-        copied = broadcast_if_small(
+        copied = scratch.stage(
             rows.groupBy("digest")
-            .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+            .agg(
+                F.min("doc_id").alias("first_id"),
+                F.count("*").alias("copies"),
+                F.sum("n_bytes").alias("load"),
+            )
             .where("copies > 1")
         )
-        originals = texts.join(copied, "digest", "left_semi").dropDuplicates(["digest"])
-        distinct = texts.join(copied, "digest", "left_anti").union(scratch.stage(originals))
+        # Copies too slight to be passed over here are merged later, as equal sets.
+        distinct = texts.join(broadcast_heaviest(copied, "load"), "digest", "left").where(
+            "copies IS NULL OR doc_id <=> first_id"
+        )
         owner = F.col("doc_id").cast("bigint") if has_numbers else F.xxhash64("digest")
         counts = scratch.stage(shared_counts(distinct.withColumn("owner", owner), width, n_bytes))
         linkable = counts.where(f"n_shingles > 0 AND 100 * n_shared >= {percent} * n_shingles")
@@ -69,11 +70,11 @@ def jaccard_components(
 
         members, sets = _distinct_sets(with_shingles(chosen, width), rows, scratch)
         ordered = scratch.stage(_rarest_first(sets))
-        places = scratch.stage(_neighbourhoods(ordered, percent))
-        found = scratch.stage(_search_tiles(ordered, places, percent, chunk_shingles))
+        found = scratch.stage(find_links(ordered, percent, chunk_shingles, scratch))
+        linked = _linked_texts(members, found, scratch)
         return stage(
             rows.join(copied, "digest", "left")
-            .join(as_lookup(counts.join(_linked_texts(members, found), "digest", "left")), "digest")
+            .join(as_lookup(counts.join(linked, "digest", "left")), "digest")
             .selectExpr(
                 "doc_id",
                 "n_shingles",
@@ -99,7 +100,7 @@ def _distinct_sets(
     """The `set_id` of each row that has a set, and each set once, with its number of rows."""
     numbered = scratch.stage(shingled.withColumn("set_id", F.monotonically_increasing_id()))
     set_ids = as_lookup(numbered.groupBy("set_key").agg(F.min("set_id").alias("set_id")))
-    of_texts = numbered.select("digest", "set_key").join(set_ids, "set_key")
+    of_texts = numbered.select("digest", "set_key").distinct().join(set_ids, "set_key")
     members = scratch.stage(rows.join(of_texts, "digest").select("doc_id", "digest", "set_id"))
     weights = broadcast_if_small(members.groupBy("set_id").agg(F.count("*").alias("n_rows")))
     sets = numbered.join(weights, "set_id")
@@ -119,90 +120,17 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     )
 
 
-def _neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
-    """Where sets look for partners: `set_id`, `size`, `place` and whether it is `at_home` there."""
-    length = f"greatest(size(shingles) - ({percent} * size + 99) div 100 + 1, 0)"
-    prefixes = sets.selectExpr(
-        "set_id",
-        "size",
-        "bigint(size(shingles)) n_listed",
-        f"posexplode(slice(shingles, 1, int({length}))) AS (position, shingle)",
-    ).selectExpr(
-        "set_id",
-        "size",
-        "shingle",
-        # The largest partner that is still possible if this is the first shingle in common.
-        f"(n_listed - position) * {100 + percent} div {percent} - size reach",
-    )
-    lists = prefixes.groupBy("shingle").agg(F.min("set_id").alias("head"), F.count("*").alias("n"))
-    homes = broadcast_if_small(
-        prefixes.join(as_lookup(lists.where("n > 1")), "shingle")
-        .groupBy("set_id", "size")
-        .agg(F.min("head").alias("home"))
-    )
-    settled = prefixes.join(homes.drop("size"), "set_id")
-    blocks = settled.groupBy("shingle", F.col("home").alias("place")).agg(
-        F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
-    )
-    visits = (
-        settled.join(blocks, "shingle")
-        .where("place < home AND size <= most_reach AND least_size <= reach")
-        .selectExpr("set_id", "size", "place", "false at_home")
-        .distinct()
-    )
-    return visits.union(homes.selectExpr("set_id", "size", "home", "true"))
-
-
-def _search_tiles(
-    sets: DataFrame, places: DataFrame, percent: int, chunk_shingles: int
-) -> DataFrame:
-    """For each tile and linked set in it: `set_id`, a `root` it is connected to, and `n_links`."""
-    n_chunks = F.ceil(F.sum(F.col("size") + _SET_OVERHEAD) / chunk_shingles)
-    cuts = places.groupBy("place").agg(F.least(n_chunks, F.count("*")).alias("n_chunks"))
-    seats = places.drop("size").join(as_lookup(cuts), "place")
-    return (
-        sets.join(broadcast_if_small(seats), "set_id")
-        .withColumn("chunk", F.pmod(F.xxhash64("set_id"), "n_chunks"))
-        .withColumn("partner", F.expr("explode(sequence(0, n_chunks - 1))"))
-        .selectExpr("*", "least(chunk, partner) low", "greatest(chunk, partner) high")
-        .groupBy("place", "low", "high")
-        .applyInArrow(
-            lambda tile: _search_tile(tile, percent), "set_id bigint, root bigint, n_links bigint"
-        )
-    )
-
-
-def _search_tile(tile: pa.Table, percent: int) -> pa.Table:
-    ids, sizes, n_rows, at_home, chunk = (
-        tile[name].to_numpy() for name in ("set_id", "size", "n_rows", "at_home", "chunk")
-    )
-    offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(tile["shingles"]).to_numpy())])
-    index = SkippingIndex(pc.list_flatten(tile["shingles"]).to_numpy(), offsets, sizes, percent)
-    # A pair counts from its lower side. Between two chunks, pairs within one are another tile's.
-    side = np.arange(len(ids)) if tile["low"][0] == tile["high"][0] else chunk
-    roots, n_links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-    for one, similar in index.answers(side < side.max()):
-        linked = similar[(side[similar] > side[one]) & (at_home[similar] | at_home[one])]
-        n_links[one] += n_rows[linked].sum()
-        n_links[linked] += n_rows[one]
-        if (roots[linked] != roots[one]).any():
-            joined = np.append(roots[linked], roots[one])
-            roots[np.isin(roots, joined)] = joined[ids[joined].argmin()]
-    return pa.table({"set_id": ids, "root": ids[roots], "n_links": n_links}).filter(n_links > 0)
-
-
-def _linked_texts(members: DataFrame, found: DataFrame) -> DataFrame:
+def _linked_texts(members: DataFrame, found: DataFrame, scratch: Scratch) -> DataFrame:
     """Per `digest` that has a set: `n_links`, and `head`, the first row of its component."""
     components = connected_components(found.select("set_id", "root")).toDF("set_id", "component")
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest"))
-    sets = (
+    sets = scratch.stage(
         members.groupBy("set_id")
         .agg(first.alias("first"), F.count("*").alias("n_rows"))
         .join(found.groupBy("set_id").agg(F.sum("n_links").alias("n_others")), "set_id", "left")
         .join(components, "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
     )
-    sets = stage(sets)
     heads = as_lookup(sets.groupBy("component").agg(F.min("first").alias("head")))
     return (
         members.select("digest", "set_id")

@@ -10,8 +10,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.operators.skew import broadcast_if_small, first_rows
-from stockcast.session import scratch_folder
+from stockcast.operators.skew import MAX_BROADCAST_ROWS, as_lookup, broadcast_if_small, first_rows
+from stockcast.session import materialize, scratch_folder
 
 
 def or_empty(text: Column | str) -> Column:
@@ -29,27 +29,38 @@ def uniform(*columns: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / 2**52
 
 
+def broadcast_heaviest(rows: DataFrame, weight: str) -> DataFrame:
+    """The rows with so large a share of all `weight` that they are too few to swamp a broadcast."""
+    (least,) = rows.agg(F.sum(weight) / MAX_BROADCAST_ROWS).first()
+    return F.broadcast(rows.where(F.col(weight) > least))
+
+
 def kept_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of `documents` that are to be kept, each once, with all their columns.
 
     `verdicts` has `doc_id`, `digest` and `kept` for every row. Only the rows to be removed are
     joined to the texts, which therefore stay where they are as long as those rows are few.
     """
-    doubtful = broadcast_if_small(
+    doubtful = materialize(
         verdicts.groupBy(F.col("doc_id").alias("id"), F.col("digest").alias("content"))
         .agg(F.max("kept").alias("stays"), F.count("*").alias("n_rows"))
         .where("NOT stays OR n_rows > 1")
     )
-    same = documents["doc_id"].eqNullSafe(doubtful["id"]) & (
-        text_digest(documents["text"]) == doubtful["content"]
-    )
-    repeated = documents.join(doubtful, same & doubtful["stays"], "left_semi")
+
+    def joined(named: DataFrame, how: str) -> DataFrame:
+        named = broadcast_if_small(as_lookup(named))
+        same_text = text_digest(documents["text"]) == named["content"]
+        return documents.join(named, same_text & documents["doc_id"].eqNullSafe(named["id"]), how)
+
+    if doubtful.where("stays").isEmpty():
+        return joined(doubtful, "left_anti")
+    repeated = joined(doubtful.where("stays"), "left_semi")
     once = first_rows(
         repeated.select(F.struct("*").alias("row")),
         ["row.doc_id", text_digest("row.text")],
         [F.col("row").cast("string")],
     )
-    return documents.join(doubtful, same, "left_anti").union(once.select("row.*"))
+    return joined(doubtful, "left_anti").union(once.select("row.*"))
 
 
 class Scratch:

@@ -80,11 +80,17 @@ def shared_counts(texts: DataFrame, width: int, n_bytes: int) -> DataFrame:
         .applyInArrow(lambda messages: _reply(messages, n_buckets), from_arrow_schema(_MESSAGE))
         .groupBy("bucket")
         .applyInArrow(_add_up, from_arrow_schema(pa.schema(_COUNTS)))
+        .groupBy("digest", "n_shingles")
+        .agg(F.min("n_shared").alias("n_shared"))
     )
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in slices(batch["text"]))
+    """Slices of the batches, each with a text only once."""
+    for batch in batches:
+        for part in (batch[rows] for rows in slices(batch["text"])):
+            codes = part["digest"].dictionary_encode().indices
+            yield part.take(np.unique(codes, return_index=True)[1])
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stockcast.llm import jobs
+from stockcast.llm import jobs, neighbourhoods
 from stockcast.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from stockcast.llm.shingles import shingle_sets
 from stockcast.llm.skipping_index import SkippingIndex
@@ -52,7 +52,8 @@ def by_brute_force(rows, percent=80, width=5):
 
 def index_of(sets, percent):
     counts = Counter(token for one in sets for token in one)
-    listed = [sorted((t for t in one if counts[t] > 1), key=lambda t: (counts[t], t)) for one in sets]
+    rarest_first = sorted((token for token in counts if counts[token] > 1), key=counts.get)
+    listed = [[token for token in rarest_first if token in one] for one in sets]
     tokens = np.array([token for one in listed for token in one], np.int64)
     offsets = np.cumsum([0, *map(len, listed)])
     return SkippingIndex(tokens, offsets, np.array([len(one) for one in sets]), percent)
@@ -63,7 +64,8 @@ def index_of(sets, percent):
 def test_hashed_shingles_overlap_as_the_words_do(texts):
     hashed = [set(one.tolist()) for one in shingle_sets(pa.array(texts, pa.string()), 5)]
     plain = [shingles(text) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert found == expected
 
 
 @pytest.mark.parametrize("percent", [10, 50, 80, 90, 100])
@@ -71,7 +73,8 @@ def test_the_index_finds_exactly_the_similar_sets(percent):
     draw = random.Random(percent)
     for _ in range(40):
         bases = [set(draw.sample(range(80), draw.randint(1, 50))) for _ in range(3)]
-        variants = (draw.choice(bases) ^ set(draw.sample(range(90), draw.randint(0, 6))) for _ in range(40))
+        changes = (set(draw.sample(range(90), draw.randint(0, 6))) for _ in range(40))
+        variants = (draw.choice(bases) ^ change for change in changes)
         sets = [one for one in variants if one]
         wanted = np.array([draw.random() < 0.8 for _ in sets])
         found = [(one, others.tolist()) for one, others in index_of(sets, percent).answers(wanted)]
@@ -84,12 +87,12 @@ def test_the_index_finds_exactly_the_similar_sets(percent):
 def test_close_sets_are_answered_without_a_search_of_their_own(monkeypatch):
     index = index_of([set(range(100)) - {left_out} for left_out in range(50)], 80)
     probes, search = [], index.search
-    monkeypatch.setattr(index, "search", lambda one, **how: probes.append(one) or search(one, **how))
+    monkeypatch.setattr(index, "search", lambda n, **how: probes.append(n) or search(n, **how))
     assert [len(others) for _, others in index.answers(np.ones(50, bool))] == [49] * 50
     assert set(probes) == {0}
 
 
-def test_a_crowd_of_near_copies_loses_no_link_between_tiles(spark, as_if_large):
+def test_a_crowd_of_near_copies_loses_no_link_between_tiles(spark, as_if_huge):
     draw, base, footer = random.Random(2), prose("base", 150), prose("footer", 60)
     texts = [edited(base, *draw.sample(range(150), draw.randint(0, 4))) for _ in range(200)]
     texts += [f"{prose(n, draw.randint(0, 20))} {footer}" for n in range(100)]
@@ -100,6 +103,14 @@ def test_a_crowd_of_near_copies_loses_no_link_between_tiles(spark, as_if_large):
     assert bag(found, *COLUMNS) == by_brute_force(rows)
 
 
+def test_a_crowd_of_close_copies_is_counted_without_comparing_them(spark, monkeypatch):
+    monkeypatch.setattr(neighbourhoods, "SkippingIndex", None)
+    base = prose("template", 100)
+    rows = [(n, edited(base, 50, word=f"visitor{n}")) for n in range(5000)]
+    found = jaccard_components(documents(spark, rows))
+    assert bag(found, *COLUMNS) == Counter((n, 96, 0, 4999) for n in range(5000))
+
+
 def test_other_thresholds_and_widths_on_a_tiny_vocabulary(spark):
     draw = random.Random(3)
     rows = [(n, " ".join(draw.choices("abcd", k=draw.randint(0, 14)))) for n in range(250)]
