@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockcast.llm.rows import Scratch, kept_rows, or_empty
+from stockcast.llm.rows import Scratch, broadcast_heaviest, kept_rows, or_empty
 from stockcast.operators.skew import broadcast_if_small
 from stockcast.session import compute_partitions, materialize, stage
 from stockcast.sources.store import Table
@@ -32,7 +32,7 @@ BUCKET_BYTES = 64 << 20
 CROWDED_COPIES = 64
 
 _SMALLEST_BUCKET_BYTES = 64 << 10
-_ENTRY_BYTES = 64
+_ENTRY_BYTES = "octet_length(text) + 64L"
 _ENTRY_SCHEMA = """
     hash bigint, text string, keep_id bigint, group_size bigint, n_bytes bigint,
     text_sha256 string, chain_place int, chain_length bigint, generation string, bucket bigint"""
@@ -81,9 +81,11 @@ class HashIndex:
         """
         text = or_empty("text")
         rows = documents.select("doc_id", text.alias("text"), self._hash_of(text).alias("hash"))
+        load = F.expr(f"max({_ENTRY_BYTES}) n_bytes"), F.expr("count(*) n")
+        keys = stage(rows.groupBy("hash").agg(*load))
         if not self._buckets.has_batch(batch):
-            self._insert(rows, batch)
-        return self._entries_of(rows).selectExpr(
+            self._insert(rows, keys, batch)
+        return _entries_of(rows, self.entries(self._reached_by(keys))).selectExpr(
             "doc_id", "keep_id", "group_size", "doc_id <=> keep_id kept", "text_sha256"
         )
 
@@ -97,16 +99,18 @@ class HashIndex:
         """The distinct texts in some or all of `buckets()`; other pages are not opened."""
         wanted = (self.buckets() if buckets is None else buckets).select("generation", "bucket")
         pages = self._spark.read.schema(_ENTRY_SCHEMA).parquet(self._pages)
+        # Spark prunes partitions by a join only if the other side has a filter, whatever it is.
         return pages.join(broadcast_if_small(wanted).where("bucket > 0"), wanted.columns)
 
-    def _insert(self, rows: DataFrame, batch: str | None) -> None:
-        n_bytes = F.octet_length("text").cast("bigint") + _ENTRY_BYTES
-        keys = stage(rows.groupBy("hash").agg(F.max(n_bytes).alias("n_bytes"), F.count("*").alias("n")))
-        arrivals = _merge_crowded(rows, keys.where(F.col("n") > CROWDED_COPIES).select("hash"))
+    def _reached_by(self, keys: DataFrame) -> DataFrame:
+        reached = _route(keys, self.buckets()).select("bucket").distinct()
+        return materialize(self.buckets().join(reached, "bucket", "left_semi"))
+
+    def _insert(self, rows: DataFrame, keys: DataFrame, batch: str | None) -> None:
+        arrivals = _merge_crowded(rows, keys)
         loads, before = keys.drop("n"), self.buckets()
         if self._buckets.exists():
-            reached = _route(loads, before).select("bucket").distinct()
-            touched = materialize(before.join(reached, "bucket", "left_semi"))
+            touched = self._reached_by(keys)
             stored = self.entries(touched)
             arrivals = arrivals.union(stored.select(arrivals.columns))
             loads = loads.union(stored.select(loads.columns)).distinct()
@@ -117,12 +121,13 @@ class HashIndex:
             touched, capacity = before, min(self._bucket_bytes, max(share, _SMALLEST_BUCKET_BYTES))
 
         generation = f"g{uuid.uuid4().hex}"
-        after = _split_overfull(touched, loads, capacity).withColumn("generation", F.lit(generation))
+        split = _split_overfull(touched, loads, capacity)
+        after = split.withColumn("generation", F.lit(generation))
         chain = Window.partitionBy("bucket", "hash").orderBy("text")
         whole_chain = chain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         _merge_equal(_route(arrivals, after).repartition("bucket"), "bucket").withColumns(
             {
-                "n_bytes": n_bytes,
+                "n_bytes": F.expr(_ENTRY_BYTES),
                 "text_sha256": F.sha2("text", 256),
                 "chain_place": F.row_number().over(chain),
                 "chain_length": F.count("*").over(whole_chain),
@@ -133,22 +138,22 @@ class HashIndex:
         untouched = before.join(touched.select("bucket"), "bucket", "left_anti")
         self._buckets.replace(untouched.unionByName(after), batch)
 
-    def _entries_of(self, rows: DataFrame) -> DataFrame:
-        """Join inserted rows to their entries.
 
-        The insert compared all bytes, so where a chain has one entry the hash alone finds it.
-        """
-        answer = ["keep_id", "group_size", "text_sha256"]
-        entries = self.entries()
-        alone = entries.where("chain_length = 1").select("hash", *answer)
-        found = rows.drop("text").join(alone, "hash").select("doc_id", *answer)
-        collisions = broadcast_if_small(entries.where("chain_place = 2").select("hash"))
-        if collisions.isEmpty():
-            return found
-        chained = rows.join(collisions, "hash", "left_semi").join(
-            entries.where("chain_length > 1"), ["hash", "text"]
-        )
-        return found.union(chained.select("doc_id", *answer))
+def _entries_of(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Join inserted rows to their entries.
+
+    The insert compared all bytes, so where a chain has one entry the hash alone finds it.
+    """
+    answer = ["keep_id", "group_size", "text_sha256"]
+    alone = entries.where("chain_length = 1").select("hash", *answer)
+    found = rows.drop("text").join(alone, "hash").select("doc_id", *answer)
+    collisions = broadcast_if_small(entries.where("chain_place = 2").select("hash"))
+    if collisions.isEmpty():
+        return found
+    chained = rows.join(collisions, "hash", "left_semi").join(
+        entries.where("chain_length > 1"), ["hash", "text"]
+    )
+    return found.union(chained.select("doc_id", *answer))
 
 
 def _prefix(depth: int) -> Column:
@@ -161,7 +166,9 @@ def _route(rows: DataFrame, buckets: DataFrame) -> DataFrame:
     """Add `bucket` and `depth` from the directory, which doubles with each level of depth."""
     depth = buckets.agg(F.max("depth")).first()[0] or 0
     first, beyond = (f"shiftleft({number}, {depth} - depth)" for number in ("bucket", "bucket + 1"))
-    directory = buckets.selectExpr(f"explode(sequence({first}, {beyond} - 1)) slot", "bucket", "depth")
+    directory = buckets.select("bucket", "depth").withColumn(
+        "slot", F.expr(f"explode(sequence({first}, {beyond} - 1))")
+    )
     return rows.withColumn("slot", _prefix(depth)).join(broadcast_if_small(directory), "slot")
 
 
@@ -192,9 +199,9 @@ def _merge_equal(entries: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _merge_crowded(rows: DataFrame, hashes: DataFrame) -> DataFrame:
-    """Rows as entries, those with one of `hashes` merged so that they do not swamp their owner."""
+def _merge_crowded(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows as entries, those of the most frequent `keys` merged so as not to swamp their owner."""
     entries = rows.selectExpr("hash", "text", "bigint(doc_id) keep_id", "1L group_size")
-    crowded = broadcast_if_small(hashes)
+    crowded = broadcast_heaviest(keys.where(F.col("n") > CROWDED_COPIES), "n")
     merged = _merge_equal(entries.join(crowded, "hash", "left_semi"))
     return entries.join(crowded, "hash", "left_anti").unionByName(merged)

@@ -37,11 +37,11 @@ def by_grouping(rows, earlier=()):
     return expected
 
 
-def test_odd_rows(spark, as_if_large):
+def test_odd_rows(spark, as_if_huge):
     assert bag(exact_duplicates(documents(spark, ODD_ROWS))) == by_grouping(ODD_ROWS)
 
 
-def test_one_row_of_each_text_stays(spark):
+def test_one_row_of_each_text_stays(spark, as_if_huge):
     given = documents(spark, ODD_ROWS)
     kept = drop_exact_duplicates(given)
     assert kept.columns == given.columns
@@ -80,7 +80,13 @@ def test_batches_split_buckets_and_rewrite_only_those_they_touch(spark, tmp_path
     for _ in ("added", "sent again"):
         answer = opened().add(documents(spark, third), "third")
         assert bag(answer) == by_grouping(third, first + second)
-    assert len(bag(opened().buckets(), "depth", "bucket", "generation") - buckets) == 1
+    ((_, bucket, _),) = bag(opened().buckets(), "depth", "bucket", "generation") - buckets
+
+    # Every other page is overwritten with made-up damage, which a lookup must never come to see.
+    for page in tmp_path.glob("pages/*/*/*.parquet"):
+        if page.parent.name != f"bucket={bucket}":
+            page.write_bytes(b"not to be opened")
+    assert bag(opened().add(documents(spark, third))) == by_grouping(third, first + second + third)
 
 
 def test_the_job_matches_its_statement_without_python(spark, sample):
