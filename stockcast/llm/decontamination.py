@@ -35,6 +35,10 @@ MIN_HITS = 2
 # A shingle of more items than this is a question template, and is sketched only for lack of others.
 TEMPLATE_ITEMS = 16
 
+# The bits of the filter that is broadcast: at most 2 ** 21 rows, however large the benchmark is.
+_FILTER_WORD = "shiftright(hash, 6) & (shiftleft(1, 21) - 1)"
+_FILTER_BIT = "shiftleft(1L, int(hash & 63))"
+
 
 def contained_items(
     documents: DataFrame, benchmark: DataFrame, percent: int = 80, width: int = 5
@@ -159,9 +163,8 @@ def _item_sketches(items: DataFrame, percent: int, width: int) -> DataFrame:
         .withColumn("k", F.expr(f"least(size_bound * {100 - percent} div 100 + {MIN_HITS}, size)"))
         .withColumn("rank", F.row_number().over(smallest_first))
         .where("rank <= k")
-        .selectExpr(
-            "hash", "item", "rank", "width", "size_bound", "needed", "k - size + needed hits_needed"
-        )
+        .withColumn("hits_needed", F.expr("k - (size - needed)"))
+        .select("hash", "item", "width", "size_bound", "needed", "hits_needed")
     )
 
 
@@ -177,11 +180,18 @@ def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
         _text_sketches(texts, one, [row for row in partitions if row.width == one])
         for one in sorted({row.width for row in partitions} or {width})
     )
+    # Nearly all of the documents' hashes stop at this one-hash Bloom filter, before any shuffle.
+    by_word = sketches.groupBy(F.expr(f"{_FILTER_WORD} word"))
+    sought = by_word.agg(F.expr(f"bit_or({_FILTER_BIT}) bits"))
+    may_be_sought = F.expr(f"word = ({_FILTER_WORD}) AND (bits & {_FILTER_BIT}) != 0")
     return (
         reduce(DataFrame.union, minima)
-        .join(broadcast_if_small(sketches.drop("size_bound", "needed")), "hash")
+        .join(F.broadcast(sought), may_be_sought)
+        .select("digest", "hash")
+        .distinct()
+        .join(sketches, "hash")
         .groupBy("digest", "item", "width", "hits_needed")
-        .agg(F.count_distinct("rank").alias("hits"))
+        .agg(F.count("*").alias("hits"))
         .where("hits >= hits_needed")
         .select("digest", "item", "width")
     )

@@ -45,9 +45,10 @@ def by_brute_force(rows, items, percent):
 
 
 @pytest.mark.parametrize("percent", [50, 80])
-def test_no_contained_item_is_missed_whatever_its_size(spark, as_if_large, percent):
+def test_no_contained_item_is_missed_whatever_its_size(spark, as_if_huge, percent):
     draw, template = random.Random(percent), "which of the following statements is true"
-    items = [(n, f"{template} {prose(n, draw.choice([0, 1, 5, 13, 30, 70, 200]))}") for n in range(40)]
+    lengths = draw.choices([0, 1, 5, 13, 30, 70, 200], k=40)
+    items = [(n, f"{template} {prose(n, length)}") for n, length in enumerate(lengths)]
     rows = []
     for n in range(300):
         text = draw.choice(items)[1]
