@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockcast.llm.rows import or_empty, text_digest
-from stockcast.operators.skew import as_lookup, broadcast_if_small
+from stockcast.operators.skew import MAX_BROADCAST_ROWS, as_lookup, broadcast_if_small
 from stockcast.session import scratch_folder
 from stockcast.sources.store import Table
 
@@ -26,7 +26,7 @@ from stockcast.sources.store import Table
 class Rule:
     """Leftmost, non-overlapping matches of a Java pattern that cannot match the empty text.
 
-    A match is dropped if its `group` has under `min_length` characters.
+    The secret is the `group` that ends the match, and is dropped if under `min_length` long.
     """
 
     kind: str
@@ -57,7 +57,7 @@ BASE_RULES = (
 FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    Rule("url_password", r"://[^\s/:@]++:[^\s/@]++@"),
+    Rule("url_password", r"://[^\s/:@]++:([^\s/@]++)(?=@)", group=1),
 )
 
 RULES = BASE_RULES + FORMAT_RULES
@@ -82,8 +82,8 @@ class BlobLedger:
     ) -> DataFrame:
         """For each row of `versions`: its `keys`, such as path and commit, `blob` and `findings`.
 
-        A finding is the `kind`, `start` and `end` of a whole match in `text`, in code points from
-        0 with the end excluded. They are sorted by start, then by the order of `rules`; findings
+        A finding is the `kind`, `start` and `end` of a secret in `text`, in code points from 0
+        with the end excluded. They are sorted by start, then by the order of `rules`; findings
         of different kinds may overlap. Those of rules that are no longer given do not show.
 
         Texts are read whole, and null counts as empty. Keys are only passed on, so they may be
@@ -118,14 +118,16 @@ class BlobLedger:
         wanted = F.lit([rule.version for rule in rules])
         if self._table.exists():
             self._table.compact_if_due()
-            blobs = blobs.join(broadcast_if_small(as_lookup(self._unseen(blobs, wanted))), "blob")
+            unseen = as_lookup(self._unseen(blobs, wanted))
+            blobs = blobs.join(broadcast_if_small(unseen, MAX_BROADCAST_ROWS // len(rules)), "blob")
         else:
             blobs = blobs.withColumn("rules", wanted)
         return self._table.append(_scan_blobs(blobs.dropDuplicates(["blob"]), rules))
 
     def _unseen(self, blobs: DataFrame, wanted: Column) -> DataFrame:
         """Each `blob` that some of the `wanted` rules have yet to see, with those `rules`."""
-        seen = self._table.read().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
+        scans = self._table.read().groupBy("blob")
+        seen = scans.agg(F.flatten(F.collect_list("rules")).alias("seen"))
         return (
             blobs.select("blob")
             .distinct()
@@ -145,11 +147,12 @@ def _matches(rule: Rule) -> Column:
     )
 
     def measured(piece: Column) -> Column:
+        secret_length = F.length(piece["secret"])
         return F.struct(
             F.lit(rule.version).alias("rule"),
             F.length(piece["gap"]).alias("gap"),
             F.length(piece["whole"]).alias("length"),
-            (F.length(piece["secret"]) >= rule.min_length).alias("counts"),
+            F.when(secret_length >= rule.min_length, secret_length).alias("secret_length"),
         )
 
     due = F.array_contains("rules", rule.version)
@@ -160,11 +163,11 @@ def _scan_blobs(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Ledger rows for distinct blobs. Positions are running sums of the matches and gaps."""
     matches = F.concat(*[F.coalesce(_matches(rule), F.array()) for rule in rules])
     so_far = Window.partitionBy("blob", "rule").orderBy("place")
-    span = F.struct("rule", F.expr("end - length").alias("start"), "end")
+    span = F.struct("rule", F.expr("end - secret_length").alias("start"), "end")
     return (
         blobs.select("blob", "rules", F.posexplode_outer(matches).alias("place", "match"))
         .select("blob", "rules", "place", "match.*")
         .withColumn("end", F.sum(F.expr("gap + length")).over(so_far))
         .groupBy("blob", "rules")
-        .agg(F.collect_list(F.when(F.col("counts"), span)).alias("spans"))
+        .agg(F.collect_list(F.when(F.isnotnull("secret_length"), span)).alias("spans"))
     )
