@@ -28,7 +28,9 @@ from stockcast.session import materialize
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 
-MIN_SCORE = 0.6
+# Below this, the language named is more likely wrong than right.
+MIN_SCORE = 0.5
+
 MAX_LANGUAGES = 1000
 
 # The embeddings, and so the broadcast, take at most 2 ** 19 * (16 + 2) * 4 bytes: 38 MB.
@@ -165,7 +167,10 @@ class _Excerpt(NamedTuple):
 def _sample(labelled: DataFrame, sample_bytes: int, seed: int) -> list[Row]:
     """`lang`, `text`, and its `place` from 1 in the language's random order."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER)).select(
-        "lang", "text", F.octet_length("text").alias("size"), uniform(F.lit(seed), "text").alias("lot")
+        "lang",
+        "text",
+        F.octet_length("text").alias("size"),
+        uniform(F.lit(seed), "text").alias("lot"),
     )
     totals = materialize(
         usable.groupBy("lang").agg(F.sum("size").alias("total"), F.min("lot").alias("first_lot"))

@@ -29,7 +29,7 @@ def text_in(labelled, lang):
     return " ".join(row["text"] for row in labelled[700:] if row["lang"] == lang)
 
 
-def test_the_job_is_accurate_on_documents_whose_labels_it_never_saw(spark, sample, labelled, tmp_path):
+def test_the_job_is_accurate_where_it_never_saw_the_labels(spark, sample, labelled, tmp_path):
     held_out = {row["doc_id"] for row in labelled if zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0}
     misleading = F.when(F.col("doc_id").isin(held_out), "xx").otherwise(F.col("lang"))
     changed = jobs.read_table(spark, sample, "documents").withColumn("lang", misleading)
@@ -79,8 +79,9 @@ def test_odd_rows(spark, model, labelled):
 
 
 def test_a_few_labels_among_nulls_and_copies_are_enough(spark):
-    rows = [(1, "aaa aab", "a"), (2, "zzz zzy", "z"), (3, "mmm", None), (4, None, "n"), (5, "42", "n")]
-    small = train_language_model(documents(spark, rows + rows[:1] * 50, "lang string"), sample_bytes=4)
+    rows = [(1, "aaa aab", "a")] * 50 + [(2, "zzz zzy", "z")]
+    rows += [(3, "mmm", None), (4, None, "n"), (5, "42", "n")]
+    small = train_language_model(documents(spark, rows, "lang string"), sample_bytes=4)
     assert small.languages == ["a", "z"]
     assert small.predict(pa.array(["aaa", "zzy"])).field("lang_pred").to_pylist() == ["a", "z"]
 
