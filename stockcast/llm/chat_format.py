@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stockcast.llm.rows import or_empty
 from stockcast.llm.running_totals import with_totals_before
-from stockcast.operators.skew import broadcast_if_small
+from stockcast.operators.skew import as_lookup, broadcast_if_small
 
 # The usual rule of thumb, for turns whose tokens were not counted.
 ESTIMATED_TOKENS = "ceil(octet_length(text) / 4)"
@@ -125,7 +125,8 @@ def read_windows(windows: DataFrame, template: Template = TEMPLATE) -> DataFrame
             F.substring_index(turn, template.text_start, 1), F.lit(len(template.turn_start) + 1)
         )
         text = F.substring_index(turn, template.text_start, -1)
-        return F.struct(template.unescape(role).alias("role"), template.unescape(text).alias("text"))
+        role, text = template.unescape(role), template.unescape(text)
+        return F.struct(role.alias("role"), text.alias("text"))
 
     def masked(span: Column) -> Column:
         return template.unescape(F.substr("text", span["start"] + 1, span["end"] - span["start"]))
@@ -163,7 +164,7 @@ def _place_by_slices(turns: DataFrame) -> DataFrame:
     wholes = placed.groupBy(F.col("conv_id").alias("long_id")).agg(
         F.sum("n_tokens").alias("total"), F.max(_system_turn()).alias("system")
     )
-    return placed.join(wholes.hint("rebalance"), F.expr("conv_id <=> long_id")).hint("rebalance")
+    return placed.join(as_lookup(wholes), F.expr("conv_id <=> long_id"))
 
 
 def _spans(placed: DataFrame, budget: int, history: int, template: Template) -> DataFrame:
@@ -221,7 +222,8 @@ def _rendered(spans: DataFrame, budget: int, template: Template) -> DataFrame:
         end = position - len(template.turn_end)
         span = F.struct((end - F.length(turn["text"])).alias("start"), end.alias("end"))
         with_span = F.when(turn["role"] == "assistant", F.array_append(state["spans"], span))
-        return F.struct(position.alias("position"), with_span.otherwise(state["spans"]).alias("spans"))
+        spans = with_span.otherwise(state["spans"])
+        return F.struct(position.alias("position"), spans.alias("spans"))
 
     no_spans = F.array().cast("array<struct<start: int, end: int>>")
     at_span = F.struct(F.length(text_of("repeated")).alias("position"), no_spans.alias("spans"))

@@ -100,7 +100,8 @@ def _copies(key: Column, draws: DataFrame) -> Column:
 
 def _sized(documents: DataFrame, recipe: Recipe) -> DataFrame:
     size = F.expr(f"greatest(bigint({recipe.size}), 0)")
-    return stage(documents.select("doc_id", "source", size.alias("size"), _key(recipe).alias("key")))
+    key = _key(recipe)
+    return stage(documents.select("doc_id", "source", size.alias("size"), key.alias("key")))
 
 
 def _draws(sized: DataFrame, recipe: Recipe) -> DataFrame:
@@ -139,7 +140,8 @@ def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     In order of cap per weight, each source gives the level that would result if all sources
     after it were capped. Resharing until no target is above its cap ends at the highest of them.
     """
-    capped = stage(sources.withColumn("cap", F.expr(f"if(weight > 0, {recipe.max_epochs} * source_size, 0)")))
+    cap = F.expr(f"if(weight > 0, {recipe.max_epochs} * source_size, 0)")
+    capped = stage(sources.withColumn("cap", cap))
     total, all_caps = capped.agg(F.sum("source_size"), F.sum("cap")).first()
     roomiest_first = [F.desc(F.col("cap") / F.col("weight")), "name"]
     sums = {"caps_before": "cap", "weights_before": "weight"}

@@ -34,7 +34,10 @@ _SUMMARY = "pre_token binary, n bigint"
 
 
 def token_counts(
-    documents: DataFrame, model_path: str, table_entries: int = 1 << 17, cache_entries: int = 1 << 18
+    documents: DataFrame,
+    model_path: str,
+    table_entries: int = 1 << 17,
+    cache_entries: int = 1 << 18,
 ) -> DataFrame:
     """For each input row: `doc_id`, `n_bytes` in UTF-8, and `n_tokens` without special tokens.
 

@@ -58,12 +58,13 @@ def judge_pages(
 def page_links(pages: DataFrame) -> DataFrame:
     """`url` and absolute `target` of each page's first canonical link and first meta refresh."""
     html = F.regexp_replace("html", _INERT_HTML, "")
-    found = [F.regexp_extract(F.regexp_extract("html", tag, 0), target, 1) for tag, target in _LINKS]
+    found = [F.regexp_extract(F.regexp_extract("html", tag, 0), link, 1) for tag, link in _LINKS]
+    target = _resolved(F.col("url"), F.expr("replace(link, '&amp;', '&')"))
     return (
         pages.where(F.col("html").rlike("(?i)canonical|refresh"))
         .select("url", html.alias("html"))
         .select("url", F.explode(F.array_remove(F.array(*found), "")).alias("link"))
-        .select("url", _resolved(F.col("url"), F.expr("replace(link, '&amp;', '&')")).alias("target"))
+        .select("url", target.alias("target"))
     )
 
 

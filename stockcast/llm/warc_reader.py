@@ -121,7 +121,8 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     originals = others.select(
         F.col("record_id").alias("refers_to"), F.col("page_id").alias("original_page_id"), *columns
     ).dropDuplicates(["refers_to"])
-    revisits = records.where(is_revisit).drop(*columns).join(as_lookup(originals), "refers_to", "left")
+    revisits = records.where(is_revisit).drop(*columns)
+    revisits = revisits.join(as_lookup(originals), "refers_to", "left")
     return others.unionByName(revisits, allowMissingColumns=True)
 
 
@@ -148,7 +149,9 @@ def _index_rows(address: str) -> Iterator[dict]:
             raise ArchiveError("there is no index")
         for index in indexes:
             chunks = index.chunks(file)
-            for line in _lines(inflated(chunks, GZIP_BITS) if index.name.endswith(".gz") else chunks):
+            if index.name.endswith(".gz"):
+                chunks = inflated(chunks, GZIP_BITS)
+            for line in _lines(chunks):
                 _, timestamp, facts = line.decode().split(" ", 2)
                 facts = json.loads(facts)
                 start, size = archives.get(facts["filename"], (0, 0))

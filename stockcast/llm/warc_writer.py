@@ -78,7 +78,7 @@ def write_packages(
     originals = (
         records.where(F.length("payload") >= revisit_from_bytes)
         .groupBy("digest")
-        .agg(F.max(F.struct("page_id", "record"))["record"].alias("original"), F.count("*").alias("n"))
+        .agg(F.expr("max(struct(page_id, record)).record AS original"), F.count("*").alias("n"))
         .where("n > 1")
         .drop("n")
     )

@@ -19,12 +19,14 @@ from stockcast.llm.jobs import read_table
 from tests.llm.support import assert_no_python, bag, table, with_clashing_columns
 from tests.support import executed_plans
 
-PIECES = ["<|turn|>", "<|text|>", "<|end|>", "</s>", "[INST]", "<", "[", "\\", "|end|>", "/s>", "😀", "\n"]
+CONTROLS = ["<|turn|>", "<|text|>", "<|end|>", "</s>", "[INST]"]
+PIECES = [*CONTROLS, "<", "[", "\\", "|end|>", "/s>", "😀", "\n"]
 DIGESTS = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
 
 
 def conversations(spark, rows):
-    return with_clashing_columns(table(spark, rows, "conv_id bigint, turn bigint, role string, text string"))
+    schema = "conv_id bigint, turn bigint, role string, text string"
+    return with_clashing_columns(table(spark, rows, schema))
 
 
 def digests_of(rows):
@@ -44,11 +46,12 @@ def digests_of(rows):
 
 def test_escaping_hides_every_control_string_and_can_be_undone(spark):
     draw = random.Random(7)
-    texts = table(spark, [("".join(draw.choices(PIECES, k=8)),) for _ in range(3000)], "text string")
+    rows = [("".join(draw.choices(PIECES, k=8)),) for _ in range(3000)]
     escaped = TEMPLATE.escape(F.col("text"))
-    for text, hidden, restored in texts.select("text", escaped, TEMPLATE.unescape(escaped)).collect():
+    texts = table(spark, rows, "text string").select("text", escaped, TEMPLATE.unescape(escaped))
+    for text, hidden, restored in texts.collect():
         assert restored == text
-        assert not any(control in hidden for control in PIECES[:5])
+        assert not any(control in hidden for control in CONTROLS)
 
 
 def test_markers_that_could_overlap_are_refused():
@@ -64,7 +67,7 @@ def test_a_short_conversation_is_one_window(spark):
 
 
 @pytest.mark.parametrize("long_turns", [1000, 3])
-def test_odd_rows_survive_the_round_trip(spark, as_if_large, long_turns):
+def test_odd_rows_survive_the_round_trip(spark, as_if_huge, long_turns):
     draw = random.Random(8)
     roles = ["system", "user", "assistant", "assistant", None, "<|text|>\n"]
     rows = [

@@ -43,10 +43,11 @@ def assert_meets_targets(plan):
         assert max(row.copies for row in own) <= min(3, min(row.copies for row in own) + 1)
 
 
-def test_odd_rows_meet_the_reshared_targets_in_any_layout(spark, as_if_large):
+def test_odd_rows_meet_the_reshared_targets_in_any_layout(spark, as_if_huge):
     given = documents(spark, ODD_ROWS, "source string")
     plan = mix_plan(given, jobs.RECIPE).collect()
-    assert Counter(row[:2] for row in plan) == Counter((i, len(words_of(t))) for i, t, _ in ODD_ROWS)
+    sizes = Counter((doc_id, len(words_of(text))) for doc_id, text, _ in ODD_ROWS)
+    assert Counter((row.doc_id, row.size) for row in plan) == sizes
     assert_meets_targets(plan)
 
     mix = mixed_documents(given.repartition(5).selectExpr("*", "'old' epoch"), jobs.RECIPE)

@@ -25,9 +25,9 @@ def by_encoding(rows, model_path):
 
 
 @pytest.mark.parametrize(("table_entries", "cache_entries"), [(0, 0), (20, 50), (100_000, 100_000)])
-def test_counts_do_not_depend_on_which_tier_answers(spark, model_path, table_entries, cache_entries):
+def test_counts_do_not_depend_on_the_tier(spark, model_path, table_entries, cache_entries):
     draw = random.Random(6)
-    pieces = [" ", " ", "   ", "▁", "\n", "\r", "\t", "the", "é", "漢", "😀", "</s>", "<0x0A>", ";", "\0"]
+    pieces = ["   ", "the", "</s>", "<0x0A>", *"  ▁\n\r\té漢😀;\0"]
     rows = [(n, "".join(draw.choices(pieces, k=draw.randint(0, 25)))) for n in range(2000)]
     rows += [(-1, None), (None, " "), (-2, "twice"), (-2, "twice"), (-3, " " * 300)]
     rows += [(-4, prose("long", 50_000)), (-5, "漢字" * 20_000)]

@@ -32,7 +32,8 @@ def pages(spark, rows):
 
 def parts(url):
     found = re.search(r"://([^/?#]*)([^?#]*)([^#]*)", url or "")
-    return (re.sub("[A-Z]", lambda m: m[0].lower(), found[1]), found[2], found[3]) if found else ("",) * 3
+    host, path, query = found.groups() if found else ("", "", "")
+    return re.sub("[A-Z]", lambda letter: letter[0].lower(), host), path, query
 
 
 def own_rule(host, path):
@@ -57,16 +58,18 @@ def by_loops(rows, links):
     return expected
 
 
-def test_verdicts_follow_rules_and_aliases(spark, as_if_large):
+def test_verdicts_follow_rules_and_aliases(spark, as_if_huge):
     draw = random.Random(11)
-    hosts = ["bad.org", "WWW.Bad.org", "notbad.org", "bad.test", "tie.test", *["x.test", "y.test"] * 9]
+    hosts = ["bad.org", "WWW.Bad.org", "notbad.org", "bad.test", "tie.test"]
+    hosts += ["x.test", "y.test"] * 9
     urls = [
         f"{draw.choice(['http', 'https'])}://{draw.choice(hosts)}/{draw.choice('aAb')}/{n % 20}"
         + draw.choice(["", "?q=1", "#top"])
         for n in range(400)
     ]
-    odd = [None, "", "bad.org/a", "://", "http://org", "http://bad.test?x=/a", "http://BAD.org:80/a"]
-    odd += ["x://É.org/?u=http://bad.org/a", f"http://{'a.' * 50_000}org/{'b' * 500_000}", "h://a\n.org/"]
+    odd = [None, "", "bad.org/a", "://", "http://org", "http://bad.test?x=/a", "h://a\n.org/"]
+    odd += ["http://BAD.org:80/a", "x://É.org/?u=http://bad.org/a"]
+    odd += [f"http://{'a.' * 50_000}org/{'b' * 500_000}"]
     rows = [(n, url, None) for n, url in enumerate(urls + odd)] + [(None, urls[0], None)] * 2
     links = [tuple(draw.sample(urls + odd, 2)) for _ in range(120)]
     links += [(urls[0], "http://unseen.test/"), ("https://unseen.test/#x", "http://bad.test")]
@@ -89,7 +92,8 @@ def test_a_block_reaches_aliases_unless_one_of_them_is_allowed(spark):
     ]
     hop = table(spark, [("http://hop.test/", "http://mirror.test/1")], "url string, target string")
     with executed_plans(spark) as plans:
-        found = bag(judge_pages(pages(spark, rows), rule_table(spark, RULES), hop), "page_id", "verdict")
+        judged = judge_pages(pages(spark, rows), rule_table(spark, RULES), hop)
+        found = bag(judged, "page_id", "verdict")
     assert sorted(found) == [(1, "block"), (2, "block"), (3, "block"), (4, "allow"), (5, "allow")]
     assert_no_python(plans)
 
@@ -105,7 +109,7 @@ def test_relative_links_are_resolved(spark):
         "?y": "/b/c/d?y",
         "#s": "/b/c/d?q",
     }
-    rows = [(1, "http://a.test/b/c/d?q", f"<link rel='canonical' href='{link}'>") for link in targets]
+    rows = [(1, "http://a.test/b/c/d?q", f"<link rel='canonical' href='{to}'>") for to in targets]
     found = bag(page_links(pages(spark, rows)), "target")
     assert found == Counter((f"http://a.test{path}",) for path in targets.values())
 
@@ -113,6 +117,6 @@ def test_relative_links_are_resolved(spark):
 def test_no_pages_no_rules_and_unknown_actions(spark):
     assert judge_pages(pages(spark, []), rule_table(spark, RULES)).collect() == []
     one = pages(spark, [(1, "http://a.test/", None)])
-    assert bag(judge_pages(one, rule_table(spark, []), default="block"), "verdict") == {("block",): 1}
+    assert judge_pages(one, rule_table(spark, []), default="block").first().verdict == "block"
     with pytest.raises(ValueError, match="'deny'"):
         judge_pages(one, rule_table(spark, [("deny", "test", "/")]))
