@@ -137,7 +137,8 @@ def forecast(models: DataFrame, weather: DataFrame, calendar: Calendar) -> DataF
     shown = [*REGRESSORS, "condition_text"]
     rows = attach_weather(days, expected(weather, calendar), "forecast_date", shown)
     units = [forecast_units(F.col(f"forecast_{v}")).alias(f"forecast_{v}") for v in VARIANTS]
-    return predict(rows, "forecast_date").select(*ITEM, "item_name", "forecast_date", *shown, *units)
+    predicted = predict(rows, "forecast_date")
+    return predicted.select(*ITEM, "item_name", "forecast_date", *shown, *units)
 
 
 def doubtful_forecasts(forecasts: DataFrame, models: DataFrame) -> DataFrame:
@@ -218,7 +219,8 @@ def changepoints(history: DataFrame, min_significance: float = MIN_SIGNIFICANCE)
         slopes_after = curve.terms["last_slope"] - changes.sum() + np.cumsum(changes)
         rows = np.searchsorted(elapsed, curve.terms["bend_days"])
         significances = bend_significances(item.days, item.demand, curve)
-        for row, change, slope_after, significance in zip(rows, changes, slopes_after, significances):
+        each_bend = zip(rows, changes, slopes_after, significances)
+        for row, change, slope_after, significance in each_bend:
             if significance >= min_significance:
                 yield {
                     "change_date": int(item.days[row]),

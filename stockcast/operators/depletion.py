@@ -90,7 +90,7 @@ def daily_depletion(
 
 
 def anchored_depletion(days: DataFrame, stock: DataFrame) -> DataFrame:
-    """`daily_depletion` as curves by `curve_date`, each starting from the count on the run's eve."""
+    """`daily_depletion` as curves by `curve_date`, each starting at full stock on the run's eve."""
     remaining = [f"remaining_{variant}" for variant in VARIANTS]
     full = [F.col("current_stock").cast(UNITS) for _ in remaining]
     anchors = stock.select(*RUN_ITEM, F.date_sub("run_date", 1), *full)

@@ -113,7 +113,8 @@ def average_scores(files: DataFrame, scored_names: DataFrame) -> DataFrame:
     `foreign_sim` is then the mean over those. Names that could not be checked do not count.
     """
     foreign_rows = "sum(n_rows) FILTER (WHERE foreign_sim IS NOT NULL)"
-    mean_if_most = f"if(2 * {foreign_rows} > sum(n_rows), sum(foreign_sim * n_rows) / {foreign_rows}, NULL)"
+    foreign_mean = f"sum(foreign_sim * n_rows) / {foreign_rows}"
+    mean_if_most = f"if(2 * {foreign_rows} > sum(n_rows), {foreign_mean}, NULL)"
     means = (
         scored_names.where("is_checked")
         .groupBy("file_id")

@@ -97,7 +97,7 @@ def forecast_means_by_name(forecasts: DataFrame) -> DataFrame:
 
 
 def forecast_lists(forecasts: DataFrame) -> DataFrame:
-    """Per item of one run: `item_name`, and `baseline_forecasts` and `weather_forecasts` by date."""
+    """Per item of one run: `item_name`, and the `baseline_` and `weather_forecasts` by date."""
     values = [F.col(f"forecast_{variant}").cast("double").alias(variant) for variant in VARIANTS]
     days = F.sort_array(F.collect_list(F.struct("forecast_date", *values)))
     lists = [days[variant].alias(f"{variant}_forecasts") for variant in VARIANTS]

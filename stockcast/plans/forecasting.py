@@ -79,14 +79,16 @@ def store_comparison(models: DataFrame, items: DataFrame, outputs: Outputs) -> D
     """Replace and return `model_comparison`: the models' errors, with the names of the `items`."""
     comparison = seasonal.compare_variants(models)
     named = comparison.join(items, ITEM, "left")
-    return outputs.save("model_comparison", named.select(*ITEM, "item_name", *comparison.drop(*ITEM).columns))
+    columns = [*ITEM, "item_name", *comparison.drop(*ITEM).columns]
+    return outputs.save("model_comparison", named.select(columns))
 
 
 def store_forecasts(
     models: DataFrame, items: DataFrame, weather: DataFrame, outputs: Outputs, calendar: Calendar
 ) -> DataFrame:
     """Replace and return the `forecasts` of the named `items`, and list `doubtful_forecasts`."""
-    forecasts = outputs.save("forecasts", seasonal.forecast(models.join(items, ITEM), weather, calendar))
+    named = models.join(items, ITEM)
+    forecasts = outputs.save("forecasts", seasonal.forecast(named, weather, calendar))
     outputs.save("doubtful_forecasts", seasonal.doubtful_forecasts(forecasts, models))
     return forecasts
 

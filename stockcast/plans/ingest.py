@@ -14,7 +14,9 @@ from stockcast.sources.inputs import NoSalesError, read_table
 from stockcast.sources.landing import LandedFiles, newest_files, texts_of
 from stockcast.sources.store import Layout, Outputs
 
-_BY_READABILITY = Layout(partition_by=["kind"], derived={"kind": "if(reason IS NULL, 'readable', 'unreadable')"})
+_BY_READABILITY = Layout(
+    partition_by=["kind"], derived={"kind": "if(reason IS NULL, 'readable', 'unreadable')"}
+)
 
 
 def _require_monthly_file(files: DataFrame) -> None:
@@ -55,7 +57,9 @@ def sales_csv_ingest(
     identity = ["shop_id", "file_id", "file_name"]
     checked = materialize(
         csv_files.with_header(files).select(
-            *identity, "uploaded_at", csv_files.lacks_columns(csv_files.SALES_COLUMNS).alias("fault")
+            *identity,
+            "uploaded_at",
+            csv_files.lacks_columns(csv_files.SALES_COLUMNS).alias("fault"),
         )
     )
     newest = newest_files(checked, [*SHOP, "file_name"]).selectExpr("file_id", "true is_newest")

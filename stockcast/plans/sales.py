@@ -47,7 +47,8 @@ def merged_demand(outputs: Outputs) -> KeyedTable:
 
 
 def _as_batch(changes: DataFrame, number: int) -> DataFrame:
-    return changes.selectExpr("*", f"{number} batch_no", "daily_demand last_demand", "n_rows last_rows")
+    added = ["daily_demand last_demand", "n_rows last_rows"]
+    return changes.selectExpr("*", f"{number} batch_no", *added)
 
 
 def merge_delivery(table: KeyedTable, delivery: Delivery) -> None:

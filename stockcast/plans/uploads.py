@@ -34,7 +34,8 @@ _DECISION_COLUMNS = ["file_id", "item_sim", "schema_sim", "boundary_hit", "statu
 
 def _check_inputs(inputs: Inputs) -> list[DataFrame]:
     """The files, their vectors, and the profiles and notes that they are compared with."""
-    return [inputs[name] for name in ("upload_files", "upload_vectors", "item_profiles", "domain_notes")]
+    names = ("upload_files", "upload_vectors", "item_profiles", "domain_notes")
+    return [inputs[name] for name in names]
 
 
 def _read_descriptions(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
@@ -101,10 +102,10 @@ def refresh_shops(
     own = ShopOutputs(outputs, snapshots.files(shops).select(*SHOP, "upload_id"))
     weather = weather.join(shops, SHOP, "left_semi")
     sales = LandedSales(outputs).rows(shops).where(csv_files.is_monthly_file("source_file"))
-    daily = store_daily_demand(sales, own)
+    daily, counts = store_daily_demand(sales, own), _as_counts(snapshots.rows(shops), calendar)
     run_together(
         outputs.spark,
-        lambda: steps.store_stock(_as_counts(snapshots.rows(shops), calendar), daily, own, calendar),
+        lambda: steps.store_stock(counts, daily, own, calendar),
         lambda: steps.join_weather(weather, own, calendar),
     )
     models = steps.fit(own, calendar, retrain, own.shops)

@@ -109,7 +109,9 @@ class ShopFiles(Inputs, ABC):
     @cached_property
     def _parsed(self) -> dict[str, DataFrame]:
         sales, weather = self.sales_records(), self._weather_days()
-        parts = run_together(self.spark, partial(stage, sales), self._stock_counts, partial(stage, weather))
+        parts = run_together(
+            self.spark, partial(stage, sales), self._stock_counts, partial(stage, weather)
+        )
         return dict(zip(["typed_sales", "stock_counts", "weather_days"], parts))
 
     def _stock_counts(self) -> DataFrame:
@@ -205,7 +207,9 @@ class CsvTable(ShopFiles):
         return named.withColumn("reason", _reason_to_skip())
 
 
-def open_shop_files(spark: SparkSession, folder: str, shop_id: int | None, counted_on: date) -> ShopFiles:
+def open_shop_files(
+    spark: SparkSession, folder: str, shop_id: int | None, counted_on: date
+) -> ShopFiles:
     """The table `shop_files` if the folder has it and no shop is named; else the folder's files."""
     has_table = shop_id is None and Folder(spark, folder).has(f"{FILE_TABLE}.parquet")
     return (CsvTable if has_table else CsvFolder)(spark, folder, shop_id, counted_on)

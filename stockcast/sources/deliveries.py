@@ -34,8 +34,9 @@ def next_delivery(inputs: Inputs, name: str, table: Table) -> Delivery | None:
     """
     spark, last = inputs.spark, int(table.last_batch() or 0)
     listing = spark.read.load(inputs.path(name), "binaryFile", recursiveFileLookup=True)
+    modified = F.unix_micros("modificationTime")
     files = new = materialize(
-        listing.selectExpr("_metadata.file_path", "length", "unix_micros(modificationTime) modified")
+        listing.select("_metadata.file_path", "length", modified.alias("modified"))
     )
     is_everything = True
     if last:
@@ -48,7 +49,8 @@ def next_delivery(inputs: Inputs, name: str, table: Table) -> Delivery | None:
 
     Table(spark, f"{table.path}/_deliveries/{last + 1}").write(files)
     # The filter on the time keeps older files from being opened; the join makes the choice exact.
-    recent = inputs[name].where(f"_metadata.file_modification_time >= timestamp_micros({oldest or 0})")
+    is_recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest or 0))
+    recent = inputs[name].where(is_recent)
     wanted = broadcast_if_small(new.select("file_path"))
     rows = recent.select("*", "_metadata.file_path").join(wanted, "file_path", "left_semi")
     return Delivery(rows.drop("file_path"), str(last + 1), is_everything)

@@ -130,7 +130,8 @@ class LandedSales(LandedFiles):
         if delivery := next_delivery(inputs, "till_rows", self._till_rows):
             table = _in_buckets(self._till_rows, delivery.rows)
             table.compact_if_due()
-            table.write(delivery.rows, delivery.batch, None if delivery.is_everything else table.parts())
+            kept = None if delivery.is_everything else table.parts()
+            table.write(delivery.rows, delivery.batch, kept)
 
     def rows(self, shops: DataFrame | None = None) -> DataFrame:
         """The rows of the current files of some or all shops."""

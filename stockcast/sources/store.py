@@ -247,7 +247,9 @@ class Table:
             rows = combine_rows(rows.repartition(*keys), keys, newest | manifest.layout.combine)
         return rows.select(columns)
 
-    def _stacked(self, manifest: _Manifest, parts: Sequence[str], where: Column | None) -> DataFrame:
+    def _stacked(
+        self, manifest: _Manifest, parts: Sequence[str], where: Column | None
+    ) -> DataFrame:
         schema, rows = StructType.fromJson(manifest.schema), None
         for number, part in enumerate(parts):
             if part in manifest.shop_lists:

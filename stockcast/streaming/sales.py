@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stockcast.keys import DAILY_ROW, ITEM, ITEM_DAY, SHOP
 from stockcast.operators import stock
-from stockcast.operators.demand import is_complete, total_units
+from stockcast.operators.demand import is_complete
 from stockcast.settings import DEFAULT_CALENDAR, Calendar
 from stockcast.sources.inputs import Inputs
 from stockcast.sources.store import KeyedTable, Outputs, combine_rows
@@ -44,7 +44,9 @@ def open_sales(inputs: Inputs, outputs: Outputs, *more_columns: str) -> DataFram
     return open_stream(inputs, "till_rows", outputs, [*DAILY_ROW, "quantity", *more_columns])
 
 
-def _add_up(rows: DataFrame, outputs: Outputs, name: str, keys: list[str], combine: dict[str, str]) -> KeyedTable:
+def _add_up(
+    rows: DataFrame, outputs: Outputs, name: str, keys: list[str], combine: dict[str, str]
+) -> KeyedTable:
     """Keep a table of the `combine` aggregates over a stream. Each batch is added only once."""
     table = outputs.keyed_table(name, keys, combine)
 

@@ -66,7 +66,7 @@ def test_a_table_of_files_runs_like_their_folders_and_like_plain_sql(spark, samp
 
     expected = rf"""
         WITH lines AS ({statement("upload_lines")}), weather AS (
-            SELECT shop_id, try_cast(r.fields[list_position(h.fields, 'date')] AS DATE) AS sale_date,
+            SELECT shop_id, try_cast(r.fields[list_position(h.fields, 'date')] AS DATE) sale_date,
                    last([
                        regexp_full_match(r.fields[list_position(h.fields, name)], '-?\d+(\.\d+)?')
                        FOR name IN ['temp_avg', 'precipitation']
@@ -76,7 +76,8 @@ def test_a_table_of_files_runs_like_their_folders_and_like_plain_sql(spark, samp
         ), stock AS (
             SELECT shop_id, item_id, last(item_name ORDER BY record_no) AS item_name,
                    last(current_stock ORDER BY record_no) AS current_stock
-            FROM upload_files JOIN ({statement("typed_stock")}) USING (file_id) JOIN lines USING (file_id)
+            FROM upload_files JOIN ({statement("typed_stock")}) USING (file_id)
+            JOIN lines USING (file_id)
             WHERE file_name = 'stock_snapshot.csv' AND current_stock IS NOT NULL
               AND line_no = 0 AND 'item_name' IN fields GROUP BY ALL
         )

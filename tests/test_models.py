@@ -180,7 +180,8 @@ def test_a_forecast_for_weather_never_seen_is_flagged_but_not_altered(spark):
     models = seasonal.fit_models(series.where("precipitation < 1"))
     downpour = seasonal.predict(series.where("precipitation > 1").join(models, ITEM), "sale_date")
     (row,) = downpour.collect()
-    assert row.forecast_weather == pytest.approx(evaluate_terms(row.weather, row.sale_date, [8, 30]))
+    expected = evaluate_terms(row.weather, row.sale_date, [8, 30])
+    assert row.forecast_weather == pytest.approx(expected)
     forecasts = downpour.selectExpr("*", "sale_date forecast_date", "'Tea' item_name")
     assert tuples(seasonal.doubtful_forecasts(forecasts, models), "above_best_day") == [(True,)]
 
@@ -189,7 +190,7 @@ def test_a_forecast_for_weather_never_seen_is_flagged_but_not_altered(spark):
 def test_no_series_is_built_for_items_that_have_a_model(spark, odd, outputs, monkeypatch):
     forecasting.demand_models_fit(spark, odd, outputs.folder)
     fitted, fit_models = [], seasonal.fit_models
-    monkeypatch.setattr(seasonal, "fit_models", lambda rows: fitted.append(rows) or fit_models(rows))
+    monkeypatch.setattr(seasonal, "fit_models", lambda one: fitted.append(one) or fit_models(one))
     forecasting.demand_forecast_14d(spark, odd, outputs.folder)
     (series,) = fitted
     assert "LeftSemi" in physical_plan(series).partition("till_rows")[0].rpartition("Exchange")[2]
@@ -357,7 +358,8 @@ def test_the_pooled_model_follows_a_lasting_rise(spark, sample):
     series = forecasting.read_series(Inputs(spark, sample), DEFAULT_CALENDAR)
     last = date(2026, 3, 27)
     rows = [(0, "A", last - timedelta(n), 100 if n < 104 else 1, None, None) for n in range(500)]
-    items = pooled.summarise_items(series.union(spark.createDataFrame(rows, SERIES)), date(2026, 3, 13), 14)
+    with_rise = series.union(spark.createDataFrame(rows, SERIES))
+    items = pooled.summarise_items(with_rise, date(2026, 3, 13), 14)
     risen = pooled.predict(items.where("shop_id = 0"), pooled.train(items)).toPandas()
     assert len(risen) == 14 and risen.forecast.between(80, 120).all()
 

@@ -145,10 +145,12 @@ def test_the_check_from_text_agrees_with_the_outside_encoder(spark, sample):
 
 def test_the_check_from_text_goes_by_all_rows_of_a_file(spark, tmp_path):
     own = ["Plum Tart", "plum tart", "PLUM TART", "Plum tart", "Plum Tarts"]
-    goods = [own + ["Bilge Pump"] * 5000, own + ["Brake Disc"] * 5000, ["Bilge Pump"] * 60 + own * 200]
+    pumps, discs = ["Bilge Pump"] * 5000, ["Brake Disc"] * 5000
+    goods = [own + pumps, own + discs, pumps[:60] + own * 200]
+    texts = ["\n".join(["item_name", *names]) for names in goods]
     data_dir = write_inputs(
         tmp_path,
-        upload_files=[upload(n, csv_text="\n".join(["item_name", *names])) for n, names in enumerate(goods)],
+        upload_files=[upload(number, csv_text=text) for number, text in enumerate(texts)],
         item_profiles=[{"profile_id": 1, "shop_id": 1, "doc_text": "Plum Tart, a baked snack"}],
         domain_notes=[{"note_id": 1, "category": "boundary", "doc_text": "Cleats and bilge pumps"}],
     )

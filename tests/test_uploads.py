@@ -121,11 +121,13 @@ def test_later_till_rows_are_landed_unless_an_upload_replaced_their_file(spark,
     assert tuples(one_shop, "quantity") == [(1,), (1,), (1,), (7,)]
     scans = re.findall(r"FileScan .*landed_\w+_rows.*", physical_plan(one_shop))
     assert len(scans) == 3
-    assert all(re.search(r"PartitionFilters: \[[^]]*bucket.*EqualTo\(shop_id,1\)", one) for one in scans)
+    pruned = r"PartitionFilters: \[[^]]*bucket.*EqualTo\(shop_id,1\)"
+    assert all(re.search(pruned, scan) for scan in scans)
 
 
 def test_a_rejected_upload_changes_no_result(spark, tmp_path):
-    data_dir = write_inputs(tmp_path, till_rows=[till_row()], upload_files=[upload(1, csv_text="a,b")])
+    files = [upload(1, csv_text="a,b")]
+    data_dir = write_inputs(tmp_path, till_rows=[till_row()], upload_files=files)
     assert uploads.upload_to_forecast_run(spark, data_dir).collect() == []
 
 
