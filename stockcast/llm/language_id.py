@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockcast.llm.batches import flat_bytes, slices, split_words
+from stockcast.llm.batches import flat_bytes, slices, split_words, use_small_batches
 from stockcast.llm.rows import uniform
 from stockcast.session import materialize
 
@@ -124,6 +124,7 @@ def language_of(
     spark: SparkSession, model: LanguageModel, text: Column | str, min_score: float = MIN_SCORE
 ) -> Column:
     """A struct of `lang_pred`, `score` and `rejected`, from the text alone."""
+    use_small_batches(spark)
     shared = spark.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf(_PREDICTION)

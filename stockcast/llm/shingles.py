@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stockcast.llm.batches import as_bytes, fingerprints, slices, split_words
+from stockcast.llm.batches import as_bytes, fingerprints, slices, split_words, use_small_batches
 from stockcast.session import compute_partitions
 
 # A task holds the shingles of about this much text at a time while it looks for repeats.
@@ -72,6 +72,7 @@ def shared_counts(texts: DataFrame, width: int, n_bytes: int) -> DataFrame:
     numbers, and a collision can only raise `n_shared`. A shingle that repeats within a slice of
     texts is sent once, so that a passage that is everywhere does not crowd its buckets.
     """
+    use_small_batches(texts.sparkSession)
     n_buckets = max(compute_partitions(texts.sparkSession), n_bytes // TEXT_BYTES_PER_BUCKET)
     return (
         texts.select("owner", "digest", "text")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from stockcast.llm.batches import as_bytes, fingerprints, flat_bytes, slices
+from stockcast.llm.batches import as_bytes, fingerprints, flat_bytes, slices, use_small_batches
 from stockcast.llm.rows import Scratch, or_empty
 
 # SentencePiece writes a space as this character, and so cannot tell the two apart.
@@ -50,6 +50,7 @@ def token_counts(
     model = Path(model_path).read_bytes()
     encoder = SentencePieceProcessor(model_proto=model)
     _check_separable(encoder)
+    use_small_batches(documents.sparkSession)
     frequent = frequent_pre_tokens(documents, table_entries)
     table = _build_table(fingerprints(frequent), _encoded_lengths(encoder, frequent))
     # A worker unpacks a broadcast once, so the dict in it serves all of that worker's tasks.

@@ -30,7 +30,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.llm.batches import slices
+from stockcast.llm.batches import slices, use_small_batches
 from stockcast.llm.rows import or_empty, text_digest
 from stockcast.llm.zip_directory import GZIP_BITS
 from stockcast.operators.skew import as_lookup, broadcast_if_small
@@ -69,6 +69,7 @@ def write_packages(
     columns are ignored; no rows give no packages.
     """
     spark = pages.sparkSession
+    use_small_batches(spark)
     records = pages.select(
         "page_id",
         "url",
