@@ -74,8 +74,10 @@ def shared_counts(texts: DataFrame, width: int, n_bytes: int) -> DataFrame:
     """
     use_small_batches(texts.sparkSession)
     n_buckets = max(compute_partitions(texts.sparkSession), n_bytes // TEXT_BYTES_PER_BUCKET)
+    # The sort has a task that is run again cut the same slices, so its parcels fit earlier ones.
     return (
         texts.select("owner", "digest", "text")
+        .sortWithinPartitions("owner")
         .mapInArrow(partial(_send, width, n_buckets), from_arrow_schema(_MESSAGE))
         .groupBy("bucket")
         .applyInArrow(lambda messages: _reply(messages, n_buckets), from_arrow_schema(_MESSAGE))
