@@ -83,23 +83,18 @@ def store_comparison(models: DataFrame, items: DataFrame, outputs: Outputs) -> D
     return outputs.save("model_comparison", named.select(columns))
 
 
-def store_forecasts(
-    models: DataFrame, items: DataFrame, weather: DataFrame, outputs: Outputs, calendar: Calendar
-) -> DataFrame:
-    """Replace and return the `forecasts` of the named `items`, and list `doubtful_forecasts`."""
-    named = models.join(items, ITEM)
-    forecasts = outputs.save("forecasts", seasonal.forecast(named, weather, calendar))
-    outputs.save("doubtful_forecasts", seasonal.doubtful_forecasts(forecasts, models))
-    return forecasts
-
-
 def _models_and_items(
     inputs: Inputs, outputs: Outputs, calendar: Calendar, retrain: bool
 ) -> tuple[DataFrame, DataFrame]:
+    """The up-to-date models of the items in the till rows, and those items with their names."""
     sales = inputs["till_rows"]
-    items = materialize(demand.history_items(sales, calendar))
+    items = demand.history_items(sales, calendar)
     to_series = partial(modeling.training_series, weather=inputs["weather_days"], calendar=calendar)
-    return update_models(sales, items, outputs, retrain, to_series=to_series), items
+    update = partial(update_models, sales, outputs=outputs, retrain=retrain, to_series=to_series)
+    if model_store(outputs).exists() and not retrain:
+        items = materialize(items)
+        return update(items), items
+    return tuple(run_together(inputs.spark, partial(update, items), partial(materialize, items)))
 
 
 def demand_models_fit(
@@ -184,7 +179,9 @@ def demand_forecast_14d(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     models, items = _models_and_items(inputs, outputs, calendar, retrain=False)
-    forecasts = store_forecasts(models, items, inputs["weather_days"], outputs, calendar)
+    predicted = seasonal.forecast(models.join(items, ITEM), inputs["weather_days"], calendar)
+    forecasts = outputs.save("forecasts", predicted)
+    outputs.save("doubtful_forecasts", seasonal.doubtful_forecasts(forecasts, models))
     return forecasts.drop("item_name")
 
 

@@ -113,7 +113,7 @@ def refresh_shops(
         models = model_store(outputs).read().join(shops, SHOP, "left_semi")
     store_comparison(models, own["items"], own)
     steps.forecast(models, weather, own, calendar)
-    steps.run_down_stock(own, calendar)
+    steps.summarise(models, own, calendar)
     run_together(
         outputs.spark,
         lambda: own.store("evaluation", steps.evaluated_items(own, calendar)),
