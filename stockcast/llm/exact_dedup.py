@@ -31,6 +31,9 @@ BUCKET_BYTES = 64 << 20
 # Copies of a text in excess of this are merged where they lie, before they go to their owner.
 CROWDED_COPIES = 64
 
+# A directory this deep, enough for 100 TB of distinct texts, is a broadcast of about 200 MB.
+_BROADCAST_DEPTH = 22
+
 _SMALLEST_BUCKET_BYTES = 64 << 10
 _ENTRY_BYTES = "octet_length(text) + 64L"
 _ENTRY_SCHEMA = """
@@ -123,18 +126,9 @@ class HashIndex:
         generation = f"g{uuid.uuid4().hex}"
         split = _split_overfull(touched, loads, capacity)
         after = split.withColumn("generation", F.lit(generation))
-        chain = Window.partitionBy("bucket", "hash").orderBy("text")
-        whole_chain = chain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        _merge_equal(_route(arrivals, after).repartition("bucket"), "bucket").withColumns(
-            {
-                "n_bytes": F.expr(_ENTRY_BYTES),
-                "text_sha256": F.sha2("text", 256),
-                "chain_place": F.row_number().over(chain),
-                "chain_length": F.count("*").over(whole_chain),
-            }
-        ).write.parquet(
-            f"{self._pages}/generation={generation}", partitionBy="bucket", compression="zstd"
-        )
+        pages = _pages(_route(arrivals, after))
+        folder = f"{self._pages}/generation={generation}"
+        pages.write.parquet(folder, partitionBy="bucket", compression="zstd")
         untouched = before.join(touched.select("bucket"), "bucket", "left_anti")
         self._buckets.replace(untouched.unionByName(after), batch)
 
@@ -169,7 +163,8 @@ def _route(rows: DataFrame, buckets: DataFrame) -> DataFrame:
     directory = buckets.select("bucket", "depth").withColumn(
         "slot", F.expr(f"explode(sequence({first}, {beyond} - 1))")
     )
-    return rows.withColumn("slot", _prefix(depth)).join(broadcast_if_small(directory), "slot")
+    lookup = F.broadcast(directory) if depth <= _BROADCAST_DEPTH else directory
+    return rows.withColumn("slot", _prefix(depth)).join(lookup, "slot")
 
 
 def _split_overfull(buckets: DataFrame, loads: DataFrame, capacity: int) -> DataFrame:
@@ -199,6 +194,20 @@ def _merge_equal(entries: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _pages(routed: DataFrame) -> DataFrame:
+    """Have each bucket's owner merge equal texts, and chain those that only share a hash."""
+    chain = Window.partitionBy("bucket", "hash").orderBy("text")
+    whole_chain = chain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return _merge_equal(routed.repartition("bucket"), "bucket").withColumns(
+        {
+            "n_bytes": F.expr(_ENTRY_BYTES),
+            "text_sha256": F.sha2("text", 256),
+            "chain_place": F.row_number().over(chain),
+            "chain_length": F.count("*").over(whole_chain),
+        }
+    )
+
+
 def _merge_crowded(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Rows as entries, those of the most frequent `keys` merged so as not to swamp their owner."""
     entries = rows.selectExpr("hash", "text", "bigint(doc_id) keep_id", "1L group_size")
