@@ -110,7 +110,7 @@ def history_totals(series: DataFrame) -> DataFrame:
 
 
 def history_items(sales: DataFrame, calendar: Calendar) -> DataFrame:
-    """The items in the history of till rows or daily rows, each with its first `item_name`.
+    """The items in the history, each with its first `item_name` and its `history_demand`.
 
     Of several names on the first day, the least counts.
     """
@@ -118,9 +118,12 @@ def history_items(sales: DataFrame, calendar: Calendar) -> DataFrame:
         in_history(sales, calendar)
         .where(is_complete())
         .groupBy(SPELLING)
-        .agg(F.min("sale_date").alias("first_date"))
+        .agg(F.min("sale_date").alias("first_date"), total_units().alias("units"))
         .groupBy(ITEM)
-        .agg(F.expr("min(struct(first_date, item_name)).item_name AS item_name"))
+        .agg(
+            F.expr("min(struct(first_date, item_name)).item_name AS item_name"),
+            F.sum("units").alias("history_demand"),
+        )
     )
 
 

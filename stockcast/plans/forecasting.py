@@ -88,7 +88,7 @@ def _models_and_items(
 ) -> tuple[DataFrame, DataFrame]:
     """The up-to-date models of the items in the till rows, and those items with their names."""
     sales = inputs["till_rows"]
-    items = demand.history_items(sales, calendar)
+    items = demand.history_items(sales, calendar).drop("history_demand")
     to_series = partial(modeling.training_series, weather=inputs["weather_days"], calendar=calendar)
     update = partial(update_models, sales, outputs=outputs, retrain=retrain, to_series=to_series)
     if model_store(outputs).exists() and not retrain:

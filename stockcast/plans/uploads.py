@@ -315,7 +315,7 @@ def upload_report_refresh(
         outputs["risk_ranking"]
         .join(outputs["models"].selectExpr(*ITEM, "n_days n_train", "upload_id fitted_for"), ITEM)
         .join(risk.forecast_lists(outputs["forecasts"]), ITEM)
-        .join(demand.history_totals(steps.stored_series(outputs, calendar)), ITEM, "left")
+        .join(outputs["items"].drop("item_name"), ITEM, "left")
         .join(own.shops, SHOP, "left")
         .selectExpr(
             *ITEM,
