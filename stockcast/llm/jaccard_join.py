@@ -72,10 +72,10 @@ def jaccard_components(
         ordered = scratch.stage(_rarest_first(sets))
         found = scratch.stage(find_links(ordered, percent, chunk_shingles, scratch))
         linked = _linked_texts(members, found, scratch)
+        # Spark splits the rows of a much-copied text only in a join that stands alone.
+        by_text = counts.join(copied, "digest", "left").join(linked, "digest", "left")
         return stage(
-            rows.join(copied, "digest", "left")
-            .join(as_lookup(counts.join(linked, "digest", "left")), "digest")
-            .selectExpr(
+            rows.join(as_lookup(by_text), "digest").selectExpr(
                 "doc_id",
                 "n_shingles",
                 "if(n_shingles = 0, doc_id, coalesce(head.doc_id, first_id, doc_id)) component_id",
