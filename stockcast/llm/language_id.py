@@ -133,7 +133,7 @@ def language_of(
         parts = [local.predict(texts[part], min_score) for part in slices(texts, _SLICE_BYTES)]
         return pa.concat_arrays(parts)
 
-    return predicted(text)
+    return predicted(F.make_valid_utf8(text))
 
 
 def identify_languages(

@@ -78,6 +78,13 @@ def test_odd_rows(spark, model, labelled):
     assert bag(kept, "doc_id") == Counter([(None,), (4,), (4,), (5,)])
 
 
+def test_bytes_that_are_no_utf8_do_no_harm(spark, model, labelled):
+    # The damage is made up for the test.
+    whole = documents(spark, [(1, text_in(labelled, "fr"))])
+    damaged = whole.withColumn("text", F.expr("string(X'FFC3') || text"))
+    assert identify_languages(damaged, model).first().lang_pred == "fr"
+
+
 def test_a_few_labels_among_nulls_and_copies_are_enough(spark):
     rows = [(1, "aaa aab", "a")] * 50 + [(2, "zzz zzy", "z")]
     rows += [(3, "mmm", None), (4, None, "n"), (5, "42", "n")]
