@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import SparkSession
 
 # The arrays made from a slice of texts take some tens of times its bytes.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 

@@ -41,7 +41,7 @@ LONGEST_SUBWORD = 5
 _NO_SUBWORD = 1 << BUCKET_BITS
 _LONGEST_EXCERPT = 64
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 512 << 10
 
 # An embedding gets only its small share of a mean's gradient, and needs the larger step for it.
 _EMBEDDING_STEP, _OUTPUT_STEP = 8.0, 0.02
