@@ -35,9 +35,8 @@ MIN_HITS = 2
 # A shingle of more items than this is a question template, and is sketched only for lack of others.
 TEMPLATE_ITEMS = 16
 
-# The bits of the filter that is broadcast: at most 2 ** 21 rows, however large the benchmark is.
-_FILTER_WORD = "shiftright(hash, 6) & (shiftleft(1, 21) - 1)"
-_FILTER_BIT = "shiftleft(1L, int(hash & 63))"
+# A filter that is broadcast has at most this many rows of 64 bits, however large the benchmark is.
+_FILTER_WORDS = 1 << 21
 
 
 def contained_items(
@@ -56,20 +55,11 @@ def contained_items(
     items = stage(_item_sets(named.drop("item_id").dropDuplicates(["item"]), percent, width))
     texts = documents.select("text", text_digest("text").alias("digest"))
     candidates = stage(_candidates(texts, stage(_item_sketches(items, percent, width)), width))
-
-    suspects = broadcast_if_small(candidates.select("digest", "width").distinct())
-    own = _shingles(F.col("words"), F.col("width"))
     return (
-        texts.join(suspects, "digest")
-        .dropDuplicates(["digest", "width"])
-        .select("digest", "width", _words("text").alias("words"))
-        .select("digest", "width", own.alias("own"))
-        .join(candidates.join(items.drop("width"), "item"), ["digest", "width"])
-        .withColumn("n_common", F.size(F.array_intersect("own", "shingles")))
-        .where("n_common >= needed")
+        _verified(texts, candidates, items)
         .join(named.select("item", "item_id").distinct(), "item")
         .groupBy("digest", "item_id")
-        .agg(F.max(F.col("n_common") / F.size("shingles")).alias("containment"))
+        .agg(F.max("containment").alias("containment"))
     )
 
 
@@ -180,14 +170,8 @@ def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
         _text_sketches(texts, one, [row for row in partitions if row.width == one])
         for one in sorted({row.width for row in partitions} or {width})
     )
-    # Nearly all of the documents' hashes stop at this one-hash Bloom filter, before any shuffle.
-    by_word = sketches.groupBy(F.expr(f"{_FILTER_WORD} word"))
-    sought = by_word.agg(F.expr(f"bit_or({_FILTER_BIT}) bits"))
-    may_be_sought = F.expr(f"word = ({_FILTER_WORD}) AND (bits & {_FILTER_BIT}) != 0")
     return (
-        reduce(DataFrame.union, minima)
-        .join(F.broadcast(sought), may_be_sought)
-        .select("digest", "hash")
+        _screened(reduce(DataFrame.union, minima), sketches, "hash")
         .distinct()
         .join(sketches, "hash")
         .groupBy("digest", "item", "width", "hits_needed")
@@ -197,6 +181,43 @@ def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _verified(texts: DataFrame, candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """The candidates that have the shingles needed, with their exact `containment`.
+
+    Shingles are joined one by one, so a text is gone through once however many items it quotes.
+    """
+    suspects = broadcast_if_small(candidates.select("digest", "width").distinct())
+    own = (
+        texts.join(suspects, "digest")
+        .dropDuplicates(["digest", "width"])
+        .select("digest", "width", _words("text").alias("words"))
+        .select("digest", F.explode(_shingles(F.col("words"), F.col("width"))).alias("shingle"))
+    )
+    present = _screened(own, items.selectExpr("explode(shingles) shingle"), "xxhash64(shingle)")
+    return (
+        candidates.join(items, "item")
+        .selectExpr("digest", "item", "needed", "size(shingles) size", "shingles")
+        .selectExpr("digest", "item", "needed", "size", "explode(shingles) shingle")
+        .join(present, ["digest", "shingle"], "left_semi")
+        .groupBy("digest", "item", "needed", "size")
+        .agg(F.count("*").alias("n_common"))
+        .where("n_common >= needed")
+        .selectExpr("digest", "item", "n_common / size containment")
+    )
+
+
+def _screened(rows: DataFrame, sought: DataFrame, hashed: str) -> DataFrame:
+    """The rows whose hash, given as SQL, may be that of a `sought` row.
+
+    Nearly all others stop at this one-hash Bloom filter, before any shuffle.
+    """
+    word = f"(shiftright({hashed}, 6) & {_FILTER_WORDS - 1})"
+    bit = f"shiftleft(1L, int({hashed} & 63))"
+    bits = sought.groupBy(F.expr(f"{word} word")).agg(F.expr(f"bit_or({bit}) bits"))
+    may_be_sought = F.expr(f"word = {word} AND (bits & {bit}) != 0")
+    return rows.join(F.broadcast(bits), may_be_sought).select(rows.columns)
+
+
 def _text_sketches(texts: DataFrame, width: int, partitions: list[Row]) -> DataFrame:
     """`digest` and each `hash` under the ceiling of the item partitions that the text can hold."""
     words = F.col("words")

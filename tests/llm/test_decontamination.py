@@ -75,6 +75,13 @@ def test_odd_rows_and_items(spark):
     assert bag(clean, "doc_id") == Counter([(1,), (2,), (3,), (6,), (8,)])
 
 
+def test_one_page_may_quote_the_whole_benchmark(spark):
+    items = [(n, prose(n, 40)) for n in range(4000)]
+    quoted = [edited(text, 10, 20) if n % 4 == 0 else text for n, text in items]
+    found = contamination(documents(spark, [(1, " ".join(quoted))]), benchmark(spark, items))
+    assert bag(found) == Counter([(1, True, 3000, 1, 1.0)])
+
+
 def test_empty_tables(spark):
     some, none = [(1, prose(1, 9))], []
     assert contamination(documents(spark, none), benchmark(spark, some)).collect() == []
