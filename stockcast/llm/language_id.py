@@ -11,7 +11,7 @@ names a language even for a script it never saw, enough of the subwords must be
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -42,6 +42,7 @@ _NO_SUBWORD = 1 << BUCKET_BITS
 _LONGEST_EXCERPT = 64
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SLICE_BYTES = 512 << 10
+_BLOCK_ROWS = 1 << 15
 
 # An embedding gets only its small share of a mean's gradient, and needs the larger step for it.
 _EMBEDDING_STEP, _OUTPUT_STEP = 8.0, 0.02
@@ -81,13 +82,30 @@ class LanguageModel:
     def _sums(self, texts: pa.Array) -> np.ndarray:
         """The table's rows summed over each text's subwords, each distinct word done once."""
         words, owners = split_words(texts)
-        buckets, offsets = _subwords(words.dictionary)
-        by_byte = self.table.take(buckets[0], axis=0)
-        for longer in buckets[1:]:
-            by_byte += self.table.take(longer, axis=0)
-        by_word = np.add.reduceat(by_byte, offsets[:-1]).take(words.indices.to_numpy(), axis=0)
-        firsts = np.searchsorted(owners, np.arange(len(texts)))
-        return np.add.reduceat(by_word, firsts, dtype=np.float64)
+        data, offsets = _word_bytes(words.dictionary)
+
+        def of_bytes(start: int, end: int) -> np.ndarray:
+            buckets = _subwords(data[start : end + LONGEST_SUBWORD])[:, : end - start]
+            return self.table.take(buckets, axis=0).sum(axis=0)
+
+        def of_words(start: int, end: int) -> np.ndarray:
+            return by_word.take(words.indices[start:end].to_numpy(), axis=0)
+
+        by_word = self._run_sums(of_bytes, offsets, np.float32)
+        firsts = np.searchsorted(owners, np.arange(len(texts) + 1))
+        return self._run_sums(of_words, firsts, np.float64)
+
+    def _run_sums(
+        self, rows_of: Callable[[int, int], np.ndarray], offsets: np.ndarray, dtype: type
+    ) -> np.ndarray:
+        """Sum the rows between rising offsets, holding one block of them however long a run is."""
+        sums = np.zeros((len(offsets) - 1, self.table.shape[1]), dtype)
+        for start in range(0, offsets[-1], _BLOCK_ROWS):
+            end = min(start + _BLOCK_ROWS, offsets[-1])
+            runs = slice(offsets.searchsorted(start, "right") - 1, offsets.searchsorted(end))
+            firsts = np.maximum(offsets[runs] - start, 0)
+            sums[runs] += np.add.reduceat(rows_of(start, end), firsts, dtype=dtype)
+        return sums
 
 
 def train_language_model(
@@ -191,13 +209,17 @@ def _sample(labelled: DataFrame, sample_bytes: int, seed: int) -> list[Row]:
     return sorted(drawn.select("lang", "place", "text").collect())
 
 
-def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of the subword of each length from 2 at each byte, and the words' offsets.
+def _word_bytes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words in lower-cased UTF-8, each after a space, and their offsets."""
+    lowered = pc.utf8_lower(words).cast(pa.binary())
+    return flat_bytes(pc.binary_join_element_wise(b" ", lowered, b""))
+
 
-    Subwords are taken from lower-cased UTF-8. Any ASCII byte but a letter is a word's edge.
+def _subwords(data: np.ndarray) -> np.ndarray:
+    """The bucket of the subword of each length from 2 at each byte.
+
+    Any ASCII byte but a letter is a word's edge.
     """
-    lowered = pc.utf8_lower(words).cast(pa.binary())
-    data, offsets = flat_bytes(pc.binary_join_element_wise(b" ", lowered, b""))
     size = len(data)
     data = np.pad(data, (0, LONGEST_SUBWORD))
     is_letter = (data >= 0x80) | ((data >= ord("a")) & (data <= ord("z")))
@@ -210,14 +232,14 @@ def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         hashed = value * _ODD_MULTIPLIER >> np.uint64(64 - BUCKET_BITS)
         buckets[last - 1] = np.where(valid, hashed, _NO_SUBWORD)
         valid = valid & is_letter[last : size + last]
-    return buckets, offsets
+    return buckets
 
 
 def _excerpts(text: str, language: int, random: np.random.Generator) -> Iterator[_Excerpt]:
     """A whole text cut at random, mostly into short excerpts, since those are the hard ones."""
     words = split_words(pa.array([text]))[0].dictionary_decode()
-    buckets, offsets = _subwords(words)
-    start = 0
+    data, offsets = _word_bytes(words)
+    buckets, start = _subwords(data), 0
     while start < len(words):
         end = min(start + int(_LONGEST_EXCERPT ** random.random()), len(words))
         found = buckets[:, offsets[start] : offsets[end]]

@@ -1,6 +1,7 @@
 """Language identification by held-out accuracy and calibration."""
 
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -10,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stockcast.llm import jobs
+from stockcast.llm import jobs, language_id
 from stockcast.llm.language_id import drop_unidentified, identify_languages, train_language_model
 from tests.llm.support import bag, documents
 
@@ -78,6 +79,25 @@ def test_odd_rows(spark, model, labelled):
     assert bag(kept, "doc_id") == Counter([(None,), (4,), (4,), (5,)])
 
 
+@pytest.mark.parametrize("block_rows", [1, 7])
+def test_scores_do_not_depend_on_where_blocks_end(model, labelled, monkeypatch, block_rows):
+    mixed = zip(text_in(labelled, "en").split()[:100], text_in(labelled, "de").split())
+    texts = pa.array([gap.join(words) for words in mixed for gap in ("", " ")])
+    whole = model.predict(texts).field("score").to_pylist()
+    monkeypatch.setattr(language_id, "_BLOCK_ROWS", block_rows)
+    assert model.predict(texts).field("score").to_pylist() == pytest.approx(whole, abs=1e-5)
+
+
+def test_an_endless_word_takes_little_memory(model):
+    texts = pa.array(["letters" * 1_000_000])
+    tracemalloc.start()
+    try:
+        model.predict(texts)
+        assert tracemalloc.get_traced_memory()[1] < 2 * texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_bytes_that_are_no_utf8_do_no_harm(spark, model, labelled):
     # The damage is made up for the test.
     whole = documents(spark, [(1, text_in(labelled, "fr"))])
