@@ -8,8 +8,9 @@ Python worker keeps of those it had to encode. Nothing is shuffled, not even to
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import islice, repeat
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property
+from itertools import islice, pairwise, repeat
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +29,11 @@ SPACE_MARK = "▁"
 # Longer pre-tokens are encoded each time, which bounds the bytes of the table and the caches.
 LONGEST_REMEMBERED = 64
 
+# The encoder takes some 50 times the bytes it is given, so longer pre-tokens go to it in parts.
+LONGEST_ENCODED = 4096
+
 _SLICE_BYTES = 4 << 20
+_LOOKED_UP_AT_ONCE, _ENCODED_AT_ONCE = 1 << 19, 1 << 12
 _SUMMARIES_PER_TASK = 64
 _SUMMARY = "pre_token binary, n bigint"
 
@@ -103,13 +108,18 @@ class _Counter:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         pre_tokens, bounds = _split(texts)
+        lengths = map(self._lengths_of, _blocks(pre_tokens, _LOOKED_UP_AT_ONCE))
+        return np.diff(np.cumsum(np.concatenate([[0], *lengths]))[bounds])
+
+    def _lengths_of(self, pre_tokens: pa.Array) -> np.ndarray:
         coded = pre_tokens.dictionary_encode()
         distinct = as_bytes(coded.dictionary)
         lengths = self._from_table(fingerprints(distinct))
+        overlong = pc.binary_length(coded.dictionary).to_numpy() > LONGEST_ENCODED
+        lengths[overlong] = [self._in_parts(pre_token) for pre_token in distinct[overlong]]
         missed = lengths == 0
         lengths[missed] = self._through_cache(distinct[missed])
-        totals = np.concatenate([[0], np.cumsum(lengths[coded.indices.to_numpy()])])
-        return np.diff(totals[bounds])
+        return lengths[coded.indices.to_numpy()]
 
     def _from_table(self, keys: np.ndarray) -> np.ndarray:
         """Probe for all keys at once, slot after slot; a miss ends on an empty slot's 0."""
@@ -131,13 +141,45 @@ class _Counter:
             del cache[oldest]
         return lengths
 
+    def _in_parts(self, pre_token: bytes) -> int:
+        """Cut only between characters that no piece has side by side, and so no token spans.
+
+        A part begins with the character before its cut, which takes up the encoder's first space.
+        """
+        text = pre_token[1:].decode(errors="surrogateescape")
+
+        def length(part: str) -> int:
+            return len(self._encoder.encode(part.encode(errors="surrogateescape")))
+
+        total = start = 0
+        while True:
+            places = range(start + LONGEST_ENCODED, len(text))
+            cut = next((at for at in places if text[at - 1 : at + 1] not in self._joined), None)
+            total += length(text[start:cut])
+            if cut is None:
+                return total
+            start = cut - 1
+            total -= length(text[start])
+
+    @cached_property
+    def _joined(self) -> set[str]:
+        pieces = (piece.replace(SPACE_MARK, " ") for piece in _pieces(self._encoder))
+        return {left + right for piece in pieces for left, right in pairwise(piece)}
+
+
+def _blocks(values: Sequence, size: int) -> Iterator[Sequence]:
+    return (values[start : start + size] for start in range(0, len(values), size))
+
+
+def _pieces(encoder: SentencePieceProcessor) -> Iterator[str]:
+    return map(encoder.id_to_piece, range(encoder.get_piece_size()))
+
 
 def _check_separable(encoder: SentencePieceProcessor) -> None:
     probe = " A  b\t\nﬁ  "
     if encoder.normalize(probe) != f" {probe}".replace(" ", SPACE_MARK):
         raise ValueError("the model must put a space before a text and leave it otherwise as it is")
-    pieces = map(encoder.id_to_piece, range(encoder.get_piece_size()))
-    if any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces):
+    if any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in _pieces(encoder)):
         raise ValueError("the model has pieces that span several words")
 
 
@@ -158,8 +200,12 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _encoded_lengths(encoder: SentencePieceProcessor, pre_tokens: np.ndarray) -> np.ndarray:
     """The encoder puts back the first space, except before nothing: that is one token."""
-    encoded = encoder.encode([pre_token[1:] for pre_token in pre_tokens], num_threads=1)
-    return np.maximum(np.fromiter(map(len, encoded), np.int64, len(pre_tokens)), 1)
+    lengths = (
+        len(tokens)
+        for block in _blocks(pre_tokens, _ENCODED_AT_ONCE)
+        for tokens in encoder.encode([pre_token[1:] for pre_token in block], num_threads=1)
+    )
+    return np.maximum(np.fromiter(lengths, np.int64, len(pre_tokens)), 1)
 
 
 def _occurrences(texts: pa.Array) -> pa.Table:

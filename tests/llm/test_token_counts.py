@@ -35,6 +35,16 @@ def test_counts_do_not_depend_on_the_tier(spark, model_path, table_entries, cach
     assert bag(found) == Counter(by_encoding(rows, model_path))
 
 
+def test_texts_that_are_encoded_in_parts_count_as_they_do_whole(spark, model_path):
+    draw = random.Random(7)
+    alphabets = ["abcdefghijklmnopqrstuvwxyz", "漢字。😀é\n", "=-", "a", "Ab3+/", ["the", "ing", "7"]]
+    runs = ["".join(draw.choices(letters, k=30_000)) for letters in alphabets]
+    texts = [*runs, " ".join(runs), " " * 9000 + runs[1], f"{prose('many', 1000)} " * 600]
+    rows = list(enumerate(texts))
+    found = token_counts(documents(spark, rows), model_path)
+    assert bag(found) == Counter(by_encoding(rows, model_path))
+
+
 def test_the_table_holds_the_frequent_pre_tokens_of_all_partitions(spark):
     rows = [(n, f"{prose(n, 20)} often often often {'late ' * 9 * (n >= 250)}") for n in range(300)]
     frequent = frequent_pre_tokens(documents(spark, rows), limit=20)
