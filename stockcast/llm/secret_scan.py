@@ -55,7 +55,11 @@ BASE_RULES = (
 
 # Credentials that their standard format gives away: PEM keys, JSON web tokens, passwords in URLs.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+        r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+    ),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     Rule("url_password", r"://[^\s/:@]++:([^\s/@]++)(?=@)", group=1),
 )
