@@ -127,27 +127,33 @@ def _address(url: str) -> Column:
 
 def _resolved(base: Column, link: Column) -> Column:
     """The absolute url that a link on the page `base` stands for, after RFC 3986."""
-
-    def step(segments: Column, segment: Column) -> Column:
-        parent = F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(1)))
-        deeper = F.array_append(segments, segment)
-        return F.when(segment == "..", parent).when(segment == ".", segments).otherwise(deeper)
-
     scheme = F.concat(F.substring_index(base, "://", 1), F.lit(":"))
     host, base_path = _host_and_path(base)
     path, rest = (F.regexp_extract(link, r"(?s)^([^?#]*)(.*)", group) for group in (1, 2))
     sibling = F.concat(F.regexp_replace(base_path, r"/[^/]*+\z", ""), F.lit("/"), path)
     merged = F.when(path == "", base_path).when(path.startswith("/"), path).otherwise(sibling)
-    segments = F.split(F.regexp_replace(merged, r"/\.\.?\z", "$0/"), "/")
-    plain = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), step), "/")
     return (
         F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link)
         .when(link.startswith("//"), F.concat(scheme, link))
         .when(link.startswith("#"), base)
-        .otherwise(F.concat(scheme, F.lit("//"), host, plain, rest))
+        .otherwise(F.concat(scheme, F.lit("//"), host, _without_dots(merged), rest))
     )
 
 
+def _without_dots(path: Column) -> Column:
+    """Resolve `.` and `..`, going back over the stretches between the `..` that each owe a step."""
+
+    def step(state: Column, stretch: Column) -> Column:
+        left = F.regexp_count(stretch, F.lit("/")) - state["owed"]
+        kept = F.call_function("substring_index", stretch, F.lit("/"), left + 1)
+        tail = F.when(left > 0, F.concat(kept, state["tail"])).otherwise(state["tail"])
+        return F.struct(F.greatest(1 - left, F.lit(1)).alias("owed"), tail.alias("tail"))
+
+    closed = F.regexp_replace(path, r"/\.\.?\z", "$0/")
+    stretches = F.split(F.regexp_replace(closed, r"/\.(?=/)", ""), r"/\.\.(?=/)")
+    return F.aggregate(F.reverse(stretches), F.expr("struct(0 owed, '' tail)"), step)["tail"]
+
+
 def _longest_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
     """The `rule` and its `action` for each `host` and `path` that one fits.
 

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from urllib.parse import urljoin
 
 import pytest
 
@@ -114,6 +115,16 @@ def test_relative_links_are_resolved(spark):
     assert found == Counter((f"http://a.test{path}",) for path in targets.values())
 
 
+def test_dots_are_resolved_in_links_of_any_length(spark):
+    draw, base = random.Random(3), "http://a.test/b/c/d"
+    steps = ["x", "yy", ".", "..", "..", "...", ".z"]
+    links = ["/".join(draw.choices(steps, k=draw.randint(1, 9))) for _ in range(500)]
+    links += ["x/" * 100_000, "x/" * 20_000 + "../" * 19_999, "x/y/../" * 20_000]
+    rows = [(1, base, f"<link rel='canonical' href='{link}'>") for link in links]
+    found = bag(page_links(pages(spark, rows)), "target")
+    assert found == Counter((urljoin(base, link),) for link in links)
+
+
 def test_no_pages_no_rules_and_unknown_actions(spark):
     assert judge_pages(pages(spark, []), rule_table(spark, RULES)).collect() == []
     one = pages(spark, [(1, "http://a.test/", None)])
