@@ -54,13 +54,6 @@ def publish_risk(
     return reports.publish_reports(outputs, report_text.at_risk_lines(index, ranked), index)
 
 
-def store_evaluation(items: DataFrame, outputs: Outputs) -> DataFrame:
-    """Replace the `evaluation` table and the text of the `evaluation_reports`."""
-    stored = outputs.save("evaluation", items)
-    reports.archive_reports(outputs, "evaluation_reports", report_text.evaluation_lines(stored))
-    return stored
-
-
 def stock_depletion_daily(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -167,7 +160,9 @@ def model_evaluation_report(
     Also writes every run's text report with accuracy, timing and key findings.
     """
     outputs = Outputs(spark, output_dir)
-    return store_evaluation(_read_evaluation(spark, data_dir), outputs).drop("item_name")
+    stored = outputs.store("evaluation", _read_evaluation(spark, data_dir))
+    reports.archive_reports(outputs, "evaluation_reports", report_text.evaluation_lines(stored))
+    return stored.drop("item_name")
 
 
 def model_gain_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,7 +116,7 @@ def refresh_shops(
     steps.summarise(models, own, calendar)
     run_together(
         outputs.spark,
-        lambda: own.store("evaluation", steps.evaluated_items(own, calendar)),
+        lambda: steps.evaluate(own, calendar),
         lambda: steps.report(own),
     )
     return own
