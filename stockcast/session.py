@@ -18,6 +18,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 INPUT_BYTES_PER_TASK = 128 << 20
 
+# Sales compress to a few bytes a row, so this much of their files is all that a task can sort.
+SORTED_BYTES_PER_TASK = 8 << 20
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -45,6 +48,16 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like `spark` but for `settings`, which so do not reach the jobs beside it."""
+    own = spark.newSession()
+    initial = own.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if initial.get(key) != value:
+            own.conf.set(key, str(value))
+    return own
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files that `rows` are computed from, as Spark has already listed them."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

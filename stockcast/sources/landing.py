@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import secrets
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.keys import SALES_FILE, SHOP
 from stockcast.operators.skew import broadcast_if_small, first_rows
-from stockcast.session import compute_partitions, input_bytes, materialize
+from stockcast.session import (
+    SORTED_BYTES_PER_TASK,
+    compute_partitions,
+    input_bytes,
+    materialize,
+    session_with,
+)
 from stockcast.sources.deliveries import next_delivery
 from stockcast.sources.inputs import Inputs
 from stockcast.sources.store import Layout, Outputs, Table
@@ -39,13 +46,17 @@ def _new_landing_id() -> Column:
     return F.lit(secrets.randbits(63)).cast("bigint")
 
 
-def _in_buckets(table: Table, rows: DataFrame) -> Table:
-    """The table, opened to write `rows` sorted by shop into a folder per `bucket` of shops."""
+def _in_buckets(table: Table, rows: DataFrame, gather: bool = True) -> Table:
+    """The table, opened to write `rows` sorted by shop into a folder per `bucket` of shops.
+
+    Without `gather`, every task may write a file to every bucket, so the buckets are kept few.
+    """
     if table.exists():
-        return Table(table.spark, table.path, table.stored_layout())
-    n_buckets = min(max(input_bytes(rows) // BYTES_PER_BUCKET, FEWEST_BUCKETS), MOST_BUCKETS)
+        return Table(table.spark, table.path, replace(table.stored_layout(), gather=gather))
+    by_size = input_bytes(rows) // BYTES_PER_BUCKET if gather else 0
+    n_buckets = min(max(by_size, FEWEST_BUCKETS), MOST_BUCKETS)
     bucket = {"bucket": f"int(pmod(xxhash64(shop_id), {n_buckets}))"}
-    layout = Layout(partition_by=list(bucket), derived=bucket, sort_by=SHOP)
+    layout = Layout(partition_by=list(bucket), derived=bucket, sort_by=SHOP, gather=gather)
     return Table(table.spark, table.path, layout)
 
 
@@ -126,10 +137,15 @@ class LandedSales(LandedFiles):
         self._till_rows = outputs.table("landed_till_rows")
 
     def take_in_till_rows(self, inputs: Inputs) -> None:
-        """Add the till rows that have arrived since the last call, to new files or known ones."""
+        """Add the till rows that have arrived since the last call, to new files or known ones.
+
+        They are not shuffled, but read in pieces that are small enough to sort in memory.
+        """
+        in_pieces = {"spark.sql.files.maxPartitionBytes": SORTED_BYTES_PER_TASK}
+        inputs = replace(inputs, spark=session_with(inputs.spark, in_pieces))
         if delivery := next_delivery(inputs, "till_rows", self._till_rows):
-            table = _in_buckets(self._till_rows, delivery.rows)
-            table.compact_if_due()
+            _in_buckets(self._till_rows, delivery.rows).compact_if_due()
+            table = _in_buckets(self._till_rows, delivery.rows, gather=False)
             kept = None if delivery.is_everything else table.parts()
             table.write(delivery.rows, delivery.batch, kept)
 

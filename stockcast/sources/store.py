@@ -44,7 +44,8 @@ class Layout:
     """How a table is stored. It is noted in the manifest, so only writers need to know it.
 
     `derived` has SQL for partition columns that the rows lack. With `sort_by`, each partition's
-    rows are brought together and sorted before they are written.
+    rows are brought together and sorted before they are written. Without `gather`, each task
+    sorts and writes the rows that it has, which saves the shuffle but makes more files.
     """
 
     format: str = "parquet"
@@ -55,6 +56,7 @@ class Layout:
     combine: Mapping[str, str] = field(default_factory=dict)
     derived: Mapping[str, str] = field(default_factory=dict)
     sort_by: Sequence[str] = ()
+    gather: bool = True
 
 
 PARQUET = Layout()
@@ -190,7 +192,7 @@ class Table:
         part = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
         rows = rows.withColumns({name: F.expr(sql) for name, sql in layout.derived.items()})
         if layout.sort_by:
-            together = rows.hint("rebalance", *layout.partition_by)
+            together = rows.hint("rebalance", *layout.partition_by) if layout.gather else rows
             rows = together.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
         rows.write.save(
             f"{self.path}/{part}",
