@@ -1,17 +1,34 @@
 """Jobs on the sales shuffle, sort and write no more than they need to."""
 
 import re
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from stockcast.operators import modeling, weeks
+from stockcast.plans import weather
+from stockcast.settings import DEFAULT_CALENDAR
 from stockcast.sources.inputs import Inputs
 from stockcast.sources.landing import LandedSales
-from tests.support import executed_plans, till_row, tuples, write_inputs
+from tests.support import executed_plans, physical_plan, till_row, tuples, write_inputs
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
+DAYS = [date(2026, 1, 5) + timedelta(days=n) for n in range(70)]
+
+
+@pytest.fixture
+def shop(tmp_path):
+    """Ten whole weeks of one shop's weather, and of its sales of two items."""
+    sold = [till_row(item_id=item_id, sale_date=day) for item_id in "AB" for day in DAYS]
+    days = [
+        {"shop_id": 1, "weather_date": day, "temp_avg": day.day, "source_name": "grid"}
+        for day in DAYS
+    ]
+    return write_inputs(tmp_path / "shop", till_rows=sold, weather_days=days)
+
 
 def plan_that_wrote(plans, table):
     (plan,) = (plan for plan in plans if re.search(rf"Arguments: \S*/{table}/v\d+", plan))
@@ -36,3 +53,16 @@ def test_till_rows_land_sorted_by_shop_without_a_shuffle(spark, tmp_path, output
         shops = pq.read_table(path)["shop_id"].to_pylist()
         assert shops == sorted(shops)
     assert spark.conf.getAll == settings
+
+
+def test_stored_days_reach_their_item_in_one_shuffle(spark, shop):
+    table = weather.modeling_table_build(spark, shop)
+    series = modeling.series_from_modeling_table(table, DEFAULT_CALENDAR)
+    assert physical_plan(series).count("Exchange") == 1
+    assert tuples(series) == [(1, item, day, 1, day.day, None) for item in "AB" for day in DAYS]
+
+
+def test_tasks_per_item_grow_in_number_with_the_input(spark, shop, monkeypatch):
+    size = Path(shop, "till_rows.parquet").stat().st_size
+    monkeypatch.setattr(weeks, "SORTED_BYTES_PER_TASK", size // 20)
+    assert weeks.by_item(Inputs(spark, shop)["till_rows"]).rdd.getNumPartitions() == 20
