@@ -133,11 +133,13 @@ def predict(rows: DataFrame, day: str) -> DataFrame:
 
 def forecast(models: DataFrame, weather: DataFrame, calendar: Calendar) -> DataFrame:
     """Both forecasts for each day of the window, with its weather, of models with `item_name`."""
-    days = models.withColumn("forecast_date", each_date(calendar.today, calendar.forecast_end))
+    dates = each_date(calendar.today, calendar.forecast_end)
+    # A model is far wider than a day's weather, so it meets its days only after their shuffle.
+    days = models.select(ITEM).distinct().withColumn("forecast_date", dates)
     shown = [*REGRESSORS, "condition_text"]
     rows = attach_weather(days, expected(weather, calendar), "forecast_date", shown)
     units = [forecast_units(F.col(f"forecast_{v}")).alias(f"forecast_{v}") for v in VARIANTS]
-    predicted = predict(rows, "forecast_date")
+    predicted = predict(rows.join(models, ITEM), "forecast_date")
     return predicted.select(*ITEM, "item_name", "forecast_date", *shown, *units)
 
 

@@ -7,8 +7,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from stockcast.models import seasonal
 from stockcast.operators import modeling, weeks
-from stockcast.plans import weather
+from stockcast.plans import forecasting, weather
+from stockcast.session import stage
 from stockcast.settings import DEFAULT_CALENDAR
 from stockcast.sources.inputs import Inputs
 from stockcast.sources.landing import LandedSales
@@ -66,3 +68,13 @@ def test_tasks_per_item_grow_in_number_with_the_input(spark, shop, monkeypatch):
     size = Path(shop, "till_rows.parquet").stat().st_size
     monkeypatch.setattr(weeks, "SORTED_BYTES_PER_TASK", size // 20)
     assert weeks.by_item(Inputs(spark, shop)["till_rows"]).rdd.getNumPartitions() == 20
+
+
+def test_a_model_is_not_copied_for_each_day_before_a_shuffle(spark, shop):
+    inputs = Inputs(spark, shop)
+    fits = seasonal.fit_models(forecasting.read_series(inputs, DEFAULT_CALENDAR))
+    models = stage(fits.selectExpr("*", "'Tea' item_name"))
+    forecasts = seasonal.forecast(models, inputs["weather_days"], DEFAULT_CALENDAR)
+    (days,) = re.findall("Generate explode.*", physical_plan(forecasts))
+    assert re.search(r"\[shop_id#\w+, item_id#\w+\], false", days)
+    assert tuples(forecasts, "item_id", "forecast_weather") == [("A", 1)] * 14 + [("B", 1)] * 14
