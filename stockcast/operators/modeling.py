@@ -33,11 +33,17 @@ def attach_weather(
 ) -> DataFrame:
     """Add the weather of each row's shop and date; null where there is none.
 
-    Weather grows with the shops, so it gets no broadcast hint. The date in the join key spreads
+    Weather grows with the shops, so it gets no broadcast hint. The week in the join key spreads
     a hot shop over many tasks, and adaptive execution splits those that are still too large.
+    Unlike the date, it keeps an item's days side by side, where they compress and sum well.
     """
-    day = weather.select(*SHOP, F.col("weather_date").alias(date_column), *columns)
-    return rows.join(day, [*SHOP, date_column], "left").select(*rows.columns, *columns)
+    days = weather.selectExpr("shop_id _shop", "weather_date _day", *columns)
+    # Written as an equality, the date would become part of the key.
+    same_day = F.expr(
+        f"shop_id = _shop AND trunc({date_column}, 'week') = trunc(_day, 'week') "
+        f"AND datediff({date_column}, _day) = 0"
+    )
+    return rows.join(days, same_day, "left").select(*rows.columns, *columns)
 
 
 def modeling_table(daily: DataFrame, weather: DataFrame, calendar: Calendar) -> DataFrame:

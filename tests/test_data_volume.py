@@ -78,3 +78,11 @@ def test_a_model_is_not_copied_for_each_day_before_a_shuffle(spark, shop):
     (days,) = re.findall("Generate explode.*", physical_plan(forecasts))
     assert re.search(r"\[shop_id#\w+, item_id#\w+\], false", days)
     assert tuples(forecasts, "item_id", "forecast_weather") == [("A", 1)] * 14 + [("B", 1)] * 14
+
+
+def test_attaching_weather_keeps_the_days_of_a_week_together(spark, shop):
+    inputs = Inputs(spark, shop)
+    joined = modeling.attach_weather(inputs["till_rows"], inputs["weather_days"])
+    assert tuples(joined, "sale_date", "temp_avg") == sorted((day, day.day) for day in DAYS * 2)
+    places = joined.selectExpr("weekofyear(sale_date)", "spark_partition_id()")
+    assert len(set(places.collect())) == 10
