@@ -12,6 +12,7 @@ from stockcast.functions.dates import annual_temperature_cycle, each_date
 from stockcast.functions.labels import precipitation_class
 from stockcast.keys import SHOP, WEATHER_DAY
 from stockcast.operators.distribution import QUARTILES, box_statistics
+from stockcast.operators.skew import broadcast_if_small
 from stockcast.settings import Calendar
 
 MEASURES = ["temp_avg", "temp_min", "temp_max", "precipitation"]
@@ -58,7 +59,7 @@ def choose_source(
 
     The sources never mix within a shop, since a model would take their offset for weather.
     """
-    live_shops = coverage.where("is_live").select(SHOP)
+    live_shops = broadcast_if_small(coverage.where("is_live").select(SHOP))
     temperature = F.col("temp_avg")
     live = readings.join(live_shops, SHOP, "left_semi").withColumns(
         {"temp_min": temperature, "temp_max": temperature, "source_name": F.lit("live")}

@@ -86,3 +86,10 @@ def test_attaching_weather_keeps_the_days_of_a_week_together(spark, shop):
     assert tuples(joined, "sale_date", "temp_avg") == sorted((day, day.day) for day in DAYS * 2)
     places = joined.selectExpr("weekofyear(sale_date)", "spark_partition_id()")
     assert len(set(places.collect())) == 10
+
+
+def test_weather_is_not_shuffled_to_choose_its_source(spark, shop, outputs):
+    with executed_plans(spark) as plans:
+        stored = weather.store_weather(Inputs(spark, shop), outputs, DEFAULT_CALENDAR)
+    assert "SortMergeJoin" not in plan_that_wrote(plans, "weather")
+    assert tuples(stored, "weather_date", "source_name") == [(day, "grid") for day in DAYS]
