@@ -20,7 +20,7 @@ from stockcast.session import (
 )
 from stockcast.sources.deliveries import next_delivery
 from stockcast.sources.inputs import Inputs
-from stockcast.sources.store import Layout, Outputs, Table
+from stockcast.sources.store import COMPACT, Outputs, Table
 
 ORIGIN = {"file_id": "bigint", "upload_id": "bigint", "uploaded_at": "timestamp_ntz"}
 
@@ -56,7 +56,7 @@ def _in_buckets(table: Table, rows: DataFrame, gather: bool = True) -> Table:
     by_size = input_bytes(rows) // BYTES_PER_BUCKET if gather else 0
     n_buckets = min(max(by_size, FEWEST_BUCKETS), MOST_BUCKETS)
     bucket = {"bucket": f"int(pmod(xxhash64(shop_id), {n_buckets}))"}
-    layout = Layout(partition_by=list(bucket), derived=bucket, sort_by=SHOP, gather=gather)
+    layout = replace(COMPACT, partition_by=list(bucket), derived=bucket, sort_by=SHOP, gather=gather)
     return Table(table.spark, table.path, layout)
 
 

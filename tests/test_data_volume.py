@@ -9,7 +9,7 @@ import pytest
 
 from stockcast.models import seasonal
 from stockcast.operators import modeling, weeks
-from stockcast.plans import forecasting, weather
+from stockcast.plans import forecasting, sales, weather
 from stockcast.session import stage
 from stockcast.settings import DEFAULT_CALENDAR
 from stockcast.sources.inputs import Inputs
@@ -93,3 +93,13 @@ def test_weather_is_not_shuffled_to_choose_its_source(spark, shop, outputs):
         stored = weather.store_weather(Inputs(spark, shop), outputs, DEFAULT_CALENDAR)
     assert "SortMergeJoin" not in plan_that_wrote(plans, "weather")
     assert tuples(stored, "weather_date", "source_name") == [(day, "grid") for day in DAYS]
+
+
+def test_tables_on_the_scale_of_the_sales_are_compressed_tightly(spark, shop, outputs):
+    LandedSales(outputs).take_in_till_rows(Inputs(spark, shop))
+    sales.daily_demand_build(spark, shop, outputs.folder)
+    weather.modeling_table_build(spark, shop, outputs.folder)
+    for table in ("landed_till_rows", "daily_demand", "modeling_table"):
+        footers = map(pq.read_metadata, stored_files(outputs, table))
+        codecs = {one.row_group(0).column(0).compression for one in footers if one.num_rows}
+        assert codecs == {"ZSTD"}
