@@ -18,10 +18,14 @@ from stockcast.functions.day_sets import block_of, day_bit
 from stockcast.functions.stats import centred_mean
 from stockcast.keys import DAILY_ROW, ITEM, ITEM_DAY, SALES_FILE, SPELLING
 from stockcast.operators import weeks
+from stockcast.session import compute_partitions
 from stockcast.settings import Calendar
 
 _TOTAL_UNITS = "sum(coalesce(quantity, 0))"
 
+# A task sums this many packed weeks and sorts their days, which takes it a few hundred megabytes.
+WEEKS_PER_TASK = 150_000
+
 
 def is_complete() -> Column:
     """Whether a till row says what was sold and when. Other rows are not demand."""
@@ -58,13 +62,19 @@ def file_weeks(sales: DataFrame) -> DataFrame:
 
 
 def daily_rows_in_date_order(by_file: DataFrame) -> DataFrame:
-    """The `daily_rows` from `file_weeks`, with a stretch of consecutive weeks in each task."""
+    """The `daily_rows` from `file_weeks`, with a stretch of consecutive weeks in each task.
+
+    The weeks are counted to size the tasks, since their shuffled bytes understate their days.
+    """
+    n_tasks = max(compute_partitions(by_file.sparkSession), by_file.count() // WEEKS_PER_TASK)
     each_day = ", ".join(f"sum(units[{weekday}])" for weekday in range(7))
     packed = (
         by_file.dropna(subset=[*SPELLING, "monday"])
-        .repartitionByRange("monday", *ITEM)
-        .groupBy(*SPELLING, "monday")
+        .withColumn("month", F.trunc("monday", "month"))
+        .repartitionByRange(n_tasks, "month", *ITEM)
+        .groupBy("month", *SPELLING, "monday")
         .agg(F.expr(f"array({each_day}) daily_demand"))
+        .sortWithinPartitions(*SPELLING, "monday")
     )
     return weeks.unpack(packed).select(*DAILY_ROW, "daily_demand")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockcast.functions.dates import month_name
 from stockcast.keys import DAILY_ROW
 from stockcast.operators import demand, sales_audit, sketches
-from stockcast.session import materialize, run_together
+from stockcast.session import run_together, stage
 from stockcast.settings import DEFAULT_CALENDAR, Calendar
 from stockcast.sources.csv_files import MONTHLY_EXPORT
 from stockcast.sources.deliveries import Delivery, next_delivery
@@ -28,7 +28,7 @@ def required_sales(inputs: Inputs) -> DataFrame:
 
 def store_daily_demand(sales: DataFrame, outputs: Outputs) -> DataFrame:
     """Replace `daily_demand`, which is stored by month, and `rows_per_file`, from one scan."""
-    by_file = materialize(demand.file_weeks(sales))
+    by_file = stage(demand.file_weeks(sales))
     daily = demand.daily_rows_in_date_order(by_file)
     return run_together(
         outputs.spark,

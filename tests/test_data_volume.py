@@ -1,6 +1,7 @@
 """Jobs on the sales shuffle, sort and write no more than they need to."""
 
 import re
+from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stockcast.models import seasonal
-from stockcast.operators import modeling, weeks
+from stockcast.operators import demand, modeling, weeks
 from stockcast.plans import forecasting, sales, weather
 from stockcast.session import stage
 from stockcast.settings import DEFAULT_CALENDAR
@@ -103,3 +104,13 @@ def test_tables_on_the_scale_of_the_sales_are_compressed_tightly(spark, shop, ou
         footers = map(pq.read_metadata, stored_files(outputs, table))
         codecs = {one.row_group(0).column(0).compression for one in footers if one.num_rows}
         assert codecs == {"ZSTD"}
+
+
+def test_tasks_that_sum_daily_demand_take_a_bounded_number_of_weeks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(demand, "WEEKS_PER_TASK", 20)
+    rows = [till_row(item_id=str(item), sale_date=day) for item in range(60) for day in DAYS]
+    sold = Inputs(spark, write_inputs(tmp_path, till_rows=rows))["till_rows"]
+    daily = demand.daily_rows_in_date_order(stage(demand.file_weeks(sold)))
+    per_task = Counter(daily.selectExpr("spark_partition_id()").collect())
+    assert max(per_task.values()) <= 2 * 20 * 7
+    assert tuples(daily) == tuples(demand.daily_rows(sold))
