@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.keys import DAILY_ROW
+from stockcast.keys import DAILY_ROW, ITEM_DAY
 from stockcast.operators import (
     demand,
     demand_summaries,
@@ -19,6 +19,7 @@ from stockcast.operators import (
     sketches,
     stock,
     weather,
+    weeks,
 )
 from stockcast.session import run_together, stage
 from stockcast.settings import DEFAULT_CALENDAR, Calendar
@@ -161,9 +162,12 @@ def _figure_datasets(
 ) -> dict[str, dict[str, DataFrame]]:
     """The datasets of each figure, in order. What several of them share is computed once."""
     inputs = Inputs(spark, data_dir)
+    drawn = [*DAILY_ROW, "daily_demand", *modeling.REGRESSORS]
+    # With each item's days in one place, the figures per item reduce them before any shuffle.
+    items = weeks.by_item(_read_modeling_table(spark, data_dir, calendar).select(drawn))
     table, forecasts = run_together(
         spark,
-        partial(stage, _read_modeling_table(spark, data_dir, calendar)),
+        partial(stage, items.sortWithinPartitions(ITEM_DAY)),
         partial(stage, risk.latest_runs(inputs["issued_forecasts"])),
     )
     sold = table.withColumnRenamed("daily_demand", "quantity")

@@ -10,7 +10,7 @@ import pytest
 
 from stockcast.models import seasonal
 from stockcast.operators import demand, modeling, weeks
-from stockcast.plans import forecasting, sales, weather
+from stockcast.plans import exploration, forecasting, sales, weather
 from stockcast.session import stage
 from stockcast.settings import DEFAULT_CALENDAR
 from stockcast.sources.inputs import Inputs
@@ -114,3 +114,11 @@ def test_tasks_that_sum_daily_demand_take_a_bounded_number_of_weeks(spark, tmp_p
     per_task = Counter(daily.selectExpr("spark_partition_id()").collect())
     assert max(per_task.values()) <= 2 * 20 * 7
     assert tuples(daily) == tuples(demand.daily_rows(sold))
+
+
+def test_the_figures_are_drawn_from_rows_that_lie_by_item(spark, shop):
+    figures = exploration._figure_datasets(spark, shop, DEFAULT_CALENDAR)
+    points = figures["Demand against weather"]["temperature_points"]
+    rows = points.selectExpr("item_id", "sale_date", "input_file_name() file").collect()
+    assert len({(row.item_id, row.file) for row in rows}) == 2
+    assert [row.sale_date for row in rows] == DAYS * 2
