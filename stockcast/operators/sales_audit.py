@@ -12,10 +12,14 @@ from stockcast.functions.day_sets import BLOCK, block_of, day_bit
 from stockcast.keys import ITEM, ITEM_NAME, SALES_FILE, SHOP, SPELLING
 from stockcast.operators.demand import is_complete
 from stockcast.operators.skew import first_rows, number_by_section
+from stockcast.session import compute_partitions, materialize
 
 TRANSACTION_DIGITS = 7
 _AFTER_ALL_DATES = 2**31 - 1
 
+# About this many transaction ids are held by one task to tell them apart.
+IDS_PER_TASK = 1_000_000
+
 
 def _date_span() -> list[Column]:
     return [F.min("sale_date").alias("first_date"), F.max("sale_date").alias("last_date")]
@@ -28,12 +32,41 @@ def rows_per_file(file_weeks: DataFrame) -> DataFrame:
 
 def audit_files(sales: DataFrame) -> DataFrame:
     """Per sales file: its rows, and how many are incomplete, repeat an id or arrived late."""
-    return sales.groupBy(SALES_FILE).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(~is_complete()).alias("n_incomplete"),
-        (F.count("transaction_id") - F.count_distinct("transaction_id")).alias("n_repeated_ids"),
-        F.count_if(F.to_date("received_at") > F.col("sale_date")).alias("n_late"),
-        *_date_span(),
+    files = materialize(
+        sales.groupBy(SALES_FILE).agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(~is_complete()).alias("n_incomplete"),
+            F.count("transaction_id").alias("n_ids"),
+            F.count_if(F.to_date("received_at") > F.col("sale_date")).alias("n_late"),
+            *_date_span(),
+        )
+    )
+    # As a struct, a key with a null in it finds its match too.
+    key = F.struct(*SALES_FILE).alias("file")
+    distinct = _distinct_ids(sales, files).select(key, "n_distinct")
+    counts = ["n_rows", "n_incomplete", "n_ids - nvl(n_distinct, 0) n_repeated_ids", "n_late"]
+    audited = files.select("*", key).join(distinct, "file", "left")
+    return audited.selectExpr(*SALES_FILE, *counts, "first_date", "last_date")
+
+
+def _distinct_ids(sales: DataFrame, files: DataFrame) -> DataFrame:
+    """Each file's `n_distinct` transaction ids, in tasks sized by the `n_ids` of the `files`.
+
+    Ids seldom repeat, so they are shuffled before they are compared. A file with too many for
+    one task is cut into slices by their hash; there is at most one such file per task.
+    """
+    (n_ids,) = files.selectExpr("nvl(sum(n_ids), 0)").first()
+    n_tasks = max(compute_partitions(sales.sparkSession), n_ids // IDS_PER_TASK)
+    sliced = files.selectExpr(*SALES_FILE, f"ceil(n_ids / {IDS_PER_TASK}) n_slices")
+    slice_no = "pmod(xxhash64(transaction_id), nvl(n_slices, 1)) slice_no"
+    return (
+        sales.where("transaction_id IS NOT NULL")
+        .join(F.broadcast(sliced.where("n_slices > 1")), SALES_FILE, "left")
+        .selectExpr(*SALES_FILE, slice_no, "transaction_id")
+        .repartition(n_tasks, *SALES_FILE, "slice_no")
+        .distinct()
+        .groupBy(SALES_FILE)
+        .agg(F.count("*").alias("n_distinct"))
     )
 
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stockcast.models import seasonal
-from stockcast.operators import demand, modeling, weeks
+from stockcast.operators import demand, modeling, sales_audit, weeks
 from stockcast.plans import exploration, forecasting, sales, weather
 from stockcast.session import stage
 from stockcast.settings import DEFAULT_CALENDAR
@@ -122,3 +122,14 @@ def test_the_figures_are_drawn_from_rows_that_lie_by_item(spark, shop):
     rows = points.selectExpr("item_id", "sale_date", "input_file_name() file").collect()
     assert len({(row.item_id, row.file) for row in rows}) == 2
     assert [row.sale_date for row in rows] == DAYS * 2
+
+
+def test_ids_are_compared_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sales_audit, "IDS_PER_TASK", 10)
+    rows = [till_row(transaction_id=f"R{n % 250}") for n in range(298)]
+    rows += [till_row(shop_id=2, transaction_id=None), *[till_row(shop_id=3, source_file=None)] * 2]
+    audit = sales.source_file_audit(spark, write_inputs(tmp_path, till_rows=rows))
+    above_scan = physical_plan(audit).partition("till_rows")[0].rpartition("Exchange")[2]
+    assert ", 30)" in above_scan and "Aggregate" not in above_scan
+    counts = tuples(audit, "shop_id", "n_rows", "n_repeated_ids")
+    assert counts == [(1, 298, 48), (2, 1, 0), (3, 2, 1)]
