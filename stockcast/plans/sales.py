@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockcast.functions.dates import month_name
 from stockcast.keys import DAILY_ROW
 from stockcast.operators import demand, sales_audit, sketches
-from stockcast.session import run_together, stage
+from stockcast.session import run_together, session_with, stage
 from stockcast.settings import DEFAULT_CALENDAR, Calendar
 from stockcast.sources.csv_files import MONTHLY_EXPORT
 from stockcast.sources.deliveries import Delivery, next_delivery
@@ -17,6 +17,9 @@ from stockcast.sources.store import KeyedTable, Outputs, by_month, combine_rows
 
 _SUMS = {"daily_demand": "sum(daily_demand)", "n_rows": "sum(n_rows)"}
 
+# An exporting task keeps a file open for this many months, and sorts its rows only beyond that.
+OPEN_MONTHS = 256
+
 
 def required_sales(inputs: Inputs) -> DataFrame:
     """The till rows. Without any, fail, so that no table is replaced by an empty one."""
@@ -117,7 +120,8 @@ def monthly_sales_export(
 
     Rows without a date belong to no month and go to `undated_sales`.
     """
-    sales, outputs = read_table(spark, data_dir, "till_rows"), Outputs(spark, output_dir)
+    unsorted = session_with(spark, {"spark.sql.maxConcurrentOutputFileWriters": OPEN_MONTHS})
+    sales, outputs = read_table(unsorted, data_dir, "till_rows"), Outputs(spark, output_dir)
     dated = sales.where("sale_date IS NOT NULL").selectExpr(
         "shop_id",
         "transaction_id",

@@ -133,3 +133,11 @@ def test_ids_are_compared_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch)
     assert ", 30)" in above_scan and "Aggregate" not in above_scan
     counts = tuples(audit, "shop_id", "n_rows", "n_repeated_ids")
     assert counts == [(1, 298, 48), (2, 1, 0), (3, 2, 1)]
+
+
+def test_months_are_exported_without_sorting_the_rows(spark, shop):
+    with executed_plans(spark) as plans:
+        months = sales.monthly_sales_export(spark, shop)
+    assert "Sort" not in plan_that_wrote(plans, "monthly_sales")
+    assert tuples(months, "sale_month", "n_rows") == [(1, 54), (2, 56), (3, 30)]
+    assert months.sparkSession is spark
