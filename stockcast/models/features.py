@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from stockcast.functions.dates import each_date
 from stockcast.functions.numbers import nine_decimals, nine_decimals_sql
 from stockcast.keys import ITEM, ITEM_DAY
+from stockcast.operators.demand import in_history
+from stockcast.operators.weeks import by_item
 from stockcast.settings import Calendar
 
 # Each cycle's period in days, and its number of harmonics.
@@ -40,6 +42,9 @@ def feature_table(series: DataFrame, calendar: Calendar) -> DataFrame:
 
     `scaled_time` runs from 0 to 1 over an item's days, `hinges` say how far it is past each
     bend, and the weather is standardised over the item's own days.
+
+    The hinges are most of the table and depend on the time alone. Each task gives its rows in
+    the order of that time, so that equal hinges lie together and take little room when stored.
     """
     item = Window.partitionBy(ITEM)
     first, last = F.min("sale_date").over(item), F.max("sale_date").over(item)
@@ -50,27 +55,32 @@ def feature_table(series: DataFrame, calendar: Calendar) -> DataFrame:
         z_score = F.when(varies, F.try_divide(deviation, F.stddev_samp(measure).over(item)))
         return nine_decimals(z_score.when(F.isnotnull(measure), 0.0))
 
-    # The waves depend on the date alone. One row per calendar day is safe to broadcast.
+    # The waves depend on the date alone. They are looked up, since a join would lose the order.
     dates = each_date(calendar.history_start, calendar.history_end).alias("sale_date")
-    terms = {f"{cycle}_terms": _rounded_array(wave_terms("sale_date", cycle)) for cycle in CYCLES}
-    daily_terms = series.sparkSession.range(1, numPartitions=1).select(dates).withColumns(terms)
+    terms = [_rounded_array(wave_terms("sale_date", one)).alias(f"{one}_terms") for one in CYCLES]
+    by_date = F.sort_array(F.collect_list(F.struct("sale_date", *terms)))
+    daily_terms = series.sparkSession.range(1, numPartitions=1).select(dates).agg(by_date)
+    waves = F.get(daily_terms.scalar(), F.datediff("sale_date", F.lit(calendar.history_start)))
 
     time = F.col("time")
     hinges = _rounded_array(f"greatest(time - {bend}D, 0)" for bend in BEND_TIMES)
     return (
-        series.select(
+        by_item(series)
+        .select(
             *ITEM_DAY,
             F.try_divide(F.datediff("sale_date", first), F.datediff(last, first)).alias("time"),
             standardised("temp_avg").alias("temp_z"),
             standardised("precipitation").alias("precip_z"),
         )
         .where(time.isNotNull())
-        .join(F.broadcast(daily_terms), "sale_date")
+        .transform(in_history, calendar)
+        .sortWithinPartitions(time, "sale_date")
+        .withColumn("waves", waves)
         .select(
             *ITEM_DAY,
             nine_decimals(time).alias("scaled_time"),
             hinges.alias("hinges"),
-            *terms,
+            *[f"waves.{cycle}_terms" for cycle in CYCLES],
             "temp_z",
             "precip_z",
         )

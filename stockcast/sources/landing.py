@@ -56,7 +56,7 @@ def _in_buckets(table: Table, rows: DataFrame, gather: bool = True) -> Table:
     by_size = input_bytes(rows) // BYTES_PER_BUCKET if gather else 0
     n_buckets = min(max(by_size, FEWEST_BUCKETS), MOST_BUCKETS)
     bucket = {"bucket": f"int(pmod(xxhash64(shop_id), {n_buckets}))"}
-    layout = replace(COMPACT, partition_by=list(bucket), derived=bucket, sort_by=SHOP, gather=gather)
+    layout = replace(COMPACT, partition_by=["bucket"], derived=bucket, sort_by=SHOP, gather=gather)
     return Table(table.spark, table.path, layout)
 
 

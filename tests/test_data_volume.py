@@ -141,3 +141,13 @@ def test_months_are_exported_without_sorting_the_rows(spark, shop):
     assert "Sort" not in plan_that_wrote(plans, "monthly_sales")
     assert tuples(months, "sale_month", "n_rows") == [(1, 54), (2, 56), (3, 30)]
     assert months.sparkSession is spark
+
+
+def test_features_with_equal_hinges_lie_together(spark, tmp_path):
+    rows = [till_row(item_id=str(item), sale_date=day) for item in range(20) for day in DAYS[item:]]
+    table = forecasting.seasonal_model_features(spark, write_inputs(tmp_path, till_rows=rows))
+    table.write.parquet(str(tmp_path / "features"))
+    files = (tmp_path / "features").glob("*.parquet")
+    times = [pq.read_table(path)["scaled_time"].to_pylist() for path in files]
+    assert sum(map(len, times)) == len(rows)
+    assert all(in_file == sorted(in_file) for in_file in times)
